@@ -1,12 +1,19 @@
 """Small DataFrame idioms shared by the whole library."""
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from functools import reduce
+from typing import TypeVar
 
-from pyspark.sql import Column, DataFrame
+from pyspark import inheritable_thread_target
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+T = TypeVar("T")
+
+ROWS_PER_TASK = 100_000
+
 
 def named(**expressions: str) -> list[Column]:
     """SQL expressions as columns named after their keywords."""
@@ -46,3 +53,15 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows
     finally:
         rows.unpersist()
+
+
+def packed(rows: DataFrame, count: int) -> DataFrame:
+    """``count`` cached rows in no more partitions than they need."""
+    return rows.coalesce(1 + count // ROWS_PER_TASK)
+
+
+def in_parallel(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
+    """Run independent Spark actions side by side. A failure is raised once all have ended."""
+    with ThreadPoolExecutor() as pool:
+        outcomes = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+    return [outcome.result() for outcome in outcomes]

@@ -2,17 +2,13 @@
 
 LAST_ADDRESS = 2**32 - 1
 
-_OCTET = "(?:25[0-5]|2[0-4][0-9]|[01]?[0-9]{1,2})"
-
 
 def parse_dotted_address(text: str) -> str:
     """The number of the address a.b.c.d, else null. Leading zeros are decimal."""
-    octets = (
-        f"try_cast(substring_index(substring_index({text}, '.', {place}), '.', -1) AS bigint)"
-        f" * {256 ** (4 - place)}"
-        for place in (1, 2, 3, 4)
-    )
-    return rf"if({text} RLIKE r'^{_OCTET}(?:\.{_OCTET}){{3}}\z', {' + '.join(octets)}, NULL)"
+    octets = [rf"try_cast(get(split({text}, r'\.'), {place}) AS int)" for place in range(4)]
+    number = " + ".join(f"{octet} * {256 ** (3 - place)}L" for place, octet in enumerate(octets))
+    is_dotted = rf"{text} RLIKE r'^[0-9]{{1,3}}\.[0-9]{{1,3}}\.[0-9]{{1,3}}\.[0-9]{{1,3}}\z'"
+    return f"if(greatest({', '.join(octets)}) <= 255 AND {is_dotted}, {number}, NULL)"
 
 
 def parse_address_number(text: str) -> str:

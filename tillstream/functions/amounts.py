@@ -26,6 +26,11 @@ def as_total(amount: str) -> str:
     return f"CAST(coalesce({amount}, 0) AS {TOTAL})"
 
 
+def plain_text(amount: str) -> str:
+    """A decimal with a fraction part as text without trailing zeros, so that a count reads as one."""
+    return f"trim(TRAILING '.' FROM trim(TRAILING '0' FROM string({amount})))"
+
+
 def total(amount: str, where: str | None = None) -> str:
     """Aggregate: the exact sum of ``amount`` over the rows that meet ``where``, 0 if none."""
     return as_total(f"sum({amount})" if where is None else f"sum(if({where}, {amount}, NULL))")

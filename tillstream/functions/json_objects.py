@@ -8,8 +8,8 @@ _STRICT = """map(
 
 
 def parse_object(text: str, *fields: str) -> str:
-    """A struct of the top-level ``fields`` ('name type') of ``text``. Others are ignored."""
-    schema = ", ".join([*fields, "_malformed string"])
+    """A struct of the top-level ``fields`` of ``text``, each as text. Others are ignored."""
+    schema = ", ".join(f"{field} string" for field in (*fields, "_malformed"))
     return f"from_json({text}, '{schema}', {_STRICT})"
 
 
@@ -17,18 +17,30 @@ def is_one_object(text: str, parsed: str) -> str:
     """Whether ``text``, which ``parse_object`` read as ``parsed``, is an object and nothing else.
 
     ``from_json`` stops at the end of the first value, so it misses trailing text. There is none
-    if the first closing brace is the last character, which settles nearly every message. The
+    if the only closing brace is the last character, which settles nearly every message. The
     others must count as exactly one element when put in an array, with or without a neighbour.
     """
+    all_but_last = f"string(substr(binary({text}), 1, octet_length({text}) - 1))"
     return rf"""coalesce({parsed} IS NOT NULL AND {parsed}._malformed IS NULL AND (
-        startswith({text}, '{{')
-            AND octet_length(substring_index({text}, '}}', 1)) + 1 = octet_length({text})
+        startswith({text}, '{{') AND endswith({text}, '}}') AND NOT contains({all_but_last}, '}}')
         OR {text} RLIKE r'^\s*\{{'
             AND json_array_length(concat('[', {text}, ']')) = 1
             AND json_array_length(concat('[', {text}, ',0]')) = 2
     ), false)"""
 
 
+def amount_text(text: str, parsed: str, field: str) -> str:
+    """The string ``field`` of ``parsed``, with every digit that matters to an amount.
+
+    ``from_json`` takes a bare fraction through a double. If that comes out with an exponent or
+    more than four decimals, digits may have been lost, and the field is read again as a variant.
+    """
+    value = f"{parsed}.{field}"
+    long_fraction = f"contains({value}, '.') AND octet_length(substring_index({value}, '.', -1)) > 4"
+    exact = f"try_variant_get(try_parse_json({text}), '$.{field}', 'string')"
+    return f"if(contains({value}, 'E') OR {long_fraction}, coalesce({exact}, {value}), {value})"
+
+
 def field_types(text: str) -> str:
     """The distinct pairs (field, json_type) at the top level of the valid object ``text``."""
     return f"""array_distinct(transform(

@@ -35,10 +35,11 @@ class HourlyDeltas:
         arrival_day = bucket_number("arrived_at", DAY)
         if (reached := self.table.last_batch()) is not None:
             records = records.where(f"arrived_at >= timestamp_seconds({(reached + 1) * DAY})")
-        last_day = records.selectExpr(f"max({arrival_day})").first()[0]
+        first_day, last_day = records.selectExpr(f"min({arrival_day})", f"max({arrival_day})").first()
         if last_day is not None:
             messages = project(gateway_messages(records), "*", batch_id=arrival_day)
-            self.table.append(project(hourly_flow(messages, "batch_id"), "*", merged_rows="1"), last_day)
+            rows = project(hourly_flow(messages, "batch_id"), "*", merged_rows="1")
+            self.table.append(rows, last_day, first=first_day)
 
     def compact(self, through: date) -> None:
         """Replace the batches up to a day by one row per hour, dated that day."""
@@ -47,8 +48,8 @@ class HourlyDeltas:
         def fold(rows: DataFrame) -> DataFrame:
             return summarize(
                 rows,
-                f"greatest(batch_id, {last}) AS batch_id",
                 "hour",
+                batch_id=str(last),
                 orders="sum(orders)",
                 fee=total("fee"),
                 merged_rows="sum(merged_rows)",
@@ -89,8 +90,10 @@ class MessageCounters:
         END AS bucket_start"""
 
         def fold(rows: DataFrame) -> DataFrame:
-            coarser = project(rows, "bucket_start", "messages", grain=grain)
-            return summarize(coarser, "grain", start, messages="sum(messages)")
+            coarser = project(rows, "* EXCEPT (grain)", grain=grain)
+            return summarize(
+                coarser, "grain", start, messages="sum(messages)", batch_id="max(batch_id)"
+            )
 
         self.table.rewrite(fold)
 

@@ -4,7 +4,7 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 
-from tillstream.frames import cached, project
+from tillstream.frames import cached, packed, project
 
 
 def predict(training: DataFrame, rows: DataFrame, column: str, ridge: float) -> DataFrame:
@@ -13,10 +13,11 @@ def predict(training: DataFrame, rows: DataFrame, column: str, ridge: float) ->
     If the training data lack one of the labels, every row gets their smoothed share of label 1.
     """
     with cached(training):
-        cases, positives = training.selectExpr("sum(cases)", "sum(label * cases)").first()
+        counts = training.selectExpr("count(*)", "sum(cases)", "sum(label * cases)")
+        distinct_cases, cases, positives = counts.first()
         if not positives or positives == cases:
             return project(rows, "*", **{column: f"({positives or 0} + 1) / ({cases or 0} + 2)"})
         learner = LogisticRegression(weightCol="cases", regParam=ridge, maxIter=50, tol=1e-5)
-        model = learner.fit(training)
+        model = learner.fit(packed(training, distinct_cases))
     scored = model.transform(rows)
     return scored.select(*rows.columns, vector_to_array(scored["probability"])[1].alias(column))

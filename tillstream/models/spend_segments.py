@@ -1,11 +1,13 @@
 """Subscriber segments by how often and how much a phone pays."""
 
-from pyspark.ml.clustering import KMeans
+from functools import partial
+
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillstream.frames import cached, summarize
+from tillstream.frames import cached, in_parallel, packed, summarize
 from tillstream.functions.amounts import mean
 from tillstream.storage import materialize
 
@@ -27,11 +29,13 @@ def spend_segments(payments: DataFrame, segments: int = 4, starts: int = 3) -> D
     point = array_to_vector(F.expr("array(ln(payments), ln(avg_money))"))
     distinct = summarize(phones, "payments", "avg_money", phones="count(*)")
     with cached(distinct.select("phones", point.alias("features"))) as points:
-        if points.isEmpty():
+        if (count := points.count()) < 2:
             return phones.withColumn("segment", F.lit(0))
-        learners = (
-            KMeans(k=segments, weightCol="phones", predictionCol="segment", seed=seed, maxIter=100, tol=2e-3)
-            for seed in range(starts)
-        )
-        best = min((learner.fit(points) for learner in learners), key=lambda m: m.summary.trainingCost)
+        fits = [partial(_fit, packed(points, count), segments, seed) for seed in range(starts)]
+        best = min(in_parallel(phones.sparkSession, fits), key=lambda fit: fit.summary.trainingCost)
     return best.transform(phones.withColumn("features", point)).drop("features")
+
+
+def _fit(points: DataFrame, segments: int, seed: int) -> KMeansModel:
+    learner = KMeans(k=segments, weightCol="phones", seed=seed, maxIter=100, tol=2e-3)
+    return learner.setPredictionCol("segment").fit(points)

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from tillstream.frames import compute_once, project
 from tillstream.functions.addresses import parse_dotted_address
 from tillstream.functions.amounts import parse_amount
-from tillstream.functions.json_objects import is_one_object, parse_object
+from tillstream.functions.json_objects import amount_text, is_one_object, parse_object
 from tillstream.functions.times import parse_leading_minute, parse_spaced_time
 
 OnError = Literal["skip", "fail"]
@@ -22,17 +22,16 @@ IS_RECHARGE = "service_name = 'reChargeNotifyReq'"
 IS_SUBMIT = "service_name = 'topupSubmitReq'"
 IS_SUCCESS = f"({IS_RECHARGE} AND result_code = '0000')"
 
-# Field names as the producers spell them. Amounts come quoted or bare, and a variant keeps every
-# digit of a bare number where a string field would take it through a double.
+# Field names as the producers spell them.
 RECHARGE_FIELDS = (
-    "serviceName string",
-    "bussinessRst string",
-    "chargefee variant",
-    "provinceCode string",
-    "requestId string",
-    "receiveNotifyTime string",
+    "serviceName",
+    "bussinessRst",
+    "chargefee",
+    "provinceCode",
+    "requestId",
+    "receiveNotifyTime",
 )
-PAYMENT_FIELDS = ("date string", "phoneNum string", "money variant")
+PAYMENT_FIELDS = ("date", "phoneNum", "money")
 
 RECHARGE_COLUMNS = (
     "service_name",
@@ -54,12 +53,13 @@ def check_recharges(records: DataFrame) -> DataFrame:
     also needs a result and a province code, and a success needs an amount.
     """
     parsed = compute_once(records, message=parse_object("payload", *RECHARGE_FIELDS))
-    typed = compute_once(
-        parsed,
+    typed = project(
+        project(parsed, "*", fee_text=amount_text("payload", "message", "chargefee")),
+        "* EXCEPT (message, fee_text)",
         is_object=is_one_object("payload", "message"),
         service_name="message.serviceName",
         result_code="message.bussinessRst",
-        charge_fee=parse_amount("string(message.chargefee)"),
+        charge_fee=parse_amount("fee_text"),
         province_code="message.provinceCode",
         request_id="message.requestId",
         notify_time="message.receiveNotifyTime",
@@ -73,7 +73,7 @@ def check_recharges(records: DataFrame) -> DataFrame:
         WHEN {IS_SUCCESS} AND charge_fee IS NULL THEN 'bad_amount'
         WHEN {IS_RECHARGE} AND province_code IS NULL THEN 'no_province'
     END"""
-    return project(typed, "* EXCEPT (message, is_object)", reason=reason)
+    return compute_once(typed, reason=reason).drop("is_object")
 
 
 def check_payments(records: DataFrame) -> DataFrame:
@@ -83,24 +83,22 @@ def check_payments(records: DataFrame) -> DataFrame:
     check; ``paid_at`` is set only if the date is a real time. The phone is optional.
     """
     parsed = compute_once(records, message=parse_object("payload", *PAYMENT_FIELDS))
-    typed = compute_once(
-        parsed,
+    typed = project(
+        project(parsed, "*", money_text=amount_text("payload", "message", "money")),
+        "* EXCEPT (message, money_text)",
         is_object=is_one_object("payload", "message"),
         phone="message.phoneNum",
-        money=parse_amount("string(message.money)"),
-    )
-    return project(
-        typed,
-        "* EXCEPT (message, is_object)",
+        money=parse_amount("money_text"),
         day="substr(message.date, 1, 10)",
         month="substr(message.date, 1, 7)",
         paid_at=parse_spaced_time("message.date"),
-        reason="""CASE
-            WHEN NOT is_object THEN 'bad_json'
-            WHEN money IS NULL THEN 'bad_amount'
-            WHEN message.date IS NULL OR length(message.date) < 10 THEN 'bad_date'
-        END""",
     )
+    reason = """CASE
+        WHEN NOT is_object THEN 'bad_json'
+        WHEN money IS NULL THEN 'bad_amount'
+        WHEN day IS NULL OR length(day) < 10 THEN 'bad_date'
+    END"""
+    return compute_once(typed, reason=reason).drop("is_object")
 
 
 def check_orders(records: DataFrame) -> DataFrame:
@@ -109,8 +107,9 @@ def check_orders(records: DataFrame) -> DataFrame:
     Further fields are ignored, and empty ones at the end of a line don't count as fields.
     """
     parsed = compute_once(records, parts="split(payload, ' ', 6)")
-    typed = compute_once(
+    typed = project(
         parsed,
+        "*",
         buyer="get(parts, 0)",
         ip="get(parts, 1)",
         ip_num=parse_dotted_address("get(parts, 1)"),
@@ -124,7 +123,7 @@ def check_orders(records: DataFrame) -> DataFrame:
         WHEN ip_num IS NULL THEN 'bad_ip'
         ELSE 'bad_amount'
     END"""
-    return project(typed, "* EXCEPT (parts)", reason=reason)
+    return compute_once(typed, reason=reason).drop("parts")
 
 
 def valid(checked: DataFrame, on_error: OnError = "skip") -> DataFrame:

@@ -1,3 +1,4 @@
+-- The records and money that each allowance for lateness would lose.
 -- uses: gateway_valid, payments_valid
 WITH delays AS (
     SELECT 'recharge' AS feed, epoch_us(arrived_at) - epoch_us(request_minute) AS micros, fee AS worth

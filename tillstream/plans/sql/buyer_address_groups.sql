@@ -1,3 +1,4 @@
+-- Each buyer's household or ring of accounts, with its size and revenue.
 -- uses: orders_valid
 WITH RECURSIVE visits AS (
     SELECT ip_num, buyer FROM orders_valid

@@ -1,3 +1,4 @@
+-- How the published daily totals change when all later arrivals are merged in.
 -- uses: payments_valid
 SELECT day,
     (sum(money) FILTER (arrived_at < TIMESTAMP '2024-03-01'))::DECIMAL(28, 4) AS published_amount,

@@ -1,3 +1,4 @@
+-- Each day's ten busiest provinces, with their place on the day before.
 -- uses: named_recharges
 WITH ranked AS (
     SELECT day, province, count(*) AS orders,

@@ -1,3 +1,4 @@
+-- Each province's failures by result code.
 -- uses: named_recharges
 SELECT province, result_code, count(*) AS failures,
     count(*) / sum(count(*)) OVER (PARTITION BY province) AS share,

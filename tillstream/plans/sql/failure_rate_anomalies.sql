@@ -1,3 +1,4 @@
+-- Hours in which a province failed far more often than its previous week predicts.
 -- uses: code_hours
 WITH rated AS (
     SELECT this.province_code, this.hour, this.orders, this.fail_orders,

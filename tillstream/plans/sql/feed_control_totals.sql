@@ -1,3 +1,4 @@
+-- Per feed and arrival day: records, rejects, repeats and their money.
 -- uses: records_appraised
 SELECT feed, arrived_at::DATE AS arrival_day,
     count(*) AS records,

@@ -1,3 +1,4 @@
+-- A complete map of the address space, with neighbouring rules merged and gaps shown.
 -- uses: ip_range_scan, address_gaps
 WITH pieces AS (
     SELECT lo, hi, province, 1 AS is_rule FROM ip_range_scan

@@ -1,2 +1,3 @@
+-- The lines of the rule file that locate nothing, each with its reason.
 -- uses: rules_checked
 SELECT line_no, reason, line_text FROM rules_checked WHERE edition = 'current' AND reason IS NOT NULL

@@ -1,3 +1,4 @@
+-- The keyed store after recomputing every running figure from the logs.
 -- uses: recharge_totals, messages_per_minute, payment_totals_job, order_revenue_job
 SELECT * FROM payment_totals_job
 UNION ALL SELECT store_key, field, value::DOUBLE FROM order_revenue_job

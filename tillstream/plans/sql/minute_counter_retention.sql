@@ -1,3 +1,4 @@
+-- The message counters after folding old minutes into hours and older ones into days.
 -- uses: gateway_valid
 SELECT grain, date_trunc(grain, request_minute) AS bucket_start, count(*) AS messages
 FROM (

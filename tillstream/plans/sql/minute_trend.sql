@@ -1,3 +1,4 @@
+-- Orders for every minute, with a moving average and a running daily count.
 -- uses: gateway_valid
 WITH grid AS (
     SELECT unnest(range(day::TIMESTAMP, (day + 1)::TIMESTAMP, INTERVAL 1 MINUTE)) AS minute

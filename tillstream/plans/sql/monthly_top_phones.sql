@@ -1,3 +1,4 @@
+-- The hundred highest-paying phones of each month and their share of it.
 -- uses: payments_valid
 SELECT month, phone,
     (row_number() OVER (PARTITION BY month ORDER BY sum(money) DESC, phone))::INT AS place,

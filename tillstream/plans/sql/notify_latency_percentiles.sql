@@ -1,3 +1,4 @@
+-- The time from request to notification, per province and outcome.
 -- uses: named_recharges
 WITH waits AS (
     SELECT province, is_success AS succeeded,

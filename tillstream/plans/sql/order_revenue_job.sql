@@ -1,3 +1,4 @@
+-- The keyed store of shop revenue in total, per category and per province.
 -- uses: sales_by_category, sales_by_province
 SELECT 'exam:fee' AS store_key, 'allFee' AS field, sum(amount)::DECIMAL(28, 4) AS value
 FROM sales_by_category

@@ -1,3 +1,4 @@
+-- The fields and types that the two JSON feeds really carry, and since when.
 -- uses: records_appraised
 SELECT feed, entry.key AS field,
     CASE

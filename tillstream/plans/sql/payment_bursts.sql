@@ -1,3 +1,4 @@
+-- The moments at which a phone has paid four or more times within ten minutes.
 -- uses: payments_valid
 SELECT DISTINCT phone, paid_at,
     count(*) OVER recent AS payments, (sum(money) OVER recent)::DECIMAL(28, 4) AS amount

@@ -1,3 +1,4 @@
+-- Daily totals with month-to-date and trailing seven-day sums.
 -- uses: payments_valid
 SELECT *,
     (sum(amount) OVER (PARTITION BY date_trunc('month', day) ORDER BY day))::DECIMAL(28, 4)

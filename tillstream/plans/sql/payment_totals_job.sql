@@ -1,3 +1,4 @@
+-- The keyed store of daily payment totals and each phone's monthly mean.
 -- uses: payments_valid
 WITH phones AS (
     SELECT 'work:' || coalesce(phone, 'null') || ':' || month AS store_key,

@@ -1,3 +1,4 @@
+-- How many phones keep paying in the months after their first payment.
 -- uses: payments_valid
 WITH dated AS (
     SELECT *, date_trunc('month', min(paid_at) OVER (PARTITION BY phone)) AS joined

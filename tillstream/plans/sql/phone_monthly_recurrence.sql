@@ -1,3 +1,4 @@
+-- The order-dependent figure per phone and month that older consumers rely on.
 -- uses: payments_valid
 SELECT month, phone,
     list_reduce(

@@ -1,3 +1,4 @@
+-- The recency, frequency, spend and rhythm of every phone.
 -- uses: payments_valid
 SELECT phone, count(*) AS payments, sum(money)::DECIMAL(28, 4) AS amount,
     min(paid_at) AS first_paid_at, max(paid_at) AS last_paid_at,

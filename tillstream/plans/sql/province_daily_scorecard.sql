@@ -1,3 +1,4 @@
+-- Top-up business and shop revenue side by side, per day and province.
 -- uses: named_recharges, orders_located
 WITH top_ups AS (
     SELECT day, province,

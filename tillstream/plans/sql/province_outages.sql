@@ -1,3 +1,4 @@
+-- Runs of hours in which at least half of a province's top-ups failed.
 -- uses: code_hours
 SELECT province_code, province, min(hour) AS started_at, count(*)::INT AS hours,
     sum(orders)::BIGINT AS orders, sum(fail_orders)::BIGINT AS fail_orders

@@ -1,3 +1,4 @@
+-- The top-ups that move between province names under the updated dictionary.
 -- uses: named_recharges, dictionary_entries
 SELECT province AS old_province, coalesce(name, province) AS new_province,
     count(*) AS orders,

@@ -1,3 +1,4 @@
+-- The five products with the highest revenue in each province.
 -- uses: orders_located
 SELECT province, product,
     (row_number() OVER (PARTITION BY province ORDER BY sum(fee) DESC, product))::INT AS place,

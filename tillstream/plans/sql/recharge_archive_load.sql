@@ -1,3 +1,4 @@
+-- The manifest of the message archive after filling it in two loads.
 -- uses: gateway_valid
 SELECT day AS request_day, count(*) AS records,
     count(*) FILTER (arrived_at >= TIMESTAMP '2024-03-25') AS second_run_records,

@@ -1,3 +1,4 @@
+-- Every valid message with its time buckets, outcome flags, counted fee and province.
 -- uses: gateway_valid, province_dict_scan
 SELECT seq, request_id[:12] AS minute, hour,
     is_recharge::INT AS is_order, is_success::INT AS success, (NOT is_success)::INT AS failed,

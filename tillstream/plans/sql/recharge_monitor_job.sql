@@ -1,3 +1,4 @@
+-- The five outputs of the top-up monitor, one row per figure.
 -- uses: recharge_totals, messages_per_minute, province_hourly_failures
 -- uses: province_order_stats, hourly_flow
 WITH outputs AS (

@@ -1,3 +1,4 @@
+-- Top-ups by day and province, with all subtotals.
 -- uses: named_recharges
 SELECT ['day_province', 'day', 'province', 'total'][grouping(day, province) + 1] AS level,
     day, province,

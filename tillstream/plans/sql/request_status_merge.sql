@@ -1,3 +1,4 @@
+-- Each request's current outcome after merging the notifications in two loads.
 -- uses: gateway_valid
 SELECT request_id, seq, result_code, province_code, charge_fee, notified_at,
     count(*) OVER (PARTITION BY request_id) AS notifications

@@ -1,3 +1,4 @@
+-- The new positions after taking all feeds over from an earlier consumer.
 -- uses: records_appraised
 SELECT topic, partition_no,
     count(*) FILTER (is_new) AS records,

@@ -1,3 +1,4 @@
+-- Revenue and buyers by province and category, with every subtotal.
 -- uses: orders_located
 SELECT ['province_kind', 'province', 'kind', 'total'][grouping(province, kind) + 1] AS level,
     province, kind,

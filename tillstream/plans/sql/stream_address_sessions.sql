@@ -1,3 +1,4 @@
+-- The shopping sessions of each address, with their revenue.
 -- uses: orders_valid
 WITH marked AS (
     SELECT *,

@@ -1,3 +1,4 @@
+-- The hourly top-up flow with resent messages counted once.
 -- uses: gateway_valid
 SELECT hour, count(*) AS messages, count(*) FILTER (is_success) AS orders,
     sum(fee)::DECIMAL(28, 4) AS fee

@@ -1,3 +1,4 @@
+-- The sliding hours in which at least half of a province's top-ups failed.
 -- uses: named_recharges
 SELECT province_code, province,
     time_bucket(INTERVAL 15 MINUTE, request_minute) - to_minutes(back) AS window_start,

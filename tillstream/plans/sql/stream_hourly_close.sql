@@ -1,3 +1,4 @@
+-- Hourly top-up figures that close two hours after the hour, and what came too late.
 -- uses: gateway_valid
 SELECT hour,
     count(*) FILTER (is_success AND NOT is_late) AS orders,

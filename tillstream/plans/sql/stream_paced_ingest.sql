@@ -1,3 +1,4 @@
+-- The manifest of the gateway's backlog after landing it in several batches.
 -- uses: gateway_checked
 SELECT partition_no, arrived_at::DATE AS arrival_day, count(*) AS records,
     count(*) - count(payload) AS null_payloads,

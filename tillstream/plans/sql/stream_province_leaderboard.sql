@@ -1,3 +1,4 @@
+-- One cumulative row per province, with its place if it is in the top ten.
 -- uses: province_order_stats
 SELECT province, orders, fail_orders, fail_ratio,
     round(1000 * (orders - fail_orders) / orders) / 10 AS success_pct,

@@ -1,3 +1,4 @@
+-- The submitted top-ups that got no notification within an hour.
 -- uses: gateway_valid
 SELECT seq, request_id, arrived_at, province_code, charge_fee
 FROM gateway_valid submit

@@ -1,3 +1,4 @@
+-- The gaps in the address rules from which orders come.
 -- uses: orders_valid, address_gaps
 SELECT gap_lo, gap_hi, province_below, province_above,
     count(*) AS orders, count(DISTINCT ip_num) AS addresses, sum(fee)::DECIMAL(28, 4) AS amount

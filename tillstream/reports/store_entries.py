@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from tillstream.frames import project, summarize, union_all
-from tillstream.functions.amounts import total
+from tillstream.functions.amounts import plain_text, total
 from tillstream.operators.ip_ranges import AddressRules, with_address_province
 
 # The keys and fields under which dashboards look the figures up.
@@ -63,10 +63,10 @@ def payment_entries(payments: DataFrame) -> DataFrame:
         "money", f"stack(2, '{DAILY_PAYMENTS}', day, {phone_month}, NULL) AS (store_key, day)"
     )
     sums = summarize(groups, "store_key", "day", amount="sum(money)", cnt="count(*)")
-    fields = """if(
+    fields = f"""if(
         day IS NULL,
         map('cnt', string(cnt), 'money', string(double(amount) / cnt)),
-        map(day, string(amount))
+        map(day, {plain_text("amount")})
     )"""
     return sums.selectExpr("store_key", f"explode({fields}) AS (field, value)")
 

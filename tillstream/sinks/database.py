@@ -20,6 +20,8 @@ SETTINGS = "spark.tillstream.jdbc"
 LEDGER = "t_loads"
 TEXT_TYPE = "VARCHAR(512)"
 
+_NEEDS_URL = f"set {SETTINGS}.url to a database that every executor can reach"
+
 
 @dataclass(frozen=True)
 class TableRows:
@@ -133,16 +135,27 @@ def _transaction(connection) -> Iterator[None]:
         connection.setAutoCommit(True)
 
 
-def session_database(spark: SparkSession) -> Database:
-    """The database at ``spark.tillstream.jdbc.url``, with ``.user`` and ``.password`` if set.
+def is_configured(spark: SparkSession) -> bool:
+    """Whether the session names a database."""
+    return bool(spark.conf.get(f"{SETTINGS}.url", None))
+
+
+def configured_database(spark: SparkSession) -> Database:
+    """The database at ``spark.tillstream.jdbc.url``, with ``.user`` and ``.password`` if set."""
+    if not is_configured(spark):
+        raise ValueError(_NEEDS_URL)
+    login = {key: spark.conf.get(f"{SETTINGS}.{key}", None) for key in ("user", "password")}
+    properties = {key: value for key, value in login.items() if value is not None}
+    return Database(spark, spark.conf.get(f"{SETTINGS}.url"), properties)
+
+
+def trial_database(spark: SparkSession) -> Database:
+    """A new, empty Derby database in this process's memory.
 
-    Without that setting, a session in local mode gets a new Derby database inside its own process.
-    Executors in other processes couldn't see such a database, so a cluster must name a real one.
+    Executors in other processes couldn't see it, so it is available in local mode only.
     """
-    settings = {key: spark.conf.get(f"{SETTINGS}.{key}", None) for key in ("url", "user", "password")}
-    if url := settings.pop("url"):
-        return Database(spark, url, {key: value for key, value in settings.items() if value})
     if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
-        raise ValueError(f"set {SETTINGS}.url to a database that every executor can reach")
+        raise ValueError(_NEEDS_URL)
+    # Derby would otherwise write a log file into the working directory.
     spark._jvm.System.setProperty("derby.stream.error.method", "java.io.Writer.nullWriter")
     return Database(spark, f"jdbc:derby:memory:tillstream_{uuid4().hex};create=true")

@@ -8,8 +8,10 @@ from functools import partial
 from typing import Any, Protocol
 
 from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql.types import DecimalType
 
 from tillstream.frames import project, union_all
+from tillstream.functions.amounts import plain_text
 from tillstream.sinks.tables import KeyedTable
 
 
@@ -25,7 +27,10 @@ class KeyedStore(Protocol):
 
 def as_text(entries: DataFrame) -> DataFrame:
     """Entries as they are stored. Decimals and doubles both convert to text without loss."""
-    return project(entries, "store_key", "field", value="string(value)")
+    value_type = entries.schema["value"].dataType
+    has_decimals = isinstance(value_type, DecimalType) and value_type.scale > 0
+    value = plain_text("value") if has_decimals else "string(value)"
+    return project(entries, "store_key", "field", value=value)
 
 
 class ParquetStore:

@@ -60,11 +60,14 @@ class BatchTable:
         last = self.last_batch()
         return last is not None and batch_id <= last
 
-    def append(self, rows: DataFrame, batch_id: int) -> None:
-        """Add a batch, unless it is a replay. Rows may carry a lower ``batch_id`` of their own."""
+    def append(self, rows: DataFrame, batch_id: int, first: int | None = None) -> None:
+        """Add a batch, unless it is a replay.
+
+        Rows with a ``batch_id`` column of their own can add all batches from ``first`` at once.
+        """
         if self.holds(batch_id):
             return
-        self._write(rows, first=batch_id, last=batch_id, level=0)
+        self._write(rows, batch_id if first is None else first, batch_id, level=0)
         while True:
             newest = _live_parts(self.spark, self.path)[:FOLDERS_PER_MERGE]
             if len(newest) < FOLDERS_PER_MERGE or newest[-1].level > newest[0].level:
@@ -82,12 +85,17 @@ class BatchTable:
     def rewrite(self, transform: Transform, through: int | None = None) -> None:
         """Replace the stored batches up to ``through``, or all, by a transformation of their rows.
 
-        A folder that also holds later batches is left as it is.
+        The result must have a ``batch_id``. Later batches keep their rows.
         """
         live = _live_parts(self.spark, self.path)
-        parts = [part for part in live if through is None or part.last <= through]
+        parts = [part for part in live if through is None or part.first <= through]
+        is_due = "true" if through is None else f"batch_id <= {through}"
+
+        def transform_due(rows: DataFrame) -> DataFrame:
+            return transform(rows.where(is_due)).unionByName(rows.where(f"NOT {is_due}"))
+
         if parts:
-            self._rewrite(parts, transform)
+            self._rewrite(parts, transform_due)
 
     def _condense(self, rows: DataFrame) -> DataFrame:
         """The rows of several folders as they should be stored in one."""
@@ -169,10 +177,13 @@ class KeyedTable(BatchTable):
         """
         if self.holds(batch_id):
             return
-        with cached(changes):
-            stored = project(self.matching(changes), "*", is_stored="true")
-            both = union_all([project(changes, "*", is_stored="false"), stored])
-            self.upsert(combine(both), batch_id)
+        new = project(changes, "*", is_stored="false")
+        if self.last_batch() is None:
+            self.upsert(combine(new), batch_id)
+            return
+        with cached(new):
+            stored = project(self.matching(new), "*", is_stored="true")
+            self.upsert(combine(union_all([new, stored])), batch_id)
 
     def add(self, increments: DataFrame, batch_id: int) -> None:
         """Add one row of ``increments`` per key to the stored values."""

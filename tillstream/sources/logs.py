@@ -12,6 +12,7 @@ from tillstream.frames import project
 from tillstream.functions.times import instant
 from tillstream.sources.topics import RECORD_SCHEMA, FolderTopic
 
+LEAST_SPLIT_BYTES = 4 << 20
 ROW_GROUP_BYTES = 128 << 20
 BATCH_BYTES_PER_CORE = 128 << 20
 
@@ -35,12 +36,19 @@ class StoredLog:
     def records(self) -> DataFrame:
         """The whole log as a table.
 
-        Decoding costs far more than reading, so a log too small to give every core a row group is
-        spread over the cores first. A larger one is decoded where it is read.
+        Decoding costs far more than reading, so a log that would leave most cores idle is spread
+        over them first. Any other is decoded where it is read.
         """
-        if self.files < self.cores and self.size_bytes < self.cores * ROW_GROUP_BYTES:
-            return self._scan().repartition(self.cores, "seq")
-        return self._scan()
+        scan = self._scan()
+        return scan.repartition(self.cores, "seq") if self._leaves_cores_idle(scan) else scan
+
+    def _leaves_cores_idle(self, scan: DataFrame) -> bool:
+        if self.files >= self.cores or self.size_bytes >= self.cores * ROW_GROUP_BYTES:
+            return False
+        if self.size_bytes < self.cores * LEAST_SPLIT_BYTES:
+            return True
+        tasks_with_rows = scan.selectExpr("spark_partition_id()").distinct().count()
+        return 4 * tasks_with_rows < 3 * self.cores
 
     def _batches(self, at_least: int) -> int:
         return max(at_least, math.ceil(self.size_bytes / (self.cores * BATCH_BYTES_PER_CORE)))

@@ -9,6 +9,8 @@ from tillstream import storage
 from tillstream.frames import project
 
 RECORD_SCHEMA = "seq bigint, partition_no bigint, arrived_at timestamp, payload string"
+DEFAULT_BATCH_FILES = 1000
+DEFAULT_BATCH_RECORDS = 10_000_000
 
 
 @dataclass(frozen=True)
@@ -99,8 +101,8 @@ def from_kafka(rows: DataFrame) -> DataFrame:
 def open_topic(location: str, batch_limit: int | None = None) -> Topic:
     """The topic at ``kafka://host:port[,host:port]/name``, or in any other location's folder."""
     if not location.startswith("kafka://"):
-        return FolderTopic(location, batch_limit)
+        return FolderTopic(location, batch_limit or DEFAULT_BATCH_FILES)
     servers, _, name = location.removeprefix("kafka://").partition("/")
     if not servers or not name:
         raise ValueError(f"expected kafka://host:port/name, got {location!r}")
-    return KafkaTopic(servers, name, batch_limit)
+    return KafkaTopic(servers, name, batch_limit or DEFAULT_BATCH_RECORDS)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tillstream import storage
-from tillstream.frames import project, summarize, union_all
+from tillstream.frames import project, summarize
 from tillstream.functions.amounts import TOTAL, total
 from tillstream.functions.times import utc_date
 from tillstream.operators.positions import unconsumed
@@ -51,7 +51,8 @@ class Takeover(RunningAggregate):
     """Consume the feeds from where another consumer stopped, and keep the positions up to date.
 
     ``positions`` (topic, partition_no, next_seq) is read once, at the start. Run the job on the
-    stream that ``new_records`` makes of the topics.
+    stream that ``new_records`` makes of the topics. Its table has every partition's position, with
+    the records and money consumed since the takeover, and can serve as the next ``positions``.
     """
 
     KEYS = "topic string, partition_no bigint"
@@ -75,13 +76,7 @@ class Takeover(RunningAggregate):
             next_seq="max(seq) + 1",
         )
 
-    def result(self) -> DataFrame:
-        """Every partition's new position, with the records and money consumed since the takeover."""
-        return summarize(
-            union_all([self.table.current(), self.start_positions.select("topic", "partition_no", "next_seq")]),
-            "topic",
-            "partition_no",
-            records="coalesce(sum(records), 0)",
-            amount=total("amount"),
-            next_seq="max(next_seq)",
-        )
+    def start(self, records: DataFrame, options: RunOptions) -> Iterator[StreamingQuery]:
+        untouched = project(self.start_positions, "topic", "partition_no", "next_seq", records="0", amount="0")
+        self.table.upsert(untouched, batch_id=-1)
+        yield from super().start(records, options)

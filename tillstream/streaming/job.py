@@ -2,20 +2,16 @@
 
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterable, Iterator, Mapping
-from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tillstream import storage
-from tillstream.frames import cached
+from tillstream.frames import cached, packed
 from tillstream.sinks.tables import KeyedTable
 
-ROWS_PER_WRITE_TASK = 250_000
-
 _STATE = "spark.sql.streaming.stateStore"
 ROCKSDB_STATE = {
     f"{_STATE}.providerClass": (
@@ -124,7 +120,7 @@ class RunningAggregate(StreamJob):
 def require_matching_progress(job: StreamJob, options: RunOptions) -> None:
     """Refuse to start afresh over existing tables, which would take new batches for replays."""
     is_first_run = not storage.find(job.spark, f"{options.progress}/*/metadata")
-    if is_first_run and storage.find(job.spark, f"{job.output}/*/batches=*/_SUCCESS"):
+    if is_first_run and storage.find(job.spark, f"{job.output}/*/batches=[0-9]*/_SUCCESS"):
         raise ValueError(
             f"{job.output} holds the output of a run whose progress isn't in {options.progress}"
         )
@@ -170,7 +166,7 @@ def for_each_change(
         # Counting runs the batch, which Spark needs for its state even if the sink skips a replay.
         with cached(changed):
             if rows := changed.count():
-                publish(changed.coalesce(1 + rows // ROWS_PER_WRITE_TASK), batch_id)
+                publish(packed(changed, rows), batch_id)
 
     spark = aggregated.sparkSession
     partitions = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
@@ -191,14 +187,6 @@ def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None
             spark.conf.unset(key)
 
 
-def in_parallel(spark: SparkSession, writes: Iterable[Callable[[], object]]) -> None:
-    """Run a batch's independent writes side by side, and raise the first failure once all end."""
-    with ThreadPoolExecutor() as pool:
-        outcomes = [pool.submit(inheritable_thread_target(spark)(write)) for write in writes]
-    for outcome in outcomes:
-        outcome.result()
-
-
 def time_span(rows: DataFrame, start: str, end: str) -> tuple[str, str] | None:
     """The earliest ``start`` and latest ``end`` of a batch as SQL constants, None if it is empty."""
     first, last = rows.selectExpr(f"unix_micros(min({start}))", f"unix_micros(max({end}))").first()

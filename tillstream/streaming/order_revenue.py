@@ -4,7 +4,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillstream.frames import project
+from tillstream.frames import in_parallel, project
 from tillstream.functions.amounts import TOTAL
 from tillstream.operators.decode import check_orders
 from tillstream.operators.ip_ranges import AddressRules
@@ -12,7 +12,7 @@ from tillstream.reports.store_entries import PROVINCE_REVENUE, revenue_entries
 from tillstream.sinks.keyed_store import KeyedStore, ParquetStore
 from tillstream.sinks.quarantine import quarantine_table, screened
 from tillstream.sinks.tables import KeyedTable
-from tillstream.streaming.job import BatchwiseJob, in_parallel
+from tillstream.streaming.job import BatchwiseJob
 
 
 class OrderRevenue(BatchwiseJob):

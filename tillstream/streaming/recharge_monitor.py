@@ -5,7 +5,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillstream.frames import project, summarize, union_all
+from tillstream.frames import in_parallel, project, summarize, union_all
 from tillstream.functions.amounts import TOTAL, total
 from tillstream.functions.times import hour_key
 from tillstream.jobs.report_export import export_reports
@@ -17,7 +17,7 @@ from tillstream.sinks.database import Database
 from tillstream.sinks.keyed_store import KeyedStore, ParquetStore
 from tillstream.sinks.quarantine import quarantine_table, screened
 from tillstream.sinks.tables import BatchTable, KeyedTable
-from tillstream.streaming.job import BatchwiseJob, in_parallel
+from tillstream.streaming.job import BatchwiseJob
 
 _REPORTED = ("minute", "hour", "province_code", "is_order", "success", "failed", "fee")
 

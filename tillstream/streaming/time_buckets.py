@@ -6,7 +6,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tillstream.frames import cached, project, summarize
+from tillstream.frames import cached, in_parallel, project, summarize
 from tillstream.functions.amounts import TOTAL, total
 from tillstream.functions.times import DAY, HOUR, bucket_start, instant, month_start, shifted
 from tillstream.operators.classify import gateway_messages, recharges
@@ -19,7 +19,6 @@ from tillstream.streaming.job import (
     RunOptions,
     StreamJob,
     for_each_change,
-    in_parallel,
     require_matching_progress,
 )
 
