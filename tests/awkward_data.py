@@ -70,8 +70,10 @@ def _order(rng: random.Random, moment: datetime) -> str:
 
 def _rules(rng: random.Random) -> list[str]:
     starts = sorted({_address(rng) for _ in range(150)})
-    neighbours = zip(starts, starts[1:])
-    texts = [rule(lo, hi - rng.choice([1] * 8 + [0, 2]), rng.choice(["Zeta", "Zeta", "Ünï"])) for lo, hi in neighbours]
+    texts = [
+        rule(lo, next_lo - rng.choice([1] * 8 + [0, 2]), rng.choice(["Zeta", "Zeta", "Ünï"]))
+        for lo, next_lo in zip(starts, starts[1:])
+    ]
     texts += [texts[3], "", "a|b", rule(9, 3, "Zeta"), rule(0, 2**32, "Zeta"), rule(1, 2**31, "")]
     return rng.sample(texts, len(texts))
 

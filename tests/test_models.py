@@ -77,7 +77,8 @@ def test_lapses_are_predicted_without_seeing_the_month(spark, medium_dir):
     paid = exact(medium_dir, "payments_valid").dropna(subset=["phone", "paid_at"])
     scored = indexed(payments.phone_lapse_model(spark, medium_dir), "phone")
     stayed = set(paid.query("'2024-03-01' <= paid_at < '2024-04-01'").phone)
-    assert scored.past_payments.to_dict() == paid.query("paid_at < '2024-03-01'").phone.value_counts().to_dict()
+    past_payments = paid.query("paid_at < '2024-03-01'").phone.value_counts()
+    assert scored.past_payments.to_dict() == past_payments.to_dict()
     assert set(scored.index[scored.lapsed == 1]) == set(scored.index) - stayed
     assert area_under_curve(scored.lapsed, scored.lapse_probability) >= 0.85
 
@@ -116,7 +117,8 @@ def test_planted_oddities_lead_the_suspicion_ranking(spark):
         for day in range(rng.randint(1, 8))
     ]
     for n in range(6):
-        payloads += [paying("refunds", -20, 24 * n), paying("night", 20, 24 * n + 15), paying("rapid", 20, n / 100)]
+        payloads += [paying("refunds", -20, 24 * n), paying("night", 20, 24 * n + 15)]
+        payloads.append(paying("rapid", 20, n / 100))
     payloads.append(paying("amount", 90_000, 0))
     ranking = indexed(suspicion_scores(decode_payments(records(spark, payloads))), "phone")
     assert len(ranking) == 304

@@ -32,8 +32,9 @@ def assert_figures(result, payments: list[tuple]) -> None:
 def payments() -> list[tuple]:
     rng = random.Random(11)
     phones = ["busy"] * 20 + [None] * 5 + [f"{number}" for number in range(35)]
+    months = ["2024-02", "2024-03"]
     return [
-        (rng.choice(["2024-02", "2024-03"]), rng.choice(phones), seq, rng.uniform(1, 10) ** rng.randint(0, 13))
+        (rng.choice(months), rng.choice(phones), seq, rng.uniform(1, 10) ** rng.randint(0, 13))
         for seq in rng.sample(range(-(10**6), 10**6), 600)
     ]
 

@@ -19,12 +19,12 @@ def comparisons(request, spark):
     def compare(name: str, data_dir: str) -> None:
         assert_same_rows(QUERIES[name](spark, data_dir), run_sql(data_dir, statement(name)))
 
-    selected = [item.callspec.params for item in request.session.items if "comparisons" in item.fixturenames]
-    pool = ThreadPoolExecutor(max_workers=4)
-    yield {
-        (case["name"], case["folder"]): pool.submit(compare, case["name"], request.getfixturevalue(case["folder"]))
-        for case in selected
-    }
+    pool, outcomes = ThreadPoolExecutor(max_workers=4), {}
+    for test in request.session.items:
+        if "comparisons" in test.fixturenames:
+            name, folder = test.callspec.params["name"], test.callspec.params["folder"]
+            outcomes[name, folder] = pool.submit(compare, name, request.getfixturevalue(folder))
+    yield outcomes
     pool.shutdown(cancel_futures=True)
 
 

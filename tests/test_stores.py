@@ -125,11 +125,13 @@ def test_a_backfill_sends_every_line_under_a_new_number(spark, tmp_path):
 
 
 def test_a_kafka_topic_is_read_from_its_start_in_limited_batches(spark):
-    assert open_topic("kafka://a.example:9092,b.example:9092/top-ups", 500).reader_options() == {
+    topic = open_topic("kafka://a.example:9092,b.example:9092/top-ups?minPartitions=64", 500)
+    assert topic.reader_options() == {
         "kafka.bootstrap.servers": "a.example:9092,b.example:9092",
         "subscribe": "top-ups",
         "startingOffsets": "earliest",
         "maxOffsetsPerTrigger": "500",
+        "minPartitions": "64",
     }
     fetched = spark.createDataFrame(
         [("é".encode(), 3, 17, NOON)], "value binary, partition int, offset bigint, timestamp timestamp"

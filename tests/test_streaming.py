@@ -6,7 +6,19 @@ from datetime import timedelta
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.builders import NOON, POSITIONS, Feed, lines, order, payment, recharge, rows_of, rule, submit, table
+from tests.builders import (
+    NOON,
+    POSITIONS,
+    Feed,
+    lines,
+    order,
+    payment,
+    recharge,
+    rows_of,
+    rule,
+    submit,
+    table,
+)
 from tillstream.jobs.report_export import read_reports
 from tillstream.operators.ip_ranges import load_rules
 from tillstream.operators.provinces import load_dictionary
@@ -234,6 +246,7 @@ def test_a_takeover_from_its_own_positions_consumes_nothing(spark, feed, tmp_pat
 def test_an_ordered_replay_delivers_every_record_once_by_ascending_seq(spark, awkward_dir, options):
     log, batches = StoredLog(spark, f"{awkward_dir}/order_log.parquet"), []
     for records in log.replay_in_order("seq", min_batches=4):
-        for_each_batch(records, lambda rows, _: batches.append(rows_of(rows)), options, "all").awaitTermination()
+        query = for_each_batch(records, lambda rows, _: batches.append(rows_of(rows)), options, "all")
+        query.awaitTermination()
     assert len(batches) == 4
     assert [record for batch in batches for record in batch] == rows_of(log.records())

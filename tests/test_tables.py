@@ -40,7 +40,7 @@ def test_a_failed_rewrite_leaves_the_table_as_it_was(spark, tmp_path):
     table = BatchTable(spark, str(tmp_path), "k string, v int")
     table.append(values(spark, "('a', 1)"), 0)
     with pytest.raises(PySparkException, match="interrupted"):
-        table.rewrite(lambda rows: rows.selectExpr("k", "batch_id", "if(v > 0, raise_error('interrupted'), v) AS v"))
+        table.rewrite(lambda rows: rows.where("if(v > 0, raise_error('interrupted'), true)"))
     assert rows_of(table.read()) == [("a", 1, 0)]
 
 

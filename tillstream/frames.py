@@ -10,10 +10,14 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillstream.session import defaults
+
 T = TypeVar("T")
 
 ROWS_PER_TASK = 100_000
 
+_ADAPTIVE_CACHE = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
+
 
 def named(**expressions: str) -> list[Column]:
     """SQL expressions as columns named after their keywords."""
@@ -47,8 +51,9 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``rows`` cached for the length of a ``with`` block."""
-    rows.persist()
+    """Keep ``rows`` cached for the length of a block, in partitions sized by their content."""
+    with defaults(rows.sparkSession, _ADAPTIVE_CACHE):
+        rows.persist()
     try:
         yield rows
     finally:

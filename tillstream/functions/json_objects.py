@@ -5,6 +5,9 @@ _STRICT = """map(
     'allowNonNumericNumbers', 'false',
     'columnNameOfCorruptRecord', '_malformed'
 )"""
+_JSON_TYPES = """map(
+    'STRING', 'string', 'BOOLEAN', 'boolean', 'VOID', 'null', 'OBJECT', 'object', 'ARRAY', 'array'
+)"""
 
 
 def parse_object(text: str, *fields: str) -> str:
@@ -43,16 +46,9 @@ def amount_text(text: str, parsed: str, field: str) -> str:
 
 def field_types(text: str) -> str:
     """The distinct pairs (field, json_type) at the top level of the valid object ``text``."""
+    spark_type = "substring_index(coalesce(schema_of_variant(entry.value), 'VOID'), '<', 1)"
+    json_type = f"coalesce(try_element_at({_JSON_TYPES}, {spark_type}), 'number')"
     return f"""array_distinct(transform(
         map_entries(from_json({text}, 'map<string, variant>')),
-        entry -> named_struct(
-            'field', entry.key,
-            'json_type', CASE substr(coalesce(schema_of_variant(entry.value), 'VOID'), 1, 1)
-                WHEN 'S' THEN 'string'
-                WHEN 'V' THEN 'null'
-                WHEN 'O' THEN 'object'
-                WHEN 'A' THEN 'array'
-                ELSE if(schema_of_variant(entry.value) = 'BOOLEAN', 'boolean', 'number')
-            END
-        )
+        entry -> named_struct('field', entry.key, 'json_type', {json_type})
     ))"""

@@ -5,7 +5,7 @@ from datetime import UTC, datetime
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame
 
-from tillstream.frames import project, summarize
+from tillstream.frames import summarize
 from tillstream.functions.times import DAY, instant, shifted
 from tillstream.models.logistic import predict
 from tillstream.reports.subscribers import traceable

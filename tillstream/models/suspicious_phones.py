@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, Row
 from tillstream.frames import project, summarize
 from tillstream.functions.amounts import total
 from tillstream.functions.times import MINUTE, bucket_number, hour_of_day
+from tillstream.operators.lookup import Lookup, measure
 from tillstream.reports.subscribers import traceable
 from tillstream.storage import materialize
 
@@ -34,9 +35,10 @@ def suspicion_scores(payments: DataFrame) -> DataFrame:
     scored = project(
         evidence, "*", score=score, main_signal=f"if({score} > 0, greatest({candidates}).name, NULL)"
     )
-    ranked = scored.join(materialize(_places(scored)), "score")
-    leading = "place, phone, score, main_signal"
-    return ranked.selectExpr(*leading.split(", "), f"* EXCEPT ({leading})")
+    places = materialize(_places(scored))
+    ranked = Lookup(places, measure(places)).attach(scored, "score = placed_score")
+    leading = ("place", "phone", "score", "main_signal")
+    return ranked.selectExpr(*leading, f"* EXCEPT ({', '.join(leading)}, placed_score)")
 
 
 def _behaviour(payments: DataFrame) -> DataFrame:
@@ -94,8 +96,7 @@ def _places(scored: DataFrame) -> DataFrame:
     """
     scores = summarize(scored, "score", "int(log2(1 + score)) AS band", phones="count(*)")
     bands = summarize(scores, "band", phones="sum(phones)")
-    reaching = summarize(
-        project(bands, "phones", band="explode(sequence(0, band))"), "band", phones_from_band="sum(phones)"
-    )
-    no_higher = "sum(phones) OVER (PARTITION BY band ORDER BY score)"
-    return project(scores.join(reaching, "band"), "score", place=f"phones_from_band - {no_higher} + 1")
+    handed_down = project(bands, "phones", band="explode(sequence(0, band))")
+    reaching = summarize(handed_down, "band", phones_from_band="sum(phones)")
+    place = "phones_from_band - sum(phones) OVER (PARTITION BY band ORDER BY score) + 1"
+    return project(scores.join(reaching, "band"), placed_score="score", place=place)

@@ -1,7 +1,7 @@
 """Connected components by randomised contraction.
 
 After Bögeholz, Brand and Todor, "In-database connected component analysis" (ICDE 2020). In each
-pass, every node merges into the neighbour with the lowest hash, and the graph shrinks by a
+pass, every node takes two steps towards lower hashes and merges there, so the graph shrinks by a
 constant factor. The number of passes is logarithmic even for long chains, and all passes together
 move a small multiple of the edges. A node of high degree costs only a partial aggregation and a
 join that Spark can split; its neighbours are never gathered.
@@ -22,7 +22,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     passes: list[DataFrame] = []
     edges = materialize(edges.where("a != b"))
     while not edges.isEmpty():
-        merges = materialize(_choose_merges(edges, seed=len(passes)))
+        choices = materialize(_lowest_neighbours(edges, seed=len(passes)))
+        merges = _rename(choices, "component", choices)
         passes.append(merges)
         contracted = _rename(_rename(edges, "a", merges), "b", merges).where("a != b")
         edges = materialize(project(contracted, a="least(a, b)", b="greatest(a, b)").distinct())
@@ -32,12 +33,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return labels.select("node", "component")
 
 
-def _choose_merges(edges: DataFrame, seed: int) -> DataFrame:
-    """For each node, the one that it merges into: its lowest neighbour's lowest neighbour."""
+def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
+    """For each node, the one with the lowest hash among itself and its neighbours."""
     lower = f"least(struct(xxhash64({seed}, a), a AS id), struct(xxhash64({seed}, b), b AS id))"
     offers = project(edges, lower=lower, node="explode(array(a, b))")
-    choices = summarize(offers, "node", component="min(lower).id")
-    return _rename(choices, "component", choices)
+    return summarize(offers, "node", component="min(lower).id")
 
 
 def _rename(rows: DataFrame, column: str, merges: DataFrame) -> DataFrame:

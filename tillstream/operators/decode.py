@@ -5,11 +5,12 @@ null if the record is valid and otherwise names its first defect. A ``decode_``
 the valid records. All of them work on tables and on streams, and pass other columns through.
 """
 
+from collections.abc import Mapping
 from typing import Literal
 
 from pyspark.sql import DataFrame
 
-from tillstream.frames import compute_once, project
+from tillstream.frames import compute_once, project, union_all
 from tillstream.functions.addresses import parse_dotted_address
 from tillstream.functions.amounts import parse_amount
 from tillstream.functions.json_objects import amount_text, is_one_object, parse_object
@@ -165,16 +166,15 @@ _CHECK_AND_WORTH = {
 FEEDS = tuple(_CHECK_AND_WORTH)
 
 
-def appraise(feed: str, records: DataFrame) -> DataFrame:
-    """Give the records of any feed the same columns: ``feed``, ``reason`` and ``worth``.
+def appraise(feeds: Mapping[str, DataFrame]) -> DataFrame:
+    """The raw records of several feeds in one table, with their ``feed``, ``reason`` and ``worth``.
 
     The worth is the money that a record adds to its feed's total, so 0 for an invalid one.
     """
-    check, worth = _CHECK_AND_WORTH[feed]
-    return project(
-        check(records),
-        *records.columns,
-        "reason",
-        feed=f"'{feed}'",
-        worth=f"if(reason IS NULL, {worth}, 0)",
-    )
+
+    def appraised(feed: str, records: DataFrame) -> DataFrame:
+        check, money = _CHECK_AND_WORTH[feed]
+        worth = f"if(reason IS NULL, {money}, 0)"
+        return project(check(records), *records.columns, "reason", feed=f"'{feed}'", worth=worth)
+
+    return union_all(appraised(feed, records) for feed, records in feeds.items())

@@ -170,7 +170,7 @@ def address_map(ranges: DataFrame) -> DataFrame:
 
     ``rules`` is the number of rules that a run merges.
     """
-    rules = _with_rule_below(ranges)
+    rules = materialize(_with_rule_below(ranges))
     starts = project(
         rules.where("hi IS NOT NULL"),
         "*",

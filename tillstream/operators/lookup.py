@@ -43,6 +43,6 @@ def size_bound(text: str, copies: str = "1") -> str:
     return f"coalesce(sum(({copies}) * ({ROW_BYTES}L + coalesce(octet_length({text}), 0))), 0)"
 
 
-def measure(rows: DataFrame, text: str, copies: str = "1") -> int:
+def measure(rows: DataFrame, text: str = "''", copies: str = "1") -> int:
     """Compute ``size_bound`` over ``rows``."""
     return rows.selectExpr(size_bound(text, copies)).first()[0]

@@ -4,16 +4,12 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 
-from tillstream.frames import project, union_all
-from tillstream.operators.decode import appraise
+from tillstream.frames import project
 from tillstream.operators.lookup import Lookup, measure
 
 
-def unconsumed(feeds: Mapping[str, DataFrame], positions: DataFrame) -> DataFrame:
-    """The appraised records from each position on. A partition without one is read from its start.
-
-    Records that were consumed are dropped before they are decoded.
-    """
+def unconsumed(feeds: Mapping[str, DataFrame], positions: DataFrame) -> dict[str, DataFrame]:
+    """Each feed's records from its positions on. A partition without one is kept from its start."""
     stops = project(positions, "topic", stop_partition="partition_no", stop_seq="next_seq")
     lookup = Lookup(stops, measure(stops, "topic"))
 
@@ -21,4 +17,4 @@ def unconsumed(feeds: Mapping[str, DataFrame], positions: DataFrame) -> DataFram
         joined = lookup.attach(records, f"topic = '{feed}' AND partition_no = stop_partition")
         return joined.where("stop_seq IS NULL OR seq >= stop_seq").selectExpr(*records.columns)
 
-    return union_all(appraise(feed, remaining(feed, records)) for feed, records in feeds.items())
+    return {feed: remaining(feed, records) for feed, records in feeds.items()}

@@ -71,3 +71,9 @@ def arrival_lateness_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records and money that each allowance for lateness would lose."""
     data = DataFolder(spark, data_dir)
     return feed_quality.lateness_profile(data.messages(), data.payments())
+
+
+def consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The size and age of the backlog behind the stored positions, per topic and partition."""
+    data = DataFolder(spark, data_dir)
+    return feed_quality.consumer_lag(data.feeds(), data.start_positions())

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillstream.models.flow_forecast import forecast_week
 from tillstream.models.recharge_failure import score_failures
+from tillstream.operators.decode import decode_recharges
 from tillstream.operators.provinces import with_province_name
 from tillstream.reports import recharge, recharge_health, recharge_trends
 from tillstream.sources.data_folder import DataFolder
@@ -102,6 +103,12 @@ def notify_latency_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return recharge_health.notify_latency(data.messages(), data.dictionary())
 
 
+def request_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each day's requests by how their submits and notifications fit together, with their money."""
+    decoded = decode_recharges(DataFolder(spark, data_dir).records("recharge"))
+    return recharge_health.reconcile_requests(decoded)
+
+
 def minute_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders for every minute, with a moving average and a running daily count."""
     return recharge_trends.minute_trend(DataFolder(spark, data_dir).messages())

@@ -85,10 +85,10 @@ def resume_from_positions_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_paced_ingest(
-    spark: SparkSession, data_dir: str, interval: str | None = None, min_batches: int = 3
+    spark: SparkSession, data_dir: str, interval: str | None = None, batch_bytes: int | None = None
 ) -> DataFrame:
     """The manifest of the gateway's backlog after landing it in several batches."""
-    runs = DataFolder(spark, data_dir).log("recharge").replay(min_batches)
+    runs = DataFolder(spark, data_dir).log("recharge", batch_bytes).replay(min_batches=3)
     return RawLanding(spark, _output(spark)).run_through(runs, _new_run(spark, interval))
 
 

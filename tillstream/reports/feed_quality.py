@@ -12,18 +12,19 @@ from tillstream.functions.amounts import as_total, total
 from tillstream.functions.json_objects import field_types, is_one_object, parse_object
 from tillstream.functions.times import DAY, HOUR, MINUTE, WEEK, shifted, utc_date
 from tillstream.operators.decode import appraise, rejected
+from tillstream.operators.positions import unconsumed
 
 PAYLOAD_DIGEST = "unhex(sha2(payload, 256))"
 ALLOWANCES = (2 * MINUTE, 10 * MINUTE, HOUR, 6 * HOUR, DAY, WEEK)
 
 
-def _appraise_all(feeds: Mapping[str, DataFrame]) -> DataFrame:
-    return union_all(appraise(feed, records) for feed, records in feeds.items())
+def _with_feed(feeds: Mapping[str, DataFrame]) -> DataFrame:
+    return union_all(project(records, "*", feed=f"'{feed}'") for feed, records in feeds.items())
 
 
 def rejected_records(feeds: Mapping[str, DataFrame]) -> DataFrame:
     """Every invalid record, unchanged, with its ``feed`` and the ``reason``."""
-    return rejected(_appraise_all(feeds)).drop("worth")
+    return rejected(appraise(feeds)).drop("worth")
 
 
 def control_totals(feeds: Mapping[str, DataFrame]) -> DataFrame:
@@ -34,7 +35,7 @@ def control_totals(feeds: Mapping[str, DataFrame]) -> DataFrame:
     of a payload collapse before the shuffle, so they are never gathered or sorted.
     """
     records = project(
-        _appraise_all(feeds),
+        appraise(feeds),
         "*",
         day=utc_date("arrived_at"),
         digest=f"if(reason IS NULL, {PAYLOAD_DIGEST}, NULL)",
@@ -64,8 +65,7 @@ def control_totals(feeds: Mapping[str, DataFrame]) -> DataFrame:
 
 def field_drift(feeds: Mapping[str, DataFrame]) -> DataFrame:
     """Which top-level fields the JSON objects of each feed carry, with which types and since when."""
-    records = union_all(project(rows, "*", feed=f"'{feed}'") for feed, rows in feeds.items())
-    parsed = compute_once(records, message=parse_object("payload"))
+    parsed = compute_once(_with_feed(feeds), message=parse_object("payload"))
     objects = parsed.where(is_one_object("payload", "message"))
     fields = objects.selectExpr("feed", "arrived_at", f"inline({field_types('payload')})")
     return summarize(
@@ -101,3 +101,17 @@ def lateness_profile(
 
     losses = summarize(records, "feed", losses=f"array({', '.join(map(loss, allowances))})")
     return losses.selectExpr("feed", "inline(losses)")
+
+
+def consumer_lag(feeds: Mapping[str, DataFrame], positions: DataFrame) -> DataFrame:
+    """The backlog of each partition that a consumer at ``positions`` has not read to its end."""
+    backlog = _with_feed(unconsumed(feeds, positions))
+    return summarize(
+        backlog,
+        "feed AS topic",
+        "partition_no",
+        records="count(*)",
+        payload_bytes="coalesce(sum(octet_length(payload)), 0)",
+        oldest_arrival="min(arrived_at)",
+        newest_arrival="max(arrived_at)",
+    )

@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame
 
 from tillstream.frames import compute_once, project, summarize
 from tillstream.functions.amounts import total
-from tillstream.functions.times import HOUR, WEEK, bucket_number, parse_compact_time
+from tillstream.functions.times import HOUR, WEEK, bucket_number, parse_compact_time, utc_date
 from tillstream.operators.classify import provincial_recharges, recharges
+from tillstream.operators.decode import IS_RECHARGE, IS_SUBMIT, IS_SUCCESS
 from tillstream.operators.lookup import Lookup
 from tillstream.operators.provinces import with_province_name
 from tillstream.reports.recharge import outcomes_by_code
@@ -117,3 +118,32 @@ def notify_latency(messages: DataFrame, dictionary: Lookup) -> DataFrame:
         mean_seconds="try_divide(double(sum(CAST(latency AS decimal(12)) * timed)), sum(timed))",
         **percentiles,
     )
+
+
+def reconcile_requests(decoded: DataFrame) -> DataFrame:
+    """Set what was submitted against what was counted, per request day and ``finding``.
+
+    A request is 'unanswered' without a recharge, 'unsolicited' without a submit, and 'failed'
+    without a success. It is 'counted_twice' with several successes, and has an 'amount_mismatch' if
+    its success differs from the highest readable fee submitted. All others are 'settled'.
+    """
+    requests = summarize(
+        decoded.where(f"{IS_SUBMIT} OR {IS_RECHARGE}"),
+        "request_id",
+        day=utc_date("max(request_minute)"),
+        submits=f"count_if({IS_SUBMIT})",
+        answers=f"count_if({IS_RECHARGE})",
+        successes=f"count_if({IS_SUCCESS})",
+        submitted=f"max(if({IS_SUBMIT}, charge_fee, NULL))",
+        counted=total("charge_fee", where=IS_SUCCESS),
+    )
+    finding = """CASE
+        WHEN answers = 0 THEN 'unanswered'
+        WHEN submits = 0 THEN 'unsolicited'
+        WHEN successes = 0 THEN 'failed'
+        WHEN successes > 1 THEN 'counted_twice'
+        WHEN counted != submitted THEN 'amount_mismatch'
+        ELSE 'settled'
+    END AS finding"""
+    fees = {"submitted_fee": total("submitted"), "counted_fee": total("counted")}
+    return summarize(requests, "day", finding, requests="count(*)", **fees)

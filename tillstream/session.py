@@ -1,13 +1,27 @@
-"""The Spark session that the command line uses."""
+"""Spark sessions and their settings."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
-DEFAULTS = {"spark.sql.session.timeZone": "UTC", "spark.ui.enabled": "false"}
+BASE_SETTINGS = {"spark.sql.session.timeZone": "UTC", "spark.ui.enabled": "false"}
 
 
 def build_session(name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """A session with ``DEFAULTS`` and ``settings``; the rest comes from ``spark-submit``."""
-    options = {**DEFAULTS, **(settings or {})}
+    """A session with ``BASE_SETTINGS`` and ``settings``; the rest comes from ``spark-submit``."""
+    options = {**BASE_SETTINGS, **(settings or {})}
     return SparkSession.builder.appName(name).config(map=options).getOrCreate()
+
+
+@contextmanager
+def defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply those of ``settings`` that the session leaves unset, for the length of a block."""
+    unset = [key for key in settings if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, settings[key])
+    try:
+        yield
+    finally:
+        for key in unset:
+            spark.conf.unset(key)

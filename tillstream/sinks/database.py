@@ -6,9 +6,10 @@ the real tables and enters the load in a ledger, and a load that is in the ledge
 """
 
 import re
-from collections.abc import Iterator, Mapping, Sequence
-from contextlib import closing, contextmanager
+from collections.abc import Mapping, Sequence
+from contextlib import ExitStack, closing
 from dataclasses import dataclass
+from functools import cached_property
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +17,9 @@ from pyspark.sql.types import StringType
 
 from tillstream.frames import project
 
+Statement = tuple[str, ...]
+"""SQL text followed by its parameters."""
+
 SETTINGS = "spark.tillstream.jdbc"
 LEDGER = "t_loads"
 TEXT_TYPE = "VARCHAR(512)"
@@ -42,7 +46,7 @@ class Database:
         self.spark = spark
         self.url = url
         self.properties = dict(properties or {})
-        self._columns: dict[str, dict[str, str]] = {}
+        self._spellings: dict[str, dict[str, str]] = {}
 
     def read(self, table: str) -> DataFrame:
         """The rows of a table."""
@@ -50,47 +54,54 @@ class Database:
 
     def load(self, load_id: str, tables: Sequence[TableRows]) -> bool:
         """Append to all ``tables`` or none. Returns False if the load had been done before."""
-        self._ensure_table(LEDGER, project(self.spark.range(0), load_id="''"))
-        with self._connection() as connection:
-            ledger_column = self._column_list(connection, LEDGER, ["load_id"])
-            search = f"SELECT 1 FROM {LEDGER} WHERE {ledger_column} = ?"
-            with closing(_prepare(connection, search, load_id)) as statement:
-                if statement.executeQuery().next():
-                    return False
-            staging_tables: list[str] = []
-            try:
-                copies = [self._stage(connection, rows, staging_tables) for rows in tables]
-                with _transaction(connection):
-                    for copy in copies:
-                        _execute(connection, copy)
-                    _execute(connection, f"INSERT INTO {LEDGER} ({ledger_column}) VALUES (?)", load_id)
-            finally:
-                for staging in staging_tables:
-                    _execute(connection, f"DROP TABLE {staging}")
+        (ledger_column,) = self._columns_of(LEDGER, like=project(self.spark.range(1), load_id="''"))
+        search = f"SELECT 1 FROM {LEDGER} WHERE {ledger_column} = ?"
+        with self._connection() as connection, closing(_prepare(connection, search, load_id)) as query:
+            if query.executeQuery().next():
+                return False
+        with ExitStack() as cleanup:
+            copies = [self._stage(rows, cleanup) for rows in tables]
+            self._transact(*copies, (f"INSERT INTO {LEDGER} ({ledger_column}) VALUES (?)", load_id))
         return True
 
-    def _stage(self, connection, target: TableRows, staging_tables: list[str]) -> str:
+    def _stage(self, target: TableRows, cleanup: ExitStack) -> Statement:
         """Write rows to a new staging table, and return the statement that copies them over."""
         rows = project(target.rows, **target.columns, row_key="sha2(to_json(struct(*)), 256)")
-        self._ensure_table(target.table, rows.drop("row_key"))
+        columns = ", ".join(self._columns_of(target.table, like=rows.drop("row_key")))
         staging = f"{target.table}_{uuid4().hex[:12]}"
         self._write(rows.limit(0), staging, "errorifexists")
-        staging_tables.append(staging)
+        cleanup.callback(self._transact, (f"DROP TABLE {staging}",))
         self._write(rows, staging, "append")
-        staged = _quoted(connection, target.columns)
-        return (
-            f"INSERT INTO {target.table} ({self._column_list(connection, target.table, target.columns)})"
-            f" SELECT {staged} FROM (SELECT DISTINCT * FROM {staging}) staged"
-        )
-
-    def _ensure_table(self, table: str, like: DataFrame) -> None:
-        if table not in self._columns:
+        staged = ", ".join(map(self._quoted, target.columns))
+        distinct = f"SELECT {staged} FROM (SELECT DISTINCT * FROM {staging}) staged"
+        return (f"INSERT INTO {target.table} ({columns}) {distinct}",)
+
+    def _columns_of(self, table: str, like: DataFrame) -> list[str]:
+        """The columns of ``like``, quoted as ``table`` spells them. A missing table is created."""
+        if table not in self._spellings:
             self._write(like.limit(0), table, "ignore")
-            self._columns[table] = {name.lower(): name for name in self.read(table).columns}
+            self._spellings[table] = {name.lower(): name for name in self.read(table).columns}
+        return [self._quoted(self._spellings[table][name.lower()]) for name in like.columns]
 
-    def _column_list(self, connection, table: str, columns) -> str:
-        """``columns`` in the case in which the table spells them."""
-        return _quoted(connection, (self._columns[table][name.lower()] for name in columns))
+    @cached_property
+    def _quote(self) -> str:
+        with self._connection() as connection:
+            return connection.getMetaData().getIdentifierQuoteString()
+
+    def _quoted(self, name: str) -> str:
+        return f"{self._quote}{name}{self._quote}"
+
+    def _transact(self, *statements: Statement) -> None:
+        with self._connection() as connection:
+            connection.setAutoCommit(False)
+            try:
+                for statement in statements:
+                    with closing(_prepare(connection, *statement)) as prepared:
+                        prepared.executeUpdate()
+            except BaseException:
+                connection.rollback()
+                raise
+            connection.commit()
 
     def _write(self, rows: DataFrame, table: str, mode: str) -> None:
         texts = [f"{f.name} {TEXT_TYPE}" for f in rows.schema if f.dataType == StringType()]
@@ -105,11 +116,6 @@ class Database:
         return closing(jvm.java.sql.DriverManager.getConnection(self.url, properties))
 
 
-def _quoted(connection, names) -> str:
-    quote = connection.getMetaData().getIdentifierQuoteString()
-    return ", ".join(f"{quote}{name}{quote}" for name in names)
-
-
 def _prepare(connection, sql: str, *parameters: str):
     statement = connection.prepareStatement(sql)
     for position, parameter in enumerate(parameters, start=1):
@@ -117,24 +123,6 @@ def _prepare(connection, sql: str, *parameters: str):
     return statement
 
 
-def _execute(connection, sql: str, *parameters: str) -> None:
-    with closing(_prepare(connection, sql, *parameters)) as statement:
-        statement.executeUpdate()
-
-
-@contextmanager
-def _transaction(connection) -> Iterator[None]:
-    connection.setAutoCommit(False)
-    try:
-        yield
-        connection.commit()
-    except BaseException:
-        connection.rollback()
-        raise
-    finally:
-        connection.setAutoCommit(True)
-
-
 def is_configured(spark: SparkSession) -> bool:
     """Whether the session names a database."""
     return bool(spark.conf.get(f"{SETTINGS}.url", None))

@@ -11,9 +11,11 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.types import DecimalType
 
 from tillstream.frames import project, union_all
-from tillstream.functions.amounts import plain_text
+from tillstream.functions.amounts import TOTAL, plain_text
 from tillstream.sinks.tables import KeyedTable
 
+ENTRY_KEYS = "store_key string, field string"
+
 
 class KeyedStore(Protocol):
     """What the jobs need from a store."""
@@ -37,7 +39,7 @@ class ParquetStore:
     """A store in a folder. It has one writer at a time, so jobs that overlap each need their own."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._table = KeyedTable(spark, path, "store_key string, field string", "value string")
+        self._table = KeyedTable(spark, path, ENTRY_KEYS, "value string")
 
     def read(self, value_type: str = "string") -> DataFrame:
         """The current entries. Values that don't convert to ``value_type`` are null."""
@@ -91,3 +93,25 @@ def open_store(spark: SparkSession, location: str) -> KeyedStore:
     except ImportError as missing:
         raise RuntimeError("a Redis store needs the redis package on every node") from missing
     return RedisStore(partial(redis.Redis.from_url, location))
+
+
+class PublishedTotals:
+    """Running sums in a table, of which each batch's changes are passed on to a store.
+
+    ``sums`` declares the summed columns; ``value`` is the one that the store gets.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, store: KeyedStore, sums: str = f"value {TOTAL}"):
+        self.table = KeyedTable(spark, path, ENTRY_KEYS, sums)
+        self.store = store
+
+    def add(self, increments: DataFrame, batch_id: int) -> None:
+        """Count a batch once. A replay still passes it on, in case the store had missed it."""
+        self.table.add(increments, batch_id)
+        self.store.upsert(self.table.changed_by(batch_id))
+
+    def entries(self) -> DataFrame:
+        """The entries of a store in a folder, or else those that were sent to the store."""
+        if isinstance(self.store, ParquetStore):
+            return self.store.read(TOTAL)
+        return self.table.current().select("store_key", "field", "value")

@@ -33,14 +33,23 @@ class _Part(NamedTuple):
 class BatchTable:
     """A table that grows by batches. Its rows have the columns of ``schema`` and a ``batch_id``.
 
-    Small folders are merged as they pile up, so a read opens a logarithmic number of them.
+    Small folders are merged as they pile up, so a read opens a logarithmic number of them. Files
+    are sorted by ``cluster_by``, so that a filter on that column skips most of their content.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, partition_by: str | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        partition_by: str | None = None,
+        cluster_by: str | None = None,
+    ):
         self.spark = spark
         self.path = path.rstrip("/")
         self.schema = StructType.fromDDL(f"{schema}, batch_id bigint")
         self.partition_by = partition_by
+        self.cluster_by = cluster_by
 
     def read(self) -> DataFrame:
         """All rows written so far."""
@@ -101,10 +110,6 @@ class BatchTable:
         """The rows of several folders as they should be stored in one."""
         return rows.hint("rebalance", *filter(None, [self.partition_by]))
 
-    def _arrange(self, rows: DataFrame) -> DataFrame:
-        """The rows in the order in which they should lie in their files."""
-        return rows
-
     def _rewrite(self, parts: Sequence[_Part], transform: Transform) -> None:
         self._discard_own_obsolete()
         level = max(part.level for part in parts) + 1
@@ -130,7 +135,8 @@ class BatchTable:
         if "batch_id" not in rows.columns:
             rows = project(rows, "*", batch_id=str(last))
         folder = storage.new_folder(self.path, f"batches={first}_{last}_{level}_")
-        writer = self._arrange(self._conform(rows)).write
+        rows = self._conform(rows)
+        writer = (rows.sortWithinPartitions(self.cluster_by) if self.cluster_by else rows).write
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         writer.parquet(folder, partitionBy=self.partition_by)
 
@@ -138,17 +144,16 @@ class BatchTable:
 class KeyedTable(BatchTable):
     """A table of one current row per key, to which a batch adds only the rows that change.
 
-    ``cluster_by`` names a column that follows from the key, such as its month. Files are sorted by
-    it, so that ``matching`` can skip the parts of the table that a batch doesn't touch.
+    For ``matching``, ``cluster_by`` must follow from the key, as a request's day does from its id.
+    It then skips the clusters that a batch doesn't touch.
     """
 
     def __init__(
         self, spark: SparkSession, path: str, keys: str, values: str, cluster_by: str | None = None
     ):
-        super().__init__(spark, path, f"{keys}, {values}, removed boolean")
+        super().__init__(spark, path, f"{keys}, {values}, removed boolean", cluster_by=cluster_by)
         self.keys = StructType.fromDDL(keys).names
         self.values = StructType.fromDDL(values).names
-        self.cluster_by = cluster_by
 
     def current(self) -> DataFrame:
         """The current rows. A filter on key columns reaches the files."""
@@ -200,9 +205,6 @@ class KeyedTable(BatchTable):
         columns = [*self.values, "removed", "batch_id"]
         return summarize(rows, *self.keys, **{name: f"max_by({name}, batch_id)" for name in columns})
 
-    def _arrange(self, rows: DataFrame) -> DataFrame:
-        return rows.sortWithinPartitions(self.cluster_by) if self.cluster_by else rows
-
     def _prune(self, rows: DataFrame, wanted: DataFrame) -> DataFrame:
         """Keep the clusters that ``wanted`` touches, or all if it touches too many to list."""
         if not self.cluster_by:

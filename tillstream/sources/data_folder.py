@@ -25,9 +25,9 @@ class DataFolder:
     def _table(self, name: str) -> str:
         return f"{self.path}/{name}.parquet"
 
-    def log(self, feed: str) -> StoredLog:
+    def log(self, feed: str, batch_bytes: int | None = None) -> StoredLog:
         """The stored log of the feed 'recharge', 'payment' or 'order'."""
-        return StoredLog(self.spark, self._table(f"{feed}_log"))
+        return StoredLog(self.spark, self._table(f"{feed}_log"), batch_bytes)
 
     def records(self, feed: str) -> DataFrame:
         """The raw records of one feed."""

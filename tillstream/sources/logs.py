@@ -21,14 +21,16 @@ class StoredLog:
     """A feed's records in a Parquet file or folder.
 
     The ``replay`` methods yield the log as a stream, once for each run of a job. The caller runs
-    the job until it has caught up before asking for the next.
+    the job until it has caught up before asking for the next. A batch holds about ``batch_bytes``
+    of the log at most; by default that grows with the cluster.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, batch_bytes: int | None = None):
         self.spark = spark
         self.path = path
         self.files, self.size_bytes = storage.footprint(spark, path)
         self.cores = spark.sparkContext.defaultParallelism
+        self.batch_bytes = batch_bytes or self.cores * BATCH_BYTES_PER_CORE
 
     def _scan(self) -> DataFrame:
         return self.spark.read.schema(RECORD_SCHEMA).parquet(self.path)
@@ -51,7 +53,7 @@ class StoredLog:
         return 4 * tasks_with_rows < 3 * self.cores
 
     def _batches(self, at_least: int) -> int:
-        return max(at_least, math.ceil(self.size_bytes / (self.cores * BATCH_BYTES_PER_CORE)))
+        return max(at_least, math.ceil(self.size_bytes / self.batch_bytes))
 
     def stream(self, min_batches: int = 1) -> DataFrame:
         """The log as a stream of the files in which it lies. A file is never cut in two."""

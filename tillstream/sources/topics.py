@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from urllib.parse import parse_qsl, urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -32,7 +33,7 @@ class FolderTopic:
         return spark.read.schema(RECORD_SCHEMA).parquet(self.path, recursiveFileLookup=True)
 
     def publish(self, messages: DataFrame) -> None:
-        """Append one record per ``payload``, numbered after those that are already there."""
+        """Append one record per ``payload``, numbered after the others. One publisher at a time."""
         spark = messages.sparkSession
         storage.make_folder(spark, self.path)
         next_seq = self.read(spark).selectExpr("coalesce(max(seq) + 1, 0)").first()[0]
@@ -99,10 +100,11 @@ def from_kafka(rows: DataFrame) -> DataFrame:
 
 
 def open_topic(location: str, batch_limit: int | None = None) -> Topic:
-    """The topic at ``kafka://host:port[,host:port]/name``, or in any other location's folder."""
+    """The topic at ``kafka://host:port[,host:port]/name[?option=value]``, or else in a folder."""
     if not location.startswith("kafka://"):
         return FolderTopic(location, batch_limit or DEFAULT_BATCH_FILES)
-    servers, _, name = location.removeprefix("kafka://").partition("/")
-    if not servers or not name:
-        raise ValueError(f"expected kafka://host:port/name, got {location!r}")
-    return KafkaTopic(servers, name, batch_limit or DEFAULT_BATCH_RECORDS)
+    url = urlsplit(location)
+    name = url.path.strip("/")
+    if not url.netloc or not name:
+        raise ValueError("expected a Kafka topic as kafka://host:port/name")
+    return KafkaTopic(url.netloc, name, batch_limit or DEFAULT_BATCH_RECORDS, dict(parse_qsl(url.query)))

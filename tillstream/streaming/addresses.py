@@ -27,6 +27,7 @@ class AddressSessions(BatchwiseJob):
             f"{output}/sessions",
             "ip_num bigint, started_at timestamp, ended_at timestamp",
             f"orders bigint, amount {TOTAL}",
+            cluster_by="ended_at",
         )
 
     def process(self, records: DataFrame, batch_id: int) -> None:

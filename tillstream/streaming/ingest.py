@@ -9,6 +9,7 @@ from tillstream import storage
 from tillstream.frames import project, summarize
 from tillstream.functions.amounts import TOTAL, total
 from tillstream.functions.times import utc_date
+from tillstream.operators.decode import appraise
 from tillstream.operators.positions import unconsumed
 from tillstream.sources.topics import RECORD_SCHEMA
 from tillstream.streaming.job import RunningAggregate, RunOptions, StreamJob, launch
@@ -64,7 +65,7 @@ class Takeover(RunningAggregate):
 
     def new_records(self, topics: Mapping[str, DataFrame]) -> DataFrame:
         """One stream of what the earlier consumer left of ``topics``, which are keyed by feed."""
-        return unconsumed(topics, self.start_positions)
+        return appraise(unconsumed(topics, self.start_positions))
 
     def aggregate(self, records: DataFrame) -> DataFrame:
         return summarize(
@@ -77,6 +78,7 @@ class Takeover(RunningAggregate):
         )
 
     def start(self, records: DataFrame, options: RunOptions) -> Iterator[StreamingQuery]:
-        untouched = project(self.start_positions, "topic", "partition_no", "next_seq", records="0", amount="0")
+        positions = self.start_positions.select("topic", "partition_no", "next_seq")
+        untouched = project(positions, "*", records="0", amount="0")
         self.table.upsert(untouched, batch_id=-1)
         yield from super().start(records, options)

@@ -1,8 +1,7 @@
 """What all streaming jobs share: starting, waiting, and the two ways of keeping state."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Iterable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tillstream import storage
 from tillstream.frames import cached, packed
+from tillstream.session import defaults
 from tillstream.sinks.tables import KeyedTable
 
 _STATE = "spark.sql.streaming.stateStore"
@@ -170,23 +170,10 @@ def for_each_change(
 
     spark = aggregated.sparkSession
     partitions = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
-    with _defaults(spark, {**partitions, **(ROCKSDB_STATE if large_state else {})}):
+    with defaults(spark, {**partitions, **(ROCKSDB_STATE if large_state else {})}):
         return for_each_batch(aggregated, publish_if_any, options, name)
 
 
-@contextmanager
-def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Fill in unset session settings for a moment. A query copies them when it starts."""
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)
-
-
 def time_span(rows: DataFrame, start: str, end: str) -> tuple[str, str] | None:
     """The earliest ``start`` and latest ``end`` of a batch as SQL constants, None if it is empty."""
     first, last = rows.selectExpr(f"unix_micros(min({start}))", f"unix_micros(max({end}))").first()

@@ -9,9 +9,8 @@ from tillstream.functions.amounts import TOTAL
 from tillstream.operators.decode import check_orders
 from tillstream.operators.ip_ranges import AddressRules
 from tillstream.reports.store_entries import PROVINCE_REVENUE, revenue_entries
-from tillstream.sinks.keyed_store import KeyedStore, ParquetStore
+from tillstream.sinks.keyed_store import KeyedStore, ParquetStore, PublishedTotals
 from tillstream.sinks.quarantine import quarantine_table, screened
-from tillstream.sinks.tables import KeyedTable
 from tillstream.streaming.job import BatchwiseJob
 
 
@@ -29,12 +28,7 @@ class OrderRevenue(BatchwiseJob):
         self.rules = rules
         self.store = store or ParquetStore(spark, f"{output}/store")
         self.quarantine = quarantine_table(spark, f"{output}/quarantine")
-        self.totals = KeyedTable(
-            spark,
-            f"{output}/totals",
-            "store_key string, field string",
-            f"value {TOTAL}, orders bigint",
-        )
+        self.totals = PublishedTotals(spark, f"{output}/totals", self.store, f"value {TOTAL}, orders bigint")
 
     def process(self, records: DataFrame, batch_id: int) -> None:
         with screened(check_orders(records), "order", "ip_num", "kind", "fee") as batch:
@@ -44,15 +38,11 @@ class OrderRevenue(BatchwiseJob):
 
     def _count(self, orders: DataFrame, batch_id: int) -> None:
         self.totals.add(revenue_entries(orders, self.rules), batch_id)
-        self.store.upsert(self.totals.changed_by(batch_id))
 
     def result(self) -> DataFrame:
-        """The entries of a store in a folder, or else the totals that were sent to the store."""
-        if isinstance(self.store, ParquetStore):
-            return self.store.read(TOTAL)
-        return self.totals.current().drop("orders")
+        return self.totals.entries()
 
     def provinces(self) -> DataFrame:
         """The running number of orders and revenue of each province."""
-        entries = self.totals.current().where(f"store_key = '{PROVINCE_REVENUE}'")
+        entries = self.totals.table.current().where(f"store_key = '{PROVINCE_REVENUE}'")
         return project(entries, province="field", orders="orders", amount="value")

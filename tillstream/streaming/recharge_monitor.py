@@ -14,9 +14,9 @@ from tillstream.operators.decode import check_recharges
 from tillstream.operators.lookup import Lookup
 from tillstream.reports import recharge, store_entries
 from tillstream.sinks.database import Database
-from tillstream.sinks.keyed_store import KeyedStore, ParquetStore
+from tillstream.sinks.keyed_store import KeyedStore, ParquetStore, PublishedTotals
 from tillstream.sinks.quarantine import quarantine_table, screened
-from tillstream.sinks.tables import BatchTable, KeyedTable
+from tillstream.sinks.tables import BatchTable
 from tillstream.streaming.job import BatchwiseJob
 
 _REPORTED = ("minute", "hour", "province_code", "is_order", "success", "failed", "fee")
@@ -43,9 +43,7 @@ class RechargeMonitor(BatchwiseJob):
         self.store = store or ParquetStore(spark, f"{output}/store")
         self.database = database
         self.quarantine = quarantine_table(spark, f"{output}/quarantine")
-        self.counters = KeyedTable(
-            spark, f"{output}/counters", "store_key string, field string", f"value {TOTAL}"
-        )
+        self.counters = PublishedTotals(spark, f"{output}/counters", self.store)
         self.failures = BatchTable(
             spark,
             f"{output}/hourly_failures",
@@ -69,20 +67,16 @@ class RechargeMonitor(BatchwiseJob):
 
     def _metric_writes(self, messages: DataFrame, batch_id: int) -> Iterator[Callable[[], object]]:
         names = self.dictionary
-        yield lambda: self._count(messages, batch_id)
+        yield lambda: self.counters.add(store_entries.recharge_entries(messages), batch_id)
         yield lambda: self.failures.append(recharge.hourly_failures(messages, names), batch_id)
         yield lambda: self.order_stats.append(recharge.order_stats(messages, names), batch_id)
         yield lambda: self.flow.append(recharge.hourly_flow(messages), batch_id)
         if self.database:
             yield partial(export_reports, messages, names, self.database, f"{self.output}#{batch_id}")
 
-    def _count(self, messages: DataFrame, batch_id: int) -> None:
-        self.counters.add(store_entries.recharge_entries(messages), batch_id)
-        self.store.upsert(self.counters.changed_by(batch_id))
-
     def result(self) -> DataFrame:
         """All five outputs as one row per figure, with the rows of all batches summed."""
-        counters = self.counters.current()
+        counters = self.counters.entries()
         totals = summarize(
             counters.where(f"store_key = '{store_entries.RECHARGE_TOTALS}'"),
             **{

@@ -27,12 +27,14 @@ class UnansweredSubmits(BatchwiseJob):
             spark,
             f"{output}/covered_periods",
             "answered_id string, covered_from timestamp, covered_to timestamp",
+            cluster_by="covered_to",
         )
         self.waiting = KeyedTable(
             spark,
             f"{output}/waiting",
             "partition_no bigint, seq bigint, request_id string, arrived_at timestamp",
             f"province_code string, charge_fee {AMOUNT}",
+            cluster_by="arrived_at",
         )
 
     def process(self, records: DataFrame, batch_id: int) -> None:
