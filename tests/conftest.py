@@ -13,11 +13,12 @@ pytest.register_assert_rewrite("tests.comparison")
 def spark(tmp_path_factory):
     """A session far from UTC, so that any dependence on its time zone shows."""
     settings = {
-        "spark.master": "local[4]",
+        "spark.master": "local[6]",
+        "spark.default.parallelism": "2",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.shuffle.partitions": "2",
         "spark.sql.session.timeZone": "America/St_Johns",
-        "spark.sql.codegen.cache.maxEntries": "1000",
+        "spark.sql.ui.explainMode": "simple",
         "spark.sql.ui.retainedExecutions": "10",
         "spark.ui.showConsoleProgress": "false",
     }

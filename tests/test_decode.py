@@ -116,4 +116,4 @@ def test_order_lines_split_at_every_single_space(spark):
 def test_an_invalid_record_fails_the_query_on_request(spark, decoder, good):
     assert decoder(records(spark, [good]), on_error="fail").count() == 1
     with pytest.raises(PySparkException, match="invalid record"):
-        decoder(records(spark, [good, "junk"]), on_error="fail").count()
+        decoder(records(spark, [good, "junk"]), on_error="fail").where("seq = 0").count()

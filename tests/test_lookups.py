@@ -37,7 +37,7 @@ def test_a_rejected_rule_still_blocks_later_ones(spark, caplog):
     texts = [rule(0, 10, "A"), rule(10, far, "B"), rule(far, far, "C"), rule(0, 10, "A"), "header"]
     rules = ip_ranges.load_rules(lines(spark, [*texts, rule(far + 1, far + 1, "D")]))
     assert rows_of(rules.ranges, "province") == [("A",), ("D",)]
-    assert rows_of(rules.left_out)[-1] == (5, "malformed", "header")
+    assert rows_of(rules.left_out)[-1] == (5, "malformed", "header", None, None)
     assert "1 malformed, 3 overlapping" in caplog.text
 
 

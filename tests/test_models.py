@@ -94,7 +94,7 @@ def test_segments_are_compact_and_phones_lie_nearest_their_own(spark, medium_dir
     points = np.log(phones[["payments", "avg_money"]])
     centres = points.groupby(phones.segment).mean()
     distances = ((points.to_numpy()[:, None] - centres.to_numpy()) ** 2).sum(axis=2)
-    assert list(centres.index) == [0, 1, 2, 3]
+    assert list(centres.sum(axis=1).sort_values().index) == [0, 1, 2, 3]
     assert (distances.argmin(axis=1) == phones.segment).mean() >= 0.97
     assert distances.min(axis=1).sum() <= 0.35 * ((points - points.mean()) ** 2).sum().sum()
 

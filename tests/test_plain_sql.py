@@ -19,7 +19,7 @@ def comparisons(request, spark):
     def compare(name: str, data_dir: str) -> None:
         assert_same_rows(QUERIES[name](spark, data_dir), run_sql(data_dir, statement(name)))
 
-    pool, outcomes = ThreadPoolExecutor(max_workers=4), {}
+    pool, outcomes = ThreadPoolExecutor(max_workers=6), {}
     for test in request.session.items:
         if "comparisons" in test.fixturenames:
             name, folder = test.callspec.params["name"], test.callspec.params["folder"]

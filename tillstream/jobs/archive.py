@@ -24,7 +24,7 @@ class RechargeArchive:
         self.quarantine = quarantine_table(spark, f"{output}/quarantine")
 
     def load(self, records: DataFrame, load_id: int) -> None:
-        """Archive raw records under a rising ``load_id``. A repeated load adds nothing.
+        """Archive raw records under a rising load number. A repeated load adds nothing.
 
         A late record goes to its own day, whose earlier files stay as they are. Rebalancing gives
         a quiet day one file and splits a busy one over many tasks.

@@ -7,7 +7,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillstream.frames import cached, in_parallel, packed, summarize
+from tillstream.frames import cached, in_parallel, packed, project, summarize
 from tillstream.functions.amounts import mean
 from tillstream.storage import materialize
 
@@ -17,6 +17,7 @@ def spend_segments(payments: DataFrame, segments: int = 4, starts: int = 3) -> D
 
     Refunds are left out. Phones that share a point are trained on as one weighted point. A start
     may spend a centre on a single outlier such as a reseller, so the best of ``starts`` is kept.
+    Segments are numbered from the lowest typical spend to the highest.
     """
     phones = materialize(
         summarize(
@@ -33,9 +34,13 @@ def spend_segments(payments: DataFrame, segments: int = 4, starts: int = 3) -> D
             return phones.withColumn("segment", F.lit(0))
         fits = [partial(_fit, packed(points, count), segments, seed) for seed in range(starts)]
         best = min(in_parallel(phones.sparkSession, fits), key=lambda fit: fit.summary.trainingCost)
-    return best.transform(phones.withColumn("features", point)).drop("features")
+    centres = best.clusterCenters()
+    by_spend = sorted(range(len(centres)), key=lambda at: centres[at].sum())
+    segment = f"int(array_position(array({', '.join(map(str, by_spend))}), prediction)) - 1"
+    return project(best.transform(phones.withColumn("features", point)), *phones.columns, segment=segment)
 
 
 def _fit(points: DataFrame, segments: int, seed: int) -> KMeansModel:
-    learner = KMeans(k=segments, weightCol="phones", seed=seed, maxIter=100, tol=2e-3)
-    return learner.setPredictionCol("segment").fit(points)
+    # An outlier can take up a whole seeding step, so there is one for each further centre.
+    learner = KMeans(k=segments, initSteps=segments - 1, weightCol="phones", seed=seed, maxIter=100, tol=2e-3)
+    return learner.fit(points)

@@ -129,10 +129,9 @@ def check_orders(records: DataFrame) -> DataFrame:
 
 def valid(checked: DataFrame, on_error: OnError = "skip") -> DataFrame:
     """The valid records. With ``on_error='fail'``, an invalid one fails the query instead."""
-    conditions = {
-        "skip": "reason IS NULL",
-        "fail": "if(reason IS NULL, true, raise_error(concat('invalid record: ', reason)))",
-    }
+    # The partition id also keeps Spark from moving a later filter, which could hide a record, ahead.
+    failure = "raise_error(concat('invalid record in partition ', spark_partition_id(), ': ', reason))"
+    conditions = {"skip": "reason IS NULL", "fail": f"if(reason IS NULL, true, {failure})"}
     if on_error not in conditions:
         raise ValueError(f"on_error must be 'skip' or 'fail', not {on_error!r}")
     return checked.where(conditions[on_error]).drop("reason")

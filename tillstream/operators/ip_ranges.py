@@ -31,7 +31,7 @@ class AddressRules:
     """The usable rules (line_no, lo, hi, province), of which no two share an address."""
 
     left_out: DataFrame
-    """The other lines (line_no, reason, line_text)."""
+    """The other lines (line_no, reason, line_text), with ``lo`` and ``hi`` where readable."""
 
     index: Lookup
     """The usable rules, arranged for ``with_address_province``."""
@@ -80,7 +80,7 @@ def load_rules(lines: DataFrame) -> AddressRules:
     if malformed or overlapping:
         logger.warning("address rules left out: %d malformed, %d overlapping", malformed, overlapping)
     ranges = checked.where("reason IS NULL").select("line_no", "lo", "hi", "province")
-    left_out = checked.where("reason IS NOT NULL").select("line_no", "reason", "line_text")
+    left_out = checked.where("reason IS NOT NULL").select("line_no", "reason", "line_text", "lo", "hi")
     index = Lookup(_list_by_block(ranges, "province"), index_bytes)
     return AddressRules(ranges, left_out, index)
 
@@ -113,16 +113,24 @@ def with_address_province(
     return _locate(rows, rules.index).selectExpr("* EXCEPT (range_value)", province)
 
 
+def _within(rows: DataFrame, ranges: DataFrame, columns: str) -> DataFrame:
+    """Each row once for every range that holds its ``ip_num``, with that range's ``columns``."""
+    value = f"struct({columns})"
+    index = Lookup(_list_by_block(ranges, value), measure(ranges, f"string({value})", _JOIN_BLOCKS_REACHED))
+    located = _locate(rows, index).where("range_value IS NOT NULL")
+    return located.selectExpr("* EXCEPT (range_value)", "range_value.*")
+
+
 def in_gaps(rows: DataFrame, rules: AddressRules) -> DataFrame:
     """The rows whose ``ip_num`` no rule covers, each with the columns of its gap."""
     gaps = materialize(address_gaps(rules.ranges))
-    neighbours = "concat_ws('', province_below, province_above)"
-    index = Lookup(
-        _list_by_block(gaps, "struct(lo AS gap_lo, hi AS gap_hi, province_below, province_above)"),
-        measure(gaps, neighbours, _JOIN_BLOCKS_REACHED),
-    )
-    located = _locate(rows, index).where("range_value IS NOT NULL")
-    return located.selectExpr("* EXCEPT (range_value)", "range_value.*")
+    return _within(rows, gaps, "lo AS gap_lo, hi AS gap_hi, province_below, province_above")
+
+
+def in_overlapping_rules(rows: DataFrame, rules: AddressRules) -> DataFrame:
+    """The rows that lie within the bounds (lo, hi) of a rule that was left out as overlapping."""
+    bounds = rules.left_out.where("reason = 'overlapping'").select("lo", "hi").distinct()
+    return _within(rows, bounds, "lo, hi")
 
 
 def _with_highest_below(ranges: DataFrame, value: str, column: str) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 
 from tillstream.frames import project, summarize, union_all
 from tillstream.operators.lookup import Lookup, measure
+from tillstream.storage import materialize
 
 BLOCK_ROWS = 100_000
 
@@ -44,7 +45,7 @@ def monthly_figure(
     return union_all(
         [
             _fold_whole(marked.where("busy IS NULL")),
-            _fold_in_blocks(marked.where("busy IS NOT NULL"), block_rows),
+            _fold_in_blocks(materialize(marked.where("busy IS NOT NULL")), block_rows),
         ]
     )
 
@@ -89,7 +90,7 @@ def _with_payments_before(steps: DataFrame) -> DataFrame:
     slicer = QuantileDiscretizer(
         numBuckets=slices, relativeError=0.1 / slices, inputCol="seq", outputCol="slice"
     )
-    sliced = slicer.fit(steps).transform(steps)
+    sliced = project(slicer.fit(steps).transform(steps), "* EXCEPT (slice)", slice="int(slice)")
     offsets = project(
         summarize(sliced, "busy", "slice", payments="sum(weight)"),
         "busy",

@@ -47,11 +47,6 @@ def ip_range_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     return DataFolder(spark, data_dir).rules().ranges
 
 
-def ip_rule_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The lines of the rule file that locate nothing, each with its reason."""
-    return DataFolder(spark, data_dir).rules().left_out
-
-
 def ip_range_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """A complete map of the address space, with neighbouring rules merged and gaps shown."""
     return ip_ranges.address_map(DataFolder(spark, data_dir).rules().ranges)

@@ -54,6 +54,12 @@ def unlocated_address_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales.unlocated_blocks(data.orders(), data.rules())
 
 
+def ip_rule_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The malformed and overlapping address rules, with the revenue that a repair would locate."""
+    data = DataFolder(spark, data_dir)
+    return sales.rejected_rules(data.orders(), data.rules())
+
+
 def province_daily_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top-up business and shop revenue side by side, per day and province."""
     data = DataFolder(spark, data_dir)

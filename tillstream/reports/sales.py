@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame
 
 from tillstream.frames import named, project, summarize, union_all
-from tillstream.functions.amounts import total
+from tillstream.functions.amounts import as_total, total
 from tillstream.functions.times import utc_date
 from tillstream.operators.classify import recharges
-from tillstream.operators.ip_ranges import AddressRules, in_gaps, with_address_province
+from tillstream.operators.ip_ranges import AddressRules, in_gaps, in_overlapping_rules, with_address_province
 from tillstream.operators.lookup import Lookup
 from tillstream.operators.provinces import with_province_name
 
@@ -71,6 +71,19 @@ def unlocated_blocks(orders: DataFrame, rules: AddressRules) -> DataFrame:
     return summarize(unlocated, *gap, **_PER_ADDRESS_SUMS)
 
 
+def rejected_rules(orders: DataFrame, rules: AddressRules) -> DataFrame:
+    """The lines left out of the rule file, each with the unlocated orders that it would cover."""
+    unlocated = with_address_province(orders, rules).where("province = ''")
+    covered = in_overlapping_rules(_per_address(unlocated), rules)
+    at_stake = summarize(
+        covered, "lo", "hi", reason="'overlapping'", orders="sum(orders)", amount="sum(amount)"
+    )
+    lines = rules.left_out.join(at_stake, ["reason", "lo", "hi"], "left")
+    return project(
+        lines, "line_no", "reason", "line_text", orders="coalesce(orders, 0)", amount=as_total("amount")
+    )
+
+
 def province_scorecard(
     messages: DataFrame, dictionary: Lookup, orders: DataFrame, rules: AddressRules
 ) -> DataFrame:

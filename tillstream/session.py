@@ -5,7 +5,12 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
-BASE_SETTINGS = {"spark.sql.session.timeZone": "UTC", "spark.ui.enabled": "false"}
+BASE_SETTINGS = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.ui.enabled": "false",
+    # A job with several outputs would otherwise compile much of its code again for every batch.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+}
 
 
 def build_session(name: str, settings: Mapping[str, str] | None = None) -> SparkSession:

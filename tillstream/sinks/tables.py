@@ -74,14 +74,12 @@ class BatchTable:
 
         Rows with a ``batch_id`` column of their own can add all batches from ``first`` at once.
         """
-        if self.holds(batch_id):
+        live = _live_parts(self.spark, self.path)
+        if live and batch_id <= live[0].last:
             return
-        self._write(rows, batch_id if first is None else first, batch_id, level=0)
-        while True:
-            newest = _live_parts(self.spark, self.path)[:FOLDERS_PER_MERGE]
-            if len(newest) < FOLDERS_PER_MERGE or newest[-1].level > newest[0].level:
-                return
-            self._rewrite(newest, self._condense)
+        live.insert(0, self._write(rows, batch_id if first is None else first, batch_id, level=0))
+        while len(live) >= FOLDERS_PER_MERGE and live[FOLDERS_PER_MERGE - 1].level <= live[0].level:
+            live[:FOLDERS_PER_MERGE] = [self._rewrite(live[:FOLDERS_PER_MERGE], self._condense)]
 
     def replace(self, rows: DataFrame, batch_id: int) -> None:
         """Make a batch the table's whole content, unless it is a replay."""
@@ -110,10 +108,10 @@ class BatchTable:
         """The rows of several folders as they should be stored in one."""
         return rows.hint("rebalance", *filter(None, [self.partition_by]))
 
-    def _rewrite(self, parts: Sequence[_Part], transform: Transform) -> None:
+    def _rewrite(self, parts: Sequence[_Part], transform: Transform) -> _Part:
         self._discard_own_obsolete()
         level = max(part.level for part in parts) + 1
-        self._write(transform(self._read(parts)), parts[-1].first, parts[0].last, level)
+        return self._write(transform(self._read(parts)), parts[-1].first, parts[0].last, level)
 
     def _discard_own_obsolete(self) -> None:
         """Remove what this run wrote and an earlier rewrite replaced, so readers had time to end."""
@@ -131,7 +129,7 @@ class BatchTable:
         casts = {f.name: f"CAST({f.name} AS {f.dataType.simpleString()})" for f in self.schema}
         return project(rows, **casts)
 
-    def _write(self, rows: DataFrame, first: int, last: int, level: int) -> None:
+    def _write(self, rows: DataFrame, first: int, last: int, level: int) -> _Part:
         if "batch_id" not in rows.columns:
             rows = project(rows, "*", batch_id=str(last))
         folder = storage.new_folder(self.path, f"batches={first}_{last}_{level}_")
@@ -139,6 +137,7 @@ class BatchTable:
         writer = (rows.sortWithinPartitions(self.cluster_by) if self.cluster_by else rows).write
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         writer.parquet(folder, partitionBy=self.partition_by)
+        return _Part(last, level, first, folder)
 
 
 class KeyedTable(BatchTable):
@@ -157,17 +156,21 @@ class KeyedTable(BatchTable):
 
     def current(self) -> DataFrame:
         """The current rows. A filter on key columns reaches the files."""
-        return self._current(lambda versions: versions)
+        return self._current(_live_parts(self.spark, self.path), lambda versions: versions)
 
     def matching(self, wanted: DataFrame) -> DataFrame:
-        """The current rows whose keys occur in ``wanted``, which should be cached."""
-        keys = project(wanted, **{f"wanted_{key}": key for key in self.keys}).distinct()
+        """The current rows of the distinct keys in ``wanted``, which should be cheap to compute."""
+        keys = project(wanted, **{f"wanted_{key}": key for key in self.keys})
         same_key = F.expr(" AND ".join(f"{key} <=> wanted_{key}" for key in self.keys))
-        return self._current(lambda rows: self._prune(rows, wanted).join(keys, same_key, "left_semi"))
+        return self._current(
+            _live_parts(self.spark, self.path),
+            lambda versions: self._prune(versions, wanted).join(keys, same_key, "left_semi"),
+        )
 
     def changed_by(self, batch_id: int) -> DataFrame:
         """The current rows that were written by ``batch_id`` or a later batch."""
-        return self._current(lambda versions: versions.where(f"batch_id >= {batch_id}"))
+        parts = [part for part in _live_parts(self.spark, self.path) if part.last >= batch_id]
+        return self._current(parts, lambda versions: versions.where(f"batch_id >= {batch_id}"))
 
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
         """Set the rows of these distinct keys. Those with a true ``removed`` column are withdrawn."""
@@ -180,23 +183,22 @@ class KeyedTable(BatchTable):
 
         The rows given to ``combine`` have a column ``is_stored`` that tells the two apart.
         """
-        if self.holds(batch_id):
-            return
+        last = self.last_batch()
         new = project(changes, "*", is_stored="false")
-        if self.last_batch() is None:
+        if last is None:
             self.upsert(combine(new), batch_id)
-            return
-        with cached(new):
-            stored = project(self.matching(new), "*", is_stored="true")
-            self.upsert(combine(union_all([new, stored])), batch_id)
+        elif batch_id > last:
+            with cached(new):
+                stored = project(self.matching(new), "*", is_stored="true")
+                self.upsert(combine(union_all([new, stored])), batch_id)
 
     def add(self, increments: DataFrame, batch_id: int) -> None:
         """Add one row of ``increments`` per key to the stored values."""
         sums = {value: f"sum({value})" for value in self.values}
         self.merge(increments, batch_id, lambda rows: summarize(rows, *self.keys, **sums))
 
-    def _current(self, narrow: Transform) -> DataFrame:
-        parts = _live_parts(self.spark, self.path)
+    def _current(self, parts: Sequence[_Part], narrow: Transform) -> DataFrame:
+        """The latest of the versions in ``parts`` that ``narrow`` keeps, unless it is a withdrawal."""
         versions = narrow(self._read(parts)) if parts else self._read(parts)
         latest = self._condense(versions) if len(parts) > 1 else versions
         return latest.where("NOT removed").drop("removed", "batch_id")

@@ -96,7 +96,9 @@ class StoredLog:
         topic = FolderTopic(f"{folder}/topic", batch_files)
         segment = f"size(filter(array({', '.join(cuts)}), cut -> cut <= {position}))"
         segments = project(self.records(), "*", segment=segment)
-        segments.write.partitionBy("segment").parquet(f"{folder}/waiting")
+        # Small row groups let all cores share a segment that only a few tasks wrote.
+        writer = segments.write.option("parquet.block.size", LEAST_SPLIT_BYTES // 2)
+        writer.parquet(f"{folder}/waiting", partitionBy="segment")
         storage.make_folder(self.spark, topic.path)
         for number in range(len(cuts) + 1):
             for waiting in storage.find(self.spark, f"{folder}/waiting/segment={number}"):

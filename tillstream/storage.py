@@ -25,6 +25,8 @@ def find(spark: SparkSession, pattern: str) -> list[str]:
 def footprint(spark: SparkSession, path: str) -> tuple[int, int]:
     """The number of files at or under ``path``, and their size in bytes."""
     file_system, path = _resolve(spark, path)
+    if not file_system.exists(path):
+        raise FileNotFoundError(f"{path} does not exist")
     summary = file_system.getContentSummary(path)
     return summary.getFileCount(), summary.getLength()
 

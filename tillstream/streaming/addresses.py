@@ -58,10 +58,10 @@ def _as_changes(sessions: DataFrame) -> DataFrame:
 
 
 class HeavyAddresses(BatchwiseJob):
-    """Find the addresses with at least ``share`` of all orders, keeping only ``counters`` counts.
+    """Find the addresses that dominate the order stream, with state of a fixed size.
 
-    None of them is missed. Counts, and so the share of a reported address, are off by less than
-    1 / ``counters`` of all orders.
+    No address with at least ``share`` of all orders is missed. Counts, and so the share of a
+    reported address, are off by less than 1 / ``counters`` of all orders.
     """
 
     def __init__(self, spark: SparkSession, output: str, share: float = 0.005, counters: int = 2000):

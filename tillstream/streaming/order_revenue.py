@@ -15,7 +15,7 @@ from tillstream.streaming.job import BatchwiseJob
 
 
 class OrderRevenue(BatchwiseJob):
-    """Locate each order by its address and keep the revenue current in ``store``.
+    """Locate each order by its address and keep the revenue current in the keyed store.
 
     Invalid lines go to the quarantine. The job can be restarted with a new edition of ``rules``:
     it keeps its totals and locates only later orders by them.

@@ -23,7 +23,7 @@ from tillstream.streaming.job import (
 
 
 class PaymentTotals(StreamJob):
-    """Keep each day's amount and each phone's monthly mean and count current in ``store``.
+    """Keep each day's amount and each phone's monthly mean and count current in the keyed store.
 
     There is a sum for every phone and month, too many to scan per batch. They live in Spark's
     state store, which touches only a batch's own keys. A streaming aggregation has no side output,
@@ -57,7 +57,7 @@ class PaymentTotals(StreamJob):
 
 
 class MonthlyFigure(BatchwiseJob):
-    """Carry the order-dependent figure of ``operators.recurrence`` from batch to batch.
+    """Carry each phone's order-dependent monthly figure from batch to batch.
 
     Batches must follow ascending ``seq``. A batch continues from the stored figures of its own
     phones and months, and stores only these again. Unlike a stateful function per key, this
@@ -78,7 +78,7 @@ class MonthlyFigure(BatchwiseJob):
         if self.figures.holds(batch_id):
             return
         with cached(decode_payments(records).select("month", "phone", "seq", "money")) as payments:
-            earlier = self.figures.matching(payments)
+            earlier = self.figures.matching(payments.select("month", "phone").distinct())
             self.figures.upsert(monthly_figure(payments, earlier), batch_id)
 
     def result(self) -> DataFrame:

@@ -61,7 +61,7 @@ class Leaderboard(_ProvinceAggregate):
 
 
 class FailureAlerts(_ProvinceAggregate):
-    """The sliding hours, one every 15 minutes, in which a province code is ``mostly_failing``.
+    """The sliding hours, one every 15 minutes, in which at least half of a code's top-ups fail.
 
     An alert is withdrawn when later records bring its window back under the limit.
     """

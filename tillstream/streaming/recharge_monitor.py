@@ -23,11 +23,12 @@ _REPORTED = ("minute", "hour", "province_code", "is_order", "success", "failed",
 
 
 class RechargeMonitor(BatchwiseJob):
-    """Decode each batch of gateway messages once and write all that follows from it.
+    """Keep the top-up totals, minute counts and report tables current.
 
-    Invalid records go to the quarantine. Totals and minute counts are kept current in ``store``.
-    The batch's own failures, province statistics and hourly flow are appended to report tables,
-    and also loaded into ``database`` if there is one. The dictionary is read once, at the start.
+    Each batch is decoded once. Invalid records go to the quarantine, and totals and minute counts
+    to ``store``. The batch's own failures, province statistics and hourly flow are appended to
+    report tables, and also loaded into ``database`` if there is one. The dictionary is read once,
+    at the start.
     """
 
     def __init__(

@@ -100,7 +100,7 @@ class DistinctHourlyFlow(StreamJob):
 
 
 class HourlyClose(BatchwiseJob):
-    """Hourly figures that are final once ``grace_seconds`` have passed after the hour's end.
+    """Hourly figures that are final once a grace period has passed after the hour's end.
 
     A record that arrives at or after that moment is late. It goes to a side table and is tallied
     beside the hour's figures. Only its own arrival decides this, so neither batch boundaries nor
