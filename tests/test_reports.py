@@ -10,7 +10,7 @@ from tillstream.operators.classify import gateway_messages
 from tillstream.operators.decode import decode_orders, decode_payments
 from tillstream.operators.ip_ranges import load_rules
 from tillstream.operators.provinces import load_dictionary
-from tillstream.reports import households, payments, sales, subscribers
+from tillstream.reports import feed_quality, households, payments, sales, subscribers
 from tillstream.reports import recharge as top_ups
 
 EIGHT, NINE, TEN = (datetime(2019, 8, 29, hour, tzinfo=UTC) for hour in (8, 9, 10))
@@ -104,3 +104,19 @@ def test_an_address_links_twenty_buyers_but_not_more(spark):
         ("20-00", 20, 40),
         *((f"21-{n:02}", 1, 2) for n in range(21)),
     ]
+
+
+def test_the_field_profile_counts_a_record_once_per_field_and_type(spark):
+    payloads = [
+        '{"a": 1, "\\u0061": 2.5, "b": "1", "c": null}',
+        f'{{"a": 1e400, "b": {"9" * 50}, "": {{"hidden": [1]}}}}',
+        '{"a": true} trailing',
+    ]
+    profile = feed_quality.field_drift({"payment": records(spark, payloads)})
+    assert rows_of(profile, "field", "json_type", "records") == [
+        ("", "object", 1),
+        ("a", "number", 2),
+        ("b", "number", 1),
+        ("b", "string", 1),
+        ("c", "null", 1),
+    ]

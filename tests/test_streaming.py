@@ -3,12 +3,14 @@
 from dataclasses import replace
 from datetime import timedelta
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.builders import (
     NOON,
     POSITIONS,
+    RECORDS,
     Feed,
     lines,
     order,
@@ -250,3 +252,16 @@ def test_an_ordered_replay_delivers_every_record_once_by_ascending_seq(spark, aw
         query.awaitTermination()
     assert len(batches) == 4
     assert [record for batch in batches for record in batch] == rows_of(log.records())
+
+
+def test_a_partitioned_log_is_streamed_where_it_lies(spark, tmp_path, output, options):
+    for seq in range(6):
+        folder = tmp_path / "log" / f"hour={seq}" / "partition_no=3"
+        folder.mkdir(parents=True)
+        record = table(RECORDS, [(seq, 3, NOON, recharge())]).drop_columns("partition_no")
+        pq.write_table(record, folder / "records.parquet")
+    (records,) = StoredLog(spark, f"{tmp_path}/log").replay()
+    job = time_buckets.HourlyTotals(spark, output)
+    job.run(records.where("partition_no = 3"), options)
+    assert job.table.last_batch() == 1
+    assert rows_of(job.result()) == [(NOON, 6, 6, 6, 60)]

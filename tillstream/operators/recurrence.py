@@ -6,7 +6,7 @@ the consumers that have come to rely on it.
 
 A run of consecutive payments turns the figure before it into ``before * scale + shift``. The
 payments of a very busy phone are therefore cut into blocks, which are folded in parallel and then
-chained. Every payment takes part, and no task holds more than a block of them.
+chained. Every payment takes part, and no list holds more than a block of them.
 """
 
 from pyspark.ml.feature import QuantileDiscretizer

@@ -129,12 +129,18 @@ def is_configured(spark: SparkSession) -> bool:
 
 
 def configured_database(spark: SparkSession) -> Database:
-    """The database at ``spark.tillstream.jdbc.url``, with ``.user`` and ``.password`` if set."""
+    """The database at ``spark.tillstream.jdbc.url``.
+
+    Other settings under that prefix, such as ``user`` and ``password``, become JDBC properties.
+    """
     if not is_configured(spark):
         raise ValueError(_NEEDS_URL)
-    login = {key: spark.conf.get(f"{SETTINGS}.{key}", None) for key in ("user", "password")}
-    properties = {key: value for key, value in login.items() if value is not None}
-    return Database(spark, spark.conf.get(f"{SETTINGS}.url"), properties)
+    properties = {
+        key.removeprefix(f"{SETTINGS}."): value
+        for key, value in spark.conf.getAll.items()
+        if key.startswith(f"{SETTINGS}.")
+    }
+    return Database(spark, properties.pop("url"), properties)
 
 
 def trial_database(spark: SparkSession) -> Database:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillstream import storage
 from tillstream.frames import project
 from tillstream.functions.times import instant
-from tillstream.sources.topics import RECORD_SCHEMA, FolderTopic
+from tillstream.sources.topics import RECORD_COLUMNS, RECORD_SCHEMA, FolderTopic, record_stream
 
 LEAST_SPLIT_BYTES = 4 << 20
 ROW_GROUP_BYTES = 128 << 20
@@ -18,7 +18,7 @@ BATCH_BYTES_PER_CORE = 128 << 20
 
 
 class StoredLog:
-    """A feed's records in a Parquet file or folder.
+    """A feed's records in a Parquet file or folder, which may be partitioned.
 
     The ``replay`` methods yield the log as a stream, once for each run of a job. The caller runs
     the job until it has caught up before asking for the next. A batch holds about ``batch_bytes``
@@ -33,7 +33,7 @@ class StoredLog:
         self.batch_bytes = batch_bytes or self.cores * BATCH_BYTES_PER_CORE
 
     def _scan(self) -> DataFrame:
-        return self.spark.read.schema(RECORD_SCHEMA).parquet(self.path)
+        return self.spark.read.schema(RECORD_SCHEMA).parquet(self.path).selectExpr(*RECORD_COLUMNS)
 
     def records(self) -> DataFrame:
         """The whole log as a table.
@@ -57,11 +57,13 @@ class StoredLog:
 
     def stream(self, min_batches: int = 1) -> DataFrame:
         """The log as a stream of the files in which it lies. A file is never cut in two."""
-        # The pattern {name} matches only the log, and unlike a plain path it may be a single file.
-        parent, _, name = self.path.rstrip("/").rpartition("/")
-        pattern = posixpath.join(parent, f"{{{name}}}")
+        location = self.path
+        if storage.is_file(self.spark, location):
+            # Spark streams only a folder or a pattern, and this pattern matches just the one file.
+            parent, name = posixpath.split(location)
+            location = posixpath.join(parent, f"{{{name}}}")
         batch_files = max(1, self.files // self._batches(min_batches))
-        return FolderTopic(pattern, batch_files).stream(self.spark)
+        return record_stream(self.spark, batch_files).parquet(location).selectExpr(*RECORD_COLUMNS)
 
     def replay(self, min_batches: int = 2) -> Iterator[DataFrame]:
         """Stream the log in batches of limited size, in any order.

@@ -5,11 +5,13 @@ from dataclasses import dataclass, field
 from urllib.parse import parse_qsl, urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from tillstream import storage
 from tillstream.frames import project
 
 RECORD_SCHEMA = "seq bigint, partition_no bigint, arrived_at timestamp, payload string"
+RECORD_COLUMNS = ("seq", "partition_no", "arrived_at", "payload")
 DEFAULT_BATCH_FILES = 1000
 DEFAULT_BATCH_RECORDS = 10_000_000
 
@@ -22,11 +24,8 @@ class FolderTopic:
     batch_limit: int | None = None
 
     def stream(self, spark: SparkSession) -> DataFrame:
-        """The records as a stream, oldest file first. No file is skipped for its age."""
-        options = {"recursiveFileLookup": "true", "maxFileAge": "36500d"}
-        if self.batch_limit:
-            options["maxFilesPerTrigger"] = str(self.batch_limit)
-        return spark.readStream.schema(RECORD_SCHEMA).options(**options).parquet(self.path)
+        """The records of the folder and its subfolders as a stream."""
+        return record_stream(spark, self.batch_limit).parquet(self.path, recursiveFileLookup=True)
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The records that the topic holds now."""
@@ -88,6 +87,12 @@ class KafkaTopic:
 Topic = FolderTopic | KafkaTopic
 
 
+def record_stream(spark: SparkSession, batch_files: int | None) -> DataStreamReader:
+    """A reader of record files that takes the oldest first and skips none for its age."""
+    reader = spark.readStream.schema(RECORD_SCHEMA).option("maxFileAge", "36500d")
+    return reader.option("maxFilesPerTrigger", batch_files) if batch_files else reader
+
+
 def from_kafka(rows: DataFrame) -> DataFrame:
     """Rows of Spark's Kafka source in the shape of ``RECORD_SCHEMA``."""
     return project(

@@ -31,6 +31,12 @@ def footprint(spark: SparkSession, path: str) -> tuple[int, int]:
     return summary.getFileCount(), summary.getLength()
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a file rather than a folder."""
+    file_system, path = _resolve(spark, path)
+    return file_system.getFileStatus(path).isFile()
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create a folder and its parents, unless they exist."""
     file_system, path = _resolve(spark, path)

@@ -63,8 +63,7 @@ class StreamJob(ABC):
                 for query in queries:
                     query.processAllAvailable()
             else:
-                while not all([query.awaitTermination(1) for query in queries]):
-                    continue
+                _await_all(queries)
         finally:
             for query in queries:
                 query.stop()
@@ -117,6 +116,15 @@ class RunningAggregate(StreamJob):
         return self.table.current()
 
 
+def _await_all(queries: list[StreamingQuery]) -> None:
+    """Wait until all queries have ended, raising the failure of any as soon as it shows."""
+    while any(query.isActive for query in queries):
+        for query in queries:
+            query.awaitTermination(timeout=1)
+    for query in queries:
+        query.awaitTermination()
+
+
 def require_matching_progress(job: StreamJob, options: RunOptions) -> None:
     """Refuse to start afresh over existing tables, which would take new batches for replays."""
     is_first_run = not storage.find(job.spark, f"{options.progress}/*/metadata")
