@@ -152,6 +152,11 @@ def decode_payments(records: DataFrame, on_error: OnError = "skip") -> DataFrame
     return valid(check_payments(records), on_error)
 
 
+def timed(payments: DataFrame) -> DataFrame:
+    """The decoded payments that have a ``paid_at``, which isn't parsed a second time for this."""
+    return compute_once(payments, is_timed="paid_at IS NOT NULL").where("is_timed").drop("is_timed")
+
+
 def decode_orders(records: DataFrame, on_error: OnError = "skip") -> DataFrame:
     """The valid shop orders."""
     return valid(check_orders(records), on_error)

@@ -11,7 +11,7 @@ from tillstream.frames import compute_once, named, project, summarize, union_all
 from tillstream.functions.amounts import as_total, total
 from tillstream.functions.json_objects import field_types, is_one_object, parse_object
 from tillstream.functions.times import DAY, HOUR, MINUTE, WEEK, shifted, utc_date
-from tillstream.operators.decode import appraise, rejected
+from tillstream.operators.decode import appraise, rejected, timed
 from tillstream.operators.positions import unconsumed
 
 PAYLOAD_DIGEST = "unhex(sha2(payload, 256))"
@@ -86,9 +86,9 @@ def lateness_profile(
     records = union_all(
         [
             project(messages, "arrived_at", feed="'recharge'", due="request_minute", worth="fee"),
-            project(payments, "arrived_at", feed="'payment'", due="paid_at", worth="money"),
+            project(timed(payments), "arrived_at", feed="'payment'", due="paid_at", worth="money"),
         ]
-    ).where("due IS NOT NULL")
+    )
 
     def loss(seconds: int) -> str:
         is_late = f"arrived_at > {shifted('due', seconds)}"

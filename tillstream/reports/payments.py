@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame
 from tillstream.frames import named, project, summarize
 from tillstream.functions.amounts import as_total, mean, total
 from tillstream.functions.times import utc_date
+from tillstream.operators.decode import timed
 
 
 def daily_totals(payments: DataFrame) -> DataFrame:
@@ -20,7 +21,7 @@ def monthly_average(payments: DataFrame) -> DataFrame:
 def month_to_date(payments: DataFrame) -> DataFrame:
     """Daily totals of the payments with a real time, with month-to-date and seven-day sums."""
     days = summarize(
-        payments.where("paid_at IS NOT NULL"),
+        timed(payments),
         f"{utc_date('paid_at')} AS day",
         payments="count(*)",
         amount=total("money"),

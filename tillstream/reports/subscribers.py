@@ -9,11 +9,12 @@ from pyspark.sql import DataFrame
 from tillstream.frames import project, summarize
 from tillstream.functions.amounts import as_total, total
 from tillstream.functions.times import DAY, HOUR, MINUTE, bucket_number, utc_date
+from tillstream.operators.decode import timed
 
 
 def traceable(payments: DataFrame) -> DataFrame:
     """The payments that have both a phone and a real time."""
-    return payments.where("phone IS NOT NULL AND paid_at IS NOT NULL")
+    return timed(payments).where("phone IS NOT NULL")
 
 
 def payment_profile(payments: DataFrame) -> DataFrame:
