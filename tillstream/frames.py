@@ -3,6 +3,7 @@
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import copy_context
 from functools import reduce
 from typing import TypeVar
 
@@ -68,5 +69,6 @@ def packed(rows: DataFrame, count: int) -> DataFrame:
 def in_parallel(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
     """Run independent Spark actions side by side. A failure is raised once all have ended."""
     with ThreadPoolExecutor() as pool:
-        outcomes = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        targets = map(inheritable_thread_target(spark), actions)
+        outcomes = [pool.submit(copy_context().run, target) for target in targets]
     return [outcome.result() for outcome in outcomes]

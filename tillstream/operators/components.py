@@ -1,17 +1,17 @@
 """Connected components by randomised contraction.
 
 After Bögeholz, Brand and Todor, "In-database connected component analysis" (ICDE 2020). In each
-pass, every node takes two steps towards lower hashes and merges there, so the graph shrinks by a
-constant factor. The number of passes is logarithmic even for long chains, and all passes together
-move a small multiple of the edges. A node of high degree costs only a partial aggregation and a
-join that Spark can split; its neighbours are never gathered.
+pass, every node takes two steps, each to the neighbour with the lowest hash, and merges into the
+lower of the two. Stars and cliques collapse at once and any other graph shrinks by a constant factor,
+so the number of passes is logarithmic even for long chains. A node of high degree costs a partial
+aggregation and a salted join; its neighbours are never gathered.
 """
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tillstream.frames import project, summarize
-from tillstream.storage import materialize
+from tillstream.operators.skew import spread_join
+from tillstream.storage import ScratchScope, materialize
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -19,31 +19,38 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     The label is one of the component's nodes. Nodes that are linked only to themselves get no row.
     """
-    passes: list[DataFrame] = []
-    edges = materialize(edges.where("a != b"))
-    while not edges.isEmpty():
-        choices = materialize(_lowest_neighbours(edges, seed=len(passes)))
-        merges = _rename(choices, "component", choices)
-        passes.append(merges)
-        contracted = _rename(_rename(edges, "a", merges), "b", merges).where("a != b")
-        edges = materialize(project(contracted, a="least(a, b)", b="greatest(a, b)").distinct())
-    labels = passes.pop() if passes else edges.toDF("node", "component")
-    while passes:
-        labels = _rename(passes.pop(), "component", labels)
-    return labels.select("node", "component")
-
-
-def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
-    """For each node, the one with the lowest hash among itself and its neighbours."""
-    lower = f"least(struct(xxhash64({seed}, a), a AS id), struct(xxhash64({seed}, b), b AS id))"
-    offers = project(edges, lower=lower, node="explode(array(a, b))")
-    return summarize(offers, "node", component="min(lower).id")
-
-
-def _rename(rows: DataFrame, column: str, merges: DataFrame) -> DataFrame:
-    """Replace the nodes in ``column`` by what they merged into, where ``merges`` lists them."""
-    names = project(merges, old_name="node", new_name="component")
-    joined = rows.join(names, F.expr(f"{column} = old_name"), "left")
-    return joined.selectExpr(
-        f"* EXCEPT ({column}, old_name, new_name)", f"coalesce(new_name, {column}) AS {column}"
-    )
+    with ScratchScope() as scratch:
+        passes: list[DataFrame] = []
+        edges = materialize(edges.where("a != b").select("a", "b"))
+        while not edges.isEmpty():
+            merges, contracted = _contract(edges, seed=len(passes))
+            passes.append(merges)
+            scratch.release(edges)
+            edges = contracted
+        labels = passes.pop() if passes else edges.toDF("node", "component")
+        while passes:
+            labels = relabel(passes.pop(), "component", labels)
+        return scratch.export(labels.select("node", "component"))
+
+
+def relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
+    """Replace the nodes in ``column`` of stored ``rows`` by their component, where ``labels`` has one."""
+    names = project(labels, **{column: "node"}, new_name="component")
+    joined = spread_join(rows, names, [column], "left")
+    return project(joined, f"* EXCEPT ({column}, new_name)", **{column: f"coalesce(new_name, {column})"})
+
+
+def _contract(edges: DataFrame, seed: int) -> tuple[DataFrame, DataFrame]:
+    """One pass: what each node merges into, and the edges that are left between the merged nodes."""
+
+    def ranked(node: str) -> str:
+        return f"named_struct('hash', xxhash64({seed}, {node}), 'id', {node})"
+
+    with ScratchScope() as scratch:
+        ends = edges.selectExpr("stack(2, a, b, b, a) AS (node, neighbour)")
+        steps = materialize(summarize(ends, "node", near=f"min({ranked('neighbour')}).id"))
+        walks = spread_join(steps, steps.toDF("near", "far"), ["near"])
+        lower = f"least({ranked('near')}, {ranked('far')}).id"
+        merges = scratch.export(project(walks, "node", component=lower))
+        merged = relabel(materialize(relabel(edges, "a", merges)), "b", merges).where("a != b")
+        return merges, scratch.export(project(merged, a="least(a, b)", b="greatest(a, b)").distinct())

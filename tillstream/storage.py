@@ -1,13 +1,20 @@
 """Folders on any file system that Spark can reach, and scratch space on the shared one."""
 
 import tempfile
+from contextvars import ContextVar
 from pathlib import Path
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillstream.session import defaults
+
+# Nothing reads the shuffle files behind a written table again, so Spark may remove them at once.
+_FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 _own_folders: set[str] = set()
 _scratch_roots: dict[tuple[str, str], str] = {}
+_open_scope: ContextVar["ScratchScope | None"] = ContextVar("open_scope", default=None)
 
 
 def _resolve(spark: SparkSession, path: str):
@@ -22,6 +29,12 @@ def find(spark: SparkSession, pattern: str) -> list[str]:
     return [match.getPath().toString() for match in file_system.globStatus(path) or ()]
 
 
+def full_uri(spark: SparkSession, path: str) -> str:
+    """``path`` with its scheme and host, so that it means the same on every machine."""
+    file_system, path = _resolve(spark, path)
+    return file_system.makeQualified(path).toUri().toASCIIString()
+
+
 def footprint(spark: SparkSession, path: str) -> tuple[int, int]:
     """The number of files at or under ``path``, and their size in bytes."""
     file_system, path = _resolve(spark, path)
@@ -102,8 +115,43 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Write ``rows`` to scratch space and read them back.
 
     This cuts the lineage in a way that survives the loss of executors, and shows the planner the
-    real size of the rows.
+    real size of the rows. The table lasts as long as the innermost open ``ScratchScope``, or else
+    as long as the application.
     """
-    folder = scratch_folder(rows.sparkSession, "rows")
-    rows.write.parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    return _write_table(rows, _open_scope.get())
+
+
+def _write_table(rows: DataFrame, scope: "ScratchScope | None") -> DataFrame:
+    spark = rows.sparkSession
+    folder = scratch_folder(spark, "rows")
+    with defaults(spark, _FREE_SHUFFLE_FILES):
+        rows.write.parquet(folder)
+    table = spark.read.schema(rows.schema).parquet(folder)
+    if scope:
+        scope.folders[table] = folder
+    return table
+
+
+class ScratchScope:
+    """A ``with`` block that removes, as it ends, the tables that ``materialize`` wrote within it."""
+
+    def __init__(self) -> None:
+        self.folders: dict[DataFrame, str] = {}
+        self._outer = _open_scope.get()
+
+    def __enter__(self) -> "ScratchScope":
+        _open_scope.set(self)
+        return self
+
+    def __exit__(self, *failure: object) -> None:
+        _open_scope.set(self._outer)
+        self.release(*self.folders)
+
+    def release(self, *tables: DataFrame) -> None:
+        """Remove tables of this block before it ends."""
+        for table in tables:
+            discard(table.sparkSession, self.folders.pop(table))
+
+    def export(self, rows: DataFrame) -> DataFrame:
+        """Write the block's result as a table that outlasts it."""
+        return _write_table(rows, self._outer)
