@@ -17,7 +17,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from tillstream.frames import compute_once, project, summarize
-from tillstream.llm.documents import keyed, without
+from tillstream.llm.documents import among, annotated, keyed, without
 from tillstream.operators.lookup import Lookup, measure
 from tillstream.operators.skew import spread_join
 from tillstream.storage import ScratchScope, materialize
@@ -59,7 +59,7 @@ def contamination(
         found = summarize(_matches(docs, benchmark, search), "doc_key", items="count(*)", best=best)
         found = scratch.export(found)
     return project(
-        docs.join(found, "doc_key", "left"),
+        annotated(docs, found, "left"),
         "doc_id",
         contaminated="items IS NOT NULL",
         n_items="coalesce(items, 0)",
@@ -85,7 +85,7 @@ def _matches(docs: DataFrame, benchmark: DataFrame, search: ContainmentSearch) -
     candidates = materialize(_candidates(_with_words(texts), items, search))
 
     shingles = _shingles("array_join({}, ' ')", search)
-    suspects = _with_words(texts.join(materialize(candidates.select("doc_key").distinct()), "doc_key"))
+    suspects = _with_words(among(texts, materialize(candidates.select("doc_key").distinct())))
     present = project(suspects, "doc_key", shingle=f"explode({shingles})")
     spelled = compute_once(items, shingles=shingles).drop("words")
     sought = project(

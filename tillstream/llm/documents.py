@@ -10,6 +10,7 @@ from tillstream.storage import materialize
 WORD = r"r'[^\x20\x09-\x0D]+'"
 SPACES = r"r'[\x20\x09-\x0D]+'"
 
+MAX_BROADCAST_KEYS = 2_000_000
 TEXT = "coalesce(CAST(text AS STRING), '')"
 
 
@@ -32,9 +33,27 @@ def id_type(docs: DataFrame) -> str:
     return docs.schema["doc_id"].dataType.simpleString()
 
 
-def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """The original rows of the keyed documents whose ``doc_key`` is not among ``dropped``."""
-    return docs.join(dropped, "doc_key", "anti").select("original.*")
+def annotated(docs: DataFrame, notes: DataFrame, how: str = "inner") -> DataFrame:
+    """Join keyed documents with at most one row of ``notes`` each.
+
+    The notes grow with the corpus and are never broadcast. A hash join spares the texts a sort.
+    """
+    return docs.join(notes.hint("shuffle_hash"), "doc_key", how)
+
+
+def among(docs: DataFrame, listed: DataFrame) -> DataFrame:
+    """The keyed documents whose ``doc_key`` the stored table ``listed`` has."""
+    return docs.join(_key_list(listed), "doc_key", "semi")
+
+
+def without(docs: DataFrame, listed: DataFrame) -> DataFrame:
+    """The original rows of the keyed documents whose ``doc_key`` the stored table ``listed`` lacks."""
+    return docs.join(_key_list(listed), "doc_key", "anti").select("original.*")
+
+
+def _key_list(listed: DataFrame) -> DataFrame:
+    """Few keys are broadcast, so that no text moves. More are met by a shuffle."""
+    return listed.select("doc_key").hint("broadcast" if listed.count() <= MAX_BROADCAST_KEYS else "shuffle_hash")
 
 
 def _has_usable_ids(rows: DataFrame) -> bool:

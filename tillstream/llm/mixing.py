@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstream.frames import project, summarize, union_all
-from tillstream.llm.documents import WORD, keyed
+from tillstream.llm.documents import WORD, annotated, keyed
 from tillstream.operators.lookup import Lookup, measure
 from tillstream.operators.prefix_sums import with_sums_before
 from tillstream.storage import ScratchScope, materialize
@@ -66,7 +66,7 @@ def mix_sources(docs: DataFrame, mixture: Mixture) -> DataFrame:
     docs = keyed(docs)
     with ScratchScope() as scratch:
         taken = scratch.export(_plan(docs, mixture).where("copies > 0").select("doc_key", "copies"))
-    return project(docs.join(taken, "doc_key"), "original", copy="explode(sequence(1, copies))").select("original.*")
+    return project(annotated(docs, taken), "original", copy="explode(sequence(1, copies))").select("original.*")
 
 
 def _plan(docs: DataFrame, mixture: Mixture) -> DataFrame:
@@ -92,7 +92,7 @@ def _plan(docs: DataFrame, mixture: Mixture) -> DataFrame:
     )
     most_leaves = sources.selectExpr("coalesce(max(leaves), 1)").first()[0]
     extras = project(_round_up(undecided, most_leaves, mixture), "doc_key", extra="1")
-    return project(quotas.join(extras, "doc_key", "left"), "*", copies="IF(size > 0, floor(due), 0) + nvl(extra, 0)")
+    return project(annotated(quotas, extras, "left"), "*", copies="IF(size > 0, floor(due), 0) + nvl(extra, 0)")
 
 
 def _targets(sizes: DataFrame, mixture: Mixture) -> DataFrame:

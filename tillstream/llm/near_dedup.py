@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 
 from tillstream.frames import project, summarize
 from tillstream.llm.arrays import BATCH_BYTES, map_batches
-from tillstream.llm.documents import id_type, keyed, without
+from tillstream.llm.documents import among, id_type, keyed, without
 from tillstream.llm.order_minhash import OrderMinHash
 from tillstream.operators.components import connected_components, relabel
 from tillstream.operators.skew import spread_join, with_group_totals
@@ -46,7 +46,7 @@ def _classify(docs: DataFrame, method: OrderMinHash) -> DataFrame:
         copies = scratch.export(with_group_totals(sketched, ["digest"], family="min(doc_key)"))
     distinct = copies.where("doc_key = family").select("doc_key", "n_words", "sketch")
     members = _bucket_members(distinct, method)
-    texts = materialize(docs.select("doc_key", "text").join(members, "doc_key", "semi"))
+    texts = materialize(among(docs, materialize(members.select("doc_key").distinct())).select("doc_key", "text"))
 
     with_pivots = project(members.where("doc_key != pivot"), a="doc_key", b="pivot")
     labels = connected_components(_verified(with_pivots, texts, method))
@@ -84,11 +84,12 @@ def _pairs_across_classes(
     members: DataFrame, labels: DataFrame, distinct: DataFrame, method: OrderMinHash
 ) -> DataFrame:
     """The candidates that the pivots left unconnected. A bucket's largest class isn't paired with itself."""
-    labelled = members.where("doc_key != pivot").join(labels.toDF("doc_key", "component"), "doc_key", "left")
+    labelled = annotated(members.where("doc_key != pivot"), labels.toDF("doc_key", "component"), "left")
     placed = materialize(project(labelled, "bucket", "doc_key", family="coalesce(component, doc_key)"))
     families = summarize(placed, "bucket", "family", size="count(*)")
     buckets = summarize(families, "bucket", families="count(*)", largest="max(struct(size, family)).family")
-    undecided = materialize(spread_join(placed, buckets.where("families > 1"), ["bucket"]).join(distinct, "doc_key"))
+    undecided = spread_join(placed, buckets.where("families > 1"), ["bucket"])
+    undecided = materialize(undecided.join(distinct.hint("merge"), "doc_key"))
     strays = project(undecided.where("family != largest"), "bucket", stray="struct(doc_key, family, n_words, sketch)")
     pairs = spread_join(undecided, strays, ["bucket"]).where(
         f"""(family = largest OR family < stray.family)
