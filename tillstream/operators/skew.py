@@ -22,11 +22,11 @@ def spread_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str
     """Join ``rows`` with a ``table`` of any size that has few rows for each key.
 
     The rows of a busy key are salted over as many tasks as they fill, and only that key's rows of
-    ``table`` are copied to them. ``how`` is 'inner', 'left', 'semi' or 'anti'.
+    ``table`` are copied to them; it is never broadcast. ``how`` is 'inner', 'left', 'semi' or 'anti'.
     """
     busy = _busy_keys(rows, keys)
     if busy is None:
-        return rows.join(table, list(keys), how)
+        return rows.join(table.hint("merge"), list(keys), how)
 
     def salted(side: DataFrame, salt: str) -> DataFrame:
         marked = side.join(busy, F.xxhash64(*keys) == F.col("busy_key"), "left")
@@ -34,7 +34,7 @@ def spread_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str
 
     spread = salted(rows, "IF(busy_shares IS NULL, 0, pmod(hash(*), busy_shares))")
     copied = salted(table, "explode(sequence(0, coalesce(busy_shares, 1) - 1))")
-    return spread.join(copied, [*keys, "busy_salt"], how).drop("busy_salt")
+    return spread.join(copied.hint("merge"), [*keys, "busy_salt"], how).drop("busy_salt")
 
 
 def with_group_totals(rows: DataFrame, keys: Sequence[str], /, **aggregates: str) -> DataFrame:
