@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstream.frames import compute_once, project, summarize
-from tillstream.llm.documents import keyed
+from tillstream.llm.documents import annotated, keyed
 from tillstream.llm.suffix_array import SEQUENCE, block_width, repeated_suffixes
 from tillstream.operators.skew import with_group_totals
 from tillstream.storage import ScratchScope, materialize
@@ -41,7 +41,7 @@ def remove_repeated_lines(docs: DataFrame, min_lines: int = 1, min_chars: int =
         suffixes = repeated_suffixes(elements)
         intervals = _intervals(_depths(suffixes, min_lines, min_chars), block_width(suffixes))
         runs = scratch.export(_later_runs(intervals))
-    return _delete(docs.join(runs, "doc_key", "left"))
+    return _delete(annotated(docs, runs, "left"))
 
 
 def _depths(suffixes: DataFrame, min_lines: int, min_chars: int) -> DataFrame:
