@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 
 from tillstream.frames import project, summarize
 from tillstream.llm.arrays import BATCH_BYTES, map_batches
-from tillstream.llm.documents import among, id_type, keyed, without
+from tillstream.llm.documents import among, annotated, id_type, keyed, without
 from tillstream.llm.order_minhash import OrderMinHash
 from tillstream.operators.components import connected_components, relabel
 from tillstream.operators.skew import spread_join, with_group_totals
