@@ -7,13 +7,10 @@ import os
 import zlib
 from importlib.resources import files
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from tillstream.llm.arrays import Columns, map_batches
 from tillstream.llm.decontamination import contamination
-from tillstream.llm.documents import SPACES, id_type
+from tillstream.llm.documents import SPACES
 from tillstream.llm.exact_dedup import exact_duplicates
 from tillstream.llm.html_extraction import extract_main_text, fit_token_weights
 from tillstream.llm.language_id import fit_language_model, identify_languages
@@ -115,12 +112,5 @@ def export_tokens(docs: DataFrame, path: str | None = None, tokenizer_dir: str |
     """
     tokenizer_file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER)
     path = path or scratch_folder(docs.sparkSession, "tokens")
-    records = write_token_records(docs, path, tokenizer_file, END_ID, by_word=True).read()
-    return map_batches(records, _digest_ids, f"doc_id {id_type(docs)}, start bigint, n_tokens bigint, ids_crc32 bigint")
-
-
-def _digest_ids(batch: pa.RecordBatch) -> Columns:
-    counts = batch["ids"].value_lengths().to_numpy()
-    sequences = np.split(batch["ids"].flatten().to_numpy().astype("<u4"), np.cumsum(counts)[:-1])
-    checksums = [zlib.crc32(ids) for ids in sequences]
-    return {"doc_id": batch["doc_id"], "start": batch["start"], "n_tokens": counts, "ids_crc32": checksums}
+    records = write_token_records(docs, path, tokenizer_file, END_ID, by_word=True)
+    return records.map(lambda ids: (len(ids), zlib.crc32(ids.astype("<u4"))), "n_tokens bigint, ids_crc32 bigint")

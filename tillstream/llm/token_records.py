@@ -19,9 +19,11 @@ from pyarrow.fs import FileSystem
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from tillstream.frames import project
-from tillstream.llm.arrays import BATCH_BYTES, bounded_batches, bounded_slices, offsets_of
+from tillstream.llm.arrays import BATCH_BYTES, bounded_batches, bounded_slices
 from tillstream.llm.documents import TEXT, id_type
 from tillstream.llm.record_format import frame, unframe
 from tillstream.llm.tokenizing import Encoder
@@ -29,6 +31,7 @@ from tillstream.operators.prefix_sums import with_sums_before
 from tillstream.storage import ScratchScope, find, full_uri, make_folder, materialize
 
 FILE_BYTES = 256 << 20
+ENCODED_AT_ONCE = 16 << 20
 READ_TASK_BYTES = 64 << 20
 
 
@@ -48,13 +51,18 @@ class TokenRecords:
 
         Only the index is sorted; each record is then read at its offset. A damaged record fails the read.
         """
+        return self.map(lambda ids: (ids,), "ids array<int>", shuffle_seed)
+
+    def map(self, describe: Callable[[np.ndarray], tuple], columns: str, shuffle_seed: int | None = None) -> DataFrame:
+        """Like ``read``, with the ``columns`` that ``describe`` makes of a record's ids in their place."""
         index = self.index()
         size = index.selectExpr("nvl(sum(length), 0)").first()[0]
         tasks = max(size // READ_TASK_BYTES + 1, min(size // BATCH_BYTES, self.spark.sparkContext.defaultParallelism))
         order = F.col("start") if shuffle_seed is None else F.xxhash64(F.lit(shuffle_seed), "start")
         ordered = index.repartitionByRange(tasks, order).sortWithinPartitions(order)
-        read = partial(_read_records, full_uri(self.spark, f"{self.path}/records"))
-        return ordered.mapInArrow(read, f"doc_id {id_type(index)}, start bigint, ids array<int>")
+        schema = StructType.fromDDL(f"doc_id {id_type(index)}, start bigint, {columns}")
+        read = partial(_read_records, full_uri(self.spark, f"{self.path}/records"), describe, to_arrow_schema(schema))
+        return ordered.mapInArrow(read, schema)
 
 
 def write_token_records(
@@ -89,31 +97,30 @@ def _write_records(
     """Write one partition to files whose names sort in its order, and return its index entries."""
     file_system, folder = FileSystem.from_uri(folder_uri)
     encoder = new_encoder()
-    parts = (part for batch in batches for part in bounded_batches(batch, min(BATCH_BYTES, file_bytes)))
+    parts = (part for batch in batches for part in bounded_batches(batch, min(ENCODED_AT_ONCE, file_bytes)))
     for file_no, first_part in enumerate(parts):
         name = f"{TaskContext.get().partitionId():08d}-{file_no:06d}-{uuid4().hex}.records"
-        with file_system.open_output_stream(f"{folder}/{name}") as file:
+        with file_system.open_output_stream(f"{folder}/{name}", buffer_size=BATCH_BYTES) as file:
             for part in chain([first_part], parts):
-                sequences = encoder.encode(part["text"])
-                records = [frame(ids) for ids in sequences]
-                lengths = np.array([len(record) for record in records])
-                offsets = file.tell() + offsets_of(lengths)[:-1]
-                file.write(b"".join(records))
-                entries = part["doc_id"], [len(ids) for ids in sequences], [name] * len(records), offsets, lengths
-                yield pa.record_batch(list(entries), ["doc_id", "n_tokens", "file", "offset", "length"])
+                entries = []
+                for ids in encoder.encode(part["text"]):
+                    record = frame(ids)
+                    entries.append({"n_tokens": len(ids), "file": name, "offset": file.tell(), "length": len(record)})
+                    file.write(record)
+                yield pa.RecordBatch.from_pylist(entries).add_column(0, "doc_id", part["doc_id"])
                 if file.tell() >= file_bytes:
                     break
 
 
-def _read_records(folder_uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _read_records(
+    folder_uri: str, describe: Callable[[np.ndarray], tuple], schema: pa.Schema, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     file_system, folder = FileSystem.from_uri(folder_uri)
     for batch in batches:
         for part in bounded_slices(batch["length"].to_numpy(), 2 * BATCH_BYTES):
             entries = batch[part]
-            sequences = _fetch(file_system, folder, entries)
-            bounds = offsets_of([len(ids) for ids in sequences]).astype(np.int32)
-            ids = pa.ListArray.from_arrays(bounds, np.concatenate(sequences).astype(np.int32))
-            yield entries.select(["doc_id", "start"]).append_column("ids", ids)
+            described = map(describe, _fetch(file_system, folder, entries))
+            yield pa.record_batch([entries["doc_id"], entries["start"], *zip(*described)], schema=schema)
 
 
 def _fetch(file_system: FileSystem, folder: str, entries: pa.RecordBatch) -> list[np.ndarray]:

@@ -1,22 +1,23 @@
 """Texts to token ids with the ``tokenizers`` library."""
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
-from tillstream.llm.arrays import Words, offsets_of, ranges, text_bytes
-
-MAX_REMEMBERED_WORDS = 500_000
+from tillstream.llm.arrays import BATCH_BYTES, Words, bounded_slices, byte_lengths, offsets_of, ranges
 
-_WORDS_AT_ONCE = 10_000
-_PROBE = "It's  a\tprobe:\n 12 words, \u0301or\r\nso\x0b\x0c. "
+_WORDS_AT_ONCE = 5_000
+_SEPARATOR = "\x01"
+_PROBE = "It's  a\tprobe:\n 12 words, ́or\r\nso\x0b\x0c. "
 
 
 class Encoder:
     """Encodes texts without special tokens and ends each with ``end_id``.
 
-    Set ``by_word`` for a tokenizer that drops white space and never looks across it. Each distinct word
-    is then encoded once and remembered, which gives the same ids several times faster.
+    Set ``by_word`` for a tokenizer that drops white space and never looks across it. Each distinct word of
+    a batch is then encoded once, which gives the same ids several times faster.
     """
 
     def __init__(self, definition: str, end_id: int, by_word: bool) -> None:
@@ -25,39 +26,47 @@ class Encoder:
         self._tokenizer.no_padding()
         self._dtype = np.dtype("<u2" if max(self._tokenizer.get_vocab_size(), end_id + 1) <= 1 << 16 else "<u4")
         self._end = np.array([end_id], self._dtype)
-        self._remembered: dict[bytes, bytes] = {}
-        self._encode = self._encode_by_word if by_word else self._encode_whole
-        probe = pa.array([_PROBE])
-        if not np.array_equal(self._encode(probe), self._encode_whole(probe)):
+        self._by_word = by_word
+        if by_word and not np.array_equal(next(self._encode_by_word(pa.array([_PROBE]))), self._ids(_PROBE)):
             raise ValueError("this tokenizer depends on white space, so it cannot encode word by word")
 
-    def encode(self, texts: pa.Array) -> list[np.ndarray]:
+    def encode(self, texts: pa.Array) -> Iterator[np.ndarray]:
         """The ids of each text, in the narrowest type that holds the vocabulary."""
-        return [np.concatenate((ids, self._end)) for ids in self._encode(texts)]
-
-    def _encode_whole(self, texts: pa.Array) -> list[np.ndarray]:
-        encodings = (self._tokenizer.encode(text, add_special_tokens=False) for text in texts.to_pylist())
-        return [np.array(encoding.ids, self._dtype) for encoding in encodings]
-
-    def _encode_by_word(self, texts: pa.Array) -> list[np.ndarray]:
-        words = Words.of(texts)
-        coded = words.spelled(np.arange(len(words))).dictionary_encode()
-        vocabulary = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
-        if len(self._remembered) > MAX_REMEMBERED_WORDS:
-            self._remembered.clear()
-        unknown = [word for word in vocabulary if word not in self._remembered]
-        for first in range(0, len(unknown), _WORDS_AT_ONCE):
-            self._remember(unknown[first : first + _WORDS_AT_ONCE])
-
-        data, byte_bounds = text_bytes(pa.array([self._remembered[word] for word in vocabulary], pa.binary()))
-        bounds, uses = byte_bounds // self._dtype.itemsize, coded.indices.to_numpy()
-        counts = np.diff(bounds)[uses]
-        ids = data.view(self._dtype)[ranges(bounds[uses], counts)]
-        return np.split(ids, offsets_of(counts)[words.bounds[1:-1]])
-
-    def _remember(self, words: list[bytes]) -> None:
-        spelled = [word.decode() for word in words]
-        encoding = self._tokenizer.encode(spelled, is_pretokenized=True, add_special_tokens=False)
-        ids = np.array(encoding.ids, self._dtype).tobytes()
-        bounds = (np.searchsorted(encoding.word_ids, np.arange(len(words) + 1)) * self._dtype.itemsize).tolist()
-        self._remembered.update((word, ids[start:stop]) for word, start, stop in zip(words, bounds, bounds[1:]))
+        sequences = self._encode_by_word(texts) if self._by_word else (self._ids(text.as_py()) for text in texts)
+        return (np.concatenate((ids, self._end)) for ids in sequences)
+
+    def _ids(self, text: str) -> np.ndarray:
+        (encoding,) = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)
+        return np.array(encoding.ids, self._dtype)
+
+    def _encode_by_word(self, texts: pa.Array) -> Iterator[np.ndarray]:
+        spellings, word_counts = [], []
+        for part in bounded_slices(byte_lengths(texts) + 1, BATCH_BYTES):
+            words = Words.of(texts[part])
+            spellings.append(words.spelled(np.arange(len(words))).cast(pa.string()))
+            word_counts.extend(words.counts())
+        coded = pa.chunked_array(spellings).dictionary_encode()
+        vocabulary = coded.chunk(0).dictionary if len(coded) else pa.array([], pa.string())
+        uses = pa.chunked_array([chunk.indices for chunk in coded.chunks], pa.int32()).to_numpy()
+
+        firsts = range(0, len(vocabulary) + 1, _WORDS_AT_ONCE)
+        encoded = [self._encode_words(vocabulary.slice(first, _WORDS_AT_ONCE).to_pylist()) for first in firsts]
+        ids, lengths = map(np.concatenate, zip(*encoded))
+        starts = offsets_of(lengths)
+        for used in np.split(uses, np.cumsum(word_counts)[:-1]):
+            yield ids[ranges(starts[used], lengths[used])]
+
+    def _encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all words, and how many each has.
+
+        One text with a separator after each word is twice as fast as a list of words. The list is needed
+        only where the separator's id doesn't mark exactly the ends of the words.
+        """
+        separator = self._ids(_SEPARATOR)
+        ids = self._ids(f" {_SEPARATOR} ".join([*words, ""]))
+        ends = np.flatnonzero(np.isin(ids, separator))
+        if len(separator) == 1 and len(ends) == len(words):
+            return np.delete(ids, ends), np.diff(ends, prepend=-1) - 1
+        encoding = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
+        owners = np.array(encoding.word_ids, np.int64)
+        return np.array(encoding.ids, self._dtype), np.bincount(owners, minlength=len(words))
