@@ -45,7 +45,7 @@ def test_every_flipped_bit_and_every_cut_is_noticed():
 )
 def test_files_hold_the_tokenizers_ids_in_order(spark, tmp_path, name, by_word, end_id):
     rng = random.Random(1)
-    pieces = [*"aeΣİß'1!語🙂\0\u0301\u00a0\u2028\x1c\x85 \t\n\x0b", "'s", "\1", "<|endoftext|>"]
+    pieces = [*"aeΣİß'1!.=\u0338語🙂\0\u0301\u00a0\u2028\x1c\x85 \t\n\x0b", "'s", "\1", "<|endoftext|>"]
     texts = [None, "", " \n", text(1, 150_000), *("".join(rng.choices(pieces, k=40)) for _ in range(300))]
     rows = list(enumerate(texts, start=-5))
     docs = documents(spark, rng.sample(rows, len(rows)))

@@ -155,6 +155,12 @@ class Words:
     def __len__(self) -> int:
         return len(self.starts)
 
+    def split_at(self, places: np.ndarray) -> "Words":
+        """The same bytes with the words cut at these ascending places inside them."""
+        owners = np.searchsorted(self.starts, places) - 1
+        starts, stops = np.insert(self.starts, owners + 1, places), np.insert(self.stops, owners, places)
+        return Words(self.data, self.text_ends, starts, stops, self.bounds + np.searchsorted(owners, self.bounds))
+
     def counts(self) -> np.ndarray:
         """The number of words in each text."""
         return np.diff(self.bounds)

@@ -16,7 +16,7 @@ from uuid import uuid4
 import numpy as np
 import pyarrow as pa
 from pyarrow.fs import FileSystem
-from pyspark import TaskContext
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -80,9 +80,10 @@ def write_token_records(
     spark = docs.sparkSession
     if find(spark, f"{path}/index"):
         raise FileExistsError(f"{path} already holds token records")
-    new_encoder = partial(Encoder, Path(tokenizer_file).read_text(encoding="utf-8"), end_id, by_word)
+    # A worker process keeps a broadcast value, and so the words that it has encoded, from task to task.
+    encoder = spark.sparkContext.broadcast(Encoder(Path(tokenizer_file).read_text(encoding="utf-8"), end_id, by_word))
     make_folder(spark, f"{path}/records")
-    write = partial(_write_records, full_uri(spark, f"{path}/records"), new_encoder, file_bytes)
+    write = partial(_write_records, full_uri(spark, f"{path}/records"), encoder, file_bytes)
     ordered = project(docs, "doc_id", text=TEXT).orderBy(F.asc_nulls_last("doc_id"), F.xxhash64("text"))
     schema = f"doc_id {id_type(docs)}, n_tokens bigint, file string, offset bigint, length bigint"
     with ScratchScope():
@@ -92,18 +93,17 @@ def write_token_records(
 
 
 def _write_records(
-    folder_uri: str, new_encoder: Callable[[], Encoder], file_bytes: int, batches: Iterator[pa.RecordBatch]
+    folder_uri: str, encoder: Broadcast, file_bytes: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """Write one partition to files whose names sort in its order, and return its index entries."""
     file_system, folder = FileSystem.from_uri(folder_uri)
-    encoder = new_encoder()
     parts = (part for batch in batches for part in bounded_batches(batch, min(ENCODED_AT_ONCE, file_bytes)))
     for file_no, first_part in enumerate(parts):
         name = f"{TaskContext.get().partitionId():08d}-{file_no:06d}-{uuid4().hex}.records"
         with file_system.open_output_stream(f"{folder}/{name}", buffer_size=BATCH_BYTES) as file:
             for part in chain([first_part], parts):
                 entries = []
-                for ids in encoder.encode(part["text"]):
+                for ids in encoder.value.encode(part["text"]):
                     record = frame(ids)
                     entries.append({"n_tokens": len(ids), "file": name, "offset": file.tell(), "length": len(record)})
                     file.write(record)

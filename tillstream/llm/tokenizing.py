@@ -1,23 +1,29 @@
 """Texts to token ids with the ``tokenizers`` library."""
 
 from collections.abc import Iterator
+from string import ascii_letters, punctuation
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from tillstream.llm.arrays import BATCH_BYTES, Words, bounded_slices, byte_lengths, offsets_of, ranges
 
-_WORDS_AT_ONCE = 5_000
+MAX_REMEMBERED_BYTES = 96 << 20
+
+_WORDS_AT_ONCE = 1_000
 _SEPARATOR = "\x01"
-_PROBE = "It's  a\tprobe:\n 12 words, ́or\r\nso\x0b\x0c. "
+_PROBE = "It's  a\tprobe:\n 12 words, \u0301or\r\nso\x0b\x0c. " + "ab".join(punctuation)
+_IS_LETTER = np.isin(np.arange(256), list(ascii_letters.encode()))
 
 
 class Encoder:
     """Encodes texts without special tokens and ends each with ``end_id``.
 
-    Set ``by_word`` for a tokenizer that drops white space and never looks across it. Each distinct word of
-    a batch is then encoded once, which gives the same ids several times faster.
+    Set ``by_word`` for a tokenizer that drops white space and looks neither across it nor from a letter to
+    the punctuation behind it. Each distinct word is then encoded once and remembered, which gives the same
+    ids several times faster.
     """
 
     def __init__(self, definition: str, end_id: int, by_word: bool) -> None:
@@ -27,8 +33,11 @@ class Encoder:
         self._dtype = np.dtype("<u2" if max(self._tokenizer.get_vocab_size(), end_id + 1) <= 1 << 16 else "<u4")
         self._end = np.array([end_id], self._dtype)
         self._by_word = by_word
+        special = "".join(token.content for token in self._tokenizer.get_added_tokens_decoder().values())
+        self._ends_word = np.isin(np.arange(256), [ord(mark) for mark in punctuation if mark not in special])
+        self._forget_words()
         if by_word and not np.array_equal(next(self._encode_by_word(pa.array([_PROBE]))), self._ids(_PROBE)):
-            raise ValueError("this tokenizer depends on white space, so it cannot encode word by word")
+            raise ValueError("this tokenizer looks across white space or punctuation, so it cannot encode word by word")
 
     def encode(self, texts: pa.Array) -> Iterator[np.ndarray]:
         """The ids of each text, in the narrowest type that holds the vocabulary."""
@@ -43,19 +52,39 @@ class Encoder:
         spellings, word_counts = [], []
         for part in bounded_slices(byte_lengths(texts) + 1, BATCH_BYTES):
             words = Words.of(texts[part])
+            marks = np.flatnonzero(self._ends_word.take(words.data[1:]))
+            words = words.split_at(marks[_IS_LETTER[words.data[marks]]] + 1)
             spellings.append(words.spelled(np.arange(len(words))).cast(pa.string()))
             word_counts.extend(words.counts())
         coded = pa.chunked_array(spellings).dictionary_encode()
         vocabulary = coded.chunk(0).dictionary if len(coded) else pa.array([], pa.string())
         uses = pa.chunked_array([chunk.indices for chunk in coded.chunks], pa.int32()).to_numpy()
 
-        firsts = range(0, len(vocabulary) + 1, _WORDS_AT_ONCE)
-        encoded = [self._encode_words(vocabulary.slice(first, _WORDS_AT_ONCE).to_pylist()) for first in firsts]
-        ids, lengths = map(np.concatenate, zip(*encoded))
-        starts = offsets_of(lengths)
+        places = self._remember(vocabulary)
+        ids, starts, lengths = self._word_ids, offsets_of(self._id_counts)[places], self._id_counts[places]
         for used in np.split(uses, np.cumsum(word_counts)[:-1]):
             yield ids[ranges(starts[used], lengths[used])]
 
+    def _forget_words(self) -> None:
+        self._words = pa.array([], pa.string())
+        self._word_ids, self._id_counts = np.empty(0, self._dtype), np.empty(0, np.int64)
+
+    def _remember(self, vocabulary: pa.Array) -> np.ndarray:
+        """Encode those of these distinct words that are new, and return where each is remembered."""
+        if self._words.nbytes + self._word_ids.nbytes + self._id_counts.nbytes > MAX_REMEMBERED_BYTES:
+            self._forget_words()
+        wanted_as = pc.index_in(self._words, vocabulary).fill_null(-1).to_numpy()
+        places = np.full(len(vocabulary), -1)
+        places[wanted_as[wanted_as >= 0]] = np.flatnonzero(wanted_as >= 0)
+        new = vocabulary.filter(places < 0)
+        places[places < 0] = len(self._words) + np.arange(len(new))
+        spelled = new.to_numpy(zero_copy_only=False).tolist()
+        groups = (spelled[first : first + _WORDS_AT_ONCE] for first in range(0, len(new), _WORDS_AT_ONCE))
+        encoded = (self._word_ids, self._id_counts), *map(self._encode_words, groups)
+        self._word_ids, self._id_counts = map(np.concatenate, zip(*encoded))
+        self._words = pa.concat_arrays([self._words, new])
+        return places
+
     def _encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all words, and how many each has.
 
