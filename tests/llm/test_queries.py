@@ -1,8 +1,12 @@
 """The ready-made queries and the pipeline, on the test corpus, on odd rows and on empty tables."""
 
 import html
+import os
 import re
+import subprocess
+import sys
 from collections import Counter
+from pathlib import Path
 
 import pytest
 
@@ -50,6 +54,19 @@ def test_empty_tables_give_no_rows(spark, empty_corpus, query):
     assert query(spark, empty_corpus).collect() == []
 
 
+def test_executors_need_no_copy_of_the_package(small_dir, tmp_path):
+    script = f"""
+import sys
+sys.path.insert(0, {str(Path(corpus_pipeline.__file__).parent)!r})
+from tillstream.llm import queries
+from tillstream.session import build_session
+spark = build_session("elsewhere", {{"spark.master": "local[2]", "spark.sql.shuffle.partitions": "2"}})
+for query in queries.token_record_digests, queries.page_texts, queries.quality_scores:
+    assert query(spark, {small_dir!r}).collect()
+"""
+    subprocess.run([sys.executable, "-c", script], cwd=tmp_path, env=os.environ | {"PYTHONPATH": ""}, check=True)
+
+
 def test_languages_of_held_out_documents(spark, medium_dir):
     found = queries.document_languages(spark, medium_dir).join(read_table(spark, medium_dir, "documents"), "doc_id")
     count, accuracy = found.where("held_out").selectExpr("count(*)", "avg(int(lang_pred = lang))").first()

@@ -16,7 +16,7 @@ from uuid import uuid4
 import numpy as np
 import pyarrow as pa
 from pyarrow.fs import FileSystem
-from pyspark import Broadcast, TaskContext
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -80,8 +80,7 @@ def write_token_records(
     spark = docs.sparkSession
     if find(spark, f"{path}/index"):
         raise FileExistsError(f"{path} already holds token records")
-    # A worker process keeps a broadcast value, and so the words that it has encoded, from task to task.
-    encoder = spark.sparkContext.broadcast(Encoder(Path(tokenizer_file).read_text(encoding="utf-8"), end_id, by_word))
+    encoder = _encoder_per_worker(spark, Path(tokenizer_file).read_text(encoding="utf-8"), end_id, by_word)
     make_folder(spark, f"{path}/records")
     write = partial(_write_records, full_uri(spark, f"{path}/records"), encoder, file_bytes)
     ordered = project(docs, "doc_id", text=TEXT).orderBy(F.asc_nulls_last("doc_id"), F.xxhash64("text"))
@@ -92,8 +91,20 @@ def write_token_records(
     return TokenRecords(spark, path)
 
 
+def _encoder_per_worker(spark: SparkSession, definition: str, end_id: int, by_word: bool) -> Callable[[], Encoder]:
+    """A worker process keeps a broadcast value from task to task, and with it the words it has encoded."""
+    shared = spark.sparkContext.broadcast({"definition": definition})
+
+    def encoder() -> Encoder:
+        if "encoder" not in shared.value:
+            shared.value["encoder"] = Encoder(shared.value["definition"], end_id, by_word)
+        return shared.value["encoder"]
+
+    return encoder
+
+
 def _write_records(
-    folder_uri: str, encoder: Broadcast, file_bytes: int, batches: Iterator[pa.RecordBatch]
+    folder_uri: str, encoder: Callable[[], Encoder], file_bytes: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """Write one partition to files whose names sort in its order, and return its index entries."""
     file_system, folder = FileSystem.from_uri(folder_uri)
@@ -103,7 +114,7 @@ def _write_records(
         with file_system.open_output_stream(f"{folder}/{name}", buffer_size=BATCH_BYTES) as file:
             for part in chain([first_part], parts):
                 entries = []
-                for ids in encoder.value.encode(part["text"]):
+                for ids in encoder().encode(part["text"]):
                     record = frame(ids)
                     entries.append({"n_tokens": len(ids), "file": name, "offset": file.tell(), "length": len(record)})
                     file.write(record)
