@@ -5,15 +5,26 @@ _STRICT = """map(
     'allowNonNumericNumbers', 'false',
     'columnNameOfCorruptRecord', '_malformed'
 )"""
-_JSON_TYPES = """map(
-    'STRING', 'string', 'BOOLEAN', 'boolean', 'VOID', 'null', 'OBJECT', 'object', 'ARRAY', 'array'
-)"""
+_NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?"
+_HAS_FRAGILE_NUMBER = r":\s*+(?:-0|-?[0-9]++[.eE])"
+_STRING = r'"((?:[^"\\]++|\\.)*+)"'
+_TYPES_BY_FIRST_CHARACTER = "map('s', 'string', 't', 'boolean', 'f', 'boolean', '{', 'object', '[', 'array')"
 
 
 def parse_object(text: str, *fields: str) -> str:
     """A struct of the top-level ``fields`` of ``text``, each as text. Others are ignored."""
     schema = ", ".join(f"{field} string" for field in (*fields, "_malformed"))
-    return f"from_json({text}, '{schema}', {_STRICT})"
+    return f"from_json({_quote_numbers(text, fields) if fields else text}, '{schema}', {_STRICT})"
+
+
+def _quote_numbers(text: str, fields: tuple[str, ...]) -> str:
+    """Quote the bare numbers of ``fields``, which ``from_json`` would otherwise take through a double.
+
+    Only a well-formed number that is a whole value is touched, so a message stays as valid as it was.
+    """
+    names = "|".join([*fields, r"\w*+\\u[\w\\]*+"])
+    bare = rf'("(?:{names})"\s*+:\s*+)({_NUMBER})(?=\s*+[,}}])'
+    return f"""if({text} RLIKE r'{_HAS_FRAGILE_NUMBER}', regexp_replace({text}, r'{bare}', '$1"$2"'), {text})"""
 
 
 def is_one_object(text: str, parsed: str) -> str:
@@ -32,23 +43,15 @@ def is_one_object(text: str, parsed: str) -> str:
     ), false)"""
 
 
-def amount_text(text: str, parsed: str, field: str) -> str:
-    """The string ``field`` of ``parsed``, with every digit that matters to an amount.
+def field_types(text: str) -> str:
+    """The distinct pairs (field, json_type) at the top level of the valid object ``text``.
 
-    ``from_json`` takes a bare fraction through a double. If that comes out with an exponent or
-    more than four decimals, digits may have been lost, and the field is read again as a variant.
+    Every string is first marked with a leading 's', so that a value's first character tells its type.
     """
-    value = f"{parsed}.{field}"
-    long_fraction = f"contains({value}, '.') AND octet_length(substring_index({value}, '.', -1)) > 4"
-    exact = f"try_variant_get(try_parse_json({text}), '$.{field}', 'string')"
-    return f"if(contains({value}, 'E') OR {long_fraction}, coalesce({exact}, {value}), {value})"
-
-
-def field_types(text: str) -> str:
-    """The distinct pairs (field, json_type) at the top level of the valid object ``text``."""
-    spark_type = "substring_index(coalesce(schema_of_variant(entry.value), 'VOID'), '<', 1)"
-    json_type = f"coalesce(try_element_at({_JSON_TYPES}, {spark_type}), 'number')"
+    marked = f"""regexp_replace({text}, r'{_STRING}', '"s$1"')"""
+    known = f"try_element_at({_TYPES_BY_FIRST_CHARACTER}, left(entry.value, 1))"
+    json_type = f"if(entry.value IS NULL, 'null', coalesce({known}, 'number'))"
     return f"""array_distinct(transform(
-        map_entries(from_json({text}, 'map<string, variant>')),
-        entry -> named_struct('field', entry.key, 'json_type', {json_type})
+        map_entries(from_json({marked}, 'map<string, string>')),
+        entry -> named_struct('field', substr(entry.key, 2), 'json_type', {json_type})
     ))"""

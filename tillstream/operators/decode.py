@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from tillstream.frames import compute_once, project, union_all
 from tillstream.functions.addresses import parse_dotted_address
 from tillstream.functions.amounts import parse_amount
-from tillstream.functions.json_objects import amount_text, is_one_object, parse_object
+from tillstream.functions.json_objects import is_one_object, parse_object
 from tillstream.functions.times import parse_leading_minute, parse_spaced_time
 
 OnError = Literal["skip", "fail"]
@@ -55,12 +55,12 @@ def check_recharges(records: DataFrame) -> DataFrame:
     """
     parsed = compute_once(records, message=parse_object("payload", *RECHARGE_FIELDS))
     typed = project(
-        project(parsed, "*", fee_text=amount_text("payload", "message", "chargefee")),
-        "* EXCEPT (message, fee_text)",
+        parsed,
+        "* EXCEPT (message)",
         is_object=is_one_object("payload", "message"),
         service_name="message.serviceName",
         result_code="message.bussinessRst",
-        charge_fee=parse_amount("fee_text"),
+        charge_fee=parse_amount("message.chargefee"),
         province_code="message.provinceCode",
         request_id="message.requestId",
         notify_time="message.receiveNotifyTime",
@@ -85,11 +85,11 @@ def check_payments(records: DataFrame) -> DataFrame:
     """
     parsed = compute_once(records, message=parse_object("payload", *PAYMENT_FIELDS))
     typed = project(
-        project(parsed, "*", money_text=amount_text("payload", "message", "money")),
-        "* EXCEPT (message, money_text)",
+        parsed,
+        "* EXCEPT (message)",
         is_object=is_one_object("payload", "message"),
         phone="message.phoneNum",
-        money=parse_amount("money_text"),
+        money=parse_amount("message.money"),
         day="substr(message.date, 1, 10)",
         month="substr(message.date, 1, 7)",
         paid_at=parse_spaced_time("message.date"),
