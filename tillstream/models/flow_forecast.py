@@ -1,5 +1,7 @@
 """Next week's successful top-ups per province and hour, for capacity planning."""
 
+import math
+from collections.abc import Iterable
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -14,28 +16,27 @@ from tillstream.storage import materialize
 WEEK_HOURS = 168
 # A province's own daily rhythm counts as much as the network's once it has this many successes.
 RHYTHM_PRIOR_ORDERS = 2000
+# A day counts as fully observed once it has this part of a typical day's successes.
+FULL_DAY_SHARE = 0.5
 
 
-def forecast_week(
-    messages: DataFrame, dictionary: Lookup, start: datetime, history_weeks: int = 3
-) -> DataFrame:
+def forecast_week(messages: DataFrame, dictionary: Lookup, start: datetime) -> DataFrame:
     """Forecast the 168 hours from ``start``, a full hour, beside what really happened in them.
 
-    The forecast is the product of the province's mean weekly volume, the weekday's share of the
-    network's week, and the hour's share of a day. That last share leans on the network's for a
+    The forecast is the product of the province's mean daily volume over all history, the weekday's
+    factor in the network, and the hour's share of a day. That last share leans on the network's for a
     small province and on the province's own for a large one. Nothing from ``start`` on is used.
     """
     step = f"{bucket_number('hour', HOUR)} - {bucket_number(instant(start), HOUR)}"
     successes = outcomes_by_province(messages.where("success = 1"), dictionary, "hour")
     hours = materialize(project(successes, "province", "orders", step=step))
-    recent = f"if(step >= {-history_weeks * WEEK_HOURS}, orders, 0)"
     past = project(
-        hours.where("step < 0"), "province", orders=recent, step=f"pmod(step, {WEEK_HOURS})"
+        hours.where("step < 0"), "province", "orders", day="floor(step / 24)", step=f"pmod(step, {WEEK_HOURS})"
     )
     by_hour = ", ".join(f"sum(if(step % 24 = {hour}, orders, 0))" for hour in range(24))
     provinces = summarize(past, "province", volume="sum(orders)", by_hour=f"array({by_hour})")
     grid = project(provinces, "*", step=f"explode(sequence(0, {WEEK_HOURS - 1}))")
-    day_shares, hour_shares = _network_shares(past)
+    day_shares, hour_shares = _day_shares(past), _hour_shares(past)
     hour_share = f"""(by_hour[step % 24] + {RHYTHM_PRIOR_ORDERS} * {hour_shares}[step % 24])
         / (volume + {RHYTHM_PRIOR_ORDERS})"""
     return project(
@@ -43,17 +44,32 @@ def forecast_week(
         "province",
         hour=shifted(instant(start), f"step * {HOUR}"),
         actual_orders="coalesce(orders, 0)",
-        forecast_orders=f"volume / {history_weeks} * {day_shares}[int(step / 24)] * {hour_share}",
+        forecast_orders=f"volume * {day_shares}[int(step / 24)] * {hour_share}",
     )
 
 
-def _network_shares(past: DataFrame) -> tuple[str, str]:
-    """SQL arrays of the smoothed shares of the seven days and of the 24 hours, from the start."""
-    days = [F.expr(f"sum(if(step div 24 = {day}, orders, 0))") for day in range(7)]
+def _day_shares(past: DataFrame) -> str:
+    """An SQL array of what part of all past successes each of the next seven days can expect.
+
+    A sparse day counts as observed only in part, so a few records with wrong clocks add almost no time.
+    The typical day is that of the average success, on which such days have no weight either.
+    """
+    days = summarize(past, "day", orders="sum(orders)")
+    typical = days.selectExpr("nvl(sum(CAST(orders AS decimal(18)) * orders) / sum(orders), 1)").first()[0]
+    full = math.ceil(FULL_DAY_SHARE * float(typical))
+    weekdays = summarize(days, "pmod(day, 7)", orders="sum(orders)", seen=f"sum(least(orders, {full})) / {full}")
+    seen = {weekday: (orders, days_seen) for weekday, orders, days_seen in sorted(weekdays.collect())}
+    overall = tuple(map(sum, zip(*seen.values()))) or (1, 1)
+    rates = (seen.get(weekday, overall) for weekday in range(7))
+    return _sql_array(orders / days_seen / overall[0] for orders, days_seen in rates)
+
+
+def _hour_shares(past: DataFrame) -> str:
+    """An SQL array of the network's smoothed shares of the 24 hours, from the start."""
     hours = [F.expr(f"sum(if(step % 24 = {hour}, orders, 0))") for hour in range(24)]
-    counts = [1 + (count or 0) for count in past.agg(*days, *hours).first()]
+    counts = [1 + (count or 0) for count in past.agg(*hours).first()]
+    return _sql_array(count / sum(counts) for count in counts)
 
-    def shares(counts: list[int]) -> str:
-        return f"array({', '.join(f'{count / sum(counts)}D' for count in counts)})"
 
-    return shares(counts[:7]), shares(counts[7:])
+def _sql_array(numbers: Iterable[float]) -> str:
+    return f"array({', '.join(f'{number}D' for number in numbers)})"

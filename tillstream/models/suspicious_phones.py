@@ -6,7 +6,6 @@ from tillstream.frames import project, summarize
 from tillstream.functions.amounts import total
 from tillstream.functions.times import MINUTE, bucket_number, hour_of_day
 from tillstream.operators.lookup import Lookup, measure
-from tillstream.reports.subscribers import traceable
 from tillstream.storage import materialize
 
 SLOT_SECONDS = 10 * MINUTE
@@ -14,7 +13,12 @@ NIGHT_ENDS_AT = 6
 # The interquartile range of a normal distribution, in standard deviations.
 _NORMAL_IQR = 1.349
 _LEAST_SPREAD = 0.1
-_EVENTS = {"refunds": "refunds", "night": "night_payments", "rapid": "rapid_payments"}
+# Each signal's count, and the count of the payments that could have shown it.
+_EVENTS = {
+    "refunds": ("refunds", "payments"),
+    "night": ("night_payments", "timed_payments"),
+    "rapid": ("rapid_payments", "timed_payments"),
+}
 
 
 def suspicion_scores(payments: DataFrame) -> DataFrame:
@@ -23,11 +27,12 @@ def suspicion_scores(payments: DataFrame) -> DataFrame:
     There are four signals: refunds, payments at night, payments that follow another within the
     same ten minutes, and the size of the largest payment. Each is a log-likelihood ratio against
     the typical phone, so they add up to the ``score``, and a phone with few payments needs
-    stronger evidence than one with many. Equal scores share a place.
+    stronger evidence than one with many. Payments without a real time count for refunds and
+    size only. Equal scores share a place.
     """
-    phones = materialize(_behaviour(traceable(payments)))
+    phones = materialize(_behaviour(payments.where("phone IS NOT NULL")))
     typical = _typical(phones)
-    signals = {name: _excess(count, typical[count]) for name, count in _EVENTS.items()}
+    signals = {name: _excess(count, trials, typical[count]) for name, (count, trials) in _EVENTS.items()}
     signals["amount"] = _outsized(typical["quartiles"] or [0.0, 0.0, 0.0])
     evidence = project(phones, "*", **{f"{name}_score": sql for name, sql in signals.items()})
     candidates = ", ".join(f"struct({name}_score AS score, '{name}' AS name)" for name in signals)
@@ -47,6 +52,7 @@ def _behaviour(payments: DataFrame) -> DataFrame:
         "phone",
         f"{bucket_number('paid_at', SLOT_SECONDS)} AS slot",
         payments="count(*)",
+        timed_payments="count(paid_at)",
         amount=total("money"),
         largest_payment="max(abs(money))",
         refunds="count_if(money < 0)",
@@ -56,28 +62,29 @@ def _behaviour(payments: DataFrame) -> DataFrame:
         slots,
         "phone",
         payments="sum(payments)",
+        timed_payments="sum(timed_payments)",
         amount=total("amount"),
         largest_payment="max(largest_payment)",
         refunds="sum(refunds)",
         night_payments="sum(night_payments)",
-        rapid_payments="sum(payments - 1)",
+        rapid_payments="sum(greatest(timed_payments - 1, 0))",
     )
 
 
 def _typical(phones: DataFrame) -> Row:
     """The typical phone. Every phone has the same weight, so a busy one can't set the norm."""
     rates = {
-        count: f"(coalesce(sum({count} / payments), 0) + 0.5) / (count(*) + 1)"
-        for count in _EVENTS.values()
+        count: f"(coalesce(sum(try_divide({count}, {trials})), 0) + 0.5) / (count_if({trials} > 0) + 1)"
+        for count, trials in _EVENTS.values()
     }
     quartiles = "percentile(round(log1p(largest_payment), 2), array(0.25, 0.5, 0.75))"
     return summarize(phones, **rates, quartiles=quartiles).first()
 
 
-def _excess(count: str, usual_rate: float) -> str:
+def _excess(count: str, trials: str, usual_rate: float) -> str:
     """The binomial evidence that a phone's rate of an event is above the usual one."""
-    rate, usual = f"{count} / payments", f"{usual_rate:.9e}"
-    others = f"coalesce((payments - {count}) * ln((1 - {rate}) / (1 - {usual})), 0)"
+    rate, usual = f"try_divide({count}, {trials})", f"{usual_rate:.9e}"
+    others = f"coalesce(({trials} - {count}) * ln((1 - {rate}) / (1 - {usual})), 0)"
     return f"if({rate} > {usual}, {count} * ln({rate} / {usual}) + {others}, 0)"
 
 
