@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillstream.frames import project, summarize
 from tillstream.functions.amounts import AMOUNT, total
 from tillstream.functions.times import utc_date
+from tillstream.jobs.loads import LoadedTable
 from tillstream.operators.decode import IS_RECHARGE, IS_SUCCESS, RECHARGE_COLUMNS, check_recharges
 from tillstream.sinks.quarantine import quarantine_table, screened
 from tillstream.sinks.tables import BatchTable
@@ -16,14 +17,15 @@ _SCHEMA = f"""
 """
 
 
-class RechargeArchive:
+class RechargeArchive(LoadedTable):
     """Decoded messages partitioned by request day, with the invalid records beside them."""
 
     def __init__(self, spark: SparkSession, output: str):
+        super().__init__(spark, output)
         self.messages = BatchTable(spark, f"{output}/messages", _SCHEMA, partition_by="request_day")
         self.quarantine = quarantine_table(spark, f"{output}/quarantine")
 
-    def load(self, records: DataFrame, load_id: int) -> None:
+    def apply(self, records: DataFrame, load_id: int) -> None:
         """Archive raw records under a rising load number. A repeated load adds nothing.
 
         A late record goes to its own day, whose earlier files stay as they are. Rebalancing gives

@@ -10,45 +10,45 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillstream.frames import project, summarize
 from tillstream.functions.amounts import TOTAL, total
-from tillstream.functions.times import DAY, HOUR, bucket_number, bucket_start, instant
+from tillstream.functions.times import DAY, HOUR, bucket_start, instant, utc_date
+from tillstream.jobs.loads import LoadedTable
 from tillstream.operators.classify import gateway_messages
 from tillstream.reports.recharge import hourly_flow
 from tillstream.sinks.tables import BatchTable
 
-
-def _day_number(day: date) -> int:
-    return (day - date(1970, 1, 1)).days
+_DAY_MICROS = DAY * 1_000_000
 
 
 class HourlyDeltas:
-    """The hourly flow of each arrival day's batch. An hour recurs whenever records come late."""
+    """The hourly flow of each arrival day's batch. An hour recurs whenever records come late.
+
+    Writes are numbered by the last arrival that they cover, in microseconds, so a day may come in parts.
+    """
 
     def __init__(self, spark: SparkSession, output: str):
-        schema = f"hour timestamp, orders bigint, fee {TOTAL}, merged_rows bigint"
+        schema = f"batch_day date, hour timestamp, orders bigint, fee {TOTAL}, merged_rows bigint"
         self.table = BatchTable(spark, output, schema)
 
     def load(self, records: DataFrame) -> None:
-        """Append the batches in gateway records that cover whole arrival days.
-
-        Days that the table has reached are skipped.
-        """
-        arrival_day = bucket_number("arrived_at", DAY)
+        """Append the gateway records that arrived after all those of earlier loads."""
         if (reached := self.table.last_batch()) is not None:
-            records = records.where(f"arrived_at >= timestamp_seconds({(reached + 1) * DAY})")
-        first_day, last_day = records.selectExpr(f"min({arrival_day})", f"max({arrival_day})").first()
-        if last_day is not None:
-            messages = project(gateway_messages(records), "*", batch_id=arrival_day)
-            rows = project(hourly_flow(messages, "batch_id"), "*", merged_rows="1")
-            self.table.append(rows, last_day, first=first_day)
+            records = records.where(f"arrived_at > timestamp_micros({reached})")
+        first, last = records.selectExpr("unix_micros(min(arrived_at))", "unix_micros(max(arrived_at))").first()
+        if last is not None:
+            messages = project(gateway_messages(records), "*", batch_day=utc_date("arrived_at"))
+            covered = f"least({last}L, (unix_date(batch_day) + 1) * {_DAY_MICROS} - 1)"
+            rows = project(hourly_flow(messages, "batch_day"), "*", merged_rows="1", batch_id=covered)
+            self.table.append(rows, last, first=first)
 
     def compact(self, through: date) -> None:
         """Replace the batches up to a day by one row per hour, dated that day."""
-        last = _day_number(through)
+        last = ((through - date(1970, 1, 1)).days + 1) * _DAY_MICROS - 1
 
         def fold(rows: DataFrame) -> DataFrame:
             return summarize(
-                rows,
+                _whole_days(rows),
                 "hour",
+                batch_day=f"DATE '{through}'",
                 batch_id=str(last),
                 orders="sum(orders)",
                 fee=total("fee"),
@@ -59,17 +59,21 @@ class HourlyDeltas:
 
     def read(self) -> DataFrame:
         """The stored rows, each with the number of original rows that it stands for."""
-        batch_day = "date_from_unix_date(int(batch_id)) AS batch_day"
-        return project(self.table.read(), batch_day, "* EXCEPT (batch_id)")
+        return _whole_days(self.table.read())
+
+
+def _whole_days(parts: DataFrame) -> DataFrame:
+    return summarize(parts, "batch_day", "hour", orders="sum(orders)", fee=total("fee"), merged_rows="max(merged_rows)")
 
 
-class MessageCounters:
+class MessageCounters(LoadedTable):
     """Messages per minute, of which old minutes are folded into hours and older ones into days."""
 
     def __init__(self, spark: SparkSession, output: str):
+        super().__init__(spark, output)
         self.table = BatchTable(spark, output, "grain string, bucket_start timestamp, messages bigint")
 
-    def load(self, records: DataFrame, load_id: int) -> None:
+    def apply(self, records: DataFrame, load_id: int) -> None:
         """Append the minute counts of gateway records. A repeated load adds nothing."""
         minutes = summarize(
             gateway_messages(records), "request_minute AS bucket_start", messages="count(*)"

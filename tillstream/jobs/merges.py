@@ -8,11 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from tillstream.frames import project, summarize
 from tillstream.functions.amounts import AMOUNT, TOTAL, total
 from tillstream.functions.times import parse_compact_time, utc_date
+from tillstream.jobs.loads import LoadedTable
 from tillstream.operators.decode import IS_RECHARGE, decode_payments, decode_recharges
 from tillstream.sinks.tables import KeyedTable
 
 
-class RequestStatus:
+class RequestStatus(LoadedTable):
     """The current outcome of each top-up request, so that retries don't count as new orders.
 
     The notification with the latest time wins, and then the highest ``seq``; one with no readable
@@ -20,11 +21,12 @@ class RequestStatus:
     """
 
     def __init__(self, spark: SparkSession, output: str):
+        super().__init__(spark, output)
         values = f"""seq bigint, result_code string, province_code string, charge_fee {AMOUNT},
             notified_at timestamp, notifications bigint, request_day date"""
         self.table = KeyedTable(spark, output, "request_id string", values, cluster_by="request_day")
 
-    def load(self, records: DataFrame, load_id: int) -> None:
+    def apply(self, records: DataFrame, load_id: int) -> None:
         """Insert the new requests among gateway records and update the known ones."""
         notifications = project(
             decode_recharges(records).where(IS_RECHARGE),
@@ -50,14 +52,15 @@ def _latest_per_request(notifications: DataFrame) -> DataFrame:
     return requests.select("request_id", "latest.*", "notifications")
 
 
-class DailyPayments:
+class DailyPayments(LoadedTable):
     """Published daily payment totals, of which a load restates only the days that it touches."""
 
     def __init__(self, spark: SparkSession, output: str):
+        super().__init__(spark, output)
         values = f"amount {TOTAL}, amount_before {TOTAL}, added_payments bigint, load_id bigint"
         self.table = KeyedTable(spark, output, "day string", values)
 
-    def load(self, records: DataFrame, load_id: int) -> None:
+    def apply(self, records: DataFrame, load_id: int) -> None:
         """Add payment records, new or late, to their own days."""
         days = summarize(decode_payments(records), "day", amount=total("money"), payments="count(*)")
 
