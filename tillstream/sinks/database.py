@@ -12,6 +12,8 @@ from dataclasses import dataclass
 from functools import cached_property
 from uuid import uuid4
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType
 
@@ -22,7 +24,7 @@ Statement = tuple[str, ...]
 
 SETTINGS = "spark.tillstream.jdbc"
 LEDGER = "t_loads"
-TEXT_TYPE = "VARCHAR(512)"
+TEXT_LENGTH = 512
 
 _NEEDS_URL = f"set {SETTINGS}.url to a database that every executor can reach"
 
@@ -40,12 +42,16 @@ class TableRows:
 
 
 class Database:
-    """A database that every executor can reach at ``url``. Missing tables are created."""
+    """A database that every executor can reach at ``url``. Missing tables are created.
+
+    The property ``textLength`` is the width of text columns. A load with a longer text is refused.
+    """
 
     def __init__(self, spark: SparkSession, url: str, properties: Mapping[str, str] | None = None):
         self.spark = spark
         self.url = url
         self.properties = dict(properties or {})
+        self.text_length = int(self.properties.pop("textLength", TEXT_LENGTH))
         self._spellings: dict[str, dict[str, str]] = {}
 
     def read(self, table: str) -> DataFrame:
@@ -54,16 +60,44 @@ class Database:
 
     def load(self, load_id: str, tables: Sequence[TableRows]) -> bool:
         """Append to all ``tables`` or none. Returns False if the load had been done before."""
-        (ledger_column,) = self._columns_of(LEDGER, like=project(self.spark.range(1), load_id="''"))
-        search = f"SELECT 1 FROM {LEDGER} WHERE {ledger_column} = ?"
-        with self._connection() as connection, closing(_prepare(connection, search, load_id)) as query:
-            if query.executeQuery().next():
-                return False
+        self._require_fitting_texts(load_id, tables)
+        if self._is_loaded(load_id):
+            return False
         with ExitStack() as cleanup:
             copies = [self._stage(rows, cleanup) for rows in tables]
-            self._transact(*copies, (f"INSERT INTO {LEDGER} ({ledger_column}) VALUES (?)", load_id))
+            try:
+                self._transact((f"INSERT INTO {LEDGER} ({self._ledger_column}) VALUES (?)", load_id), *copies)
+            except Py4JJavaError:
+                # The ledger's key lets only one of two concurrent runs of a load commit.
+                if self._is_loaded(load_id):
+                    return False
+                raise
         return True
 
+    def _is_loaded(self, load_id: str) -> bool:
+        search = f"SELECT 1 FROM {LEDGER} WHERE {self._ledger_column} = ?"
+        with self._connection() as connection, closing(_prepare(connection, search, load_id)) as query:
+            return query.executeQuery().next()
+
+    @cached_property
+    def _ledger_column(self) -> str:
+        """The ledger's quoted column. A missing ledger is created."""
+        try:
+            self.read(LEDGER)
+        except (Py4JJavaError, AnalysisException):
+            self._transact((f"CREATE TABLE {LEDGER} (load_id VARCHAR({self.text_length}) NOT NULL PRIMARY KEY)",))
+        return self._quoted(self.read(LEDGER).columns[0])
+
+    def _require_fitting_texts(self, load_id: str, tables: Sequence[TableRows]) -> None:
+        lengths = {"the load id": len(load_id)}
+        for target in tables:
+            rows = project(target.rows, **target.columns)
+            if texts := [f"max(length({name}))" for name, kind in rows.dtypes if kind == "string"]:
+                lengths[f"a text for {target.table}"] = rows.selectExpr(f"greatest(0, {', '.join(texts)})").first()[0]
+        for what, length in lengths.items():
+            if length > self.text_length:
+                raise ValueError(f"{what} has {length} characters; raise {SETTINGS}.textLength")
+
     def _stage(self, target: TableRows, cleanup: ExitStack) -> Statement:
         """Write rows to a new staging table, and return the statement that copies them over."""
         rows = project(target.rows, **target.columns, row_key="sha2(to_json(struct(*)), 256)")
@@ -104,7 +138,7 @@ class Database:
             connection.commit()
 
     def _write(self, rows: DataFrame, table: str, mode: str) -> None:
-        texts = [f"{f.name} {TEXT_TYPE}" for f in rows.schema if f.dataType == StringType()]
+        texts = [f"{f.name} VARCHAR({self.text_length})" for f in rows.schema if f.dataType == StringType()]
         types = {"createTableColumnTypes": ", ".join(texts)} if texts else {}
         rows.write.jdbc(self.url, table, mode, {**self.properties, **types})
 
