@@ -9,6 +9,7 @@ def backfill(spark: SparkSession, log_location: str, topic: Topic) -> None:
     """Send every line of the text files at ``log_location`` to ``topic``, unchanged and unkeyed.
 
     Nothing is parsed or shuffled: each task sends the part of a file that it reads. Unlike the
-    other jobs, a second run sends all lines again.
+    other jobs, a second run sends all lines again. A byte order mark at the start of a file is
+    no part of its first line.
     """
     topic.publish(spark.read.text(log_location).toDF("payload"))
