@@ -6,10 +6,10 @@ against a handful of rows.
 """
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tillstream.frames import project, summarize
 from tillstream.functions.times import bucket_number, shifted
+from tillstream.operators.skew import spread_join
 
 
 def covered_periods(notifications: DataFrame, tolerance_seconds: int) -> DataFrame:
@@ -26,22 +26,23 @@ def covered_periods(notifications: DataFrame, tolerance_seconds: int) -> DataFra
     ).drop("slot")
 
 
-def _match(submits: DataFrame, periods: DataFrame, tolerance_seconds: int, how: str) -> DataFrame:
-    """Join on the request and a stretch of time, which spreads a request that keeps recurring."""
+def _match(submits: DataFrame, periods: DataFrame, tolerance_seconds: int, is_answered: bool) -> DataFrame:
+    """Join on the request and a stretch of time. A request that floods one stretch is split further."""
     stretch = 8 * tolerance_seconds
     first, last = bucket_number("covered_from", stretch), bucket_number("covered_to", stretch)
-    listed = project(periods, "*", stretch=f"explode(sequence({first}, {last}))")
-    condition = f"""request_id = answered_id
-        AND {bucket_number("arrived_at", stretch)} = stretch
-        AND arrived_at BETWEEN covered_from AND covered_to"""
-    return submits.join(listed, F.expr(condition), how)
+    listed = project(periods, "*", request_id="answered_id", stretch=f"explode(sequence({first}, {last}))")
+    covers = summarize(listed, "request_id", "stretch", covers="collect_set(struct(covered_from, covered_to))")
+    placed = project(submits, "*", stretch=bucket_number("arrived_at", stretch))
+    is_covered = "nvl(exists(covers, c -> arrived_at >= c.covered_from AND arrived_at <= c.covered_to), false)"
+    joined = spread_join(placed, covers, ["request_id", "stretch"], "left")
+    return joined.where(f"{is_covered} = {is_answered}").select(*submits.columns)
 
 
 def answered(submits: DataFrame, periods: DataFrame, tolerance_seconds: int) -> DataFrame:
     """The submits that arrived in one of their request's ``covered_periods``."""
-    return _match(submits, periods, tolerance_seconds, "left_semi")
+    return _match(submits, periods, tolerance_seconds, is_answered=True)
 
 
 def unanswered(submits: DataFrame, periods: DataFrame, tolerance_seconds: int) -> DataFrame:
     """The submits that arrived in none of their request's ``covered_periods``."""
-    return _match(submits, periods, tolerance_seconds, "left_anti")
+    return _match(submits, periods, tolerance_seconds, is_answered=False)

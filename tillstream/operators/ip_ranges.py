@@ -20,8 +20,6 @@ logger = logging.getLogger(__name__)
 SORT_BLOCK = 1 << 24
 JOIN_BLOCK = 1 << 14
 
-_JOIN_BLOCKS_REACHED = f"hi div {JOIN_BLOCK} - lo div {JOIN_BLOCK} + 1"
-
 
 @dataclass(frozen=True)
 class AddressRules:
@@ -36,6 +34,9 @@ class AddressRules:
     index: Lookup
     """The usable rules, arranged for ``with_address_province``."""
 
+    block: int
+    """The number of addresses in a block of the index."""
+
 
 def check_rules(lines: DataFrame) -> DataFrame:
     """Add ``lo``, ``hi``, ``province`` and a ``reason`` that is null for a usable rule.
@@ -68,40 +69,47 @@ def check_rules(lines: DataFrame) -> DataFrame:
     return judged.where("visit = 0").drop("visit")
 
 
-def load_rules(lines: DataFrame) -> AddressRules:
-    """Read and validate a rule file once, now, and log how many lines are left out."""
+def load_rules(lines: DataFrame, block: int = JOIN_BLOCK) -> AddressRules:
+    """Read and validate a rule file once, now, and log how many lines are left out.
+
+    An address is tested against the rules of its ``block``, so a file of very narrow rules wants a smaller one.
+    """
     kept_text = "if(reason IS NULL, NULL, line_text)"
     checked = materialize(project(check_rules(lines), "* EXCEPT (line_text)", line_text=kept_text))
     malformed, overlapping, index_bytes = checked.selectExpr(
         "count_if(reason = 'malformed')",
         "count_if(reason = 'overlapping')",
-        size_bound("province", f"if(reason IS NULL, {_JOIN_BLOCKS_REACHED}, 0)"),
+        size_bound("province", f"if(reason IS NULL, {_blocks_reached(block)}, 0)"),
     ).first()
     if malformed or overlapping:
         logger.warning("address rules left out: %d malformed, %d overlapping", malformed, overlapping)
     ranges = checked.where("reason IS NULL").select("line_no", "lo", "hi", "province")
     left_out = checked.where("reason IS NOT NULL").select("line_no", "reason", "line_text", "lo", "hi")
-    index = Lookup(_list_by_block(ranges, "province"), index_bytes)
-    return AddressRules(ranges, left_out, index)
+    index = Lookup(_list_by_block(ranges, "province", block), index_bytes)
+    return AddressRules(ranges, left_out, index, block)
+
 
+def _blocks_reached(block: int) -> str:
+    return f"hi div {block} - lo div {block} + 1"
 
-def _list_by_block(ranges: DataFrame, value: str) -> DataFrame:
+
+def _list_by_block(ranges: DataFrame, value: str, block: int) -> DataFrame:
     """List each range under every block that it reaches.
 
     For disjoint ranges this adds at most one row per block, however wide the ranges are.
     """
     return project(
         ranges,
-        range_block=f"explode(sequence(lo div {JOIN_BLOCK}, hi div {JOIN_BLOCK}))",
+        range_block=f"explode(sequence(lo div {block}, hi div {block}))",
         range_lo="lo",
         range_hi="hi",
         range_value=value,
     )
 
 
-def _locate(rows: DataFrame, index: Lookup) -> DataFrame:
+def _locate(rows: DataFrame, index: Lookup, block: int) -> DataFrame:
     """Add the ``range_value`` of the range that holds ``ip_num``, null if none does."""
-    condition = f"ip_num div {JOIN_BLOCK} = range_block AND ip_num BETWEEN range_lo AND range_hi"
+    condition = f"ip_num div {block} = range_block AND ip_num BETWEEN range_lo AND range_hi"
     return index.attach(rows, condition).drop("range_block", "range_lo", "range_hi")
 
 
@@ -110,27 +118,16 @@ def with_address_province(
 ) -> DataFrame:
     """Add the province of each row's ``ip_num``, or '' if no rule covers it. Keeps every row."""
     province = f"coalesce(range_value, '') AS {column}"
-    return _locate(rows, rules.index).selectExpr("* EXCEPT (range_value)", province)
-
-
-def _within(rows: DataFrame, ranges: DataFrame, columns: str) -> DataFrame:
-    """Each row once for every range that holds its ``ip_num``, with that range's ``columns``."""
-    value = f"struct({columns})"
-    index = Lookup(_list_by_block(ranges, value), measure(ranges, f"string({value})", _JOIN_BLOCKS_REACHED))
-    located = _locate(rows, index).where("range_value IS NOT NULL")
-    return located.selectExpr("* EXCEPT (range_value)", "range_value.*")
+    return _locate(rows, rules.index, rules.block).selectExpr("* EXCEPT (range_value)", province)
 
 
 def in_gaps(rows: DataFrame, rules: AddressRules) -> DataFrame:
     """The rows whose ``ip_num`` no rule covers, each with the columns of its gap."""
     gaps = materialize(address_gaps(rules.ranges))
-    return _within(rows, gaps, "lo AS gap_lo, hi AS gap_hi, province_below, province_above")
-
-
-def in_overlapping_rules(rows: DataFrame, rules: AddressRules) -> DataFrame:
-    """The rows that lie within the bounds (lo, hi) of a rule that was left out as overlapping."""
-    bounds = rules.left_out.where("reason = 'overlapping'").select("lo", "hi").distinct()
-    return _within(rows, bounds, "lo, hi")
+    value = "struct(lo AS gap_lo, hi AS gap_hi, province_below, province_above)"
+    size = measure(gaps, f"string({value})", _blocks_reached(rules.block))
+    located = _locate(rows, Lookup(_list_by_block(gaps, value, rules.block), size), rules.block)
+    return located.where("range_value IS NOT NULL").selectExpr("* EXCEPT (range_value)", "range_value.*")
 
 
 def _with_highest_below(ranges: DataFrame, value: str, column: str) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tillstream.frames import project, summarize
 from tillstream.functions.amounts import total
 from tillstream.operators.components import connected_components
+from tillstream.operators.skew import spread_join
 from tillstream.storage import materialize
 
 MAX_HOUSEHOLD_BUYERS = 20
@@ -22,17 +23,8 @@ def buyer_groups(orders: DataFrame, max_buyers: int = MAX_HOUSEHOLD_BUYERS) -> D
     buyers = summarize(visits, "buyer", amount=total("amount"))
     labelled = buyers.join(labels, F.expr("buyer = node"), "left")
     members = materialize(project(labelled, "buyer", "amount", label="coalesce(component, buyer)"))
-    # Stored before the join, so that Spark can broadcast it if small or split a giant group if not.
-    groups = materialize(
-        summarize(
-            members,
-            "label",
-            group_id="min(buyer)",
-            group_buyers="count(*)",
-            group_amount=total("amount"),
-        )
-    )
-    return members.join(groups, "label").drop("label", "amount")
+    groups = summarize(members, "label", group_id="min(buyer)", group_buyers="count(*)", group_amount=total("amount"))
+    return spread_join(members, groups, ["label"]).drop("label", "amount")
 
 
 def _links(visits: DataFrame, max_buyers: int) -> DataFrame:

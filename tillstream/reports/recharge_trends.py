@@ -15,7 +15,7 @@ _AVERAGE_MINUTES = 15
 
 
 def minute_trend(messages: DataFrame) -> DataFrame:
-    """Every minute of each day with traffic, silent ones included, ready for charting.
+    """Every minute of each day with messages, silent ones included, ready for charting.
 
     ``avg_orders_15`` averages the recharges of the last 15 clock minutes, across midnight too, and
     ``day_orders`` counts them from the start of the day.
@@ -32,9 +32,9 @@ def minute_trend(messages: DataFrame) -> DataFrame:
     days = summarize(
         project(minutes, "*", day=f"explode(sequence({own_day}, {last_day}))"),
         "day",
-        has_traffic=f"bool_or(day = {own_day})",
+        has_messages=f"bool_or(day = {own_day})",
         counted="collect_list(struct(minute, messages, orders))",
-    ).where("has_traffic")
+    ).where("has_messages")
     whole_day = f"sequence(day * {_DAY_MINUTES}, (day + 1) * {_DAY_MINUTES} - 1)"
     silent = f"""transform(
         array_except({whole_day}, counted.minute),

@@ -6,9 +6,11 @@ from tillstream.frames import named, project, summarize, union_all
 from tillstream.functions.amounts import as_total, total
 from tillstream.functions.times import utc_date
 from tillstream.operators.classify import recharges
-from tillstream.operators.ip_ranges import AddressRules, in_gaps, in_overlapping_rules, with_address_province
+from tillstream.operators.ip_ranges import AddressRules, in_gaps, with_address_province
 from tillstream.operators.lookup import Lookup
+from tillstream.operators.prefix_sums import with_sums_before
 from tillstream.operators.provinces import with_province_name
+from tillstream.storage import materialize
 
 _PER_ADDRESS_SUMS = {"orders": "sum(orders)", "addresses": "count(*)", "amount": total("amount")}
 
@@ -72,13 +74,17 @@ def unlocated_blocks(orders: DataFrame, rules: AddressRules) -> DataFrame:
 
 
 def rejected_rules(orders: DataFrame, rules: AddressRules) -> DataFrame:
-    """The lines left out of the rule file, each with the unlocated orders that it would cover."""
-    unlocated = with_address_province(orders, rules).where("province = ''")
-    covered = in_overlapping_rules(_per_address(unlocated), rules)
-    at_stake = summarize(
-        covered, "lo", "hi", reason="'overlapping'", orders="sum(orders)", amount="sum(amount)"
-    )
-    lines = rules.left_out.join(at_stake, ["reason", "lo", "hi"], "left")
+    """The lines left out of the rule file, each with the unlocated orders that it would cover.
+
+    These lines may overlap at will, so each takes the difference of two running sums instead of a join.
+    """
+    unlocated = with_address_province(_per_address(orders), rules).where("province = ''")
+    bounds = rules.left_out.where("lo <= hi").selectExpr("line_no", "stack(2, lo, -1, hi + 1, 1) AS (ip_num, sign)")
+    places = materialize(union_all([unlocated, bounds]))
+    order = ["ip_num", "sign IS NULL", "line_no"]
+    summed = with_sums_before(places, order, orders_below="orders", amount_below="amount").where("sign IS NOT NULL")
+    at_stake = summarize(summed, "line_no", orders="sum(sign * orders_below)", amount="sum(sign * amount_below)")
+    lines = rules.left_out.join(at_stake, "line_no", "left")
     return project(
         lines, "line_no", "reason", "line_text", orders="coalesce(orders, 0)", amount=as_total("amount")
     )
