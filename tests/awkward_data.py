@@ -10,7 +10,7 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 
-from tests.builders import LINES, POSITIONS, RECORDS, dotted, order, payment, recharge, rule, table
+from tests.builders import LINES, POSITIONS, RECORDS, SNAPSHOT, dotted, order, payment, recharge, rule, table
 
 LOG_FILES = 8
 JUNK = [None, "", " ", "null", "[]", "{}", '{"a":', "keepalive", "{'a': 1}", "a\nb"]
@@ -78,7 +78,15 @@ def _rules(rng: random.Random) -> list[str]:
     return rng.sample(texts, len(texts))
 
 
-def _write(folder: Path, logs: dict, lookups: dict, positions: list, log_files: int) -> str:
+def _snapshot(rng: random.Random) -> list[tuple]:
+    phones = [f"work:{phone}:2024-03" for phone in ("reseller", "null", "", *(f"0{n}" for n in range(60)))]
+    entries = [("bs:facts", "orderCount"), ("work:DayPayment", "2024-03-01"), ("exam:prov", ""), ("exam:old", "x")]
+    entries += [("other", "x"), *((phone, field) for phone in phones for field in ("money", "cnt"))]
+    values = ["1", "1", "2", " 3.0", "2e1", "0.00005", "-1", "0", "NaN", "12,5", "", None]
+    return [(*entry, rng.choice(values)) for entry in entries for _ in range(rng.choice([0, 1, 1, 1, 2]))]
+
+
+def write_folder(folder: Path, logs: dict, lookups: dict, positions: list, snapshot: list, log_files: int) -> str:
     for feed, rows in logs.items():
         log = folder / f"{feed}_log.parquet"
         log.mkdir()
@@ -87,6 +95,7 @@ def _write(folder: Path, logs: dict, lookups: dict, positions: list, log_files:
     for name, texts in lookups.items():
         pq.write_table(table(LINES, enumerate(texts, start=1)), folder / f"{name}_lines.parquet")
     pq.write_table(table(POSITIONS, positions), folder / "start_positions.parquet")
+    pq.write_table(table(SNAPSHOT, snapshot), folder / "store_snapshot.parquet")
     return str(folder)
 
 
@@ -110,10 +119,10 @@ def write_awkward_folder(folder: Path, seed: int = 1, size: int = 3000) -> str:
         "ip_rule_update": _rules(rng),
     }
     positions = [("recharge", 0, size), ("recharge", 1, 10**12), ("order", 9, 5), ("old-orders", 0, 7)]
-    return _write(folder, logs, lookups, positions, LOG_FILES)
+    return write_folder(folder, logs, lookups, [*positions, ("payment", 2, 4 * size)], _snapshot(rng), LOG_FILES)
 
 
 def write_empty_folder(folder: Path) -> str:
     logs = dict.fromkeys(["recharge", "payment", "order"], [])
     lookups = dict.fromkeys(["province", "province_update", "ip_rule", "ip_rule_update"], [])
-    return _write(folder, logs, lookups, [], log_files=1)
+    return write_folder(folder, logs, lookups, [], [], log_files=1)

@@ -21,6 +21,7 @@ RECORDS = pa.schema(
 )
 LINES = pa.schema({"line_no": pa.int64(), "line_text": pa.string()})
 POSITIONS = pa.schema({"topic": pa.string(), "partition_no": pa.int64(), "next_seq": pa.int64()})
+SNAPSHOT = pa.schema({"store_key": pa.string(), "field": pa.string(), "value": pa.string()})
 NOON = datetime(2024, 3, 5, 12, tzinfo=UTC)
 
 

@@ -247,9 +247,8 @@ def test_a_takeover_from_its_own_positions_consumes_nothing(spark, feed, tmp_pat
 
 def test_an_ordered_replay_delivers_every_record_once_by_ascending_seq(spark, awkward_dir, options):
     log, batches = StoredLog(spark, f"{awkward_dir}/order_log.parquet"), []
-    for records in log.replay_in_order("seq", min_batches=4):
-        query = for_each_batch(records, lambda rows, _: batches.append(rows_of(rows)), options, "all")
-        query.awaitTermination()
+    records = log.stream_in_order(min_batches=4)
+    for_each_batch(records, lambda rows, _: batches.append(rows_of(rows)), options, "all").awaitTermination()
     assert len(batches) == 4
     assert [record for batch in batches for record in batch] == rows_of(log.records())
 
@@ -260,7 +259,7 @@ def test_a_partitioned_log_is_streamed_where_it_lies(spark, tmp_path, output, op
         folder.mkdir(parents=True)
         record = table(RECORDS, [(seq, 3, NOON, recharge())]).drop_columns("partition_no")
         pq.write_table(record, folder / "records.parquet")
-    (records,) = StoredLog(spark, f"{tmp_path}/log").replay()
+    records = StoredLog(spark, f"{tmp_path}/log").stream()
     job = time_buckets.HourlyTotals(spark, output)
     job.run(records.where("partition_no = 3"), options)
     assert job.table.last_batch() == 1

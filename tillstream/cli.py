@@ -17,8 +17,10 @@ from tillstream.jobs.report_export import export_log
 from tillstream.jobs.store import publish_dictionary, rebuild_metrics
 from tillstream.operators.decode import FEEDS
 from tillstream.operators.ip_ranges import load_rules
+from tillstream.operators.positions import positions_of
 from tillstream.operators.provinces import load_dictionary
 from tillstream.plans.catalog import QUERIES
+from tillstream.reports.store_audit import audit_store
 from tillstream.session import build_session
 from tillstream.sinks.database import configured_database
 from tillstream.sinks.keyed_store import open_store
@@ -31,8 +33,10 @@ from tillstream.streaming import addresses, provinces, time_buckets
 from tillstream.streaming.ingest import RawLanding, Takeover
 from tillstream.streaming.job import RunOptions, StreamJob
 from tillstream.streaming.order_revenue import OrderRevenue
-from tillstream.streaming.payment_totals import MonthlyFigure, PaymentTotals
+from tillstream.streaming.pacing import PacedDrain
+from tillstream.streaming.payment_totals import PaymentTotals, PublishedMonthlyFigure
 from tillstream.streaming.recharge_monitor import RechargeMonitor
+from tillstream.streaming.store_takeover import StoreTakeover
 from tillstream.streaming.unanswered import UnansweredSubmits
 
 
@@ -49,6 +53,13 @@ _OPTIONS = {
     "topic": {"required": True, "help": f"the topic to fill: {_TOPIC}"},
     "feed": {"required": True, "action": "append", "type": _feed_and_topic, "metavar": "FEED=TOPIC"},
     "positions": {"required": True, "help": "a Parquet table of topic, partition_no and next_seq"},
+    "snapshot": {"required": True, "help": "a Parquet dump of a keyed store: store_key, field, value"},
+    "from-positions": {"help": "start at these positions: a Parquet table of topic, partition_no and next_seq"},
+    "from-snapshot": {"help": "start with the totals in this Parquet dump of the store"},
+    "rate": {"required": True, "type": float, "help": "records per second and partition"},
+    "seconds": {"type": float, "default": 1.0, "help": "the time from one batch to the next"},
+    "caught-up-to": {"required": True, "type": datetime.fromisoformat, "metavar": "TIME"},
+    "state-partitions": {"type": int, "help": "the partitions of the job's state, fixed by its first run"},
     "data": {"required": True, "help": "the folder of stored logs and lookup tables"},
     "log": {"required": True, "help": "a Parquet file or folder of raw records"},
     "text-files": {"required": True, "help": "a file, folder or pattern of text logs"},
@@ -69,12 +80,19 @@ _OPTIONS = {
     "minutes-from": {"required": True, "type": datetime.fromisoformat, "metavar": "DATE"},
     "save": {"help": "a new folder for the result as Parquet (default: show the first rows)"},
 }
-_RUN_OPTIONS = ("output", "progress", "batch-limit", "interval", "follow")
+_RUN_OPTIONS = ("output", "progress", "batch-limit", "interval", "follow", "state-partitions")
+_OPENING = ("from-positions", "from-snapshot")
+_TOPIC_OF = {
+    RechargeMonitor: "recharge",
+    PaymentTotals: "payment",
+    PublishedMonthlyFigure: "payment",
+    OrderRevenue: "order",
+}
 
 _STREAM_JOBS = {
-    "recharge-monitor": (RechargeMonitor, "dictionary", "store", "export"),
-    "payment-totals": (PaymentTotals, "store"),
-    "order-revenue": (OrderRevenue, "rules", "store"),
+    "recharge-monitor": (RechargeMonitor, "dictionary", "store", "export", *_OPENING),
+    "payment-totals": (PaymentTotals, "store", *_OPENING),
+    "order-revenue": (OrderRevenue, "rules", "store", *_OPENING),
     "raw-landing": (RawLanding,),
     "hourly-totals": (time_buckets.HourlyTotals,),
     "calendar-buckets": (time_buckets.CalendarBuckets,),
@@ -85,7 +103,7 @@ _STREAM_JOBS = {
     "failure-alerts": (provinces.FailureAlerts, "dictionary"),
     "arrival-day-stats": (provinces.ArrivalDayStats, "dictionary"),
     "unanswered-submits": (UnansweredSubmits,),
-    "monthly-figure": (MonthlyFigure,),
+    "monthly-figure": (PublishedMonthlyFigure, "store", *_OPENING),
     "address-sessions": (addresses.AddressSessions,),
     "heavy-addresses": (addresses.HeavyAddresses,),
 }
@@ -98,7 +116,7 @@ _LOADED_TABLES = {
 
 
 def _run_options(args: Namespace) -> RunOptions:
-    return RunOptions(args.progress, args.interval, args.follow)
+    return RunOptions(args.progress, args.interval, args.follow, state_partitions=args.state_partitions)
 
 
 def _log(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -115,8 +133,24 @@ def _stream(job_type: type[StreamJob], spark: SparkSession, args: Namespace) ->
         inputs["store"] = open_store(spark, args.store)
     if "export" in args and args.export:
         inputs["database"] = configured_database(spark)
-    records = open_topic(args.source, args.batch_limit).stream(spark)
-    job_type(spark, args.output, **inputs).run(records, _run_options(args))
+    job, starts = job_type(spark, args.output, **inputs), None
+    if "from_snapshot" in args and args.from_snapshot:
+        job.open(spark.read.parquet(args.from_snapshot))
+    if "from_positions" in args and args.from_positions:
+        starts = positions_of(spark.read.parquet(args.from_positions), _TOPIC_OF[job_type])
+    job.run(open_topic(args.source, args.batch_limit).stream(spark, starts), _run_options(args))
+
+
+def _topics(spark: SparkSession, args: Namespace, positions: DataFrame) -> dict[str, DataFrame]:
+    topics = {feed: open_topic(location, args.batch_limit) for feed, location in args.feed}
+    return {feed: topic.stream(spark, positions_of(positions, feed)) for feed, topic in topics.items()}
+
+
+def _present(result: DataFrame, args: Namespace) -> None:
+    if args.save:
+        result.write.parquet(args.save)
+    else:
+        result.show(truncate=60)
 
 
 def _load(table_type: type, spark: SparkSession, args: Namespace) -> None:
@@ -125,9 +159,34 @@ def _load(table_type: type, spark: SparkSession, args: Namespace) -> None:
 
 def _take_over(spark: SparkSession, args: Namespace) -> None:
     """Consume feeds from where another consumer stopped."""
-    job = Takeover(spark, args.output, spark.read.parquet(args.positions))
-    topics = {feed: open_topic(at, args.batch_limit).stream(spark) for feed, at in args.feed}
-    job.run(job.new_records(topics), _run_options(args))
+    positions = spark.read.parquet(args.positions)
+    job = Takeover(spark, args.output, positions)
+    job.run(job.new_records(_topics(spark, args, positions)), _run_options(args))
+
+
+def _take_over_store(spark: SparkSession, args: Namespace) -> None:
+    """Continue the counters of another consumer's store from its positions in all three feeds."""
+    positions, store = spark.read.parquet(args.positions), args.store and open_store(spark, args.store)
+    job = StoreTakeover(spark, args.output, load_rules(read_lines(spark, args.rules)), store)
+    job.open(spark.read.parquet(args.snapshot), positions)
+    job.run(job.new_records(_topics(spark, args, positions)), _run_options(args))
+
+
+def _audit_store(spark: SparkSession, args: Namespace) -> None:
+    """List the entries of a store's snapshot that disagree with the stored logs."""
+    snapshot, positions = spark.read.parquet(args.snapshot), spark.read.parquet(args.positions)
+    rules = load_rules(read_lines(spark, args.rules))
+    _present(audit_store(snapshot, positions, DataFolder(spark, args.data).feeds(), rules), args)
+
+
+def _drain_payments(spark: SparkSession, args: Namespace) -> None:
+    """Consume a stored payment log at a pace per partition, keeping a ledger of the batches."""
+    PacedDrain(spark, args.output).run(_log(spark, args), args.rate, args.seconds)
+
+
+def _final_hours(spark: SparkSession, args: Namespace) -> None:
+    """Publish the hours of hourly-close that are final once all arrivals before a time are processed."""
+    _present(time_buckets.HourlyClose(spark, args.output).final_hours(args.caught_up_to), args)
 
 
 def _backfill(spark: SparkSession, args: Namespace) -> None:
@@ -153,7 +212,7 @@ def _export_reports(spark: SparkSession, args: Namespace) -> None:
 
 
 def _load_hourly_deltas(spark: SparkSession, args: Namespace) -> None:
-    """Append the hourly flow of each new arrival day in a stored log."""
+    """Append the hourly flow of the new arrivals in a stored log."""
     HourlyDeltas(spark, args.output).load(_log(spark, args))
 
 
@@ -175,11 +234,7 @@ def _list_obsolete(spark: SparkSession, args: Namespace) -> None:
 
 def _query(spark: SparkSession, args: Namespace) -> None:
     """Run a ready-made query on a data folder."""
-    result = QUERIES[args.name](spark, args.data)
-    if args.save:
-        result.write.parquet(args.save)
-    else:
-        result.show(truncate=60)
+    _present(QUERIES[args.name](spark, args.data), args)
 
 
 def _summary(described: object) -> str:
@@ -202,12 +257,16 @@ def build_parser() -> ArgumentParser:
     for name, (job_type, *inputs) in _STREAM_JOBS.items():
         command(name, partial(_stream, job_type), "source", *inputs, *_RUN_OPTIONS, about=job_type)
     command("take-over", _take_over, "feed", "positions", *_RUN_OPTIONS)
+    command("take-over-store", _take_over_store, "feed", "positions", "snapshot", "rules", "store", *_RUN_OPTIONS)
+    command("audit-store", _audit_store, "snapshot", "positions", "data", "rules", "save")
+    command("drain-payments", _drain_payments, "log", "output", "rate", "seconds")
+    command("final-hours", _final_hours, "output", "caught-up-to", "save")
     command("backfill", _backfill, "text-files", "topic")
     command("publish-dictionary", _publish_dictionary, "dictionary", "into")
     command("rebuild-store", _rebuild_store, "data", "into")
     command("export-reports", _export_reports, "log", "dictionary", "load-id")
     for name, table_type in _LOADED_TABLES.items():
-        command(name, partial(_load, table_type), "log", "output", "load-id", about=table_type.load)
+        command(name, partial(_load, table_type), "log", "output", "load-id", about=table_type.apply)
     command("load-hourly-deltas", _load_hourly_deltas, "log", "output")
     command("compact-hourly-deltas", _compact_hourly_deltas, "output", "through")
     command("fold-message-counters", _fold_message_counters, "output", "hours-from", "minutes-from")

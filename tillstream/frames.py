@@ -1,6 +1,6 @@
 """Small DataFrame idioms shared by the whole library."""
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import copy_context
@@ -45,6 +45,12 @@ def compute_once(rows: DataFrame, /, **expressions: str) -> DataFrame:
     return rows.selectExpr("*", f"inline(array(named_struct({fields})))")
 
 
+def any_of(conditions: Sequence[str]) -> str:
+    """One or more SQL conditions joined by OR, as a balanced tree that stays shallow for long lists."""
+    half = len(conditions) // 2
+    return f"({any_of(conditions[:half])} OR {any_of(conditions[half:])})" if half else f"({conditions[0]})"
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of ``frames``, matched by column name. Columns that a frame lacks are null."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)

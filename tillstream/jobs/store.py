@@ -24,7 +24,7 @@ def rebuild_metrics(
     """Recompute every running figure from the whole logs, after the store was lost or damaged."""
     families = [
         store_entries.recharge_entries(messages),
-        store_entries.payment_entries(payments),
+        store_entries.payment_entries(store_entries.payment_sums(payments)),
         store_entries.revenue_entries(orders, rules),
     ]
     store.restore(union_all(map(as_text, families)), store_entries.METRIC_PREFIXES)

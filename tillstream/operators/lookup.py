@@ -37,6 +37,11 @@ class Lookup:
         joined = salted.join(copies, F.expr(f"({on}) AND fact_salt = copy_salt"), "left")
         return joined.drop("fact_salt", "copy_salt")
 
+    def restrict(self, facts: DataFrame, on: str) -> DataFrame:
+        """The ``facts`` that match a row of the lookup. They stay in place if it can be broadcast."""
+        hint = "broadcast" if self.size_bytes <= BROADCAST_BYTES else "shuffle_hash"
+        return facts.join(self.rows.hint(hint), F.expr(on), "semi")
+
 
 def size_bound(text: str, copies: str = "1") -> str:
     """Aggregate: the bytes of ``copies`` of each row, which holds ``text`` and a few numbers."""

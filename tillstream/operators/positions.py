@@ -4,17 +4,36 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 
-from tillstream.frames import project
-from tillstream.operators.lookup import Lookup, measure
+from tillstream.frames import any_of, summarize
+
+MAX_PARTITIONS = 10_000
+
+
+def positions_of(positions: DataFrame, topic: str) -> dict[int, int]:
+    """One topic's ``next_seq`` by partition, from a table (topic, partition_no, next_seq)."""
+    own = summarize(positions.where(positions.topic == topic), "partition_no", next_seq="max(next_seq)")
+    found = dict(sorted(own.take(MAX_PARTITIONS + 1)))
+    if len(found) > MAX_PARTITIONS:
+        raise ValueError(f"the topic {topic} has positions for more than {MAX_PARTITIONS} partitions")
+    return found
+
+
+def is_unconsumed(starts: Mapping[int, int]) -> str:
+    """Whether a record lies at or after its partition's position, or in a partition without one.
+
+    The condition consists of constants, so a Parquet scan skips the history by its statistics.
+    """
+    if not starts:
+        return "true"
+    reached = [f"partition_no = {partition} AND seq >= {seq}" for partition, seq in starts.items()]
+    return any_of([f"partition_no NOT IN ({', '.join(map(str, starts))})", *reached])
 
 
 def unconsumed(feeds: Mapping[str, DataFrame], positions: DataFrame) -> dict[str, DataFrame]:
     """Each feed's records from its positions on. A partition without one is kept from its start."""
-    stops = project(positions, "topic", stop_partition="partition_no", stop_seq="next_seq")
-    lookup = Lookup(stops, measure(stops, "topic"))
+    return {feed: rows.where(is_unconsumed(positions_of(positions, feed))) for feed, rows in feeds.items()}
 
-    def remaining(feed: str, records: DataFrame) -> DataFrame:
-        joined = lookup.attach(records, f"topic = '{feed}' AND partition_no = stop_partition")
-        return joined.where("stop_seq IS NULL OR seq >= stop_seq").selectExpr(*records.columns)
 
-    return {feed: remaining(feed, records) for feed, records in feeds.items()}
+def consumed(feeds: Mapping[str, DataFrame], positions: DataFrame) -> dict[str, DataFrame]:
+    """The records that ``unconsumed`` leaves out."""
+    return {feed: rows.where(f"NOT {is_unconsumed(positions_of(positions, feed))}") for feed, rows in feeds.items()}

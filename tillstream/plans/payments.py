@@ -8,6 +8,7 @@ from tillstream.models.suspicious_phones import suspicion_scores
 from tillstream.operators.recurrence import monthly_figure
 from tillstream.reports import estimates, payments, subscribers
 from tillstream.sinks.tables import BatchTable
+from tillstream.reports.refunds import match_refunds
 from tillstream.sources.data_folder import DataFolder
 from tillstream.storage import materialize, scratch_folder
 
@@ -76,3 +77,8 @@ def phone_lapse_model(
 def suspicious_phone_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """All phones, ranked by how unusual their amounts, timing and refunds are."""
     return suspicion_scores(DataFolder(spark, data_dir).payments())
+
+
+def refund_matching(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every refund with the payment that it reverses, if there is one."""
+    return match_refunds(DataFolder(spark, data_dir).payments())

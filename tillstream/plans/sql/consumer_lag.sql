@@ -1,9 +1,11 @@
 -- The size and age of the backlog behind the stored positions, per topic and partition.
--- uses: records_appraised
-SELECT topic, partition_no, count(*) AS records,
+-- uses: records_placed
+SELECT topic, partition_no, count(seq) AS records,
     coalesce(sum(strlen(payload)), 0)::BIGINT AS payload_bytes,
     min(arrived_at) AS oldest_arrival, max(arrived_at) AS newest_arrival
-FROM (SELECT feed AS topic, * FROM records_appraised)
-LEFT JOIN start_positions USING (topic, partition_no)
-WHERE next_seq IS NULL OR seq >= next_seq
+FROM (
+    FROM records_placed WHERE is_new
+    UNION ALL BY NAME
+    FROM start_positions WHERE topic IN ('recharge', 'payment', 'order')
+)
 GROUP BY topic, partition_no

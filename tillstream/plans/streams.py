@@ -1,12 +1,11 @@
 """Queries that replay a stored log through a streaming job and return what the job has stored."""
 
-from collections.abc import Iterable
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillstream.functions.times import DAY, bucket_number
 from tillstream.operators.decode import FEEDS
+from tillstream.operators.positions import is_unconsumed, positions_of
 from tillstream.sources.data_folder import DataFolder
 from tillstream.storage import scratch_folder
 from tillstream.streaming import provinces, time_buckets
@@ -15,8 +14,10 @@ from tillstream.streaming.drill import crash_and_recover
 from tillstream.streaming.ingest import RawLanding, Takeover
 from tillstream.streaming.job import RunOptions, StreamJob
 from tillstream.streaming.order_revenue import OrderRevenue
-from tillstream.streaming.payment_totals import MonthlyFigure, PaymentTotals
+from tillstream.streaming.pacing import PacedDrain
+from tillstream.streaming.payment_totals import MonthlyFigure, PaymentTotals, PublishedMonthlyFigure
 from tillstream.streaming.recharge_monitor import RechargeMonitor
+from tillstream.streaming.store_takeover import StoreTakeover
 from tillstream.streaming.unanswered import UnansweredSubmits
 
 PLANNED_STOP = datetime(2024, 3, 18, tzinfo=UTC)
@@ -30,27 +31,27 @@ def _new_run(spark: SparkSession, interval: str | None = None) -> RunOptions:
     return RunOptions(scratch_folder(spark, "progress"), interval)
 
 
-def _play(job: StreamJob, runs: Iterable[DataFrame]) -> DataFrame:
-    return job.run_through(runs, _new_run(job.spark))
+def _play(job: StreamJob, records: DataFrame) -> DataFrame:
+    return job.run_through([records], _new_run(job.spark))
 
 
 def recharge_monitor_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five outputs of the top-up monitor, one row per figure."""
     data = DataFolder(spark, data_dir)
     job = RechargeMonitor(spark, _output(spark), data.dictionary())
-    return _play(job, data.log("recharge").replay())
+    return _play(job, data.log("recharge").stream())
 
 
 def payment_totals_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keyed store of daily payment totals and each phone's monthly mean."""
     log = DataFolder(spark, data_dir).log("payment")
-    return _play(PaymentTotals(spark, _output(spark)), log.replay())
+    return _play(PaymentTotals(spark, _output(spark)), log.stream())
 
 
 def order_revenue_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keyed store of shop revenue in total, per category and per province."""
     data = DataFolder(spark, data_dir)
-    return _play(OrderRevenue(spark, _output(spark), data.rules()), data.log("order").replay())
+    return _play(OrderRevenue(spark, _output(spark), data.rules()), data.log("order").stream())
 
 
 def recharge_restart_job(
@@ -81,82 +82,107 @@ def resume_from_positions_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The new positions after taking all feeds over from an earlier consumer."""
     data = DataFolder(spark, data_dir)
     job = Takeover(spark, _output(spark), data.start_positions())
-    return _play(job, [job.new_records({feed: data.log(feed).stream() for feed in FEEDS})])
+    return _play(job, job.new_records({feed: data.log(feed).stream() for feed in FEEDS}))
+
+
+def store_takeover_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The counters of an earlier consumer's store after adding what it had not consumed."""
+    data = DataFolder(spark, data_dir)
+    job = StoreTakeover(spark, _output(spark), data.rules())
+    job.open(data.store_snapshot(), data.start_positions())
+    return _play(job, job.new_records({feed: data.log(feed).stream() for feed in FEEDS}))
+
+
+def monthly_figure_takeover_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The order-dependent figure of each phone key, continued from an earlier consumer's store."""
+    data, job = DataFolder(spark, data_dir), PublishedMonthlyFigure(spark, _output(spark))
+    job.open(data.store_snapshot())
+    is_new = is_unconsumed(positions_of(data.start_positions(), "payment"))
+    return _play(job, data.log("payment").stream_in_order(is_new))
+
+
+def stream_partition_pace(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ledger of draining the payments slowly for three batches, and faster after a restart."""
+    backlog, output = DataFolder(spark, data_dir).records("payment"), _output(spark)
+    PacedDrain(spark, output).run(backlog, rate=100, interval=1, max_batches=3, wait=False)
+    restarted = PacedDrain(spark, output)
+    restarted.run(backlog, rate=600, interval=2, wait=False)
+    return restarted.result()
 
 
 def stream_paced_ingest(
     spark: SparkSession, data_dir: str, interval: str | None = None, batch_bytes: int | None = None
 ) -> DataFrame:
     """The manifest of the gateway's backlog after landing it in several batches."""
-    runs = DataFolder(spark, data_dir).log("recharge", batch_bytes).replay(min_batches=3)
-    return RawLanding(spark, _output(spark)).run_through(runs, _new_run(spark, interval))
+    records = DataFolder(spark, data_dir).log("recharge", batch_bytes).stream_paced()
+    return RawLanding(spark, _output(spark)).run_through([records], _new_run(spark, interval))
 
 
 def stream_tumbling_late(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top-ups per minute, hour, day and month, with late records in their own buckets."""
     log = DataFolder(spark, data_dir).log("recharge")
-    return _play(time_buckets.CalendarBuckets(spark, _output(spark)), log.replay())
+    return _play(time_buckets.CalendarBuckets(spark, _output(spark)), log.stream())
 
 
 def stream_dedup_hourly_flow(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hourly top-up flow with resent messages counted once."""
     log = DataFolder(spark, data_dir).log("recharge")
-    return _play(time_buckets.DistinctHourlyFlow(spark, _output(spark)), log.replay())
+    return _play(time_buckets.DistinctHourlyFlow(spark, _output(spark)), log.stream())
 
 
 def stream_hourly_close(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly top-up figures that close two hours after the hour, and what came too late."""
     log = DataFolder(spark, data_dir).log("recharge")
-    return _play(time_buckets.HourlyClose(spark, _output(spark)), log.replay())
+    return _play(time_buckets.HourlyClose(spark, _output(spark)), log.stream())
 
 
 def stream_batch_deltas(spark: SparkSession, data_dir: str) -> DataFrame:
     """The province statistics of each day's arrivals."""
     data = DataFolder(spark, data_dir)
-    whole_days = data.log("recharge").replay_in_order(bucket_number("arrived_at", DAY))
-    return _play(provinces.ArrivalDayStats(spark, _output(spark), data.dictionary()), whole_days)
+    job = provinces.ArrivalDayStats(spark, _output(spark), data.dictionary())
+    return _play(job, data.log("recharge").stream())
 
 
 def stream_failures_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """One current row of failed top-ups per province name and hour."""
     data = DataFolder(spark, data_dir)
     job = provinces.HourlyFailures(spark, _output(spark), data.dictionary())
-    return _play(job, data.log("recharge").replay())
+    return _play(job, data.log("recharge").stream())
 
 
 def stream_province_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """One cumulative row per province, with its place if it is in the top ten."""
     data = DataFolder(spark, data_dir)
     job = provinces.Leaderboard(spark, _output(spark), data.dictionary())
-    return _play(job, data.log("recharge").replay())
+    return _play(job, data.log("recharge").stream())
 
 
 def stream_failure_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sliding hours in which at least half of a province's top-ups failed."""
     data = DataFolder(spark, data_dir)
     job = provinces.FailureAlerts(spark, _output(spark), data.dictionary())
-    return _play(job, data.log("recharge").replay())
+    return _play(job, data.log("recharge").stream())
 
 
 def stream_unanswered_submits(spark: SparkSession, data_dir: str) -> DataFrame:
     """The submitted top-ups that got no notification within an hour."""
     log = DataFolder(spark, data_dir).log("recharge")
-    return _play(UnansweredSubmits(spark, _output(spark)), log.replay())
+    return _play(UnansweredSubmits(spark, _output(spark)), log.stream())
 
 
 def stream_keyed_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """The order-dependent figure per phone and month, carried from batch to batch."""
     log = DataFolder(spark, data_dir).log("payment")
-    return _play(MonthlyFigure(spark, _output(spark)), log.replay_in_order("seq"))
+    return _play(MonthlyFigure(spark, _output(spark)), log.stream_in_order())
 
 
 def stream_address_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The shopping sessions of each address, with their revenue."""
     log = DataFolder(spark, data_dir).log("order")
-    return _play(AddressSessions(spark, _output(spark)), log.replay())
+    return _play(AddressSessions(spark, _output(spark)), log.stream())
 
 
 def stream_heavy_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The addresses with at least 0.5% of all orders, found with state of a fixed size."""
     log = DataFolder(spark, data_dir).log("order")
-    return _play(HeavyAddresses(spark, _output(spark)), log.replay())
+    return _play(HeavyAddresses(spark, _output(spark)), log.stream())

@@ -104,13 +104,14 @@ def lateness_profile(
 
 
 def consumer_lag(feeds: Mapping[str, DataFrame], positions: DataFrame) -> DataFrame:
-    """The backlog of each partition that a consumer at ``positions`` has not read to its end."""
-    backlog = _with_feed(unconsumed(feeds, positions))
+    """The backlog of each partition behind a consumer at ``positions``; 0 where it is caught up."""
+    tracked = project(positions.where(positions.topic.isin(*feeds)), "partition_no", feed="topic")
+    backlog = union_all([_with_feed(unconsumed(feeds, positions)), tracked])
     return summarize(
         backlog,
         "feed AS topic",
         "partition_no",
-        records="count(*)",
+        records="count(seq)",
         payload_bytes="coalesce(sum(octet_length(payload)), 0)",
         oldest_arrival="min(arrived_at)",
         newest_arrival="max(arrived_at)",

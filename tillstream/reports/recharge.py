@@ -15,6 +15,7 @@ from tillstream.operators.provinces import with_province_name
 
 FAIL_RATIO = rounded_ratio("fail_orders", "orders")
 SUCCESS_PCT = rounded_percent("orders - fail_orders", "orders")
+CELL_SUMS = {"fee": total("fee"), **{flag: f"sum({flag})" for flag in ("is_order", "success", "failed")}}
 
 _OUTCOMES = {"orders": "sum(is_order)", "fail_orders": "sum(failed)", "fee": total("fee")}
 _OUTCOME_SUMS = {"orders": "sum(orders)", "fail_orders": "sum(fail_orders)", "fee": total("fee")}
@@ -37,12 +38,11 @@ def messages_per_minute(messages: DataFrame) -> DataFrame:
 
 def hourly_cells(messages: DataFrame) -> DataFrame:
     """The messages summed per hour and code. The hourly and provincial reports accept these too."""
-    flags = {flag: f"sum({flag})" for flag in ("is_order", "success", "failed")}
-    return summarize(messages, "hour", "province_code", **flags, fee=total("fee"))
+    return summarize(messages, "hour", "province_code", **CELL_SUMS)
 
 
 def hourly_flow(messages: DataFrame, *keys: str) -> DataFrame:
-    """Number and amount of successes per request hour. An hour with traffic but none has zeros."""
+    """Number and amount of successes per request hour. An hour with messages but none has zeros."""
     return summarize(messages, *keys, "hour", orders="sum(success)", fee=total("fee"))
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from tillstream.frames import project, summarize, union_all
-from tillstream.functions.amounts import plain_text, total
+from tillstream.functions.amounts import parse_amount, plain_text, total
 from tillstream.operators.ip_ranges import AddressRules, with_address_province
 
 # The keys and fields under which dashboards look the figures up.
@@ -28,6 +28,13 @@ METRIC_PREFIXES = (
     CATEGORY_REVENUE,
     PROVINCE_REVENUE,
 )
+RECHARGE_COUNTERS = (RECHARGE_TOTALS, MESSAGES_PER_MINUTE)
+REVENUE_COUNTERS = (TOTAL_REVENUE, CATEGORY_REVENUE, PROVINCE_REVENUE)
+COUNTERS = (*RECHARGE_COUNTERS, DAILY_PAYMENTS, *REVENUE_COUNTERS)
+
+IS_METRIC = f"store_key IN {RECHARGE_COUNTERS} OR store_key LIKE 'work:%' OR store_key LIKE 'exam:%'"
+IS_PHONE_KEY = f"startswith(store_key, '{PHONE_MONTH_PREFIX}') AND store_key != '{DAILY_PAYMENTS}'"
+PHONE_KEY = f"concat('{PHONE_MONTH_PREFIX}', coalesce(phone, 'null'), ':', month)"
 
 
 def _entry(store_key: str, field: str, value: str) -> str:
@@ -35,11 +42,14 @@ def _entry(store_key: str, field: str, value: str) -> str:
 
 
 def recharge_entries(messages: DataFrame) -> DataFrame:
-    """The network's totals, which are present even if 0, and the messages of each minute."""
+    """The network's totals, which are present even if 0, and the messages of each minute.
+
+    Rows that stand for several messages have their number in a column ``messages``.
+    """
     minutes = summarize(
         messages,
         "minute",
-        messages="count(*)",
+        messages="sum(messages)" if "messages" in messages.columns else "count(*)",
         payment_sum=total("fee"),
         success_count="sum(success)",
         order_count="sum(is_order)",
@@ -53,16 +63,24 @@ def recharge_entries(messages: DataFrame) -> DataFrame:
     return summarize(spread.where("field IS NOT NULL"), "store_key", "field", value=total("value"))
 
 
-def payment_entries(payments: DataFrame) -> DataFrame:
-    """Each day's amount, and the number and mean of each phone's payments per month.
+def daily_payment_entries(payments: DataFrame) -> DataFrame:
+    """Each day's amount."""
+    return summarize(payments, f"'{DAILY_PAYMENTS}' AS store_key", "day AS field", value=total("money"))
+
+
+def payment_sums(payments: DataFrame, *keys: str) -> DataFrame:
+    """``amount`` and ``cnt`` per day, and per phone and month with a null ``day``, by ``store_key`` and ``keys``.
 
     A missing phone is filed under 'null'. This is a single aggregation, so it also runs on a stream.
     """
-    phone_month = f"concat('{PHONE_MONTH_PREFIX}', coalesce(phone, 'null'), ':', month)"
     groups = payments.selectExpr(
-        "money", f"stack(2, '{DAILY_PAYMENTS}', day, {phone_month}, NULL) AS (store_key, day)"
+        *keys, "money", f"stack(2, '{DAILY_PAYMENTS}', day, {PHONE_KEY}, NULL) AS (store_key, day)"
     )
-    sums = summarize(groups, "store_key", "day", amount="sum(money)", cnt="count(*)")
+    return summarize(groups, "store_key", "day", *keys, amount="sum(money)", cnt="count(*)")
+
+
+def payment_entries(sums: DataFrame) -> DataFrame:
+    """From ``payment_sums``: each day's amount, and the number and mean of each phone's payments per month."""
     fields = f"""if(
         day IS NULL,
         map('cnt', string(cnt), 'money', string(double(amount) / cnt)),
@@ -92,3 +110,42 @@ def revenue_entries(orders: DataFrame, rules: AddressRules) -> DataFrame:
 def dictionary_entries(dictionary: DataFrame) -> DataFrame:
     """The name of each province code."""
     return project(dictionary, store_key=f"'{PROVINCE_NAMES}'", field="code", value="name")
+
+
+def by_phone_key(payments: DataFrame) -> DataFrame:
+    """Payments for ``monthly_figure`` that fall into one group per store key, held in ``phone``."""
+    return project(payments, "seq", "money", month="''", phone=PHONE_KEY)
+
+
+def figure_entries(figures: DataFrame) -> DataFrame:
+    """The fields 'money' and 'cnt' of monthly figures that are grouped ``by_phone_key``."""
+    fields = "stack(2, 'money', string(money), 'cnt', string(cnt)) AS (field, value)"
+    return figures.selectExpr("phone AS store_key", fields)
+
+
+def stored_amounts(snapshot: DataFrame, *store_keys: str) -> DataFrame:
+    """The rows of a store's snapshot under these keys, with their ``amount``, null if unreadable."""
+    return project(snapshot.where(snapshot.store_key.isin(*store_keys)), "*", amount=parse_amount("value"))
+
+
+def opening_totals(snapshot: DataFrame, *store_keys: str) -> DataFrame:
+    """The sum of each entry's readable values in a snapshot, for the counters under these keys."""
+    readable = stored_amounts(snapshot, *store_keys).where("amount IS NOT NULL")
+    return summarize(readable, "store_key", "field", value=total("amount"))
+
+
+def opening_phones(snapshot: DataFrame) -> DataFrame:
+    """The unrounded ``money`` and ``cnt`` of each phone key in a snapshot, or the ``reason`` it has none."""
+    number = f"IF({parse_amount('value')} IS NULL, NULL, try_cast(value AS double))"
+    phones = summarize(
+        project(snapshot.where(IS_PHONE_KEY), "*", number=number),
+        "store_key",
+        money="sum(IF(field = 'money', number, NULL))",
+        cnt="sum(IF(field = 'cnt', CAST(number AS decimal(35,20)), NULL))",
+    )
+    reason = """CASE
+        WHEN money IS NULL THEN 'no_money'
+        WHEN cnt IS NULL THEN 'no_count'
+        WHEN cnt <= 0 OR cnt != floor(cnt) THEN 'bad_count'
+    END"""
+    return project(phones, "store_key", "money", reason=reason, cnt="bigint(cnt)")

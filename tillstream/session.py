@@ -24,14 +24,31 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+@contextmanager
+def overrides(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply ``settings`` for the length of a block."""
+    before = {key: spark.conf.get(key, None) for key in settings}
+    with _applied(spark, settings, before):
+        yield
+
+
 @contextmanager
 def defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply those of ``settings`` that the session leaves unset, for the length of a block."""
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
+    unset = {key: value for key, value in settings.items() if spark.conf.get(key, None) is None}
+    with _applied(spark, unset, dict.fromkeys(unset)):
+        yield
+
+
+@contextmanager
+def _applied(spark: SparkSession, settings: Mapping[str, str], afterwards: Mapping[str, str | None]) -> Iterator[None]:
+    for key, value in settings.items():
+        spark.conf.set(key, value)
     try:
         yield
     finally:
-        for key in unset:
-            spark.conf.unset(key)
+        for key, value in afterwards.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)

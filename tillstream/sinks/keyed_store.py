@@ -5,6 +5,7 @@ Jobs always write absolute values, never increments, so a replayed write is harm
 
 from collections.abc import Callable, Iterable, Sequence
 from functools import partial
+from itertools import batched
 from typing import Any, Protocol
 
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -12,7 +13,8 @@ from pyspark.sql.types import DecimalType
 
 from tillstream.frames import project, union_all
 from tillstream.functions.amounts import TOTAL, plain_text
-from tillstream.sinks.tables import KeyedTable
+from tillstream.sinks.tables import OPENING_BATCH, KeyedTable
+from tillstream.storage import ScratchScope, materialize
 
 ENTRY_KEYS = "store_key string, field string"
 
@@ -80,8 +82,13 @@ class RedisStore:
         as_text(entries).foreachPartition(send)
 
     def restore(self, entries: DataFrame, prefixes: Sequence[str]) -> None:
-        """Set these entries. Nothing is ever deleted from Redis, so stray fields stay."""
-        self.upsert(entries)
+        """Compute these entries, then drop the keys that start with ``prefixes`` and set them anew."""
+        with ScratchScope(), self.connect() as client:
+            entries = materialize(entries)
+            for prefix in prefixes:
+                for keys in batched(client.scan_iter(f"{prefix}*", self.commands_per_trip), self.commands_per_trip):
+                    client.unlink(*keys)
+            self.upsert(entries)
 
 
 def open_store(spark: SparkSession, location: str) -> KeyedStore:
@@ -105,6 +112,11 @@ class PublishedTotals:
         self.table = KeyedTable(spark, path, ENTRY_KEYS, sums)
         self.store = store
 
+    def open(self, totals: DataFrame) -> None:
+        """Start from these totals instead of zero. Once a batch is counted, this does nothing."""
+        if not self.table.holds(OPENING_BATCH + 1):
+            self.add(totals, OPENING_BATCH)
+
     def add(self, increments: DataFrame, batch_id: int) -> None:
         """Count a batch once. A replay still passes it on, in case the store had missed it."""
         self.table.add(increments, batch_id)

@@ -1,15 +1,15 @@
 """The table in which invalid records wait to be repaired and sent again."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillstream.frames import cached, project
+from tillstream.frames import cached, packed, project, summarize
 from tillstream.operators.decode import rejected, valid
 from tillstream.sinks.tables import BatchTable
-from tillstream.sources.topics import RECORD_SCHEMA
+from tillstream.sources.topics import RECORD_COLUMNS, RECORD_SCHEMA
 
 
 @dataclass(frozen=True)
@@ -26,10 +26,11 @@ def quarantine_table(spark: SparkSession, path: str) -> BatchTable:
 
 
 @contextmanager
-def screened(checked: DataFrame, feed: str, *columns: str) -> Iterator[Screened]:
+def screened(checked: DataFrame, feed: str | None, *columns: str) -> Iterator[Screened]:
     """Decode a checked batch once for all its outputs, the quarantine among them.
 
     The cache holds ``columns`` and the record's position, and the payload only if it is invalid.
+    Records of several feeds have ``feed`` among their ``columns`` instead.
     """
     kept = project(
         checked,
@@ -42,8 +43,42 @@ def screened(checked: DataFrame, feed: str, *columns: str) -> Iterator[Screened]
     )
     with cached(kept):
         records, invalid = kept.selectExpr("count(*)", "count(reason)").first()
-        quarantined = project(rejected(kept), "*", feed=f"'{feed}'").hint("rebalance")
+        quarantined = (project(rejected(kept), "*", feed=f"'{feed}'") if feed else rejected(kept)).hint("rebalance")
         yield Screened(
             valid(kept).drop("payload") if records > invalid else None,
             quarantined if invalid else None,
         )
+
+
+def with_rejects_as_keys(checked: DataFrame, *columns: str) -> DataFrame:
+    """``columns`` of the valid records, and each invalid record whole in ``reject``.
+
+    An aggregation that also groups by ``reject`` so passes them on, and the feed is decoded only once.
+    """
+    kept = {column: f"IF(reason IS NULL, {column}, NULL)" for column in columns}
+    return project(checked, **kept, reject=f"IF(reason IS NULL, NULL, struct(reason, {', '.join(RECORD_COLUMNS)}))")
+
+
+def split_rejects(groups: DataFrame, feed: str) -> Screened:
+    """The two sides of cached ``groups`` that were made from ``with_rejects_as_keys``."""
+    count, invalid = groups.selectExpr("count(*)", "count(reject)").first()
+    groups = packed(groups, count)
+    rejects = groups.where("reject IS NOT NULL").select("reject").distinct()
+    return Screened(
+        groups.where("reject IS NULL").drop("reject") if count > invalid else None,
+        project(rejects, "reject.*", feed=f"'{feed}'") if invalid else None,
+    )
+
+
+@contextmanager
+def summed(checked: DataFrame, feed: str, keys: Sequence[str], sums: Mapping[str, str]) -> Iterator[Screened]:
+    """Like ``screened``, with the valid records reduced to their ``sums`` and ``messages`` per ``keys``."""
+    rows = with_rejects_as_keys(checked, *keys, *sums)
+    with cached(summarize(rows, *keys, "reject", **sums, messages="count(*)")) as cells:
+        yield split_rejects(cells, feed)
+
+
+def store_rejects(entries: DataFrame) -> DataFrame:
+    """Entries of a store that have a ``reason``, as rows of the quarantine with their content as JSON."""
+    unknown = dict.fromkeys(("seq", "partition_no", "arrived_at"), "NULL")
+    return project(rejected(entries), "reason", feed="'store'", **unknown, payload="to_json(struct(* EXCEPT (reason)))")

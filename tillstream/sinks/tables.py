@@ -19,6 +19,8 @@ Transform = Callable[[DataFrame], DataFrame]
 
 FOLDERS_PER_MERGE = 16
 MAX_PRUNING_VALUES = 1000
+# The batch that holds what a job starts from, before a stream's first.
+OPENING_BATCH = -1
 
 
 class _Part(NamedTuple):
@@ -167,6 +169,10 @@ class KeyedTable(BatchTable):
             lambda versions: self._prune(versions, wanted).join(keys, same_key, "left_semi"),
         )
 
+    def narrowed(self, narrow: Transform) -> DataFrame:
+        """The current rows that ``narrow`` keeps, judging by keys alone. The others are never shuffled."""
+        return self._current(_live_parts(self.spark, self.path), narrow)
+
     def changed_by(self, batch_id: int) -> DataFrame:
         """The current rows that were written by ``batch_id`` or a later batch."""
         parts = [part for part in _live_parts(self.spark, self.path) if part.last >= batch_id]

@@ -13,6 +13,7 @@ from tillstream.sources.lines import read_lines
 from tillstream.sources.logs import StoredLog
 
 POSITION_SCHEMA = "topic string, partition_no bigint, next_seq bigint"
+SNAPSHOT_SCHEMA = "store_key string, field string, value string"
 
 
 @dataclass(frozen=True)
@@ -66,3 +67,7 @@ class DataFolder:
     def start_positions(self) -> DataFrame:
         """Where an earlier consumer stopped, per topic and partition."""
         return self.spark.read.schema(POSITION_SCHEMA).parquet(self._table("start_positions"))
+
+    def store_snapshot(self) -> DataFrame:
+        """The keyed store as that consumer left it. An entry may be spread over several rows."""
+        return self.spark.read.schema(SNAPSHOT_SCHEMA).parquet(self._table("store_snapshot"))

@@ -2,15 +2,13 @@
 
 import math
 import posixpath
-from collections.abc import Iterator, Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillstream import storage
-from tillstream.frames import project
 from tillstream.functions.times import instant
-from tillstream.sources.topics import RECORD_COLUMNS, RECORD_SCHEMA, FolderTopic, record_stream
+from tillstream.sources.topics import RECORD_COLUMNS, RECORD_SCHEMA, record_stream
 
 LEAST_SPLIT_BYTES = 4 << 20
 ROW_GROUP_BYTES = 128 << 20
@@ -20,9 +18,8 @@ BATCH_BYTES_PER_CORE = 128 << 20
 class StoredLog:
     """A feed's records in a Parquet file or folder, which may be partitioned.
 
-    The ``replay`` methods yield the log as a stream, once for each run of a job. The caller runs
-    the job until it has caught up before asking for the next. A batch holds about ``batch_bytes``
-    of the log at most; by default that grows with the cluster.
+    Streams take the same path at every size. A batch holds about ``batch_bytes`` of the log at most;
+    by default that grows with the cluster.
     """
 
     def __init__(self, spark: SparkSession, path: str, batch_bytes: int | None = None):
@@ -52,58 +49,51 @@ class StoredLog:
         tasks_with_rows = scan.selectExpr("spark_partition_id()").distinct().count()
         return 4 * tasks_with_rows < 3 * self.cores
 
-    def _batches(self, at_least: int) -> int:
-        return max(at_least, math.ceil(self.size_bytes / self.batch_bytes))
+    def _limit(self, min_batches: int) -> int:
+        return min(self.batch_bytes, self.size_bytes // min_batches + 1)
 
-    def stream(self, min_batches: int = 1) -> DataFrame:
-        """The log as a stream of the files in which it lies. A file is never cut in two."""
-        location = self.path
+    def _stream(self, location: str, **options: object) -> DataFrame:
         if storage.is_file(self.spark, location):
             # Spark streams only a folder or a pattern, and this pattern matches just the one file.
             parent, name = posixpath.split(location)
             location = posixpath.join(parent, f"{{{name}}}")
-        batch_files = max(1, self.files // self._batches(min_batches))
-        return record_stream(self.spark, batch_files).parquet(location).selectExpr(*RECORD_COLUMNS)
-
-    def replay(self, min_batches: int = 2) -> Iterator[DataFrame]:
-        """Stream the log in batches of limited size, in any order.
-
-        A log of many files is streamed where it lies; one of few files is cut up first.
+        return record_stream(self.spark).options(**options).parquet(location).selectExpr(*RECORD_COLUMNS)
+
+    def stream(self, min_batches: int = 2) -> DataFrame:
+        """The log as a stream of the files in which it lies, in any order. No file is cut or copied."""
+        return self._stream(self.path, maxBytesPerTrigger=self._limit(min_batches))
+
+    def stream_paced(self, min_batches: int = 2) -> DataFrame:
+        """Like ``stream``, but files too large for a batch, and only these, are first copied in pieces."""
+        limit = self._limit(min_batches) // 2 + 1
+        reader = self.spark.read.schema(RECORD_SCHEMA)
+        large = reader.parquet(self.path).where(f"_metadata.file_size > {limit}")
+        files = large.select("_metadata.file_path", "_metadata.file_size").distinct()
+        pieces = files.selectExpr(f"nvl(sum(file_size), 0) DIV {limit} + 1").first()[0]
+        folder = storage.scratch_folder(self.spark, "pieces")
+        large.selectExpr(*RECORD_COLUMNS).repartition(pieces, "seq").write.parquet(folder)
+        in_place = self._stream(self.path, maxBytesPerTrigger=limit).where(f"_metadata.file_size <= {limit}")
+        return in_place.union(self._stream(folder, maxBytesPerTrigger=limit))
+
+    def stream_in_order(self, where: str = "true", min_batches: int = 2) -> DataFrame:
+        """Stream a copy of the records that meet ``where``, in batches of ascending ``seq``."""
+        batches = math.ceil((self.size_bytes + 1) / self._limit(min_batches))
+        folder = storage.scratch_folder(self.spark, "ordered")
+        self._scan().where(where).repartitionByRange(batches * self.cores, "seq").write.parquet(folder)
+        storage.date_in_order(self.spark, sorted(storage.find(self.spark, f"{folder}/part-*"), key=_part_number))
+        return self._stream(folder, maxFilesPerTrigger=self.cores)
+
+    def replay_around(self, moment: datetime) -> list[DataFrame]:
+        """The streams for two runs of a job: the records that arrived before ``moment``, then all.
+
+        Each side of the moment is a source of its own over the files in place, and the later one shows
+        no file to the first run. The scans skip what lies on the other side by its statistics.
         """
-        if self.files >= max(self.cores, 2 * self._batches(min_batches)):
-            yield self.stream(min_batches)
-        else:
-            yield from self.replay_in_order("seq", min_batches)
+        is_early = f"arrived_at < {instant(moment)}"
+        early = self.stream(min_batches=1).where(is_early)
+        hidden, shown = self._stream(self.path, pathGlobFilter="_none"), self.stream(min_batches=1)
+        return [early.union(late.where(f"NOT {is_early}")) for late in (hidden, shown)]
 
-    def replay_in_order(self, position: str, min_batches: int = 2) -> Iterator[DataFrame]:
-        """Stream the log by the ascending integer expression ``position``, one batch per run.
 
-        Batches are of about equal size, and records of the same position share a batch.
-        """
-        batches = self._batches(min_batches)
-        shares = ", ".join(f"{cut / batches}D" for cut in range(1, batches))
-        quantiles = f"percentile_approx({position}, array({shares}))"
-        cuts = self._scan().selectExpr(quantiles).first()[0] if shares else None
-        return self._deliver(position, [str(cut) for cut in sorted(set(cuts or ()))], None)
-
-    def replay_around(self, moment: datetime) -> Iterator[DataFrame]:
-        """Stream the log in two runs: the records that arrived before ``moment``, then the rest."""
-        return self._deliver("arrived_at", [instant(moment)], self.cores)
-
-    def _deliver(
-        self, position: str, cuts: Sequence[str], batch_files: int | None
-    ) -> Iterator[DataFrame]:
-        """Cut a scratch copy of the log into segments in one pass, and add one to a topic per run."""
-        folder = storage.scratch_folder(self.spark, "replay")
-        topic = FolderTopic(f"{folder}/topic", batch_files)
-        segment = f"size(filter(array({', '.join(cuts)}), cut -> cut <= {position}))"
-        segments = project(self.records(), "*", segment=segment)
-        # Small row groups let all cores share a segment that only a few tasks wrote.
-        writer = segments.write.option("parquet.block.size", LEAST_SPLIT_BYTES // 2)
-        writer.parquet(f"{folder}/waiting", partitionBy="segment")
-        storage.make_folder(self.spark, topic.path)
-        for number in range(len(cuts) + 1):
-            for waiting in storage.find(self.spark, f"{folder}/waiting/segment={number}"):
-                storage.move(self.spark, waiting, f"{topic.path}/{number}")
-            yield topic.stream(self.spark)
-        storage.discard(self.spark, folder)
+def _part_number(file: str) -> int:
+    return int(posixpath.basename(file).split("-")[1])

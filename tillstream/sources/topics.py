@@ -1,5 +1,6 @@
 """Topics of raw records, on Kafka or in a folder of Parquet files."""
 
+import json
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 from urllib.parse import parse_qsl, urlsplit
@@ -9,11 +10,13 @@ from pyspark.sql.streaming import DataStreamReader
 
 from tillstream import storage
 from tillstream.frames import project
+from tillstream.operators.positions import is_unconsumed
 
 RECORD_SCHEMA = "seq bigint, partition_no bigint, arrived_at timestamp, payload string"
 RECORD_COLUMNS = ("seq", "partition_no", "arrived_at", "payload")
 DEFAULT_BATCH_FILES = 1000
 DEFAULT_BATCH_RECORDS = 10_000_000
+KAFKA_EARLIEST = -2
 
 
 @dataclass(frozen=True)
@@ -23,9 +26,10 @@ class FolderTopic:
     path: str
     batch_limit: int | None = None
 
-    def stream(self, spark: SparkSession) -> DataFrame:
-        """The records of the folder and its subfolders as a stream."""
-        return record_stream(spark, self.batch_limit).parquet(self.path, recursiveFileLookup=True)
+    def stream(self, spark: SparkSession, starts: Mapping[int, int] | None = None) -> DataFrame:
+        """The records of the folder and its subfolders as a stream, from each partition's start on."""
+        records = record_stream(spark, self.batch_limit).parquet(self.path, recursiveFileLookup=True)
+        return records.where(is_unconsumed(starts or {}))
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The records that the topic holds now."""
@@ -58,21 +62,29 @@ class KafkaTopic:
     name: str
     batch_limit: int | None = None
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
+    partitions: int = 0
 
-    def reader_options(self) -> dict[str, str]:
-        """Start at the earliest record, and follow partitions that are added later."""
+    def reader_options(self, starts: Mapping[int, int] | None = None) -> dict[str, str]:
+        """Seek to ``starts``, or else to the earliest record, and follow partitions that are added later.
+
+        Kafka wants a start for every partition, so set ``partitions`` if the last ones have none.
+        """
+        offsets = "earliest"
+        if starts:
+            numbers = range(max(self.partitions, max(starts) + 1))
+            offsets = json.dumps({self.name: {number: starts.get(number, KAFKA_EARLIEST) for number in numbers}})
         limit = {"maxOffsetsPerTrigger": str(self.batch_limit)} if self.batch_limit else {}
         return {
             "kafka.bootstrap.servers": self.servers,
             "subscribe": self.name,
-            "startingOffsets": "earliest",
+            "startingOffsets": offsets,
             **limit,
             **self.options,
         }
 
-    def stream(self, spark: SparkSession) -> DataFrame:
-        """The records as a stream."""
-        return from_kafka(spark.readStream.load(format="kafka", **self.reader_options()))
+    def stream(self, spark: SparkSession, starts: Mapping[int, int] | None = None) -> DataFrame:
+        """The records as a stream, from each partition's start on."""
+        return from_kafka(spark.readStream.load(format="kafka", **self.reader_options(starts)))
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The records that the topic holds now."""
@@ -87,7 +99,7 @@ class KafkaTopic:
 Topic = FolderTopic | KafkaTopic
 
 
-def record_stream(spark: SparkSession, batch_files: int | None) -> DataStreamReader:
+def record_stream(spark: SparkSession, batch_files: int | None = None) -> DataStreamReader:
     """A reader of record files that takes the oldest first and skips none for its age."""
     reader = spark.readStream.schema(RECORD_SCHEMA).option("maxFileAge", "36500d")
     return reader.option("maxFilesPerTrigger", batch_files) if batch_files else reader
@@ -112,4 +124,6 @@ def open_topic(location: str, batch_limit: int | None = None) -> Topic:
     name = url.path.strip("/")
     if not url.netloc or not name:
         raise ValueError("expected a Kafka topic as kafka://host:port/name")
-    return KafkaTopic(url.netloc, name, batch_limit or DEFAULT_BATCH_RECORDS, dict(parse_qsl(url.query)))
+    options = dict(parse_qsl(url.query))
+    partitions = int(options.pop("partitions", 0))
+    return KafkaTopic(url.netloc, name, batch_limit or DEFAULT_BATCH_RECORDS, options, partitions)

@@ -1,6 +1,8 @@
 """Folders on any file system that Spark can reach, and scratch space on the shared one."""
 
 import tempfile
+import time
+from collections.abc import Sequence
 from contextvars import ContextVar
 from pathlib import Path
 from uuid import uuid4
@@ -56,11 +58,11 @@ def make_folder(spark: SparkSession, path: str) -> None:
     file_system.mkdirs(path)
 
 
-def move(spark: SparkSession, source: str, target: str) -> None:
-    """Rename a folder within its file system."""
-    file_system, path = _resolve(spark, source)
-    if not file_system.rename(path, _resolve(spark, target)[1]):
-        raise OSError(f"could not move {source} to {target}")
+def date_in_order(spark: SparkSession, files: Sequence[str]) -> None:
+    """Give files ascending modification times, which is the order in which a stream takes them."""
+    for second, file in enumerate(files, start=int(time.time()) - len(files)):
+        file_system, path = _resolve(spark, file)
+        file_system.setTimes(path, 1000 * second, -1)
 
 
 def new_folder(parent: str, prefix: str) -> str:

@@ -2,11 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillstream.frames import cached, project, union_all
+from tillstream.frames import cached, project, summarize, union_all
 from tillstream.functions.amounts import TOTAL
 from tillstream.functions.times import MINUTE, shifted
 from tillstream.operators.decode import decode_orders
 from tillstream.operators.frequent import SUMMARY_SCHEMA, fold_into_summary, frequent_addresses
+from tillstream.operators.lookup import Lookup, measure
 from tillstream.operators.sessions import session_pieces, stitch
 from tillstream.sinks.tables import BatchTable, KeyedTable
 from tillstream.streaming.job import BatchwiseJob, time_span
@@ -35,9 +36,7 @@ class AddressSessions(BatchwiseJob):
             span = time_span(pieces, "started_at", "ended_at")
             if span is None:
                 return
-            earliest, latest = shifted(span[0], -self.gap), shifted(span[1], self.gap)
-            nearby = self.sessions.current().where(f"ended_at >= {earliest} AND started_at <= {latest}")
-            stored = project(nearby, "*", stored_as="struct(started_at, ended_at)")
+            stored = project(self._nearby(pieces, *span), "*", stored_as="struct(started_at, ended_at)")
             sessions = stitch(
                 union_all([pieces, stored]),
                 self.gap,
@@ -46,6 +45,19 @@ class AddressSessions(BatchwiseJob):
             )
             self.sessions.upsert(_as_changes(sessions.where("has_new_orders")), batch_id)
 
+    def _nearby(self, pieces: DataFrame, first: str, last: str) -> DataFrame:
+        """The stored sessions within reach of their own address's pieces. No others leave their files."""
+        reach = summarize(
+            pieces,
+            "ip_num AS batch_ip",
+            earliest=shifted("min(started_at)", -self.gap),
+            latest=shifted("max(ended_at)", self.gap),
+        )
+        addresses = Lookup(reach, measure(pieces))
+        in_span = f"ended_at >= {shifted(first, -self.gap)} AND started_at <= {shifted(last, self.gap)}"
+        in_reach = "ip_num = batch_ip AND ended_at >= earliest AND started_at <= latest"
+        return self.sessions.narrowed(lambda stored: addresses.restrict(stored.where(in_span), in_reach))
+
     def result(self) -> DataFrame:
         return self.sessions.current()
 

@@ -9,9 +9,10 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tillstream import storage
 from tillstream.frames import cached, packed
-from tillstream.session import defaults
+from tillstream.session import defaults, overrides
 from tillstream.sinks.tables import KeyedTable
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
 _STATE = "spark.sql.streaming.stateStore"
 ROCKSDB_STATE = {
     f"{_STATE}.providerClass": (
@@ -37,6 +38,10 @@ class RunOptions:
     after_batch: Callable[[int], None] | None = None
     """Called with a batch's number after its output is written and before its progress is."""
 
+    state_partitions: int | None = None
+    """The partitions of a job's state, which its first run fixes for good. By default the session's
+    shuffle partitions if they are set, and else one per core."""
+
 
 class StreamJob(ABC):
     """A job that turns a stream of raw records into tables under the folder ``output``."""
@@ -127,8 +132,11 @@ def _await_all(queries: list[StreamingQuery]) -> None:
 
 def require_matching_progress(job: StreamJob, options: RunOptions) -> None:
     """Refuse to start afresh over existing tables, which would take new batches for replays."""
-    is_first_run = not storage.find(job.spark, f"{options.progress}/*/metadata")
-    if is_first_run and storage.find(job.spark, f"{job.output}/*/batches=[0-9]*/_SUCCESS"):
+    if storage.find(job.spark, f"{options.progress}/*/metadata"):
+        return
+    markers = storage.find(job.spark, f"{job.output}/*/batches=[0-9]*/_SUCCESS")
+    # A keyed store numbers its writes itself, and may hold opening values.
+    if {marker.split("/")[-3] for marker in markers} - {"store"}:
         raise ValueError(
             f"{job.output} holds the output of a run whose progress isn't in {options.progress}"
         )
@@ -149,7 +157,8 @@ def for_each_batch(
     """Start a query that hands ``write`` the rows that each batch adds or changes."""
 
     def write_and_report(rows: DataFrame, batch_id: int) -> None:
-        write(rows, batch_id)
+        with storage.ScratchScope():
+            write(rows, batch_id)
         if options.after_batch:
             options.after_batch(batch_id)
 
@@ -166,8 +175,7 @@ def for_each_change(
 ) -> StreamingQuery:
     """Start an aggregation that hands ``publish`` each batch's changed rows, if there are any.
 
-    State that grows with the feed goes to RocksDB instead of the heap, and there is one state
-    partition per core, unless the session says otherwise.
+    State that grows with the feed goes to RocksDB instead of the heap, unless the session says otherwise.
     """
 
     def publish_if_any(changed: DataFrame, batch_id: int) -> None:
@@ -177,8 +185,9 @@ def for_each_change(
                 publish(packed(changed, rows), batch_id)
 
     spark = aggregated.sparkSession
-    partitions = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
-    with defaults(spark, {**partitions, **(ROCKSDB_STATE if large_state else {})}):
+    usual = {_PARTITIONS: str(spark.sparkContext.defaultParallelism), **(ROCKSDB_STATE if large_state else {})}
+    chosen = {_PARTITIONS: str(options.state_partitions)} if options.state_partitions else {}
+    with defaults(spark, usual), overrides(spark, chosen):
         return for_each_batch(aggregated, publish_if_any, options, name)
 
 

@@ -8,7 +8,7 @@ from tillstream.frames import in_parallel, project
 from tillstream.functions.amounts import TOTAL
 from tillstream.operators.decode import check_orders
 from tillstream.operators.ip_ranges import AddressRules
-from tillstream.reports.store_entries import PROVINCE_REVENUE, revenue_entries
+from tillstream.reports.store_entries import PROVINCE_REVENUE, REVENUE_COUNTERS, opening_totals, revenue_entries
 from tillstream.sinks.keyed_store import KeyedStore, ParquetStore, PublishedTotals
 from tillstream.sinks.quarantine import quarantine_table, screened
 from tillstream.streaming.job import BatchwiseJob
@@ -30,6 +30,10 @@ class OrderRevenue(BatchwiseJob):
         self.quarantine = quarantine_table(spark, f"{output}/quarantine")
         self.totals = PublishedTotals(spark, f"{output}/totals", self.store, f"value {TOTAL}, orders bigint")
 
+    def open(self, snapshot: DataFrame) -> None:
+        """Before the first run, adopt the revenue in a snapshot of an earlier consumer's store."""
+        self.totals.open(project(opening_totals(snapshot, *REVENUE_COUNTERS), "*", orders="0"))
+
     def process(self, records: DataFrame, batch_id: int) -> None:
         with screened(check_orders(records), "order", "ip_num", "kind", "fee") as batch:
             sides = [(self._count, batch.valid), (self.quarantine.append, batch.rejected)]

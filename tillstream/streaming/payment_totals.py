@@ -5,81 +5,142 @@ from collections.abc import Iterator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tillstream.frames import cached, project
-from tillstream.operators.decode import check_payments, decode_payments, rejected, valid
+from tillstream.frames import cached, project, summarize, union_all
+from tillstream.functions.amounts import TOTAL, as_total
+from tillstream.operators.decode import check_payments
 from tillstream.operators.recurrence import monthly_figure
-from tillstream.reports.store_entries import payment_entries
+from tillstream.reports import store_entries
 from tillstream.sinks.keyed_store import KeyedStore, ParquetStore
-from tillstream.sinks.quarantine import quarantine_table
-from tillstream.sinks.tables import KeyedTable
-from tillstream.streaming.job import (
-    BatchwiseJob,
-    RunOptions,
-    StreamJob,
-    for_each_batch,
-    for_each_change,
-    require_matching_progress,
-)
+from tillstream.sinks.quarantine import quarantine_table, screened, split_rejects, store_rejects, with_rejects_as_keys
+from tillstream.sinks.tables import OPENING_BATCH, KeyedTable
+from tillstream.streaming.job import BatchwiseJob, RunOptions, StreamJob, for_each_change, require_matching_progress
+
+# Stored figures are sorted by this, so that a small batch reads only the parts with its own phones.
+_SHARD = "concat(month, '/', pmod(hash(phone), 256))"
 
 
 class PaymentTotals(StreamJob):
     """Keep each day's amount and each phone's monthly mean and count current in the keyed store.
 
     There is a sum for every phone and month, too many to scan per batch. They live in Spark's
-    state store, which touches only a batch's own keys. A streaming aggregation has no side output,
-    so a second query sets the invalid records aside.
+    state store, which touches only a batch's own keys. Invalid records pass through the same
+    aggregation under keys of their own, so the feed is read once.
     """
 
     def __init__(self, spark: SparkSession, output: str, store: KeyedStore | None = None):
         super().__init__(spark, output)
         self.store = store or ParquetStore(spark, f"{output}/store")
         self.quarantine = quarantine_table(spark, f"{output}/quarantine")
+        self.opening = KeyedTable(
+            spark, f"{output}/opening", "store_key string, day string", f"amount {TOTAL}, cnt bigint", "store_key"
+        )
+
+    def open(self, snapshot: DataFrame) -> None:
+        """Before the first run, adopt the sums in a snapshot of the store, where 'money' must be the mean."""
+        days = store_entries.opening_totals(snapshot, store_entries.DAILY_PAYMENTS)
+        phones = store_entries.opening_phones(snapshot).where("reason IS NULL")
+        sums = [project(days, "*", day="field", amount="value"), project(phones, "*", amount=as_total("money * cnt"))]
+        self.opening.upsert(union_all(sums), OPENING_BATCH)
 
     def start(self, records: DataFrame, options: RunOptions) -> Iterator[StreamingQuery]:
         require_matching_progress(self, options)
-        checked = check_payments(records)
-        entries = payment_entries(valid(checked))
-        yield for_each_change(entries, self._publish, options, "totals", large_state=True)
-        invalid = project(rejected(checked), *records.columns, "reason", feed="'payment'")
-        yield for_each_batch(invalid, self._set_aside, options, "quarantine")
+        payments = with_rejects_as_keys(check_payments(records), "phone", "month", "day", "money")
+        sums = store_entries.payment_sums(payments, "reject")
+        yield for_each_change(sums, self._publish, options, "sums", large_state=True)
 
     def _publish(self, changed: DataFrame, batch_id: int) -> None:
-        self.store.upsert(changed)
-
-    def _set_aside(self, invalid: DataFrame, batch_id: int) -> None:
-        self.quarantine.append(invalid.hint("rebalance"), batch_id)
+        batch = split_rejects(changed, "payment")
+        if batch.rejected is not None:
+            self.quarantine.append(batch.rejected, batch_id)
+        if (sums := batch.valid) is not None:
+            if self.opening.holds(OPENING_BATCH):
+                both = union_all([sums, self.opening.matching(sums)])
+                sums = summarize(both, "store_key", "day", amount="sum(amount)", cnt="sum(cnt)")
+            self.store.upsert(store_entries.payment_entries(sums))
 
     def result(self) -> DataFrame:
         """The entries of the store, which must be one in a folder."""
-        if not isinstance(self.store, ParquetStore):
-            raise TypeError("only a store in a folder can be read back")
-        return self.store.read("double")
+        return _read_back(self.store)
 
 
 class MonthlyFigure(BatchwiseJob):
     """Carry each phone's order-dependent monthly figure from batch to batch.
 
-    Batches must follow ascending ``seq``. A batch continues from the stored figures of its own
-    phones and months, and stores only these again. Unlike a stateful function per key, this
-    doesn't send all of a busy phone's payments to one task.
+    A phone's payments must come in batches of ascending ``seq``; a step back fails the job. A batch
+    continues from the stored figures of its own phones and months, and stores only these again. Unlike
+    a stateful function per key, this doesn't send all of a busy phone's payments to one task.
     """
 
     def __init__(self, spark: SparkSession, output: str):
         super().__init__(spark, output)
+        self.quarantine = quarantine_table(spark, f"{output}/quarantine")
         self.figures = KeyedTable(
             spark,
             f"{output}/figures",
-            "month string, phone string",
-            "money double, cnt bigint",
-            cluster_by="month",
+            "shard string, month string, phone string",
+            "money double, cnt bigint, last_seq bigint",
+            cluster_by="shard",
         )
 
     def process(self, records: DataFrame, batch_id: int) -> None:
+        with screened(check_payments(records), "payment", "month", "phone", "money") as batch:
+            if batch.rejected is not None:
+                self.quarantine.append(batch.rejected, batch_id)
+            if batch.valid is not None:
+                self.count(batch.valid, batch_id)
+
+    def count(self, payments: DataFrame, batch_id: int) -> None:
+        """Apply a batch of cached payments, unless it is a replay."""
         if self.figures.holds(batch_id):
             return
-        with cached(decode_payments(records).select("month", "phone", "seq", "money")) as payments:
-            earlier = self.figures.matching(payments.select("month", "phone").distinct())
-            self.figures.upsert(monthly_figure(payments, earlier), batch_id)
+        spans = summarize(payments, "month", "phone", first_seq="min(seq)", last_seq="max(seq)")
+        with cached(project(spans, "*", shard=_SHARD)) as touched, cached(self.figures.matching(touched)) as earlier:
+            reached = project(earlier, "month", "phone", reached="last_seq")
+            step_back = "raise_error(concat('payment ', max(first_seq), ' comes after a later one of its phone'))"
+            figures = summarize(
+                union_all([touched, reached, monthly_figure(payments, earlier)]),
+                "month",
+                "phone",
+                **{column: f"max({column})" for column in ("shard", "money", "cnt")},
+                last_seq=f"IF(max(first_seq) <= max(reached), {step_back}, max(last_seq))",
+            )
+            self.figures.upsert(figures, batch_id)
 
     def result(self) -> DataFrame:
-        return self.figures.current()
+        return self.figures.current().select("month", "phone", "money", "cnt")
+
+
+class PublishedMonthlyFigure(MonthlyFigure):
+    """Keep each phone's order-dependent monthly figure current in the keyed store."""
+
+    def __init__(self, spark: SparkSession, output: str, store: KeyedStore | None = None):
+        super().__init__(spark, output)
+        self.store = store or ParquetStore(spark, f"{output}/store")
+
+    def open(self, snapshot: DataFrame) -> None:
+        """Before the first run, adopt the figures in a snapshot of the store. Broken keys are quarantined."""
+        if self.figures.holds(OPENING_BATCH + 1):
+            return
+        with cached(store_entries.opening_phones(snapshot)) as phones:
+            self.quarantine.append(store_rejects(phones), OPENING_BATCH)
+            opened = project(phones.where("reason IS NULL"), "*", month="''", phone="store_key", last_seq="NULL")
+            self.figures.upsert(project(opened, "*", shard=_SHARD), OPENING_BATCH)
+        self._publish(OPENING_BATCH)
+
+    def count(self, payments: DataFrame, batch_id: int) -> None:
+        super().count(store_entries.by_phone_key(payments), batch_id)
+        self._publish(batch_id)
+
+    def _publish(self, batch_id: int) -> None:
+        self.store.upsert(store_entries.figure_entries(self.figures.changed_by(batch_id)))
+
+    def result(self) -> DataFrame:
+        """The job's entries as the store has them. It must be one in a folder."""
+        own = store_entries.figure_entries(self.figures.current())
+        return _read_back(self.store).join(own, ["store_key", "field"], "semi")
+
+
+def _read_back(store: KeyedStore) -> DataFrame:
+    if not isinstance(store, ParquetStore):
+        raise TypeError("only a store in a folder can be read back")
+    return store.read("double")

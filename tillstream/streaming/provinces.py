@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillstream.frames import project, summarize
+from tillstream.frames import project, summarize, union_all
 from tillstream.functions.times import utc_date
 from tillstream.operators.classify import gateway_messages, provincial_recharges
 from tillstream.operators.lookup import Lookup
@@ -87,7 +87,9 @@ class FailureAlerts(_ProvinceAggregate):
             window_start="window.start",
             removed=f"NOT ({mostly_failing()})",
         )
-        super().publish(alerts, batch_id)
+        healthy = alerts.where("removed")
+        withdrawn = project(self.table.matching(healthy), "*", removed="true")
+        super().publish(union_all([alerts.where("NOT removed"), withdrawn]), batch_id)
 
     def result(self) -> DataFrame:
         columns = ("province_code", "province", "window_start", "orders", "fail_orders")

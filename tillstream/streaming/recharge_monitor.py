@@ -15,20 +15,20 @@ from tillstream.operators.lookup import Lookup
 from tillstream.reports import recharge, store_entries
 from tillstream.sinks.database import Database
 from tillstream.sinks.keyed_store import KeyedStore, ParquetStore, PublishedTotals
-from tillstream.sinks.quarantine import quarantine_table, screened
+from tillstream.sinks.quarantine import quarantine_table, summed
 from tillstream.sinks.tables import BatchTable
 from tillstream.streaming.job import BatchwiseJob
 
-_REPORTED = ("minute", "hour", "province_code", "is_order", "success", "failed", "fee")
+_CELL = ("minute", "hour", "province_code")
 
 
 class RechargeMonitor(BatchwiseJob):
     """Keep the top-up totals, minute counts and report tables current.
 
-    Each batch is decoded once. Invalid records go to the quarantine, and totals and minute counts
-    to ``store``. The batch's own failures, province statistics and hourly flow are appended to
-    report tables, and also loaded into ``database`` if there is one. The dictionary is read once,
-    at the start.
+    Each batch is decoded once and summed per minute and code; all outputs come from these few cells.
+    Invalid records go to the quarantine, and totals and minute counts to ``store``. The batch's own
+    failures, province statistics and hourly flow are appended to report tables, and also loaded into
+    ``database`` if there is one. The dictionary is read once, at the start.
     """
 
     def __init__(
@@ -59,8 +59,12 @@ class RechargeMonitor(BatchwiseJob):
             spark, f"{output}/hourly_flow", f"hour timestamp, orders bigint, fee {TOTAL}"
         )
 
+    def open(self, snapshot: DataFrame) -> None:
+        """Before the first run, adopt the totals in a snapshot of an earlier consumer's store."""
+        self.counters.open(store_entries.opening_totals(snapshot, *store_entries.RECHARGE_COUNTERS))
+
     def process(self, records: DataFrame, batch_id: int) -> None:
-        with screened(classify(check_recharges(records)), "recharge", *_REPORTED) as batch:
+        with summed(classify(check_recharges(records)), "recharge", _CELL, recharge.CELL_SUMS) as batch:
             writes = [] if batch.valid is None else list(self._metric_writes(batch.valid, batch_id))
             if batch.rejected is not None:
                 writes.append(partial(self.quarantine.append, batch.rejected, batch_id))
@@ -73,7 +77,8 @@ class RechargeMonitor(BatchwiseJob):
         yield lambda: self.order_stats.append(recharge.order_stats(messages, names), batch_id)
         yield lambda: self.flow.append(recharge.hourly_flow(messages), batch_id)
         if self.database:
-            yield partial(export_reports, messages, names, self.database, f"{self.output}#{batch_id}")
+            stream_id = self.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+            yield partial(export_reports, messages, names, self.database, f"{stream_id}#{batch_id}")
 
     def result(self) -> DataFrame:
         """All five outputs as one row per figure, with the rows of all batches summed."""

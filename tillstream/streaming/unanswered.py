@@ -1,14 +1,18 @@
 """Submitted top-ups for which the gateway sends no notification."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillstream.frames import cached, project, union_all
 from tillstream.functions.amounts import AMOUNT
-from tillstream.functions.times import HOUR, shifted
+from tillstream.functions.times import HOUR
 from tillstream.operators.answers import answered, covered_periods, unanswered
 from tillstream.operators.decode import IS_RECHARGE, IS_SUBMIT, decode_recharges
+from tillstream.operators.lookup import Lookup, size_bound
 from tillstream.sinks.tables import BatchTable, KeyedTable
-from tillstream.streaming.job import BatchwiseJob, time_span
+from tillstream.storage import materialize
+from tillstream.streaming.job import BatchwiseJob
 
 _SUBMIT = ("seq", "request_id", "arrived_at", "province_code", "charge_fee")
 
@@ -17,7 +21,7 @@ class UnansweredSubmits(BatchwiseJob):
     """Keep a table of the submits with no recharge of the same request within the tolerance.
 
     A submit is listed as soon as it arrives unanswered, and withdrawn when its answer follows.
-    Batches may come in any order; each looks only at the stored rows near its own arrival times.
+    Batches may come in any order; each looks only at the stored rows of its own requests.
     """
 
     def __init__(self, spark: SparkSession, output: str, tolerance_seconds: int = HOUR):
@@ -27,29 +31,34 @@ class UnansweredSubmits(BatchwiseJob):
             spark,
             f"{output}/covered_periods",
             "answered_id string, covered_from timestamp, covered_to timestamp",
-            cluster_by="covered_to",
+            cluster_by="answered_id",
         )
         self.waiting = KeyedTable(
             spark,
             f"{output}/waiting",
             "partition_no bigint, seq bigint, request_id string, arrived_at timestamp",
             f"province_code string, charge_fee {AMOUNT}",
-            cluster_by="arrived_at",
+            cluster_by="request_id",
         )
 
     def process(self, records: DataFrame, batch_id: int) -> None:
         relevant = decode_recharges(records).where(f"{IS_SUBMIT} OR {IS_RECHARGE}")
         with cached(project(relevant, "partition_no", *_SUBMIT, is_submit=IS_SUBMIT)) as messages:
-            span = time_span(messages, "arrived_at", "arrived_at")
-            if span is None:
+            requests = project(messages, batch_request="request_id").distinct()
+            first, last, size = requests.selectExpr(
+                "min(batch_request)", "max(batch_request)", size_bound("batch_request")
+            ).first()
+            if first is None:
                 return
-            first, last = span
-            notifications = messages.where("NOT is_submit")
-            self.periods.append(covered_periods(notifications, self.tolerance), batch_id)
-            periods = self.periods.read().where(f"covered_to >= {first} AND covered_from <= {last}")
-            within_reach = self.waiting.current().where(
-                f"arrived_at BETWEEN {shifted(first, -self.tolerance)} AND {shifted(last, self.tolerance)}"
-            )
+
+            def of_batch(column: str, stored: DataFrame) -> DataFrame:
+                # Request ids start with their time, so this range skips the files of other days.
+                in_range = stored.where(stored[column].between(first, last))
+                return Lookup(requests, size).restrict(in_range, f"{column} = batch_request")
+
+            self.periods.append(covered_periods(messages.where("NOT is_submit"), self.tolerance), batch_id)
+            periods = materialize(of_batch("answered_id", self.periods.read()))
+            within_reach = materialize(self.waiting.narrowed(partial(of_batch, "request_id")))
             listed = unanswered(messages.where("is_submit"), periods, self.tolerance)
             withdrawn = answered(within_reach, periods, self.tolerance)
             changes = [project(listed, "*", removed="false"), project(withdrawn, "*", removed="true")]
