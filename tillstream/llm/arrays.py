@@ -41,6 +41,7 @@ def map_batches(
         for batch in batches:
             for part in bounded_batches(batch, batch_bytes):
                 yield pa.RecordBatch.from_pydict(work(part), arrow_schema)
+        release_memory()
 
     return rows.mapInArrow(run, spark_schema)
 
@@ -55,6 +56,12 @@ def map_texts(texts: Column, work: Callable[[pa.Array], pa.Array], result_type:
     return F.arrow_udf(run, result_type)(F.coalesce(texts.cast("string"), F.lit("")))
 
 
+def release_memory() -> None:
+    """Return freed memory to the system, since a worker process outlives its task."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def bounded_batches(batch: pa.RecordBatch, batch_bytes: int) -> Iterator[pa.RecordBatch]:
     """Cut a batch into parts with about ``batch_bytes`` in their string columns."""
     sizes = np.ones(batch.num_rows, np.int64)

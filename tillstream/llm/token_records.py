@@ -23,7 +23,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tillstream.frames import project
-from tillstream.llm.arrays import BATCH_BYTES, bounded_batches, bounded_slices
+from tillstream.llm.arrays import BATCH_BYTES, bounded_batches, bounded_slices, release_memory
 from tillstream.llm.documents import TEXT, id_type
 from tillstream.llm.record_format import frame, unframe
 from tillstream.llm.tokenizing import Encoder
@@ -31,7 +31,7 @@ from tillstream.operators.prefix_sums import with_sums_before
 from tillstream.storage import ScratchScope, find, full_uri, make_folder, materialize
 
 FILE_BYTES = 256 << 20
-ENCODED_AT_ONCE = 16 << 20
+ENCODED_AT_ONCE = 8 << 20
 READ_TASK_BYTES = 64 << 20
 
 
@@ -121,6 +121,7 @@ def _write_records(
                 yield pa.RecordBatch.from_pylist(entries).add_column(0, "doc_id", part["doc_id"])
                 if file.tell() >= file_bytes:
                     break
+    release_memory()
 
 
 def _read_records(
@@ -132,6 +133,7 @@ def _read_records(
             entries = batch[part]
             described = map(describe, _fetch(file_system, folder, entries))
             yield pa.record_batch([entries["doc_id"], entries["start"], *zip(*described)], schema=schema)
+    release_memory()
 
 
 def _fetch(file_system: FileSystem, folder: str, entries: pa.RecordBatch) -> list[np.ndarray]:
