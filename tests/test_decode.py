@@ -73,12 +73,25 @@ def test_bare_amounts_lose_no_digits(spark):
         "0.000049999999999999999999": "0",
         "9999999.99994999999999": "9999999.9999",
         "1e2": "100",
+        "1.23456789012345678e13": "12345678901234.5678",
+        "9.99999999999999999e13": "99999999999999.9999",
+        '12345678901234.5678, "voucher": {"a": 1, "a": 2}': "12345678901234.5678",
     }
     payloads = [f'{{"date": "2024-03-05", "money": {text}}}' for text in expected]
     decoded = rows_of(decode.decode_payments(records(spark, payloads)), "seq", "money")
     assert [money for _, money in decoded] == [Decimal(text) for text in expected.values()]
 
 
+def test_bare_numbers_in_text_fields_keep_their_spelling(spark):
+    spellings = ["13800138000.0", "1.50", "1e2", "-0"]
+    names = ["phoneNum", "phone\\u004eum"]
+    payloads = [f'{{"date": "2024-03-05", "money": 1, "{name}" : {text} }}' for name in names for text in spellings]
+    decoded = rows_of(decode.decode_payments(records(spark, payloads)), "seq", "phone")
+    assert [phone for _, phone in decoded] == spellings * 2
+    message = decode.decode_recharges(records(spark, [recharge(request=202403051200.5, code='"chargefee":1.0,')]))
+    assert rows_of(message, "request_id", "province_code") == [("202403051200.5", '"chargefee":1.0,')]
+
+
 def test_a_payment_needs_an_amount_and_ten_characters_of_date(spark):
     expected = {
         "42": "bad_json",

@@ -2,6 +2,8 @@
 
 from datetime import UTC, date, datetime, timedelta
 
+import pytest
+
 from tests.builders import NOON, RECORDS, payment, recharge, records, rows_of, table
 from tillstream.jobs.archive import RechargeArchive
 from tillstream.jobs.housekeeping import HourlyDeltas, MessageCounters
@@ -73,3 +75,21 @@ def test_retention_folds_late_minutes_into_the_buckets_that_exist(spark, tmp_pat
         ("hour", datetime(2024, 3, 2, tzinfo=UTC), 4),
         ("minute", datetime(2024, 3, 3, tzinfo=UTC), 2),
     ]
+
+
+def test_the_rest_of_a_day_is_added_by_a_later_load(spark, tmp_path):
+    log = spark.createDataFrame(table(RECORDS, [(n, 0, NOON + timedelta(hours=3 * n), recharge()) for n in (0, 1)]))
+    deltas = HourlyDeltas(spark, str(tmp_path))
+    for part in (log.where("seq = 0"), log, log):
+        deltas.load(part)
+    assert rows_of(deltas.read()) == [(NOON.date(), NOON, 2, 20, 1)]
+    deltas.compact(through=NOON.date())
+    assert rows_of(deltas.read()) == [(NOON.date(), NOON, 2, 20, 1)]
+
+
+@pytest.mark.parametrize("table_type", [RechargeArchive, RequestStatus, DailyPayments, MessageCounters])
+def test_a_new_load_with_a_lower_number_is_refused(spark, tmp_path, table_type):
+    log = records(spark, [recharge(), payment()])
+    table_type(spark, str(tmp_path)).load(log, 5)
+    with pytest.raises(ValueError, match="never applied"):
+        table_type(spark, str(tmp_path)).load(log, 3)

@@ -1,6 +1,7 @@
 """The keyed store, the relational tables and topics."""
 
 import json
+from contextlib import nullcontext
 from decimal import Decimal
 from uuid import uuid4
 
@@ -15,7 +16,7 @@ from tillstream.operators.classify import gateway_messages
 from tillstream.operators.decode import decode_orders, decode_payments
 from tillstream.operators.ip_ranges import load_rules
 from tillstream.operators.provinces import load_dictionary
-from tillstream.sinks.database import TableRows, configured_database, trial_database
+from tillstream.sinks.database import Database, TableRows, configured_database, trial_database
 from tillstream.sinks.keyed_store import ParquetStore, RedisStore
 from tillstream.sources.topics import FolderTopic, from_kafka, open_topic
 
@@ -137,3 +138,60 @@ def test_a_kafka_topic_is_read_from_its_start_in_limited_batches(spark):
         [("é".encode(), 3, 17, NOON)], "value binary, partition int, offset bigint, timestamp timestamp"
     )
     assert rows_of(from_kafka(fetched)) == [(17, 3, NOON, "é")]
+
+
+def test_a_kafka_topic_seeks_to_given_positions():
+    options = open_topic("kafka://a.example:9092/top-ups?partitions=3").reader_options({1: 40})
+    assert json.loads(options["startingOffsets"]) == {"top-ups": {"0": -2, "1": 40, "2": -2}}
+    assert "partitions" not in options
+
+
+def test_a_redis_rebuild_drops_stray_metrics_and_keeps_other_keys(spark, tmp_path):
+    class FileClient(nullcontext):
+        """Stands in for Redis, with one file for each field."""
+
+        def __enter__(self):
+            return self
+
+        def pipeline(self, transaction):
+            return self
+
+        def hset(self, store_key, field, value):
+            (tmp_path / f"{store_key} {field}").write_text(value)
+
+        def execute(self):
+            pass
+
+        def scan_iter(self, match, count):
+            return {file.name.split()[0] for file in tmp_path.glob(match)}
+
+        def unlink(self, *store_keys):
+            for file in [file for store_key in store_keys for file in tmp_path.glob(f"{store_key} *")]:
+                file.unlink()
+
+    for entry in ("exam:prov", "Stray"), ("exam:prov", "Alpha"), ("dict:city", "01"):
+        FileClient().hset(*entry, "old")
+    entries = spark.sql("SELECT 'exam:prov' AS store_key, 'Alpha' AS field, '5' AS value")
+    RedisStore(FileClient).restore(entries, ["exam:"])
+    stored = {file.name: file.read_text() for file in tmp_path.iterdir()}
+    assert stored == {"exam:prov Alpha": "5", "dict:city 01": "old"}
+
+
+def test_a_text_that_does_not_fit_is_refused_until_the_columns_are_wider(spark):
+    rows = [TableRows("long_names", {"label": "repeat('x', 600)"}, spark.range(1))]
+    with pytest.raises(ValueError, match="textLength"):
+        trial_database(spark).load("one", rows)
+    assert Database(spark, trial_database(spark).url, {"textLength": "600"}).load("one", rows)
+
+
+def test_of_two_overlapping_runs_of_a_load_only_one_counts(spark, monkeypatch):
+    database, rows = trial_database(spark), [TableRows("numbers", {"n": "id"}, spark.range(2))]
+    stage = database._stage
+
+    def overtaken(*arguments):
+        assert Database(spark, database.url).load("same", rows)
+        return stage(*arguments)
+
+    monkeypatch.setattr(database, "_stage", overtaken)
+    assert not database.load("same", rows)
+    assert database.read("numbers").count() == 2

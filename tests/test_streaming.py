@@ -27,6 +27,7 @@ from tillstream.operators.provinces import load_dictionary
 from tillstream.sinks.database import trial_database
 from tillstream.sinks.keyed_store import ParquetStore
 from tillstream.sources.logs import StoredLog
+from tillstream.storage import find, materialize
 from tillstream.streaming import provinces, time_buckets
 from tillstream.streaming.addresses import AddressSessions, HeavyAddresses
 from tillstream.streaming.drill import crash_and_recover
@@ -177,6 +178,9 @@ def test_an_alert_is_withdrawn_when_later_records_undo_it(spark, feed, output, o
     feed.send(recharge(request="202403051215"))
     crash_and_recover(job, feed.stream(), options)
     assert rows_of(job.result(), "window_start") == [(at(-45),)]
+    feed.send(*[recharge(code="1")] * 5, recharge(request="202403051215"))
+    job.run(feed.stream(), options)
+    assert job.table.read().where("removed").count() == 3
 
 
 def test_a_province_that_drops_out_of_the_top_ten_loses_its_place(spark, feed, output, options, dictionary):
@@ -264,3 +268,45 @@ def test_a_partitioned_log_is_streamed_where_it_lies(spark, tmp_path, output, op
     job.run(records.where("partition_no = 3"), options)
     assert job.table.last_batch() == 1
     assert rows_of(job.result()) == [(NOON, 6, 6, 6, 60)]
+
+
+@pytest.mark.parametrize("files", [1, 8])
+def test_runs_and_pace_do_not_depend_on_the_layout_and_batches_free_their_scratch(spark, tmp_path, options, files):
+    (tmp_path / "log").mkdir()
+    for part in range(files):
+        rows = [(seq, 0, at(seq), "x") for seq in range(part, 64, files)]
+        pq.write_table(table(RECORDS, rows), tmp_path / "log" / f"{part}.parquet")
+    log, scratch = StoredLog(spark, f"{tmp_path}/log"), []
+
+    def batches_of(records, name: str) -> list[list[int]]:
+        batches = []
+
+        def note(rows, _):
+            scratch.extend((stored := materialize(rows)).inputFiles())
+            batches.append([row.seq for row in stored.collect()])
+
+        for_each_batch(records, note, options, name).awaitTermination()
+        return batches
+
+    runs = [sorted(sum(batches_of(records, "runs"), [])) for records in log.replay_around(at(20))]
+    assert runs == [list(range(20)), list(range(20, 64))]
+    paced = batches_of(StoredLog(spark, log.path, batch_bytes=log.size_bytes // 3).stream_paced(), "paced")
+    assert sorted(sum(paced, [])) == list(range(64)) and max(map(len, paced)) <= 64 // 3
+    assert scratch and not any(find(spark, file) for file in scratch)
+
+
+def test_a_step_back_fails_the_monthly_figure(spark, feed, output, options):
+    job, feed.next_seq = MonthlyFigure(spark, output), 5
+    feed.send(payment(30))
+    job.run(feed.stream(), options)
+    feed.next_seq = 0
+    feed.send(payment(10), payment(20))
+    with pytest.raises(StreamingQueryException, match="comes after a later one"):
+        job.run(feed.stream(), options)
+
+
+def test_the_state_has_as_many_partitions_as_asked_for(spark, feed, output, options, tmp_path):
+    feed.send(recharge())
+    time_buckets.HourlyTotals(spark, output).run(feed.stream(), replace(options, state_partitions=3))
+    assert len(list(tmp_path.glob("progress/aggregate/state/0/[0-9]"))) == 3
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "2"
