@@ -60,10 +60,12 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
     The records go to ``output``, or else to scratch space that lasts until the application ends.
     """
     docs = read_table(spark, sf_dir, "documents")
-    with ScratchScope():
-        for _, stage in STAGES[:-1]:
+    with ScratchScope() as results:
+        for number, (_, stage) in enumerate(STAGES[:-1]):
             with ScratchScope() as scratch:
-                docs = scratch.export(stage(spark, docs, sf_dir))
+                earlier, docs = docs, scratch.export(stage(spark, docs, sf_dir))
+            if number:
+                results.release(earlier)
         return encode(spark, docs, sf_dir, output)
 
 
