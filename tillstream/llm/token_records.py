@@ -28,6 +28,7 @@ from tillstream.llm.documents import TEXT, id_type
 from tillstream.llm.record_format import frame, unframe
 from tillstream.llm.tokenizing import Encoder
 from tillstream.operators.prefix_sums import with_sums_before
+from tillstream.session import defaults
 from tillstream.storage import ScratchScope, find, full_uri, make_folder, materialize
 
 FILE_BYTES = 256 << 20
@@ -85,7 +86,7 @@ def write_token_records(
     write = partial(_write_records, full_uri(spark, f"{path}/records"), encoder, file_bytes)
     ordered = project(docs, "doc_id", text=TEXT).orderBy(F.asc_nulls_last("doc_id"), F.xxhash64("text"))
     schema = f"doc_id {id_type(docs)}, n_tokens bigint, file string, offset bigint, length bigint"
-    with ScratchScope():
+    with ScratchScope(), defaults(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": str(ENCODED_AT_ONCE)}):
         entries = with_sums_before(materialize(ordered.mapInArrow(write, schema)), ["file", "offset"], start="n_tokens")
         entries.select("doc_id", "start", "n_tokens", "file", "offset", "length").write.parquet(f"{path}/index")
     return TokenRecords(spark, path)

@@ -10,7 +10,7 @@ from tokenizers import Tokenizer
 
 from tillstream.llm.arrays import BATCH_BYTES, Words, bounded_slices, byte_lengths, offsets_of, ranges
 
-MAX_REMEMBERED_BYTES = 96 << 20
+MAX_REMEMBERED_BYTES = 40 << 20
 
 _WORDS_AT_ONCE = 1_000
 _SEPARATOR = "\x01"
