@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 
 from tillstream.frames import project, summarize
 from tillstream.llm.arrays import map_batches
-from tillstream.llm.documents import id_type, keyed
+from tillstream.llm.documents import annotated, id_type, keyed
 from tillstream.llm.seed_extension import SeedExtension, remove_spans
 from tillstream.operators.skew import spread_join, with_group_totals
 from tillstream.storage import ScratchScope, materialize
@@ -45,7 +45,7 @@ def remove_repeated_passages(docs: DataFrame, method: SeedExtension = SeedExtens
     docs = keyed(docs)
     with ScratchScope() as scratch:
         spans = scratch.export(_repeated_spans(docs.select("doc_key", "text"), method))
-    marked = docs.join(spans, "doc_key", "left").select("doc_id", "text", "spans")
+    marked = annotated(docs, spans, "left").select("doc_id", "text", "spans")
     schema = f"doc_id {id_type(docs)}, text string, n_words bigint, n_removed bigint, removed {_SPANS}"
     return map_batches(marked, remove_spans, schema)
 
@@ -96,4 +96,4 @@ def _extend(texts: DataFrame, chains: DataFrame, method: SeedExtension) -> DataF
         sources = spread_join(chains, texts.toDF("source_key", "text"), ["source_key"])
         passages = materialize(map_batches(sources, method.passages, _PASSAGE))
         bundles = summarize(passages, "doc_key", passages="collect_list(struct(* EXCEPT (doc_key)))")
-        return scratch.export(map_batches(texts.join(bundles, "doc_key"), method.extend, _EXTENSION))
+        return scratch.export(map_batches(texts.join(bundles.hint("merge"), "doc_key"), method.extend, _EXTENSION))
