@@ -1,5 +1,6 @@
 """Streaming jobs across batches, stops and crashes."""
 
+import re
 from dataclasses import replace
 from datetime import timedelta
 
@@ -21,6 +22,8 @@ from tests.builders import (
     submit,
     table,
 )
+from tests.test_query_plans import plan_of
+from tillstream.functions.times import instant
 from tillstream.jobs.report_export import read_reports
 from tillstream.operators.ip_ranges import load_rules
 from tillstream.operators.provinces import load_dictionary
@@ -310,3 +313,21 @@ def test_the_state_has_as_many_partitions_as_asked_for(spark, feed, output, opti
     time_buckets.HourlyTotals(spark, output).run(feed.stream(), replace(options, state_partitions=3))
     assert len(list(tmp_path.glob("progress/aggregate/state/0/[0-9]"))) == 3
     assert spark.conf.get("spark.sql.shuffle.partitions") == "2"
+
+
+def test_stored_sessions_of_other_addresses_are_dropped_before_any_shuffle(spark, feed, output, options):
+    job = AddressSessions(spark, output)
+    for number in range(16):
+        feed.send(order(ip=f"0.0.0.{number}"), minutes=7 * number % 16)
+    job.run(feed.stream(), options)
+    nearby = job._nearby(materialize(job.result().where("ip_num = 3")), instant(at(-999)), instant(at(999)))
+    assert rows_of(nearby, "ip_num") == [(3,)]
+    stored_side = re.search(r"BroadcastHashJoin [^\n]*LeftSemi(.*?)FileScan", plan_of(nearby), re.DOTALL)[1]
+    assert not re.search("Exchange|Sort", stored_side)
+
+
+def test_payment_totals_read_their_feed_once(spark, feed, output, options):
+    feed.send(payment(), "junk")
+    (query,) = PaymentTotals(spark, output).start(feed.stream(), options)
+    query.awaitTermination()
+    assert sum(batch.numInputRows for batch in query.recentProgress) == 2
