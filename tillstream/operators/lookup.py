@@ -20,6 +20,11 @@ class Lookup:
     rows: DataFrame
     size_bytes: int
 
+    @property
+    def fits_broadcast(self) -> bool:
+        """Whether the rows are few enough to be sent to every executor."""
+        return self.size_bytes <= BROADCAST_BYTES
+
     def pinned(self) -> "Lookup":
         """A copy that is read now, and that later changes to the source files don't affect."""
         return Lookup(materialize(self.rows), self.size_bytes)
@@ -30,7 +35,7 @@ class Lookup:
         A lookup that is too large to broadcast is joined by a salted shuffle, which spreads the
         facts of one busy key over many tasks.
         """
-        if self.size_bytes <= BROADCAST_BYTES:
+        if self.fits_broadcast:
             return facts.join(F.broadcast(self.rows), F.expr(on), "left")
         salted = project(facts, "*", fact_salt=f"pmod(hash(*), {SALTS})")
         copies = project(self.rows, "*", copy_salt=f"explode(sequence(0, {SALTS - 1}))")
@@ -39,7 +44,7 @@ class Lookup:
 
     def restrict(self, facts: DataFrame, on: str) -> DataFrame:
         """The ``facts`` that match a row of the lookup. They stay in place if it can be broadcast."""
-        hint = "broadcast" if self.size_bytes <= BROADCAST_BYTES else "shuffle_hash"
+        hint = "broadcast" if self.fits_broadcast else "shuffle_hash"
         return facts.join(self.rows.hint(hint), F.expr(on), "semi")
 
 
