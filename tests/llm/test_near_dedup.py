@@ -2,9 +2,11 @@ import random
 from itertools import combinations
 
 import pyarrow as pa
+import pytest
 
 from tests.llm.corpora import documents, prose, text, tuples
 from tests.llm.test_arrays import levenshtein
+from tillstream.llm import near_dedup
 from tillstream.llm.near_dedup import drop_near_duplicates, near_duplicates
 from tillstream.llm.order_minhash import OrderMinHash
 
@@ -47,8 +49,10 @@ def test_classes_equal_those_of_aligning_all_pairs(spark):
     assert [class_id for _, class_id, *_ in found] == [0, 1, 0, 3, 0, 5, 5, 5, 5, 9]
 
 
-def test_no_link_is_lost_where_the_pivot_resembles_nobody(spark):
+@pytest.mark.parametrize("crowd_strays", [near_dedup.CROWD_STRAYS, 1])
+def test_no_link_is_lost_where_the_pivot_resembles_nobody(spark, monkeypatch, crowd_strays):
     """With one-word shingles and a two-word vocabulary, all these texts fall into the same buckets."""
+    monkeypatch.setattr(near_dedup, "CROWD_STRAYS", crowd_strays)
     rng = random.Random(1)
     texts = [rng.sample(["a", "b"] * 40, 80) for _ in range(15)]
     texts += [words[1:] + words[:1] for words in texts]
@@ -66,6 +70,20 @@ def test_a_large_family_is_one_class_and_shared_boilerplate_links_nobody(spark):
     assert class_ids == [0] * 400 + list(range(400, 600)) + [0] * 300
 
 
+def test_a_crowd_with_common_boilerplate_costs_few_alignments_and_keeps_its_near_copies(spark, monkeypatch):
+    verified, aligned = near_dedup._verified, []
+
+    def counting(candidates, *others):
+        aligned.append(candidates.distinct().count())
+        return verified(candidates, *others)
+
+    monkeypatch.setattr(near_dedup, "_verified", counting)
+    crowd = [prose(1, 70) + prose(100 + n, 30) for n in range(3000)]
+    near_copies = [words[:-1] for words in crowd[:100]]
+    assert [class_id for _, class_id, *_ in classify(spark, crowd + near_copies)] == [*range(3000), *range(100)]
+    assert sum(aligned) < 10 * len(crowd)
+
+
 def test_very_long_texts_are_compared_whole(spark):
     long = prose(1, 150_000)
     edited = [word + "x" * (place % 400 == 0) for place, word in enumerate(long)]

@@ -5,8 +5,9 @@ no bucket is capped or expanded into all its pairs:
 
 1. Each member is aligned with the bucket's most central member, its *pivot*. This connects a family of
    near copies with a number of alignments that is linear in its size.
-2. Where a bucket still holds several classes, the candidates that lie in different classes are aligned
-   too. So the classes are at least those that aligning all candidates would give.
+2. Where a bucket still holds several classes, the candidates that lie in different classes are aligned too.
+3. Unrelated texts with common boilerplate fill a bucket with a *crowd* of classes. Before step 2, a count of
+   their shingles rules out those that cannot reach the similarity, as a Jaccard index, with another class.
 """
 
 from pyspark.sql import DataFrame
@@ -19,6 +20,9 @@ from tillstream.operators.components import connected_components, relabel
 from tillstream.operators.skew import spread_join, with_group_totals
 from tillstream.storage import ScratchScope, materialize
 
+# A bucket holds a crowd if more texts than this lie outside its largest class.
+CROWD_STRAYS = 64
+
 
 def near_duplicates(docs: DataFrame, method: OrderMinHash = OrderMinHash()) -> DataFrame:
     """For each document: ``doc_id``, ``class_id`` (the smallest id of its class), ``class_size``, ``kept``.
@@ -50,7 +54,10 @@ def _classify(docs: DataFrame, method: OrderMinHash) -> DataFrame:
 
     with_pivots = project(members.where("doc_key != pivot"), a="doc_key", b="pivot")
     labels = connected_components(_verified(with_pivots, texts, method))
-    bridges = materialize(_verified(_pairs_across_classes(members, labels, distinct, method), texts, method))
+    labelled = annotated(members.where("doc_key != pivot"), labels.toDF("doc_key", "component"), "left")
+    undecided = _undecided(project(labelled, "bucket", "doc_key", family="coalesce(component, doc_key)"))
+    undecided = _thin_crowds(materialize(undecided.join(distinct.hint("merge"), "doc_key")), texts, method)
+    bridges = materialize(_verified(_pairs_across_classes(undecided, method), texts, method))
     if not bridges.isEmpty():
         labels = connected_components(bridges.union(labels))
 
@@ -80,16 +87,39 @@ def _bucket_members(distinct: DataFrame, method: OrderMinHash) -> DataFrame:
     return materialize(project(led.where("crowd > 1"), "bucket", "doc_key", pivot="centre.doc_key"))
 
 
-def _pairs_across_classes(
-    members: DataFrame, labels: DataFrame, distinct: DataFrame, method: OrderMinHash
-) -> DataFrame:
+def _undecided(members: DataFrame) -> DataFrame:
+    """The members of buckets with several classes, with the ``largest`` and the number of ``strays`` outside it."""
+    members = materialize(members)
+    families = summarize(members, "bucket", "family", size="count(*)")
+    buckets = summarize(families, "bucket", strays="sum(size) - max(size)", largest="max(struct(size, family)).family")
+    return spread_join(members, buckets.where("strays > 0"), ["bucket"])
+
+
+def _thin_crowds(undecided: DataFrame, texts: DataFrame, method: OrderMinHash) -> DataFrame:
+    """Take the texts that have too many shingles of their own out of the crowds. They stay in other buckets."""
+    crowds = undecided.where(f"strays > {CROWD_STRAYS}").drop("strays", "largest")
+    if crowds.isEmpty():
+        return undecided
+    classed = annotated(texts, crowds.select("doc_key", "family").distinct())
+    thinned = _undecided(among(crowds, _overlapping_other_classes(classed, method)))
+    return materialize(undecided.where(f"strays <= {CROWD_STRAYS}").unionByName(thinned))
+
+
+def _overlapping_other_classes(classed: DataFrame, method: OrderMinHash) -> DataFrame:
+    """The ``doc_key`` of the texts that have a share of ``similarity`` of their shingles in common with other classes.
+
+    That share is an upper bound on a text's Jaccard index with any one text of another class.
+    """
+    schema = "doc_key bigint, family bigint, shingle bigint"
+    with ScratchScope() as scratch:
+        shingles = materialize(map_batches(classed, method.shingle_batch, schema))
+        owned = with_group_totals(shingles, ["shingle"], lowest="min(family)", highest="max(family)")
+        counts = summarize(owned, "doc_key", shared="count_if(lowest != highest)", shingles="count(*)")
+        return scratch.export(counts.where(f"shared >= {method.similarity} * shingles").select("doc_key"))
+
+
+def _pairs_across_classes(undecided: DataFrame, method: OrderMinHash) -> DataFrame:
     """The candidates that the pivots left unconnected. A bucket's largest class isn't paired with itself."""
-    labelled = annotated(members.where("doc_key != pivot"), labels.toDF("doc_key", "component"), "left")
-    placed = materialize(project(labelled, "bucket", "doc_key", family="coalesce(component, doc_key)"))
-    families = summarize(placed, "bucket", "family", size="count(*)")
-    buckets = summarize(families, "bucket", families="count(*)", largest="max(struct(size, family)).family")
-    undecided = spread_join(placed, buckets.where("families > 1"), ["bucket"])
-    undecided = materialize(undecided.join(distinct.hint("merge"), "doc_key"))
     strays = project(undecided.where("family != largest"), "bucket", stray="struct(doc_key, family, n_words, sketch)")
     pairs = spread_join(undecided, strays, ["bucket"]).where(
         f"""(family = largest OR family < stray.family)

@@ -8,6 +8,7 @@ Words are lower-cased and end at ASCII white space or punctuation. A text with f
 shingle is its own only shingle.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -44,22 +45,25 @@ class OrderMinHash:
     def sketch_batch(self, batch: pa.RecordBatch) -> Columns:
         """For each text: a digest of its words, their number, and its sketch, which is empty without words."""
         words = _words(batch["text"])
-        hashes = words.hashes()
-        shingles = gram_hashes(hashes, self.shingle_words)
         multipliers = mix(np.arange(1, self.signatures + 1, dtype=np.uint64) * GOLDEN) | 1
         digests, sketches = [], []
-        for text, (start, stop) in zip(batch["text"], pairwise(words.bounds.tolist())):
-            if start == stop:
+        for text, (hashes, shingles) in zip(batch["text"], self._hashed(words)):
+            if len(hashes):
+                digests.append(xxhash.xxh3_128_digest(hashes.tobytes()))
+                sketches.append(self._sketch(shingles, multipliers).view(np.int64))
+            else:
                 digests.append(xxhash.xxh3_128_digest(text.as_py(), seed=1))
                 sketches.append(np.empty(0, np.int64))
-                continue
-            count = stop - start - self.shingle_words + 1
-            own = shingles[start : start + count] if count > 0 else gram_hashes(hashes[start:stop], stop - start)
-            digests.append(xxhash.xxh3_128_digest(hashes[start:stop].tobytes()))
-            sketches.append(self._sketch(own, multipliers).view(np.int64))
         ids = {name: batch[name] for name in ("doc_key", "doc_id")}
         return {**ids, "digest": digests, "n_words": words.counts(), "sketch": sketches}
 
+    def shingle_batch(self, batch: pa.RecordBatch) -> Columns:
+        """Each distinct ``shingle`` of each text, with the row's other columns."""
+        distinct = [np.unique(shingles) for _, shingles in self._hashed(_words(batch["text"]))]
+        owners = np.repeat(np.arange(batch.num_rows), [len(shingles) for shingles in distinct])
+        others = {name: batch[name].take(owners) for name in batch.schema.names if name != "text"}
+        return {**others, "shingle": np.concatenate(distinct).view(np.int64)}
+
     def verify_batch(self, batch: pa.RecordBatch) -> Columns:
         """Those pairs (``a``, ``b``) whose texts ``a_text`` and ``b_text`` are near duplicates."""
         words = _words(pa.concat_arrays([batch["a_text"], batch["b_text"]]))
@@ -68,6 +72,14 @@ class OrderMinHash:
         close = banded_distances(words.hashes(), left, right, limits) != TOO_FAR
         return {side: batch[side].filter(close) for side in "ab"}
 
+    def _hashed(self, words: Words) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For each text, the hashes of its words and those of its shingles."""
+        hashes = words.hashes()
+        shingles = gram_hashes(hashes, self.shingle_words)
+        for start, stop in pairwise(words.bounds.tolist()):
+            own, count = hashes[start:stop], stop - start - self.shingle_words + 1
+            yield own, shingles[start : start + count] if count > 0 else gram_hashes(own, max(len(own), 1))
+
     def _sketch(self, shingles: np.ndarray, multipliers: np.ndarray) -> np.ndarray:
         order = np.argsort(shingles, kind="stable")
         occurrences = np.empty(len(shingles), np.uint64)
