@@ -1,9 +1,11 @@
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.corpora import documents, prose, text, tuples
 from tillstream.llm.linear_svm import Example, fit_hinge, fit_sigmoid, sigmoid
 from tillstream.llm.quality import drop_low_quality, fit_quality_model, labelled_texts, score_quality
+from tillstream.operators import lookup
 
 
 def junk(seed: int, count: int = 30) -> str:
@@ -15,10 +17,13 @@ def labels(spark, rows):
     return spark.createDataFrame(rows, "doc_id bigint, quality int").selectExpr("*", "'own' AS text")
 
 
+LESSONS = [(seed, text(seed, 60) if seed % 3 else junk(seed)) for seed in range(120)]
+MARKS = [(seed, int(seed % 3 > 0)) for seed in range(120)]
+
+
 @pytest.fixture(scope="module")
 def lessons(spark):
-    docs = documents(spark, [(seed, text(seed, 60) if seed % 3 else junk(seed)) for seed in range(120)])
-    return labelled_texts(docs, labels(spark, [(seed, int(seed % 3 > 0)) for seed in range(120)]))
+    return labelled_texts(documents(spark, LESSONS), labels(spark, MARKS))
 
 
 @pytest.fixture(scope="module")
@@ -70,3 +75,14 @@ def test_without_both_labels_all_texts_tie(spark, rows, score):
     docs = documents(spark, [(1, "some words"), (2, None), (None, "more")])
     model = fit_quality_model(labelled_texts(docs, labels(spark, rows)))
     assert [row.score for row in score_quality(docs, model).collect()] == pytest.approx([score] * 3)
+
+
+@pytest.mark.parametrize("broadcast_bytes", [lookup.BROADCAST_BYTES, 0])
+def test_learning_reads_each_text_once_however_many_labels_there_are(spark, monkeypatch, model, broadcast_bytes):
+    monkeypatch.setattr(lookup, "BROADCAST_BYTES", broadcast_bytes)
+    reads = spark.sparkContext.accumulator(0)
+    counted = F.udf(lambda content: reads.add(1) or content)
+    docs = documents(spark, LESSONS).withColumn("text", counted("text"))
+    learned = fit_quality_model(labelled_texts(docs, labels(spark, MARKS)), max_examples=90)
+    assert np.array_equal(learned.weights, model.weights)
+    assert reads.value == len(LESSONS)

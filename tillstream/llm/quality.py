@@ -22,6 +22,8 @@ from tillstream.llm.arrays import BATCH_BYTES, GOLDEN, Words, bounded_batches, g
 from tillstream.llm.documents import TEXT
 from tillstream.llm.linear_svm import Example, fit_hinge, fit_sigmoid, sigmoid
 from tillstream.operators.lookup import Lookup, measure
+from tillstream.operators.skew import spread_join
+from tillstream.storage import ScratchScope, materialize
 
 FEATURE_BITS = 18
 FEATURES = 1 << FEATURE_BITS
@@ -47,26 +49,30 @@ class QualityModel:
 def labelled_texts(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """``text`` and ``label`` of the documents that ``labels`` (``doc_id``, ``quality``) marks 0 or 1.
 
-    Other labels and null ids are ignored, and a repeated label counts once.
+    Other labels and null ids are ignored, and a repeated label counts once. The labels are measured:
+    few are broadcast, so that no text moves, and more are met by a shuffle.
     """
-    known = project(labels.where("quality IN (0, 1)"), labelled_id="doc_id", label="CAST(quality AS INT)").distinct()
-    lookup = Lookup(known, measure(known, "CAST(labelled_id AS STRING)"))
-    joined = lookup.attach(project(docs, "doc_id", text=TEXT), "doc_id = labelled_id")
-    return joined.where("label IS NOT NULL").select("text", "label")
+    known = project(labels.where("quality IN (0, 1)"), "doc_id", label="CAST(quality AS INT)").distinct()
+    texts = project(docs, "doc_id", text=TEXT)
+    if Lookup(known, measure(known, "CAST(doc_id AS STRING)")).fits_broadcast:
+        return texts.join(F.broadcast(known), "doc_id").drop("doc_id")
+    return spread_join(texts, known, ["doc_id"]).drop("doc_id")
 
 
 def fit_quality_model(
     labelled: DataFrame, max_examples: int = 5_000, max_example_bytes: int = 24 << 20, cost: float = 1.0
 ) -> QualityModel:
-    """Learn from the result of ``labelled_texts``.
+    """Learn from the result of ``labelled_texts``, which is computed once however large the corpus behind it.
 
     The ratios come from all rows. The weights come from a sample of at most ``max_examples`` whole texts
     and ``max_example_bytes``, and are calibrated on it by cross-validation. Unless the sample has both
     labels, every text gets the smoothed share of good examples, which is 0.5 without any.
     """
-    counts = _count_features(labelled)
+    with ScratchScope():
+        labelled = materialize(labelled)
+        counts = _count_features(labelled)
+        examples = _examples(_sample(labelled, max_examples, max_example_bytes), counts)
     ratios = _log_count_ratios(counts)
-    examples = _examples(_sample(labelled, max_examples, max_example_bytes), counts)
     good = np.array([example.sign > 0 for example in examples], bool)
     if good.all() or not good.any():
         return QualityModel(ratios, np.zeros_like(ratios), np.log((good.sum() + 1) / ((~good).sum() + 1)))
