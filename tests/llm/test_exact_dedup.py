@@ -6,6 +6,7 @@ import pytest
 from tests.llm.corpora import documents, text, tuples
 from tillstream.llm.documents import keyed
 from tillstream.llm.exact_dedup import content_chunks, exact_duplicates
+from tillstream.operators import lookup
 
 
 def brute_force(texts):
@@ -19,8 +20,9 @@ def brute_force(texts):
     )
 
 
-@pytest.mark.parametrize("fingerprint_bits", [64, 2])
-def test_groups_equal_brute_force_even_when_most_fingerprints_collide(spark, fingerprint_bits):
+@pytest.mark.parametrize("fingerprint_bits, room", [(64, lookup.BROADCAST_BYTES), (2, lookup.BROADCAST_BYTES), (2, 0)])
+def test_groups_equal_brute_force_even_when_most_fingerprints_collide(spark, monkeypatch, fingerprint_bits, room):
+    monkeypatch.setattr(lookup, "BROADCAST_BYTES", room)
     first, second = text(1, 300), text(2, 300)
     texts = [first, first.upper().replace("É", "é"), first.upper(), first + " ", first + second, second + first]
     texts += [None, "", " ", "É", "é", "A", "a", "x" * 5000, "x" * 5001, "X" * 5000, None, first + second]

@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from tillstream.frames import project, summarize
 from tillstream.llm.arrays import GOLDEN, Columns, cut, map_batches, ranges, text_bytes
 from tillstream.llm.documents import id_type, keyed
+from tillstream.operators.lookup import Lookup, measure
 from tillstream.operators.skew import with_group_totals
 from tillstream.storage import ScratchScope, materialize
 
@@ -38,7 +39,7 @@ def exact_duplicates(docs: DataFrame, chunk_bytes: int = 1024, fingerprint_bits:
     """
     with ScratchScope() as scratch:
         chunks = content_chunks(keyed(docs), chunk_bytes, fingerprint_bits)
-        recipes = materialize(_recipes(chunks, materialize(_variants(chunks))))
+        recipes = materialize(_recipes(chunks, _variants(chunks)))
         groups = with_group_totals(
             recipes, ["recipe"], keeper="max(struct(doc_id, doc_key))", group_size="count(*)"
         )
@@ -55,14 +56,16 @@ def content_chunks(docs: DataFrame, chunk_bytes: int, fingerprint_bits: int = 64
     return project(chunks, "*", fingerprint=f"shiftrightunsigned(xxhash64(content), {64 - fingerprint_bits})")
 
 
-def _variants(chunks: DataFrame) -> DataFrame:
+def _variants(chunks: DataFrame) -> Lookup:
     """Number the different contents behind each fingerprint that has more than one."""
     contents = summarize(chunks, "fingerprint", contents="collect_set(content)").where("size(contents) > 1")
-    return contents.selectExpr("fingerprint", "posexplode(sort_array(contents)) AS (variant, content)")
+    numbered = "posexplode(sort_array(contents)) AS (variant, variant_content)"
+    variants = materialize(contents.selectExpr("fingerprint AS shared_fingerprint", numbered))
+    return Lookup(variants, measure(variants, "variant_content"))
 
 
-def _recipes(chunks: DataFrame, variants: DataFrame) -> DataFrame:
-    identified = chunks.join(variants, ["fingerprint", "content"], "left")
+def _recipes(chunks: DataFrame, variants: Lookup) -> DataFrame:
+    identified = variants.attach(chunks, "fingerprint = shared_fingerprint AND content = variant_content")
     step = "struct(position, struct(fingerprint, coalesce(variant, 0) AS variant) AS identifier)"
     return summarize(
         identified,
