@@ -8,7 +8,6 @@ Lines are identified by 128 bits of their SHA-256, so the text itself moves only
 """
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tillstream.frames import compute_once, project, summarize
 from tillstream.llm.documents import annotated, keyed
@@ -66,8 +65,8 @@ def _depths(suffixes: DataFrame, min_lines: int, min_chars: int) -> DataFrame:
 def _intervals(suffixes: DataFrame, width: int) -> DataFrame:
     """Name each suffix's interval at each ``depth`` by the ``first_rank`` in it.
 
-    An interval can span any number of blocks of ``width`` ranks. One row per block and depth, a small
-    multiple of the square root of the suffixes, carries the last opening on to the next blocks.
+    An interval can span any number of blocks of ``width`` ranks. One row per block and depth carries the
+    last opening on to the next blocks. These rows join the shuffle that brings each block together anyway.
     """
     marked = materialize(project(suffixes, "*", opening="IF(lcp < depth, rank, NULL)", block=f"rank DIV {width}"))
     carries = project(
@@ -77,7 +76,7 @@ def _intervals(suffixes: DataFrame, width: int) -> DataFrame:
         carried=f"max(opening) OVER (PARTITION BY depth ORDER BY block {_EARLIER})",
     )
     named = project(
-        marked.join(F.broadcast(carries), ["depth", "block"]),
+        marked.join(carries.hint("shuffle_hash"), ["depth", "block"]),
         *("doc_key", "position", "depth"),
         shared="IF(opening IS NULL, lcp, NULL)",
         first_rank="coalesce(max(opening) OVER (PARTITION BY depth, block ORDER BY rank), carried)",
