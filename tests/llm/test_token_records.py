@@ -11,6 +11,7 @@ from pyspark.errors import PythonException
 from tokenizers import Tokenizer
 
 from tests.llm.corpora import documents, text
+from tillstream.llm import token_records
 from tillstream.llm.record_format import frame, scan, unframe
 from tillstream.llm.token_records import write_token_records
 from tillstream.llm.tokenizing import Encoder
@@ -81,3 +82,9 @@ def test_shuffled_reads_leftovers_and_damage(spark, tmp_path):
 def test_a_tokenizer_that_keeps_white_space_cannot_go_word_by_word():
     with pytest.raises(ValueError, match="white space"):
         Encoder(Path(tokenizer_file("byte_bpe_50k.json")).read_text(encoding="utf-8"), 2, by_word=True)
+
+
+@pytest.mark.parametrize("hadoop, arrow", [("s3a", "s3"), ("s3n", "s3"), ("hdfs", "hdfs"), ("gs", "gs")])
+def test_tasks_get_a_scheme_that_arrow_knows(monkeypatch, hadoop, arrow):
+    monkeypatch.setattr(token_records, "full_uri", lambda spark, path: path)
+    assert token_records._records_uri(None, f"{hadoop}://example/s3a:") == f"{arrow}://example/s3a:/records"

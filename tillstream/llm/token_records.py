@@ -6,6 +6,7 @@ written last and lists only the files of attempts that succeeded, so a lost exec
 files that nothing refers to.
 """
 
+import re
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -62,7 +63,7 @@ class TokenRecords:
         order = F.col("start") if shuffle_seed is None else F.xxhash64(F.lit(shuffle_seed), "start")
         ordered = index.repartitionByRange(tasks, order).sortWithinPartitions(order)
         schema = StructType.fromDDL(f"doc_id {id_type(index)}, start bigint, {columns}")
-        read = partial(_read_records, full_uri(self.spark, f"{self.path}/records"), describe, to_arrow_schema(schema))
+        read = partial(_read_records, _records_uri(self.spark, self.path), describe, to_arrow_schema(schema))
         return ordered.mapInArrow(read, schema)
 
 
@@ -83,7 +84,7 @@ def write_token_records(
         raise FileExistsError(f"{path} already holds token records")
     encoder = _encoder_per_worker(spark, Path(tokenizer_file).read_text(encoding="utf-8"), end_id, by_word)
     make_folder(spark, f"{path}/records")
-    write = partial(_write_records, full_uri(spark, f"{path}/records"), encoder, file_bytes)
+    write = partial(_write_records, _records_uri(spark, path), encoder, file_bytes)
     ordered = project(docs, "doc_id", text=TEXT).orderBy(F.asc_nulls_last("doc_id"), F.xxhash64("text"))
     schema = f"doc_id {id_type(docs)}, n_tokens bigint, file string, offset bigint, length bigint"
     with ScratchScope(), defaults(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": str(ENCODED_AT_ONCE)}):
@@ -92,6 +93,11 @@ def write_token_records(
     return TokenRecords(spark, path)
 
 
+def _records_uri(spark: SparkSession, path: str) -> str:
+    """Where tasks find the record files. Arrow has one scheme for Hadoop's ``s3a`` and ``s3n``."""
+    return re.sub(r"^s3[an]:", "s3:", full_uri(spark, f"{path}/records"))
+
+
 def _encoder_per_worker(spark: SparkSession, definition: str, end_id: int, by_word: bool) -> Callable[[], Encoder]:
     """A worker process keeps a broadcast value from task to task, and with it the words it has encoded."""
     shared = spark.sparkContext.broadcast({"definition": definition})
