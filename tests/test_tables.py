@@ -77,6 +77,16 @@ def test_a_withdrawn_key_stays_away_through_merges_until_it_is_set_again(spark,
     assert rows_of(table.current()) == [("a", 5), ("b", None), (None, 4)]
 
 
+def test_a_withdrawal_is_kept_only_while_an_older_folder_has_its_key(spark, tmp_path, merges_of_two):
+    table = KeyedTable(spark, str(tmp_path), "k string", "v int")
+    withdrawals = []
+    for batch_id, key in enumerate("abbbabbb"):
+        table.upsert(values(spark, f"('{key}', {batch_id}, {batch_id == 4})", "k, v, removed"), batch_id)
+        withdrawals.append(table.read().where("removed").count())
+    assert withdrawals == [0, 0, 0, 0, 1, 1, 1, 0]
+    assert rows_of(table.current()) == [("b", 7)]
+
+
 @pytest.mark.parametrize("pruning_limit", [1, 1000])
 def test_increments_count_once(spark, tmp_path, monkeypatch, pruning_limit):
     monkeypatch.setattr(tables, "MAX_PRUNING_VALUES", pruning_limit)

@@ -81,7 +81,8 @@ class BatchTable:
             return
         live.insert(0, self._write(rows, batch_id if first is None else first, batch_id, level=0))
         while len(live) >= FOLDERS_PER_MERGE and live[FOLDERS_PER_MERGE - 1].level <= live[0].level:
-            live[:FOLDERS_PER_MERGE] = [self._rewrite(live[:FOLDERS_PER_MERGE], self._condense)]
+            condense = self._condense_all if len(live) == FOLDERS_PER_MERGE else self._condense
+            live[:FOLDERS_PER_MERGE] = [self._rewrite(live[:FOLDERS_PER_MERGE], condense)]
 
     def replace(self, rows: DataFrame, batch_id: int) -> None:
         """Make a batch the table's whole content, unless it is a replay."""
@@ -110,6 +111,10 @@ class BatchTable:
         """The rows of several folders as they should be stored in one."""
         return rows.hint("rebalance", *filter(None, [self.partition_by]))
 
+    def _condense_all(self, rows: DataFrame) -> DataFrame:
+        """Like ``_condense``, where no older folder is left."""
+        return self._condense(rows)
+
     def _rewrite(self, parts: Sequence[_Part], transform: Transform) -> _Part:
         self._discard_own_obsolete()
         level = max(part.level for part in parts) + 1
@@ -213,6 +218,10 @@ class KeyedTable(BatchTable):
         columns = [*self.values, "removed", "batch_id"]
         return summarize(rows, *self.keys, **{name: f"max_by({name}, batch_id)" for name in columns})
 
+    def _condense_all(self, rows: DataFrame) -> DataFrame:
+        """Withdrawals go, since they have nothing left to hide."""
+        return self._condense(rows).where("NOT removed")
+
     def _prune(self, rows: DataFrame, wanted: DataFrame) -> DataFrame:
         """Keep the clusters that ``wanted`` touches, or all if it touches too many to list."""
         if not self.cluster_by:
