@@ -83,6 +83,14 @@ def test_the_monitor_counts_a_replayed_batch_once_in_every_output(spark, feed, o
     assert read_reports(job.database).count() == 6
 
 
+def test_the_monitor_needs_about_a_dozen_spark_jobs_per_batch(spark, feed, output, options, dictionary):
+    for _ in range(2):
+        feed.send(recharge(), recharge("9999"), "junk")
+    (query,) = RechargeMonitor(spark, output, dictionary).start(feed.stream(), options)
+    query.awaitTermination()
+    assert 12 <= len(spark.sparkContext.statusTracker().getJobIdsForGroup(query.runId)) <= 24
+
+
 def test_a_batch_without_valid_records_writes_no_metrics(spark, feed, tmp_path, dictionary):
     feed.send("junk", None)
     jobs = [

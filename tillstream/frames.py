@@ -8,7 +8,7 @@ from functools import reduce
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tillstream.session import defaults
@@ -67,6 +67,13 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def tally(rows: DataFrame, /, **measures: str) -> dict[str, object]:
+    """Aggregates over all ``rows``. Tasks report their parts directly, which spares a shuffle."""
+    observation = Observation()
+    rows.observe(observation, *named(**measures)).write.save(format="noop", mode="append")
+    return observation.get
+
+
 def packed(rows: DataFrame, count: int) -> DataFrame:
     """``count`` cached rows in no more partitions than they need."""
     return rows.coalesce(1 + count // ROWS_PER_TASK)

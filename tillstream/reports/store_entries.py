@@ -42,24 +42,22 @@ def _entry(store_key: str, field: str, value: str) -> str:
 
 
 def recharge_entries(messages: DataFrame) -> DataFrame:
-    """The network's totals, which are present even if 0, and the messages of each minute.
-
-    Rows that stand for several messages have their number in a column ``messages``.
-    """
+    """The network's totals, which are present even if 0, and the messages of each minute."""
     minutes = summarize(
-        messages,
-        "minute",
-        messages="sum(messages)" if "messages" in messages.columns else "count(*)",
-        payment_sum=total("fee"),
-        success_count="sum(success)",
-        order_count="sum(is_order)",
+        messages, "minute", messages="count(*)", fee=total("fee"), success="sum(success)", is_order="sum(is_order)"
     )
     no_minute = project(messages.sparkSession.range(1), minute="string(NULL)")
+    return recharge_cell_entries(union_all([minutes, no_minute]))
+
+
+def recharge_cell_entries(cells: DataFrame) -> DataFrame:
+    """``recharge_entries`` from one or more rows that each sum several ``messages`` of a minute."""
+    sums = project(cells, "minute", "messages", payment_sum="fee", success_count="success", order_count="is_order")
     entries = [
         _entry(MESSAGES_PER_MINUTE, "minute", "messages"),
         *(_entry(RECHARGE_TOTALS, f"'{field}'", name) for name, field in RECHARGE_TOTAL_FIELDS.items()),
     ]
-    spread = union_all([minutes, no_minute]).selectExpr(f"inline(array({', '.join(entries)}))")
+    spread = sums.selectExpr(f"inline(array({', '.join(entries)}))")
     return summarize(spread.where("field IS NOT NULL"), "store_key", "field", value=total("value"))
 
 
@@ -91,13 +89,17 @@ def payment_entries(sums: DataFrame) -> DataFrame:
 
 def revenue_entries(orders: DataFrame, rules: AddressRules) -> DataFrame:
     """The revenue in total, per category and per province, each with its number of ``orders``."""
-    cells = summarize(
-        with_address_province(orders, rules),
-        "kind",
-        "province",
-        orders="count(*)",
-        amount=total("fee"),
-    )
+    return revenue_cell_entries(revenue_cells(orders, rules))
+
+
+def revenue_cells(orders: DataFrame, rules: AddressRules, *keys: str) -> DataFrame:
+    """``orders`` and ``amount`` per category, province and further ``keys``."""
+    located = with_address_province(orders, rules)
+    return summarize(located, "kind", "province", *keys, orders="count(*)", amount=total("fee"))
+
+
+def revenue_cell_entries(cells: DataFrame) -> DataFrame:
+    """``revenue_entries`` from ``revenue_cells``."""
     entries = [
         _entry(TOTAL_REVENUE, f"'{TOTAL_REVENUE_FIELD}'", "amount"),
         _entry(CATEGORY_REVENUE, "kind", "amount"),

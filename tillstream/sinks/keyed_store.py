@@ -117,9 +117,9 @@ class PublishedTotals:
         if not self.table.holds(OPENING_BATCH + 1):
             self.add(totals, OPENING_BATCH)
 
-    def add(self, increments: DataFrame, batch_id: int) -> None:
+    def add(self, increments: DataFrame, batch_id: int, cache: bool = True) -> None:
         """Count a batch once. A replay still passes it on, in case the store had missed it."""
-        self.table.add(increments, batch_id)
+        self.table.add(increments, batch_id, cache)
         self.store.upsert(self.table.changed_by(batch_id))
 
     def entries(self) -> DataFrame:

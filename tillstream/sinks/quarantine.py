@@ -6,7 +6,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillstream.frames import cached, packed, project, summarize
+from tillstream.frames import cached, packed, project, summarize, tally
 from tillstream.operators.decode import rejected, valid
 from tillstream.sinks.tables import BatchTable
 from tillstream.sources.topics import RECORD_COLUMNS, RECORD_SCHEMA
@@ -61,7 +61,7 @@ def with_rejects_as_keys(checked: DataFrame, *columns: str) -> DataFrame:
 
 def split_rejects(groups: DataFrame, feed: str) -> Screened:
     """The two sides of cached ``groups`` that were made from ``with_rejects_as_keys``."""
-    count, invalid = groups.selectExpr("count(*)", "count(reject)").first()
+    count, invalid = tally(groups.select("reject"), groups="count(*)", invalid="count(reject)").values()
     groups = packed(groups, count)
     rejects = groups.where("reject IS NOT NULL").select("reject").distinct()
     return Screened(

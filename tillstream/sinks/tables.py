@@ -6,6 +6,7 @@ the table as it was. A table has one writer at a time, and its batch numbers mus
 """
 
 from collections.abc import Callable, Sequence
+from contextlib import nullcontext
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -189,24 +190,25 @@ class KeyedTable(BatchTable):
             rows = project(rows, "*", removed="false")
         self.append(rows, batch_id)
 
-    def merge(self, changes: DataFrame, batch_id: int, combine: Transform) -> None:
+    def merge(self, changes: DataFrame, batch_id: int, combine: Transform, cache: bool = True) -> None:
         """Upsert what ``combine`` makes of ``changes`` together with the stored rows of their keys.
 
-        The rows given to ``combine`` have a column ``is_stored`` that tells the two apart.
+        The rows given to ``combine`` have a column ``is_stored`` that tells the two apart. ``changes`` are
+        used twice; turn ``cache`` off if they come from a few cached rows anyway.
         """
         last = self.last_batch()
         new = project(changes, "*", is_stored="false")
         if last is None:
             self.upsert(combine(new), batch_id)
         elif batch_id > last:
-            with cached(new):
+            with cached(new) if cache else nullcontext():
                 stored = project(self.matching(new), "*", is_stored="true")
                 self.upsert(combine(union_all([new, stored])), batch_id)
 
-    def add(self, increments: DataFrame, batch_id: int) -> None:
+    def add(self, increments: DataFrame, batch_id: int, cache: bool = True) -> None:
         """Add one row of ``increments`` per key to the stored values."""
         sums = {value: f"sum({value})" for value in self.values}
-        self.merge(increments, batch_id, lambda rows: summarize(rows, *self.keys, **sums))
+        self.merge(increments, batch_id, lambda rows: summarize(rows, *self.keys, **sums), cache)
 
     def _current(self, parts: Sequence[_Part], narrow: Transform) -> DataFrame:
         """The latest of the versions in ``parts`` that ``narrow`` keeps, unless it is a withdrawal."""

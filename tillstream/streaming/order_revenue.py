@@ -4,21 +4,27 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillstream.frames import in_parallel, project
+from tillstream.frames import cached, in_parallel, project
 from tillstream.functions.amounts import TOTAL
 from tillstream.operators.decode import check_orders
 from tillstream.operators.ip_ranges import AddressRules
-from tillstream.reports.store_entries import PROVINCE_REVENUE, REVENUE_COUNTERS, opening_totals, revenue_entries
+from tillstream.reports.store_entries import (
+    PROVINCE_REVENUE,
+    REVENUE_COUNTERS,
+    opening_totals,
+    revenue_cell_entries,
+    revenue_cells,
+)
 from tillstream.sinks.keyed_store import KeyedStore, ParquetStore, PublishedTotals
-from tillstream.sinks.quarantine import quarantine_table, screened
+from tillstream.sinks.quarantine import quarantine_table, split_rejects, with_rejects_as_keys
 from tillstream.streaming.job import BatchwiseJob
 
 
 class OrderRevenue(BatchwiseJob):
     """Locate each order by its address and keep the revenue current in the keyed store.
 
-    Invalid lines go to the quarantine. The job can be restarted with a new edition of ``rules``:
-    it keeps its totals and locates only later orders by them.
+    Each batch is decoded, located and summed in one pass. Invalid lines go to the quarantine. The job can be
+    restarted with a new edition of ``rules``: it keeps its totals and locates only later orders by them.
     """
 
     def __init__(
@@ -35,13 +41,15 @@ class OrderRevenue(BatchwiseJob):
         self.totals.open(project(opening_totals(snapshot, *REVENUE_COUNTERS), "*", orders="0"))
 
     def process(self, records: DataFrame, batch_id: int) -> None:
-        with screened(check_orders(records), "order", "ip_num", "kind", "fee") as batch:
+        orders = with_rejects_as_keys(check_orders(records), "ip_num", "kind", "fee")
+        with cached(revenue_cells(orders, self.rules, "reject")) as cells:
+            batch = split_rejects(cells, "order")
             sides = [(self._count, batch.valid), (self.quarantine.append, batch.rejected)]
             writes = [partial(write, rows, batch_id) for write, rows in sides if rows is not None]
             in_parallel(self.spark, writes)
 
-    def _count(self, orders: DataFrame, batch_id: int) -> None:
-        self.totals.add(revenue_entries(orders, self.rules), batch_id)
+    def _count(self, cells: DataFrame, batch_id: int) -> None:
+        self.totals.add(revenue_cell_entries(cells), batch_id, cache=False)
 
     def result(self) -> DataFrame:
         return self.totals.entries()

@@ -72,7 +72,7 @@ class RechargeMonitor(BatchwiseJob):
 
     def _metric_writes(self, messages: DataFrame, batch_id: int) -> Iterator[Callable[[], object]]:
         names = self.dictionary
-        yield lambda: self.counters.add(store_entries.recharge_entries(messages), batch_id)
+        yield lambda: self.counters.add(store_entries.recharge_cell_entries(messages), batch_id, cache=False)
         yield lambda: self.failures.append(recharge.hourly_failures(messages, names), batch_id)
         yield lambda: self.order_stats.append(recharge.order_stats(messages, names), batch_id)
         yield lambda: self.flow.append(recharge.hourly_flow(messages), batch_id)
