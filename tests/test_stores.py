@@ -110,6 +110,17 @@ def test_a_load_is_all_or_nothing_and_drops_the_copies_of_a_retried_task(spark):
     assert database.read("(SELECT tableid FROM sys.systables WHERE tabletype = 'T') t").count() == 3
 
 
+@pytest.mark.parametrize("split_by", ["n", "hour", "same"])
+def test_a_large_table_is_read_whole_by_several_tasks(spark, monkeypatch, split_by):
+    monkeypatch.setattr("tillstream.sinks.database.ROWS_PER_TASK", 10)
+    columns = {"n": "nullif(id, 7)", "hour": "timestamp_seconds(1700000000 + 3600 * nullif(id, 9))", "same": "5"}
+    database = trial_database(spark)
+    database.load("one", [TableRows("readings", columns, spark.range(35))])
+    split = database.read("readings", split_by)
+    assert split.rdd.getNumPartitions() == 4
+    assert rows_of(split) == rows_of(database.read("readings"))
+
+
 def test_a_database_must_be_named(spark):
     with pytest.raises(ValueError, match="spark.tillstream.jdbc.url"):
         configured_database(spark)
@@ -125,6 +136,12 @@ def test_a_backfill_sends_every_line_under_a_new_number(spark, tmp_path):
     assert list(sent.values()) == texts * 2
 
 
+def test_a_folder_topic_spreads_records_evenly_over_its_partitions(spark, tmp_path):
+    topic = FolderTopic(str(tmp_path), partitions=3)
+    topic.publish(spark.range(0, 60, 1, 2).selectExpr("'same' AS payload"))
+    assert rows_of(topic.read(spark).groupBy("partition_no").count()) == [(0, 20), (1, 20), (2, 20)]
+
+
 def test_a_kafka_topic_is_read_from_its_start_in_limited_batches(spark):
     topic = open_topic("kafka://a.example:9092,b.example:9092/top-ups?minPartitions=64", 500)
     assert topic.reader_options() == {

@@ -9,7 +9,9 @@ import re
 from collections.abc import Mapping, Sequence
 from contextlib import ExitStack, closing
 from dataclasses import dataclass
+from datetime import datetime
 from functools import cached_property
+from itertools import pairwise
 from uuid import uuid4
 
 from py4j.protocol import Py4JJavaError
@@ -17,7 +19,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType
 
-from tillstream.frames import project
+from tillstream.frames import ROWS_PER_TASK, project
 
 Statement = tuple[str, ...]
 """SQL text followed by its parameters."""
@@ -25,6 +27,7 @@ Statement = tuple[str, ...]
 SETTINGS = "spark.tillstream.jdbc"
 LEDGER = "t_loads"
 TEXT_LENGTH = 512
+MAX_READERS = 32
 
 _NEEDS_URL = f"set {SETTINGS}.url to a database that every executor can reach"
 
@@ -54,9 +57,10 @@ class Database:
         self.text_length = int(self.properties.pop("textLength", TEXT_LENGTH))
         self._spellings: dict[str, dict[str, str]] = {}
 
-    def read(self, table: str) -> DataFrame:
-        """The rows of a table."""
-        return self.spark.read.jdbc(self.url, table, properties=self.properties)
+    def read(self, table: str, split_by: str | None = None) -> DataFrame:
+        """The rows of a table. Up to ``MAX_READERS`` tasks share the range of ``split_by``, a time or an integer."""
+        ranges = self._ranges(table, split_by) if split_by else None
+        return self.spark.read.jdbc(self.url, table, predicates=ranges, properties=self.properties)
 
     def load(self, load_id: str, tables: Sequence[TableRows]) -> bool:
         """Append to all ``tables`` or none. Returns False if the load had been done before."""
@@ -74,6 +78,18 @@ class Database:
                 raise
         return True
 
+    def _ranges(self, table: str, split_by: str) -> list[str] | None:
+        """One condition per task, of which every row meets exactly one. None if one task is enough."""
+        column = self._column_of(table, split_by)
+        extent = f"SELECT MIN({column}) AS lowest, MAX({column}) AS highest, COUNT({column}) AS n FROM {table}"
+        lowest, highest, rows = self.read(f"({extent}) extent").first()
+        tasks = min(int(rows) // ROWS_PER_TASK + 1, MAX_READERS)
+        cuts = [_literal(lowest + (highest - lowest) * task // tasks) for task in range(1, tasks)]
+        if not cuts:
+            return None
+        inner = [f"{column} >= {start} AND {column} < {stop}" for start, stop in pairwise(cuts)]
+        return [f"{column} < {cuts[0]} OR {column} IS NULL", *inner, f"{column} >= {cuts[-1]}"]
+
     def _is_loaded(self, load_id: str) -> bool:
         search = f"SELECT 1 FROM {LEDGER} WHERE {self._ledger_column} = ?"
         with self._connection() as connection, closing(_prepare(connection, search, load_id)) as query:
@@ -114,8 +130,12 @@ class Database:
         """The columns of ``like``, quoted as ``table`` spells them. A missing table is created."""
         if table not in self._spellings:
             self._write(like.limit(0), table, "ignore")
-            self._spellings[table] = {name.lower(): name for name in self.read(table).columns}
-        return [self._quoted(self._spellings[table][name.lower()]) for name in like.columns]
+        return [self._column_of(table, name) for name in like.columns]
+
+    def _column_of(self, table: str, name: str) -> str:
+        if table not in self._spellings:
+            self._spellings[table] = {spelling.lower(): spelling for spelling in self.read(table).columns}
+        return self._quoted(self._spellings[table][name.lower()])
 
     @cached_property
     def _quote(self) -> str:
@@ -150,6 +170,11 @@ class Database:
         return closing(jvm.java.sql.DriverManager.getConnection(self.url, properties))
 
 
+def _literal(value: datetime | int) -> str:
+    """A constant that every JDBC driver understands."""
+    return f"{{ts '{value.isoformat(' ', 'seconds')}'}}" if isinstance(value, datetime) else str(value)
+
+
 def _prepare(connection, sql: str, *parameters: str):
     statement = connection.prepareStatement(sql)
     for position, parameter in enumerate(parameters, start=1):

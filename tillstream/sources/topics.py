@@ -16,6 +16,7 @@ RECORD_SCHEMA = "seq bigint, partition_no bigint, arrived_at timestamp, payload
 RECORD_COLUMNS = ("seq", "partition_no", "arrived_at", "payload")
 DEFAULT_BATCH_FILES = 1000
 DEFAULT_BATCH_RECORDS = 10_000_000
+DEFAULT_PARTITIONS = 8
 KAFKA_EARLIEST = -2
 
 
@@ -25,6 +26,7 @@ class FolderTopic:
 
     path: str
     batch_limit: int | None = None
+    partitions: int = DEFAULT_PARTITIONS
 
     def stream(self, spark: SparkSession, starts: Mapping[int, int] | None = None) -> DataFrame:
         """The records of the folder and its subfolders as a stream, from each partition's start on."""
@@ -36,14 +38,17 @@ class FolderTopic:
         return spark.read.schema(RECORD_SCHEMA).parquet(self.path, recursiveFileLookup=True)
 
     def publish(self, messages: DataFrame) -> None:
-        """Append one record per ``payload``, numbered after the others. One publisher at a time."""
+        """Append one record per ``payload``, numbered after the others. One publisher at a time.
+
+        Each task deals its records out to the topic's ``partitions`` in turn.
+        """
         spark = messages.sparkSession
         storage.make_folder(spark, self.path)
         next_seq = self.read(spark).selectExpr("coalesce(max(seq) + 1, 0)").first()[0]
         records = project(
             messages,
             seq=f"{next_seq} + monotonically_increasing_id()",
-            partition_no="0L",
+            partition_no=f"(monotonically_increasing_id() + spark_partition_id()) % {self.partitions}",
             arrived_at="current_timestamp()",
             payload="payload",
         )
