@@ -16,7 +16,7 @@ from tillstream.sinks.keyed_store import ParquetStore
 from tillstream.sources.data_folder import DataFolder
 from tillstream.streaming.drill import crash_and_recover
 from tillstream.streaming.job import RunOptions
-from tillstream.streaming.payment_totals import PublishedMonthlyFigure
+from tillstream.streaming.payment_totals import PaymentTotals, PublishedMonthlyFigure
 from tillstream.streaming.store_takeover import StoreTakeover
 
 
@@ -67,6 +67,37 @@ def test_opening_values_count_once_over_restarts_and_a_crash(spark, tmp_path, op
     assert rows_of(job.quarantine.read(), "feed", "reason") == [("order", "too_few_fields"), ("store", "bad_amount")]
 
 
+def test_payment_totals_bring_untouched_opening_keys_to_a_new_store(spark, tmp_path, options):
+    feed = Feed(spark, tmp_path / "topic")
+    entries = [("work:DayPayment", "2024-02-01", "30"), ("work:DayPayment", "2024-03-05", "100")]
+    entries += [("work:7:2024-02", "money", "15"), ("work:7:2024-02", "cnt", "2")]
+    for money in (4, 6):
+        feed.send(payment(money, "7"))
+        job = PaymentTotals(spark, f"{tmp_path}/output")
+        job.open(spark.createDataFrame(table(SNAPSHOT, entries)))
+        job.run(feed.stream(), options)
+    job.open(spark.createDataFrame(table(SNAPSHOT, entries)))
+    assert rows_of(job.result()) == [
+        ("work:7:2024-02", "cnt", 2),
+        ("work:7:2024-02", "money", 15),
+        ("work:7:2024-03", "cnt", 2),
+        ("work:7:2024-03", "money", 5),
+        ("work:DayPayment", "2024-02-01", 30),
+        ("work:DayPayment", "2024-03-05", 110),
+    ]
+
+
+def test_payment_totals_ignore_a_snapshot_that_comes_after_their_first_batch(spark, tmp_path, options):
+    feed, job = Feed(spark, tmp_path / "topic"), PaymentTotals(spark, f"{tmp_path}/output")
+    feed.send(payment(4))
+    job.run(feed.stream(), options)
+    restarted = PaymentTotals(spark, f"{tmp_path}/output")
+    restarted.open(job.store.read())
+    feed.send(payment(6))
+    restarted.run(feed.stream(), options)
+    assert rows_of(restarted.result(), "field", "value") == [("2024-03-05", 10), ("cnt", 2), ("money", 5)]
+
+
 def test_the_monthly_figure_continues_in_the_store(spark, tmp_path, options):
     feed = Feed(spark, tmp_path / "topic")
     entries = [("work:null:2024-03", "money", "10"), ("work:null:2024-03", "cnt", "1"), ("work:7:2024-03", "cnt", "4")]

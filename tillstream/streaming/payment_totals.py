@@ -5,6 +5,7 @@ from collections.abc import Iterator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from tillstream import storage
 from tillstream.frames import cached, project, summarize, union_all
 from tillstream.functions.amounts import TOTAL, as_total
 from tillstream.operators.decode import check_payments
@@ -34,13 +35,22 @@ class PaymentTotals(StreamJob):
         self.opening = KeyedTable(
             spark, f"{output}/opening", "store_key string, day string", f"amount {TOTAL}, cnt bigint", "store_key"
         )
+        self._counting_marker = f"{output}/counting"
 
     def open(self, snapshot: DataFrame) -> None:
-        """Before the first run, adopt the sums in a snapshot of the store, where 'money' must be the mean."""
+        """Adopt and publish the sums in a snapshot of the store, where 'money' must be the mean.
+
+        Once a snapshot is adopted or a payment is counted, this does nothing.
+        """
+        if self.opening.holds(OPENING_BATCH) or storage.find(self.spark, self._counting_marker):
+            return
         days = store_entries.opening_totals(snapshot, store_entries.DAILY_PAYMENTS)
         phones = store_entries.opening_phones(snapshot).where("reason IS NULL")
         sums = [project(days, "*", day="field", amount="value"), project(phones, "*", amount=as_total("money * cnt"))]
-        self.opening.upsert(union_all(sums), OPENING_BATCH)
+        with cached(union_all(sums)) as opening:
+            # The store comes first, so that a crash in between repeats both writes.
+            self.store.upsert(store_entries.payment_entries(opening))
+            self.opening.upsert(opening, OPENING_BATCH)
 
     def start(self, records: DataFrame, options: RunOptions) -> Iterator[StreamingQuery]:
         require_matching_progress(self, options)
@@ -53,6 +63,7 @@ class PaymentTotals(StreamJob):
         if batch.rejected is not None:
             self.quarantine.append(batch.rejected, batch_id)
         if (sums := batch.valid) is not None:
+            storage.make_folder(self.spark, self._counting_marker)
             if self.opening.holds(OPENING_BATCH):
                 both = union_all([sums, self.opening.matching(sums)])
                 sums = summarize(both, "store_key", "day", amount="sum(amount)", cnt="sum(cnt)")
