@@ -47,6 +47,20 @@ def test_the_article_is_found_in_many_layouts(weights, html):
     assert main_text(html, weights) == WANTED
 
 
+@pytest.mark.parametrize(
+    "html",
+    [
+        f"<body><form id='page'><nav><ul>{MENU}</ul></nav><article>{STORY}</article><button>Send</button></form>",
+        f"<form><p>{NOISE}</p></form><form><form><p>{NOISE}</p></form><div>{STORY}</div><footer>{NOISE}</form>",
+        f"<article>{STORY}<form><h1>Join us</h1><p>{text(7, 80)}</p></form></article>",
+        f"<article class='post comments-open sharing_enabled'>{STORY}<div class='comments is-open'>{NOISE}</div>",
+    ],
+    ids=["page in a form", "other forms stay out", "form in the article", "state classes"],
+)
+def test_what_wraps_the_article_is_no_furniture(weights, html):
+    assert main_text(html, weights) == WANTED
+
+
 def test_markup_references_and_white_space(weights):
     html = """<title>no</title><style>p{}</style><article><![odd[ x ]]><p> Fish &amp;\n chips &lt;b&gt; &#233;&euro;
         <script>var t="</p>no";</script>in<b>one</b><!-- no --> piece<br>again<span hidden>no</span></p></i>

@@ -2,6 +2,7 @@
 
 import re
 from collections import Counter
+from collections.abc import Container
 from html.parser import HTMLParser
 from typing import NamedTuple
 
@@ -26,8 +27,10 @@ _FURNITURE_WORDS = frozenset(
     newsletter notice pagination popup promo related replies reply share sharing sidebar social sponsor
     sponsored subscribe toolbar widget""".split()
 )
-# Class names that describe a page's layout or topic and not the element, such as 'has-sidebar'.
-_DESCRIBES_PAGE = re.compile(r"(?:^|[-_])(?:has|with|no|without|layout|tag|category)[-_]")
+# Class names that describe a page's layout, topic or state and not the element, such as 'has-sidebar'.
+_DESCRIBES_PAGE = re.compile(
+    r"(?:^|[-_])(?:has|with|no|without|layout|tag|category)[-_]|[-_](?:open|closed|enabled|disabled)$"
+)
 _HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 
 
@@ -54,25 +57,32 @@ class Token(NamedTuple):
 
 
 def tokenize(html: str) -> list[Token]:
-    """The visible tokens of a page, with character references decoded. Broken markup is tolerated."""
-    parser = _Tokenizer()
-    parser.feed(html)
-    parser.close()
-    return parser.tokens
+    """The visible tokens of a page, with character references decoded. Broken markup is tolerated.
+
+    Some sites wrap the whole page in a form. Where a form turns out to hold an article or the page's
+    headline, the page is read again with that form as a plain block.
+    """
+    parsed = _Tokenizer(html)
+    return (_Tokenizer(html, parsed.wrapping_forms) if parsed.wrapping_forms else parsed).tokens
 
 
 class _Tokenizer(HTMLParser):
-    def __init__(self) -> None:
+    def __init__(self, html: str, plain_forms: Container[int] = ()) -> None:
         super().__init__()
         self.tokens: list[Token] = []
+        self.wrapping_forms: set[int] = set()
+        self._plain_forms = plain_forms
+        self._form_no = 0
         self._open: list[tuple[str, Context]] = [("", Context())]
         self._open_count: Counter[str] = Counter()
+        self.feed(html)
+        self.close()
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         while tag in _BLOCKS and (block := self._open[-1][1].block) in ("p", *_ENDS.get(tag, ())):
             self.handle_endtag(block)
         outer = self._open[-1][1]
-        inner = _context_within(tag, {name: value or "" for name, value in attrs}, outer)
+        inner = _context_within(self._acts_as(tag, outer), {name: value or "" for name, value in attrs}, outer)
         self._add_tag(tag, inner, outer)
         if tag not in _VOID:
             self._open.append((tag, inner))
@@ -95,6 +105,17 @@ class _Tokenizer(HTMLParser):
         """Skip ``<![...>`` as browsers do; some versions of the base class raise on it."""
         return self.parse_bogus_comment(i, report)
 
+    def _acts_as(self, tag: str, outer: Context) -> str:
+        """The kind of element that a start tag stands for. Outermost forms are numbered as they open."""
+        if self._open_count["form"]:
+            if tag in ("article", "h1") and outer.landmark < 2:
+                self.wrapping_forms.add(self._form_no)
+        elif tag == "form":
+            self._form_no += 1
+            if self._form_no in self._plain_forms:
+                return "div"
+        return tag
+
     def _add_tag(self, tag: str, inner: Context, outer: Context) -> None:
         if inner.zone != "unseen":
             name = tag if tag in _BLOCKS or tag in ("a", "br", "img") else "inline"
