@@ -84,6 +84,29 @@ def test_a_crowd_with_common_boilerplate_costs_few_alignments_and_keeps_its_near
     assert sum(aligned) < 10 * len(crowd)
 
 
+def test_copies_with_scattered_edits_get_the_same_classes_with_and_without_a_crowd(spark):
+    """The made-up edits break all shingles but those of the boilerplate, so the copies meet only in crowded buckets."""
+    method = OrderMinHash()
+
+    def are_candidates(pair: tuple[list[str], list[str]]) -> bool:
+        batch = pa.record_batch({"doc_key": [0, 1], "doc_id": [0, 1], "text": list(map(" ".join, pair))})
+        mine, theirs = method.sketch_batch(batch)["sketch"]
+        return (mine == theirs).sum() >= method.min_agreement
+
+    def edited(words: list[str], places: list[int]) -> list[str]:
+        return [word + "0" * (place in places) for place, word in enumerate(words)]
+
+    few, at_the_limit = [*range(70, 100, 5)], [place for place in range(70, 100) if place % 3]
+    crowd = [prose(1, 70) + prose(100 + n, 30) for n in range(3000)]
+    originals = [prose(1, 70) + (prose(5000 + n, 30) if n % 2 else prose(5000 + n, 3) * 10) for n in range(24)]
+    copies = map(edited, originals, [few, at_the_limit, [*at_the_limit, 99]] * 8)
+    texts = [words for pair in filter(are_candidates, zip(originals, copies)) for words in pair]
+    alone = classify(spark, texts)
+    assert alone == brute_force(texts) and 10 < sum(not kept for *_, kept in alone) < len(texts) / 2
+    strangers = [(doc_id, doc_id, 1, True) for doc_id in range(len(texts), len(texts) + len(crowd))]
+    assert classify(spark, texts + crowd) == alone + strangers
+
+
 def test_very_long_texts_are_compared_whole(spark):
     long = prose(1, 150_000)
     edited = [word + "x" * (place % 400 == 0) for place, word in enumerate(long)]

@@ -6,8 +6,8 @@ no bucket is capped or expanded into all its pairs:
 1. Each member is aligned with the bucket's most central member, its *pivot*. This connects a family of
    near copies with a number of alignments that is linear in its size.
 2. Where a bucket still holds several classes, the candidates that lie in different classes are aligned too.
-3. Unrelated texts with common boilerplate fill a bucket with a *crowd* of classes. Before step 2, a count of
-   their shingles rules out those that cannot reach the similarity, as a Jaccard index, with another class.
+3. Unrelated texts with common boilerplate fill a bucket with a *crowd* of classes. For step 2 they move to
+   the buckets of their rarest words. Near duplicates always share one, so this saves work and loses no link.
 """
 
 from pyspark.sql import DataFrame
@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from tillstream.frames import project, summarize
 from tillstream.llm.arrays import BATCH_BYTES, map_batches
 from tillstream.llm.documents import among, annotated, id_type, keyed, without
-from tillstream.llm.order_minhash import OrderMinHash
+from tillstream.llm.order_minhash import ROUNDING_SLACK, OrderMinHash
 from tillstream.operators.components import connected_components, relabel
 from tillstream.operators.skew import spread_join, with_group_totals
 from tillstream.storage import ScratchScope, materialize
@@ -56,7 +56,8 @@ def _classify(docs: DataFrame, method: OrderMinHash) -> DataFrame:
     labels = connected_components(_verified(with_pivots, texts, method))
     labelled = annotated(members.where("doc_key != pivot"), labels.toDF("doc_key", "component"), "left")
     undecided = _undecided(project(labelled, "bucket", "doc_key", family="coalesce(component, doc_key)"))
-    undecided = _thin_crowds(materialize(undecided.join(distinct.hint("merge"), "doc_key")), texts, method)
+    undecided = _split_crowds(materialize(undecided), texts, method)
+    undecided = materialize(spread_join(undecided, distinct, ["doc_key"]))
     bridges = materialize(_verified(_pairs_across_classes(undecided, method), texts, method))
     if not bridges.isEmpty():
         labels = connected_components(bridges.union(labels))
@@ -95,27 +96,35 @@ def _undecided(members: DataFrame) -> DataFrame:
     return spread_join(members, buckets.where("strays > 0"), ["bucket"])
 
 
-def _thin_crowds(undecided: DataFrame, texts: DataFrame, method: OrderMinHash) -> DataFrame:
-    """Take the texts that have too many shingles of their own out of the crowds. They stay in other buckets."""
-    crowds = undecided.where(f"strays > {CROWD_STRAYS}").drop("strays", "largest")
-    if crowds.isEmpty():
+def _split_crowds(undecided: DataFrame, texts: DataFrame, method: OrderMinHash) -> DataFrame:
+    """Replace the crowded buckets by those of rare words. Buckets that have a class in common are one ``crowd``."""
+    crowded = undecided.where(f"strays > {CROWD_STRAYS}")
+    if crowded.isEmpty():
         return undecided
-    classed = annotated(texts, crowds.select("doc_key", "family").distinct())
-    thinned = _undecided(among(crowds, _overlapping_other_classes(classed, method)))
-    return materialize(undecided.where(f"strays <= {CROWD_STRAYS}").unionByName(thinned))
+    with ScratchScope() as scratch:
+        crowds = connected_components(project(crowded.where("family != largest"), a="family", b="largest"))
+        members = materialize(project(crowded, "doc_key", "family", crowd="family").distinct())
+        split = _undecided(_rarest_words(annotated(texts, relabel(members, "crowd", crowds)), method))
+        return scratch.export(undecided.where(f"strays <= {CROWD_STRAYS}").unionByName(split))
 
 
-def _overlapping_other_classes(classed: DataFrame, method: OrderMinHash) -> DataFrame:
-    """The ``doc_key`` of the texts that have a share of ``similarity`` of their shingles in common with other classes.
+def _rarest_words(members: DataFrame, method: OrderMinHash) -> DataFrame:
+    """``bucket``, ``doc_key`` and ``family`` for those words of each text that are rarest in its ``crowd``.
 
-    That share is an upper bound on a text's Jaccard index with any one text of another class.
+    Near duplicates have a share of ``similarity`` of either's words in common, counted with their repeats.
+    So the rarest word that they share, with the words after it, makes up at least that share of both.
     """
-    schema = "doc_key bigint, family bigint, shingle bigint"
-    with ScratchScope() as scratch:
-        shingles = materialize(map_batches(classed, method.shingle_batch, schema))
-        owned = with_group_totals(shingles, ["shingle"], lowest="min(family)", highest="max(family)")
-        counts = summarize(owned, "doc_key", shared="count_if(lowest != highest)", shingles="count(*)")
-        return scratch.export(counts.where(f"shared >= {method.similarity} * shingles").select("doc_key"))
+    schema = "doc_key bigint, family bigint, crowd bigint, word bigint"
+    words = map_batches(members, method.word_batch, schema)
+    entries = materialize(project(words, "doc_key", "family", bucket="xxhash64(crowd, word)"))
+    ranked = project(
+        with_group_totals(entries, ["bucket"], holders="count(*)"),
+        "*",
+        n_words="count(*) OVER (PARTITION BY doc_key)",
+        remaining="row_number() OVER (PARTITION BY doc_key ORDER BY holders DESC, bucket)",
+    )
+    rarest = ranked.where(f"holders > 1 AND remaining >= {method.similarity} * n_words - {ROUNDING_SLACK}")
+    return rarest.select("bucket", "doc_key", "family")
 
 
 def _pairs_across_classes(undecided: DataFrame, method: OrderMinHash) -> DataFrame:

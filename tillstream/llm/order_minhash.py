@@ -20,6 +20,9 @@ import xxhash
 from tillstream.llm.alignment import TOO_FAR, banded_distances
 from tillstream.llm.arrays import GOLDEN, NOT_SPACE_OR_PUNCTUATION, Columns, Words, gram_hashes, mix
 
+# Keeps a pair that is exactly at the similarity from being lost to rounding.
+ROUNDING_SLACK = 1e-6
+
 _TAKEN = np.iinfo(np.uint64).max
 _RANKS_AT_ONCE = 1 << 17
 
@@ -57,18 +60,19 @@ class OrderMinHash:
         ids = {name: batch[name] for name in ("doc_key", "doc_id")}
         return {**ids, "digest": digests, "n_words": words.counts(), "sketch": sketches}
 
-    def shingle_batch(self, batch: pa.RecordBatch) -> Columns:
-        """Each distinct ``shingle`` of each text, with the row's other columns."""
-        distinct = [np.unique(shingles) for _, shingles in self._hashed(_words(batch["text"]))]
-        owners = np.repeat(np.arange(batch.num_rows), [len(shingles) for shingles in distinct])
+    def word_batch(self, batch: pa.RecordBatch) -> Columns:
+        """Each ``word`` of each text, labelled with its number of earlier occurrences, and the row's other columns."""
+        words = _words(batch["text"])
+        labelled = [mix(own + _occurrences(own) * GOLDEN) for own in np.split(words.hashes(), words.bounds[1:-1])]
+        owners = np.repeat(np.arange(batch.num_rows), words.counts())
         others = {name: batch[name].take(owners) for name in batch.schema.names if name != "text"}
-        return {**others, "shingle": np.concatenate(distinct).view(np.int64)}
+        return {**others, "word": np.concatenate(labelled).view(np.int64)}
 
     def verify_batch(self, batch: pa.RecordBatch) -> Columns:
         """Those pairs (``a``, ``b``) whose texts ``a_text`` and ``b_text`` are near duplicates."""
         words = _words(pa.concat_arrays([batch["a_text"], batch["b_text"]]))
         left, right = np.split(np.column_stack((words.bounds[:-1], words.counts())), 2)
-        limits = ((1 - self.similarity) * np.maximum(left[:, 1], right[:, 1]) + 1e-6).astype(np.int64)
+        limits = ((1 - self.similarity) * np.maximum(left[:, 1], right[:, 1]) + ROUNDING_SLACK).astype(np.int64)
         close = banded_distances(words.hashes(), left, right, limits) != TOO_FAR
         return {side: batch[side].filter(close) for side in "ab"}
 
@@ -81,9 +85,7 @@ class OrderMinHash:
             yield own, shingles[start : start + count] if count > 0 else gram_hashes(own, max(len(own), 1))
 
     def _sketch(self, shingles: np.ndarray, multipliers: np.ndarray) -> np.ndarray:
-        order = np.argsort(shingles, kind="stable")
-        occurrences = np.empty(len(shingles), np.uint64)
-        occurrences[order] = np.arange(len(order)) - np.searchsorted(shingles[order], shingles[order])
+        occurrences = _occurrences(shingles)
         labelled, repeats = mix(shingles + occurrences * GOLDEN), np.flatnonzero(occurrences)
 
         step = max(_RANKS_AT_ONCE // len(shingles), 1)
@@ -109,5 +111,13 @@ class OrderMinHash:
         return positions
 
 
+def _occurrences(hashes: np.ndarray) -> np.ndarray:
+    """How often each hash occurred before its position."""
+    order = np.argsort(hashes, kind="stable")
+    occurrences = np.empty(len(hashes), np.uint64)
+    occurrences[order] = np.arange(len(order)) - np.searchsorted(hashes[order], hashes[order])
+    return occurrences
+
+
 def _words(texts: pa.Array) -> Words:
     return Words.of(pc.utf8_lower(texts), NOT_SPACE_OR_PUNCTUATION)
