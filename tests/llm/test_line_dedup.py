@@ -5,6 +5,7 @@ import pytest
 
 from tests.llm.corpora import documents, text, tuples
 from tillstream.llm.line_dedup import remove_repeated_lines
+from tillstream.llm.queries import repeated_line_removal
 from tillstream.llm.suffix_array import repeated_suffixes
 from tillstream.storage import materialize
 
@@ -50,6 +51,19 @@ def test_deletions_equal_brute_force(spark, min_lines, min_chars):
     assert tuples(found.drop("runs")) == brute_force(texts + texts[:9], min_lines, min_chars)
 
 
+def test_short_lines_go_and_paragraph_breaks_stay(spark, tmp_path):
+    # The adverts are made up.
+    first = "one\nAdvertisement\ntwo\n\nRead more\n\nthree\n \t\nfour\n}\né"
+    cleaned = {
+        first: first,
+        "five\nAdvertisement\nsix\n\nseven\n \t\neight": "five\nsix\n\nseven\n \t\neight",
+        "nine\n\nRead more\n\nten\né\neleven\n}": "nine\nten\neleven",
+        "x\ntwelve\nx": "x\ntwelve",
+    }
+    documents(spark, enumerate(cleaned)).write.parquet(f"{tmp_path}/documents.parquet")
+    assert tuples(repeated_line_removal(spark, str(tmp_path)), "doc_id", "text") == list(enumerate(cleaned.values()))
+
+
 def test_maximal_runs_in_odd_rows_and_very_long_texts(spark):
     block = "\n".join(text(seed, 5) for seed in range(6))
     own_lines = "\n".join([text(9, 100_000), *map(str, range(20_000))])

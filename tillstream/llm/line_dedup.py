@@ -10,33 +10,41 @@ Lines are identified by 128 bits of their SHA-256, so the text itself moves only
 from pyspark.sql import DataFrame
 
 from tillstream.frames import compute_once, project, summarize
-from tillstream.llm.documents import annotated, keyed
+from tillstream.llm.documents import WORD, annotated, keyed
 from tillstream.llm.suffix_array import SEQUENCE, block_width, repeated_suffixes
 from tillstream.operators.skew import with_group_totals
 from tillstream.storage import ScratchScope, materialize
 
+# Blank lines with fewer characters than this in a row are a paragraph break, not a repeat.
+BLANK_RUN_CHARS = 20
+
 _LINES = r"split(text, '\n')"
 _EARLIER = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 
 
-def remove_repeated_lines(docs: DataFrame, min_lines: int = 1, min_chars: int = 20) -> DataFrame:
+def remove_repeated_lines(docs: DataFrame, min_lines: int = 1, min_chars: int | None = None) -> DataFrame:
     """Delete every line within a run of lines that also starts earlier in the input.
 
-    Earlier means in a document with a smaller id, or further up in the same one. Only runs of at least
-    ``min_lines`` lines and ``min_chars`` characters count, with one character for each line's end. So a
-    blank line or a closing brace goes only as part of a longer repeat. Lines end at line feeds and are
-    compared unchanged. Returns for each document ``doc_id``, the remaining ``text``, ``n_lines``,
-    ``n_removed`` and ``runs``: the maximal repeated runs, from ``start`` to before ``stop``, which may overlap.
+    Earlier means in a document with a smaller id, or further up in the same one. By default every later copy
+    of a line that isn't blank goes, however short it is. A blank line, one of ASCII white space at most, goes
+    as part of a repeat that has another kind of line or ``BLANK_RUN_CHARS`` characters. To spare short repeats,
+    ask for runs of at least ``min_lines`` lines and ``min_chars`` characters, with one for each line's end.
+
+    Lines end at line feeds and are compared unchanged. Returns for each document ``doc_id``, the remaining
+    ``text``, ``n_lines``, ``n_removed`` and ``runs``: the maximal repeated runs, from ``start`` to before
+    ``stop``, which may overlap.
 
     Null and empty texts have no lines and give an empty text. Of rows that share an id, repeated rows
     included, one counts as the earlier, and null ids come last. An empty table gives no rows, and other
     columns are ignored.
     """
-    docs = keyed(docs)
+    docs, weight = keyed(docs), "length(line) + 1"
+    if min_chars is None:
+        min_chars, weight = BLANK_RUN_CHARS, f"IF(line RLIKE {WORD}, {BLANK_RUN_CHARS}, {weight})"
     with ScratchScope() as scratch:
         lines = docs.where("text != ''").selectExpr("doc_key", f"posexplode({_LINES}) AS (position, line)")
         digest = "unhex(left(sha2(line, 256), 32))"
-        elements = materialize(project(lines, "doc_key", "position", value=digest, weight="length(line) + 1"))
+        elements = materialize(project(lines, "doc_key", "position", value=digest, weight=weight))
         suffixes = repeated_suffixes(elements)
         intervals = _intervals(_depths(suffixes, min_lines, min_chars), block_width(suffixes))
         runs = scratch.export(_later_runs(intervals))
