@@ -1,9 +1,11 @@
 import random
 
+import duckdb
 import pytest
 
 from tests.llm.corpora import documents, prose, text, tuples
 from tillstream.llm.decontamination import ContainmentSearch, contamination, decontaminate
+from tillstream.llm.queries import plain_sql
 from tillstream.operators import lookup
 
 
@@ -43,16 +45,30 @@ def test_case_punctuation_short_items_and_odd_rows(spark):
     rows = [(1, leak), (1, leak), (1, "yes it does"), (2, None), (3, ""), (4, "?"), (5, "YES"), (None, text(1, 13))]
     docs = documents(spark, rows)
     assert tuples(contamination(docs, items).where("contaminated"), "doc_id", "n_items", "item_id") == [
+        (1, 1, 7),
         (1, 2, 3),
         (1, 2, 3),
         (5, 1, 7),
         (None, 1, None),
     ]
     clean = decontaminate(docs, items)
-    assert tuples(clean, "doc_id", "text") == rows[2:6]
+    assert tuples(clean, "doc_id", "text") == rows[3:6]
     assert clean.columns == docs.columns and set(clean.collect()) <= set(docs.collect())
 
 
+def test_items_shorter_than_a_shingle_are_found_inside_documents(spark):
+    items = [prose(size, size) for size in (1, 2, 3, 4, 12)]
+    quoting = [prose(20, before) + item + prose(21, after) for before, after in [(0, 1), (3000, 0)] for item in items]
+    clean = [items[3][:3], items[3][::-1], [items[1][0], "and", items[1][1]], [items[0][0] + "s", *prose(22, 9)]]
+    docs = documents(spark, enumerate(map(" ".join, quoting + clean)))
+    tests = benchmark(spark, enumerate(map(" ".join, items)))
+    expected = [(n, True, 1, n % 5, 1.0) for n in range(10)] + [(n, False, 0, None, None) for n in range(10, 14)]
+    assert tuples(contamination(docs, tests)) == expected
+    with duckdb.connect() as plain:
+        plain.register("documents", docs.select("doc_id", "text").toArrow()).register("benchmark", tests.toArrow())
+        assert sorted(plain.sql(plain_sql("benchmark_contamination")).fetchall()) == expected
+
+
 def test_an_empty_benchmark_leaves_everything_clean(spark):
     found = contamination(documents(spark, [(1, text(1, 20))]), benchmark(spark, []))
     assert tuples(found) == [(1, False, 0, None, None)]

@@ -7,8 +7,8 @@ partitioned by size, in powers of two. The bounds of two partitions turn the con
 the least Jaccard similarity that a match can have, and that fixes how many of a document's minimum
 hashes are probed. The candidates are then verified on the shingles themselves.
 
-Words are runs of letters and digits, lower-cased. A text with fewer words than a shingle is its own only
-shingle, so such an item matches only a document with just these words.
+Words are runs of letters and digits, lower-cased. An item with fewer words than a shingle is its own only
+shingle. Documents are also cut into shingles of such items' lengths, so it matches wherever its words stand in a row.
 """
 
 import math
@@ -82,12 +82,13 @@ def _matches(docs: DataFrame, benchmark: DataFrame, search: ContainmentSearch) -
     items = keyed(project(benchmark, "text", doc_id="item_id"))
     items = materialize(_with_words(project(items, "text", item_key="doc_key", item_id="doc_id")))
     texts = docs.select("doc_key", "text")
-    candidates = materialize(_candidates(_with_words(texts), items, search))
+    widths = _shingle_widths(items, search)
+    candidates = materialize(_candidates(_with_words(texts), items, widths, search))
 
-    shingles = _shingles("array_join({}, ' ')", search)
+    spelling = "array_join({}, ' ')"
     suspects = _with_words(among(texts, materialize(candidates.select("doc_key").distinct())))
-    present = project(suspects, "doc_key", shingle=f"explode({shingles})")
-    spelled = compute_once(items, shingles=shingles).drop("words")
+    present = project(suspects, "doc_key", shingle=f"explode({_shingles(spelling, *widths)})")
+    spelled = compute_once(items, shingles=_shingles(spelling, search.shingle_words)).drop("words")
     sought = project(
         spread_join(candidates, spelled, ["item_key"]),
         "* EXCEPT (shingles)",
@@ -99,11 +100,18 @@ def _matches(docs: DataFrame, benchmark: DataFrame, search: ContainmentSearch) -
     return scores.where(f"containment >= {search.containment}D")
 
 
-def _candidates(docs: DataFrame, items: DataFrame, search: ContainmentSearch) -> DataFrame:
+def _shingle_widths(items: DataFrame, search: ContainmentSearch) -> list[int]:
+    """The words in a full shingle, and in each item that is shorter."""
+    shorter = project(items, width="size(words)").where(f"width < {search.shingle_words}").distinct()
+    return [search.shingle_words, *sorted(row.width for row in shorter.collect())]
+
+
+def _candidates(docs: DataFrame, items: DataFrame, widths: list[int], search: ContainmentSearch) -> DataFrame:
     """The pairs whose sketches, cut to the lengths that their partitions need, share a hash."""
-    sorted_hashes = f"sort_array({_shingles('xxhash64({})', search)})"
+    item_hashes = f"sort_array({_shingles('xxhash64({})', search.shingle_words)})"
+    doc_hashes = f"sort_array({_shingles('xxhash64({})', *widths)})"
     index = project(
-        compute_once(items, hashes=sorted_hashes),
+        compute_once(items, hashes=item_hashes),
         "item_key",
         item_floor="pow(2, floor(log2(size(hashes))))",
         item_hash=f"explode(slice(hashes, 1, {search.item_hashes()}))",
@@ -111,7 +119,7 @@ def _candidates(docs: DataFrame, items: DataFrame, search: ContainmentSearch) ->
     index = materialize(index)
     lowest_floor = index.selectExpr("coalesce(min(item_floor), 1)").first()[0]
 
-    sized = project(compute_once(docs, hashes=sorted_hashes), "*", doc_ceiling="pow(2, ceil(log2(size(hashes))))")
+    sized = project(compute_once(docs, hashes=doc_hashes), "*", doc_ceiling="pow(2, ceil(log2(size(hashes))))")
     sketch = f"slice(hashes, 1, {search.document_hashes('doc_ceiling', f'{lowest_floor}D')})"
     probes = sized.selectExpr("doc_key", "doc_ceiling", f"posexplode({sketch}) AS (depth, doc_hash)")
     hit = f"""doc_hash = item_hash AND doc_ceiling >= {search.containment} * item_floor
@@ -126,7 +134,11 @@ def _with_words(rows: DataFrame) -> DataFrame:
     return compute_once(rows, words=words).where("size(words) > 0").drop("text")
 
 
-def _shingles(form: str, search: ContainmentSearch) -> str:
-    """SQL for the distinct shingles of ``words``, each passed through the template ``form``."""
-    starts = f"sequence(1, greatest(size(words) - {search.shingle_words - 1}, 1))"
-    return f"array_distinct(transform({starts}, i -> {form.format(f'slice(words, i, {search.shingle_words})')}))"
+def _shingles(form: str, *widths: int) -> str:
+    """SQL for the distinct shingles of ``words`` in all these ``widths``, each passed through the template ``form``."""
+
+    def of_width(width: int) -> str:
+        starts = f"sequence(1, greatest(size(words) - {width - 1}, 1))"
+        return f"transform({starts}, i -> {form.format(f'slice(words, i, {width})')})"
+
+    return f"array_distinct(concat({', '.join(map(of_width, widths))}))"

@@ -4,12 +4,16 @@ WITH texts AS (
         AS all_texts(kind, id, text)
 ), placed AS (
     SELECT kind, id, len(words) AS n, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM texts
-), shingles AS (
-    SELECT DISTINCT kind, id,
-        string_agg(word, ' ') OVER (PARTITION BY kind, id ORDER BY place ROWS BETWEEN CURRENT ROW AND 4 FOLLOWING)
-            AS shingle
+), windows AS (
+    SELECT kind, id, n, place,
+        list(word) OVER (PARTITION BY kind, id ORDER BY place ROWS BETWEEN CURRENT ROW AND 4 FOLLOWING) AS ahead
     FROM placed
-    QUALIFY place <= greatest(n - 4, 1)
+), widths AS (
+    SELECT DISTINCT least(n, 5) AS width FROM placed WHERE kind = 'item'
+), shingles AS (
+    SELECT DISTINCT kind, id, array_to_string(ahead[1:width], ' ') AS shingle
+    FROM windows, widths
+    WHERE place + width - 1 <= n AND (kind = 'document' OR width = least(n, 5))
 ), items AS (
     SELECT id AS item_id, shingle, count(*) OVER (PARTITION BY id) AS size FROM shingles WHERE kind = 'item'
 ), matches AS (
