@@ -1,6 +1,7 @@
 """Batch tables, keyed tables and the folders under them."""
 
 from pathlib import Path
+from threading import Event
 
 import pytest
 from pyspark.errors import PySparkException
@@ -36,6 +37,24 @@ def test_a_write_without_its_marker_is_not_read_and_is_done_again(spark, tmp_pat
     assert rows_of(table.read()) == [("a", 1, 0)]
 
 
+def test_a_batch_written_ahead_counts_only_after_all_earlier_ones(spark, tmp_path, merges_of_two):
+    table, overtaken = BatchTable(spark, str(tmp_path), "k string, v int"), Event()
+
+    def failing_late(batch_id: int):
+        if batch_id == 3:
+            overtaken.set()
+        if batch_id == 1:
+            assert overtaken.wait(60)
+            raise ZeroDivisionError
+        return values(spark, f"('first', {batch_id})")
+
+    with pytest.raises(ZeroDivisionError):
+        table.append_each(failing_late, range(4))
+    assert rows_of(table.read()) == [("first", 0, 0)]
+    table.append_each(lambda batch_id: values(spark, f"('second', {batch_id})"), range(3))
+    assert rows_of(table.read()) == [("first", 0, 0), ("second", 1, 1), ("second", 2, 2)]
+
+
 def test_a_failed_rewrite_leaves_the_table_as_it_was(spark, tmp_path):
     table = BatchTable(spark, str(tmp_path), "k string, v int")
     table.append(values(spark, "('a', 1)"), 0)

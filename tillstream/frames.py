@@ -1,5 +1,6 @@
 """Small DataFrame idioms shared by the whole library."""
 
+from collections import deque
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -16,6 +17,7 @@ from tillstream.session import defaults
 T = TypeVar("T")
 
 ROWS_PER_TASK = 100_000
+ACTIONS_AHEAD = 32
 
 _ADAPTIVE_CACHE = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
 
@@ -85,3 +87,21 @@ def in_parallel(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list
         targets = map(inheritable_thread_target(spark), actions)
         outcomes = [pool.submit(copy_context().run, target) for target in targets]
     return [outcome.result() for outcome in outcomes]
+
+
+def overlapped(spark: SparkSession, actions: Iterable[Callable[[], T]], finish: Callable[[T], None]) -> None:
+    """Run Spark actions side by side, a limited number ahead, and ``finish`` their results in order.
+
+    Nothing is finished after a failure, which is raised once the running actions have ended.
+    """
+    pool = ThreadPoolExecutor(min(spark.sparkContext.defaultParallelism, ACTIONS_AHEAD))
+    begun = deque()
+    try:
+        for target in map(inheritable_thread_target(spark), actions):
+            begun.append(pool.submit(copy_context().run, target))
+            while begun and (begun[0].done() or len(begun) > ACTIONS_AHEAD):
+                finish(begun.popleft().result())
+        for outcome in begun:
+            finish(outcome.result())
+    finally:
+        pool.shutdown(cancel_futures=True)

@@ -1,12 +1,13 @@
 """Parquet tables that take each numbered batch exactly once.
 
 Every write goes to a new folder, named after the batches that it stands for, and counts only once
-Spark has put its ``_SUCCESS`` marker there. Nothing is overwritten, so an interrupted write leaves
+its ``_SUCCESS`` marker has been put there. Nothing is overwritten, so an interrupted write leaves
 the table as it was. A table has one writer at a time, and its batch numbers must rise.
 """
 
 from collections.abc import Callable, Sequence
 from contextlib import nullcontext
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillstream import storage
-from tillstream.frames import cached, project, summarize, union_all
+from tillstream.frames import cached, overlapped, project, summarize, union_all
 
 Transform = Callable[[DataFrame], DataFrame]
 
@@ -80,10 +81,25 @@ class BatchTable:
         live = _live_parts(self.spark, self.path)
         if live and batch_id <= live[0].last:
             return
-        live.insert(0, self._write(rows, batch_id if first is None else first, batch_id, level=0))
-        while len(live) >= FOLDERS_PER_MERGE and live[FOLDERS_PER_MERGE - 1].level <= live[0].level:
-            condense = self._condense_all if len(live) == FOLDERS_PER_MERGE else self._condense
-            live[:FOLDERS_PER_MERGE] = [self._rewrite(live[:FOLDERS_PER_MERGE], condense)]
+        self._extend(live, self._write(rows, batch_id if first is None else first, batch_id, level=0))
+
+    def append_each(self, rows_of: Callable[[int], DataFrame], batch_ids: range) -> None:
+        """Like one ``append`` for each of ``batch_ids``, for batches whose rows don't depend on the table.
+
+        Several are computed and written at a time, but a batch gets its marker only after all earlier ones.
+        """
+        live = _live_parts(self.spark, self.path)
+        reached = live[0].last if live else None
+
+        def write(batch_id: int) -> _Part:
+            return self._write(rows_of(batch_id), batch_id, batch_id, level=0, marked=False)
+
+        def commit(part: _Part) -> None:
+            storage.make_file(self.spark, f"{part.folder}/_SUCCESS")
+            self._extend(live, part)
+
+        new = (batch_id for batch_id in batch_ids if reached is None or batch_id > reached)
+        overlapped(self.spark, (partial(write, batch_id) for batch_id in new), commit)
 
     def replace(self, rows: DataFrame, batch_id: int) -> None:
         """Make a batch the table's whole content, unless it is a replay."""
@@ -108,6 +124,13 @@ class BatchTable:
         if parts:
             self._rewrite(parts, transform_due)
 
+    def _extend(self, live: list[_Part], part: _Part) -> None:
+        """Put a new folder before the ``live`` ones, and merge those that have piled up."""
+        live.insert(0, part)
+        while len(live) >= FOLDERS_PER_MERGE and live[FOLDERS_PER_MERGE - 1].level <= live[0].level:
+            condense = self._condense_all if len(live) == FOLDERS_PER_MERGE else self._condense
+            live[:FOLDERS_PER_MERGE] = [self._rewrite(live[:FOLDERS_PER_MERGE], condense)]
+
     def _condense(self, rows: DataFrame) -> DataFrame:
         """The rows of several folders as they should be stored in one."""
         return rows.hint("rebalance", *filter(None, [self.partition_by]))
@@ -137,13 +160,13 @@ class BatchTable:
         casts = {f.name: f"CAST({f.name} AS {f.dataType.simpleString()})" for f in self.schema}
         return project(rows, **casts)
 
-    def _write(self, rows: DataFrame, first: int, last: int, level: int) -> _Part:
+    def _write(self, rows: DataFrame, first: int, last: int, level: int, marked: bool = True) -> _Part:
         if "batch_id" not in rows.columns:
             rows = project(rows, "*", batch_id=str(last))
         folder = storage.new_folder(self.path, f"batches={first}_{last}_{level}_")
         rows = self._conform(rows)
         writer = (rows.sortWithinPartitions(self.cluster_by) if self.cluster_by else rows).write
-        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", marked)
         writer.parquet(folder, partitionBy=self.partition_by)
         return _Part(last, level, first, folder)
 

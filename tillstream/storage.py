@@ -58,6 +58,12 @@ def make_folder(spark: SparkSession, path: str) -> None:
     file_system.mkdirs(path)
 
 
+def make_file(spark: SparkSession, path: str) -> None:
+    """Create an empty file where there is none yet."""
+    file_system, path = _resolve(spark, path)
+    file_system.createNewFile(path)
+
+
 def date_in_order(spark: SparkSession, files: Sequence[str]) -> None:
     """Give files ascending modification times, which is the order in which a stream takes them."""
     for second, file in enumerate(files, start=int(time.time()) - len(files)):

@@ -2,24 +2,29 @@
 
 import math
 import time
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tillstream.frames import any_of, project, summarize
+from tillstream.frames import ROWS_PER_TASK, packed, project, summarize
 from tillstream.functions.amounts import TOTAL, total
 from tillstream.operators.decode import appraise
+from tillstream.operators.lookup import Lookup, measure
 from tillstream.operators.positions import unconsumed
 from tillstream.operators.prefix_sums import with_sums_before
 from tillstream.sinks.tables import BatchTable
-from tillstream.storage import ScratchScope, materialize
+from tillstream.storage import ScratchScope, discard, materialize, scratch_folder
 
 
 class PacedDrain:
     """Consume stored payment records in batches that take the same allowance from every partition.
 
     Spark's file source can limit a batch only by files, so each run first works out the range of ``seq``
-    that each batch takes from each partition, and a batch then reads just its ranges. The ledger of
-    consumed ranges is also the job's progress, so a run can be stopped at any moment.
+    that each batch takes from each partition, and copies the raw records into one scratch folder per batch.
+    A batch then reads and decodes just its folder, however large the backlog is. The ledger of consumed
+    ranges is also the job's progress, so a run can be stopped at any moment.
     """
 
     def __init__(self, spark: SparkSession, output: str):
@@ -31,37 +36,79 @@ class PacedDrain:
     ) -> None:
         """Take up to ``rate * interval`` records of each partition every ``interval`` seconds.
 
-        Without ``wait`` the same batches follow each other at once.
+        Without ``wait`` the same batches overlap, and still enter the ledger one by one, in order.
         """
         if (allowance := math.floor(round(rate * interval, 6))) < 1:
             raise ValueError("the rate and the interval must allow at least one record per batch")
         progress = project(self.ledger.read(), "*", topic="'payment'")
-        remaining = unconsumed({"payment": backlog}, progress)["payment"].select("partition_no", "seq")
-        done = self.ledger.last_batch() or 0
+        remaining = unconsumed({"payment": backlog}, progress)["payment"].select("partition_no", "seq", "payload")
+        start = (self.ledger.last_batch() or 0) + 1
+        is_due = "true" if max_batches is None else f"batch_id < {start + max_batches}"
         with ScratchScope():
-            ranges = materialize(_batch_ranges(remaining, allowance).orderBy("turn"))
-            for turn in range(ranges.selectExpr("nvl(max(turn) + 1, 0)").first()[0])[:max_batches]:
-                next_due = time.monotonic() + interval
-                taken = [
-                    f"partition_no = {row.partition_no} AND seq >= {row.first} AND seq <= {row.last}"
-                    for row in ranges.where(f"turn = {turn}").collect()
-                ]
-                self.ledger.append(_ledger_rows(backlog.where(any_of(taken))), done + turn + 1)
-                if wait:
-                    time.sleep(max(next_due - time.monotonic(), 0))
+            ranges = materialize(_batch_ranges(remaining.drop("payload"), allowance, start).where(is_due))
+            last, largest = ranges.selectExpr("max(batch_id)", f"sum(if(batch_id = {start}, records, 0))").first()
+            if last is None:
+                return
+            with _filed_by_batch(_with_batch_ids(remaining, ranges), largest) as records_of:
+                self._consume(records_of, range(start, last + 1), interval if wait else None)
 
     def result(self) -> DataFrame:
         """The ledger: one row per batch, counted from 1, and partition with records in it."""
         return self.ledger.read().selectExpr("batch_id AS batch_no", "* EXCEPT (batch_id)")
 
+    def _consume(self, records_of: Callable[[int], DataFrame], batch_ids: range, interval: float | None) -> None:
+        if interval is None:
+            self.ledger.append_each(lambda batch_id: _ledger_rows(records_of(batch_id)), batch_ids)
+            return
+        for batch_id in batch_ids:
+            next_due = time.monotonic() + interval
+            self.ledger.append(_ledger_rows(records_of(batch_id)), batch_id)
+            time.sleep(max(next_due - time.monotonic(), 0))
 
-def _batch_ranges(remaining: DataFrame, allowance: int) -> DataFrame:
+
+def _batch_ranges(remaining: DataFrame, allowance: int, first_batch: int) -> DataFrame:
     placed = with_sums_before(remaining, ["partition_no", "seq"], place="1")
-    starts = summarize(placed, "partition_no", start="min(place)")
-    turns = project(placed.join(starts, "partition_no"), "*", turn=f"(place - start) DIV {allowance}")
-    return summarize(turns, "turn", "partition_no", first="min(seq)", last="max(seq)")
+    starts = F.broadcast(summarize(placed, "partition_no", start="min(place)"))
+    batch_id = f"{first_batch} + (place - start) DIV {allowance}"
+    numbered = project(placed.join(starts, "partition_no"), "*", batch_id=batch_id)
+    return summarize(numbered, "batch_id", "partition_no", first="min(seq)", last="max(seq)", records="count(*)")
+
+
+def _with_batch_ids(records: DataFrame, ranges: DataFrame) -> DataFrame:
+    """The records that lie in one of ``ranges``, with its ``batch_id``.
+
+    A range is listed under the one or two cells that it touches in a grid as coarse as the next power of 16
+    above its width. A record looks into its cell of each grid, and so meets few ranges whatever the gaps in ``seq``.
+    """
+    graded = project(ranges, "*", grid="least(4 * length(hex(try_subtract(last, first))), 63)")
+    touched = "explode(sequence(shiftright(first, grid), shiftright(last, grid)))"
+    cells = project(graded, "batch_id", "first", "last", "grid", owner="partition_no", cell=touched)
+    grids = ", ".join(str(grid) for (grid,) in graded.select("grid").distinct().collect())
+    probes = project(records, "*", probed=f"explode(array({grids}))")
+    holds = "owner = partition_no AND grid = probed AND cell = shiftright(seq, probed) AND seq BETWEEN first AND last"
+    found = Lookup(cells, measure(cells)).attach(probes, holds)
+    return found.where("batch_id IS NOT NULL").select(*records.columns, "batch_id")
+
+
+@contextmanager
+def _filed_by_batch(records: DataFrame, largest: int) -> Iterator[Callable[[int], DataFrame]]:
+    """A reader of single batches, which hold up to ``largest`` records, for the length of a block."""
+    spark, schema = records.sparkSession, records.schema
+    folder = scratch_folder(spark, "batches")
+
+    def records_of(batch_id: int) -> DataFrame:
+        reader = spark.read.schema(schema).option("basePath", folder)
+        return packed(reader.parquet(f"{folder}/batch_id={batch_id}"), largest)
+
+    piece = F.expr(f"pmod(xxhash64(seq), {1 + largest // ROWS_PER_TASK})")
+    try:
+        records.repartition("batch_id", piece).write.parquet(folder, partitionBy="batch_id")
+        yield records_of
+    finally:
+        discard(spark, folder)
 
 
 def _ledger_rows(records: DataFrame) -> DataFrame:
+    """The batch's number comes from its rows: as a constant, it would have Spark compile new code for each batch."""
     measures = {"records": "count(*)", "first_seq": "min(seq)", "next_seq": "max(seq) + 1", "amount": total("worth")}
-    return summarize(appraise({"payment": records}), "partition_no", **measures)
+    return summarize(appraise({"payment": records}), "batch_id", "partition_no", **measures)
