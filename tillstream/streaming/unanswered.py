@@ -1,12 +1,13 @@
 """Submitted top-ups for which the gateway sends no notification."""
 
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillstream.frames import cached, project, union_all
+from tillstream.frames import cached, project, tally, union_all
 from tillstream.functions.amounts import AMOUNT
-from tillstream.functions.times import HOUR
+from tillstream.functions.times import HOUR, bucket_number
 from tillstream.operators.answers import answered, covered_periods, unanswered
 from tillstream.operators.decode import IS_RECHARGE, IS_SUBMIT, decode_recharges
 from tillstream.operators.lookup import Lookup, size_bound
@@ -17,6 +18,35 @@ from tillstream.streaming.job import BatchwiseJob
 _SUBMIT = ("seq", "request_id", "arrived_at", "province_code", "charge_fee")
 
 
+class _Extent(NamedTuple):
+    """The range of a batch's request ids, the hour of its first arrival, and bounds on the size of its ids."""
+
+    first_request: str | None
+    last_request: str | None
+    first_hour: int | None
+    submitted_bytes: int
+    notified_bytes: int
+
+    @classmethod
+    def of(cls, messages: DataFrame) -> "_Extent":
+        """Measure a batch in one pass."""
+        measures = tally(
+            messages.select("request_id", "arrived_at", "is_submit"),
+            first_request="min(request_id)",
+            last_request="max(request_id)",
+            first_hour=bucket_number("min(arrived_at)", HOUR),
+            submitted_bytes=size_bound("request_id", copies="int(is_submit)"),
+            notified_bytes=size_bound("request_id", copies="int(NOT is_submit)"),
+        )
+        return cls(**measures)
+
+    def narrow(self, requests: Lookup, column: str, stored: DataFrame) -> DataFrame:
+        """The ``stored`` rows whose ``column`` is a ``batch_request`` of ``requests``."""
+        # Request ids start with their time, so this range skips the files of other days.
+        in_range = stored.where(stored[column].between(self.first_request, self.last_request))
+        return requests.restrict(in_range, f"{column} = batch_request")
+
+
 class UnansweredSubmits(BatchwiseJob):
     """Keep a table of the submits with no recharge of the same request within the tolerance.
 
@@ -27,10 +57,12 @@ class UnansweredSubmits(BatchwiseJob):
     def __init__(self, spark: SparkSession, output: str, tolerance_seconds: int = HOUR):
         super().__init__(spark, output)
         self.tolerance = tolerance_seconds
+        # Spark stores no statistics for timestamps, so ``last_hour`` repeats ``covered_to`` as a number by
+        # which a scan can skip old periods. Files that lack the column are read in full.
         self.periods = BatchTable(
             spark,
             f"{output}/covered_periods",
-            "answered_id string, covered_from timestamp, covered_to timestamp",
+            "answered_id string, covered_from timestamp, covered_to timestamp, last_hour bigint",
             cluster_by="answered_id",
         )
         self.waiting = KeyedTable(
@@ -44,25 +76,34 @@ class UnansweredSubmits(BatchwiseJob):
     def process(self, records: DataFrame, batch_id: int) -> None:
         relevant = decode_recharges(records).where(f"{IS_SUBMIT} OR {IS_RECHARGE}")
         with cached(project(relevant, "partition_no", *_SUBMIT, is_submit=IS_SUBMIT)) as messages:
-            requests = project(messages, batch_request="request_id").distinct()
-            first, last, size = requests.selectExpr(
-                "min(batch_request)", "max(batch_request)", size_bound("batch_request")
-            ).first()
-            if first is None:
+            extent = _Extent.of(messages)
+            if extent.first_request is None:
                 return
+            # Stored rows have met each other already: only a new submit needs an earlier period,
+            # and only a new period can withdraw a waiting submit.
+            submits = messages.where("is_submit")
+            earlier = materialize(self._periods_for(submits, extent))
+            with cached(covered_periods(messages.where("NOT is_submit"), self.tolerance)) as periods:
+                self.periods.append(project(periods, "*", last_hour=bucket_number("covered_to", HOUR)), batch_id)
+                listed = unanswered(submits, union_all([periods, earlier]), self.tolerance)
+                withdrawn = self._withdrawn_by(periods, extent)
+                changes = [project(listed, "*", removed="false"), project(withdrawn, "*", removed="true")]
+                self.waiting.upsert(union_all(changes), batch_id)
+
+    def _periods_for(self, submits: DataFrame, extent: _Extent) -> DataFrame:
+        """The stored periods of the submits' requests, without those that were over before the batch began."""
+        stored = self.periods.read()
+        recent = stored.where(stored.last_hour.isNull() | (stored.last_hour >= extent.first_hour))
+        submitted = Lookup(project(submits, batch_request="request_id").distinct(), extent.submitted_bytes)
+        return extent.narrow(submitted, "answered_id", recent.drop("last_hour"))
 
-            def of_batch(column: str, stored: DataFrame) -> DataFrame:
-                # Request ids start with their time, so this range skips the files of other days.
-                in_range = stored.where(stored[column].between(first, last))
-                return Lookup(requests, size).restrict(in_range, f"{column} = batch_request")
-
-            self.periods.append(covered_periods(messages.where("NOT is_submit"), self.tolerance), batch_id)
-            periods = materialize(of_batch("answered_id", self.periods.read()))
-            within_reach = materialize(self.waiting.narrowed(partial(of_batch, "request_id")))
-            listed = unanswered(messages.where("is_submit"), periods, self.tolerance)
-            withdrawn = answered(within_reach, periods, self.tolerance)
-            changes = [project(listed, "*", removed="false"), project(withdrawn, "*", removed="true")]
-            self.waiting.upsert(union_all(changes), batch_id)
+    def _withdrawn_by(self, periods: DataFrame, extent: _Extent) -> DataFrame:
+        """The waiting submits that a batch's periods cover. Only requests on both sides reach the match."""
+        notified = Lookup(project(periods, batch_request="answered_id"), extent.notified_bytes)
+        within_reach = materialize(self.waiting.narrowed(partial(extent.narrow, notified, "request_id")))
+        requests = project(within_reach, awaited_id="request_id")
+        awaited = Lookup(requests.distinct(), tally(requests, size=size_bound("awaited_id"))["size"])
+        return answered(within_reach, awaited.restrict(periods, "answered_id = awaited_id"), self.tolerance)
 
     def result(self) -> DataFrame:
         """The unanswered submits, those whose answer may yet come included."""
