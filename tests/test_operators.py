@@ -5,6 +5,7 @@ from collections import Counter, defaultdict
 
 import pyarrow as pa
 import pytest
+from pyspark.errors import SparkRuntimeException
 
 from tests.builders import rows_of, table
 from tillstream.operators.components import connected_components
@@ -58,6 +59,18 @@ def test_a_figure_continues_from_an_earlier_one(spark, payments, block_rows):
     assert_figures(monthly_figure(frame.where("seq >= 0"), earlier, block_rows), payments)
 
 
+@pytest.mark.parametrize("block_rows", [2, 1000])
+def test_a_checked_figure_keeps_its_last_seq_and_refuses_a_step_back(spark, payments, block_rows):
+    frame = spark.createDataFrame(table(PAYMENTS, payments))
+    earlier = materialize(monthly_figure(frame.where("seq < 0"), check_order=True))
+    figures = materialize(monthly_figure(frame.where("seq >= 0"), earlier, block_rows, check_order=True))
+    assert_figures(figures.drop("last_seq"), payments)
+    assert rows_of(figures, "month", "phone", "last_seq") == rows_of(frame.groupBy("month", "phone").max("seq"))
+    repeated = max(seq for _, phone, seq, _ in payments if phone == "busy" and seq < 0)
+    with pytest.raises(SparkRuntimeException, match=f"payment {repeated} comes after a later one"):
+        monthly_figure(frame.where(f"seq >= 0 OR seq = {repeated}"), earlier, block_rows, check_order=True).collect()
+
+
 def test_components_follow_long_chains_and_large_stars(spark):
     rng = random.Random(13)
     chain = rng.sample(range(1000), 400)

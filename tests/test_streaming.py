@@ -316,6 +316,26 @@ def test_a_step_back_fails_the_monthly_figure(spark, feed, output, options):
         job.run(feed.stream(), options)
 
 
+def test_the_monthly_figure_is_stored_without_a_shuffle_after_its_fold(spark, feed, output, options, monkeypatch):
+    job, plans = MonthlyFigure(spark, output), []
+    feed.send(payment(10))
+    job.run(feed.stream(), options)
+    monkeypatch.setattr(job.figures, "upsert", lambda figures, _: plans.append(plan_of(figures)))
+    feed.send(payment(20))
+    job.run(feed.stream(), options)
+    after_fold, fold, _ = plans[0].partition("collect_list")
+    assert fold and "Exchange" not in after_fold
+
+
+def test_the_monthly_figure_takes_repeated_rows_missing_phones_and_empty_batches(spark, output):
+    job = MonthlyFigure(spark, output)
+    batches = [[], [(0, None)], [(1, payment(10, None))] * 2 + [(2, payment(4, ""))], [(3, payment(-1, None))] * 2]
+    for batch_id, batch in enumerate(batches):
+        job.process(spark.createDataFrame(table(RECORDS, [(seq, 0, None, text) for seq, text in batch])), batch_id)
+    assert rows_of(job.figures.current(), "phone", "money", "cnt", "last_seq") == [("", 4.0, 1, 2), (None, 0.5, 4, 3)]
+    assert rows_of(job.quarantine.read(), "seq", "reason") == [(0, "bad_json")]
+
+
 def test_the_state_has_as_many_partitions_as_asked_for(spark, feed, output, options, tmp_path):
     feed.send(recharge())
     time_buckets.HourlyTotals(spark, output).run(feed.stream(), replace(options, state_partitions=3))

stream_keyed_state: check the order in the fold, not in extra passes

Symptom: Each batch grouped its payments by month and phone three times, then shuffled the results again to combine them.
Evidence: Key sizes, seq spans and the fold each scanned and shuffled the batch. The combining shuffle took 9 MB, and the join with the stored figures was scheduled twice.
Fix: One grouping gives both the touched keys and their sizes. monthly_figure can carry last_seq and refuse a step back within its fold, busy phones included, so its result is stored as it is.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 635 -> 563 s, shuffle 0.93 -> 0.74 GB, spill 0.00 -> 0.00 GB, read 3.68 -> 2.49 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 73 -> 71 MB; at 6 GB of input CPU 1807 -> 1593 s, shuffle 5.51 -> 4.35 GB, spill 0.00 -> 0.00 GB, read 22.00 -> 14.85 GB, longest task 28 -> 27 s, peak JVM execution memory of a task 252 -> 201 MB; with hot keys, at 1 GB of input CPU 668 -> 588 s, shuffle 0.93 -> 0.74 GB, spill 0.00 -> 0.00 GB, read 3.68 -> 2.49 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 73 -> 71 MB.

@@ -23,31 +23,58 @@ BLOCK_ROWS = 100_000
 _STEPS = "sort_array(collect_list(struct(seq, money, weight)))"
 _BEFORE_ALL = -(2**63)
 
+# The step of an earlier figure says which seq it has ``reached``; a payment's step has null there.
+_SPAN_OF_STEPS = {
+    "first_seq": "min(IF(reached IS NULL, seq, NULL))",
+    "last_seq": "max(nvl(reached, seq))",
+    "reached": "max(reached)",
+}
+_SPAN_OF_BLOCKS = {"first_seq": "min(first_seq)", "last_seq": "max(last_seq)", "reached": "max(reached)"}
+_STEP_BACK = "raise_error(concat('payment ', first_seq, ' comes after a later one of its phone'))"
+
+
+def key_sizes(payments: DataFrame) -> DataFrame:
+    """The number of ``payments`` per ``month`` and ``phone``."""
+    return summarize(payments, "month", "phone", payments="count(*)")
+
 
 def monthly_figure(
-    payments: DataFrame, earlier: DataFrame | None = None, block_rows: int = BLOCK_ROWS
+    payments: DataFrame,
+    earlier: DataFrame | None = None,
+    block_rows: int = BLOCK_ROWS,
+    *,
+    sizes: DataFrame | None = None,
+    check_order: bool = False,
 ) -> DataFrame:
     """The figure ``money`` and the number of payments ``cnt`` per ``month`` and ``phone``.
 
     ``earlier`` is a result to continue from. ``payments`` is read more than once, so it should be
-    cached or stored.
+    cached or stored. A caller that already has its ``key_sizes`` saves a pass by giving them as ``sizes``.
+
+    With ``check_order``, the result and ``earlier`` also have each key's ``last_seq``, and a payment
+    that doesn't come after the earlier ones fails the query.
     """
-    steps = project(payments, "month", "phone", "seq", money="double(money)", weight="1L")
-    sizes = summarize(steps, "month", "phone", payments="count(*)")
+    steps = project(payments, "month", "phone", "seq", money="double(money)", weight="1L", reached="bigint(NULL)")
+    if sizes is None:
+        sizes = key_sizes(payments)
     busy_keys = project(sizes.where(f"payments > {block_rows}"), busy="struct(month, phone)")
     busy = Lookup(busy_keys, measure(busy_keys, "string(busy)"))
     if earlier is not None:
-        carried = project(earlier, "month", "phone", "money", seq=f"{_BEFORE_ALL}L", weight="cnt")
+        reached = "last_seq" if check_order else "NULL"
+        carried = project(earlier, "month", "phone", "money", seq=f"{_BEFORE_ALL}L", weight="cnt", reached=reached)
         steps = union_all([steps, carried])
     if busy.size_bytes == 0:
-        return _fold_whole(steps)
-    marked = busy.pinned().attach(steps, "struct(month, phone) = busy")
-    return union_all(
-        [
-            _fold_whole(marked.where("busy IS NULL")),
-            _fold_in_blocks(materialize(marked.where("busy IS NOT NULL")), block_rows),
-        ]
-    )
+        figures = _fold_whole(steps)
+    else:
+        marked = busy.pinned().attach(steps, "struct(month, phone) = busy")
+        figures = union_all(
+            [
+                _fold_whole(marked.where("busy IS NULL")),
+                _fold_in_blocks(materialize(marked.where("busy IS NOT NULL")), block_rows),
+            ]
+        )
+    checked = {"last_seq": f"IF(first_seq <= reached, {_STEP_BACK}, last_seq)"} if check_order else {}
+    return project(figures, "month", "phone", "money", "cnt", **checked)
 
 
 def _fold(payments_before: str) -> str:
@@ -64,8 +91,8 @@ def _fold(payments_before: str) -> str:
 
 
 def _fold_whole(steps: DataFrame) -> DataFrame:
-    runs = summarize(steps, "month", "phone", run=_fold("0L"))
-    return project(runs, "month", "phone", money="run.shift", cnt="run.cnt")
+    runs = summarize(steps, "month", "phone", run=_fold("0L"), **_SPAN_OF_STEPS)
+    return project(runs, "* EXCEPT (run)", money="run.shift", cnt="run.cnt")
 
 
 def _fold_in_blocks(steps: DataFrame, block_rows: int) -> DataFrame:
@@ -74,14 +101,15 @@ def _fold_in_blocks(steps: DataFrame, block_rows: int) -> DataFrame:
         "busy",
         f"payments_before div {block_rows} AS block",
         run=_fold("min(payments_before)"),
+        **_SPAN_OF_STEPS,
     )
     chained = """aggregate(
         sort_array(collect_list(struct(block, run.scale, run.shift))),
         0D,
         (before, next) -> before * next.scale + next.shift
     )"""
-    figures = summarize(blocks, "busy", money=chained, cnt="max(run.cnt)")
-    return figures.select("busy.*", "money", "cnt")
+    figures = summarize(blocks, "busy", money=chained, cnt="max(run.cnt)", **_SPAN_OF_BLOCKS)
+    return project(figures, "busy.*", "* EXCEPT (busy)")
 
 
 def _with_payments_before(steps: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from tillstream import storage
 from tillstream.frames import cached, project, summarize, union_all
 from tillstream.functions.amounts import TOTAL, as_total
 from tillstream.operators.decode import check_payments
-from tillstream.operators.recurrence import monthly_figure
+from tillstream.operators.recurrence import key_sizes, monthly_figure
 from tillstream.reports import store_entries
 from tillstream.sinks.keyed_store import KeyedStore, ParquetStore
 from tillstream.sinks.quarantine import quarantine_table, screened, split_rejects, store_rejects, with_rejects_as_keys
@@ -104,18 +104,12 @@ class MonthlyFigure(BatchwiseJob):
         """Apply a batch of cached payments, unless it is a replay."""
         if self.figures.holds(batch_id):
             return
-        spans = summarize(payments, "month", "phone", first_seq="min(seq)", last_seq="max(seq)")
-        with cached(project(spans, "*", shard=_SHARD)) as touched, cached(self.figures.matching(touched)) as earlier:
-            reached = project(earlier, "month", "phone", reached="last_seq")
-            step_back = "raise_error(concat('payment ', max(first_seq), ' comes after a later one of its phone'))"
-            figures = summarize(
-                union_all([touched, reached, monthly_figure(payments, earlier)]),
-                "month",
-                "phone",
-                **{column: f"max({column})" for column in ("shard", "money", "cnt")},
-                last_seq=f"IF(max(first_seq) <= max(reached), {step_back}, max(last_seq))",
-            )
-            self.figures.upsert(figures, batch_id)
+        with (
+            cached(project(key_sizes(payments), "*", shard=_SHARD)) as touched,
+            cached(self.figures.matching(touched)) as earlier,
+        ):
+            figures = monthly_figure(payments, earlier, sizes=touched, check_order=True)
+            self.figures.upsert(project(figures, "*", shard=_SHARD), batch_id)
 
     def result(self) -> DataFrame:
         return self.figures.current().select("month", "phone", "money", "cnt")
