@@ -8,6 +8,8 @@ from tests.builders import NOON, RECORDS, payment, recharge, records, rows_of, t
 from tillstream.jobs.archive import RechargeArchive
 from tillstream.jobs.housekeeping import HourlyDeltas, MessageCounters
 from tillstream.jobs.merges import DailyPayments, RequestStatus
+from tillstream.operators.decode import check_recharges
+from tillstream.sinks.quarantine import screened
 
 
 def load_twice(spark, target, *loads: list) -> None:
@@ -26,6 +28,30 @@ def test_the_archive_files_late_records_under_their_own_day(spark, tmp_path):
     assert len(list(tmp_path.glob("messages/*/request_day=2024-03-05"))) == 2
 
 
+def test_a_load_is_decoded_and_counted_in_one_stage(spark):
+    context = spark.sparkContext
+    context.setLocalProperty("spark.jobGroup.id", "screening")
+    try:
+        with screened(check_recharges(records(spark, [recharge(), None])), "recharge") as batch:
+            assert batch.valid is not None and batch.rejected is not None
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    tracker = context.statusTracker()
+    assert [len(tracker.getJobInfo(job).stageIds) for job in tracker.getJobIdsForGroup("screening")] == [1]
+
+
+@pytest.mark.parametrize("shuffled", [False, True])
+def test_the_archive_keeps_repeated_rows_and_writes_no_empty_side(spark, tmp_path, shuffled):
+    archive = RechargeArchive(spark, str(tmp_path))
+    loads = [[(0, 0, None, None)] * 2, [(1, None, None, recharge("9999", fee=None))] * 2, []]
+    for load_id, rows in enumerate(loads):
+        log = spark.createDataFrame(table(RECORDS, rows))
+        archive.load(log.repartition(2, "seq") if shuffled else log, load_id)
+    assert rows_of(archive.manifest(load_id=1)) == [(date(2024, 3, 5), 2, 2, 2, 0, 1, 1)]
+    assert rows_of(archive.quarantine.read(), "seq", "reason") == [(0, "bad_json")] * 2
+    assert sorted(folder.parent.name for folder in tmp_path.glob("*/batches=*")) == ["messages", "quarantine"]
+
+
 def test_an_older_notification_never_replaces_a_newer_one(spark, tmp_path):
     status = RequestStatus(spark, str(tmp_path))
     load_twice(

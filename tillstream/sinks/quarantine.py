@@ -42,7 +42,7 @@ def screened(checked: DataFrame, feed: str | None, *columns: str) -> Iterator[Sc
         payload="if(reason IS NULL, NULL, payload)",
     )
     with cached(kept):
-        records, invalid = kept.selectExpr("count(*)", "count(reason)").first()
+        records, invalid = tally(kept.select("reason"), records="count(*)", invalid="count(reason)").values()
         quarantined = (project(rejected(kept), "*", feed=f"'{feed}'") if feed else rejected(kept)).hint("rebalance")
         yield Screened(
             valid(kept).drop("payload") if records > invalid else None,
